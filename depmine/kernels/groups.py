@@ -1,0 +1,115 @@
+"""Counting within one bucket of coded rows that holds whole left-hand groups.
+
+A plan maps each left side, as a tuple of column positions, to its number and to its candidates, which are
+pairs of a candidate number and the position of the right column.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+Plan = Mapping[tuple[int, ...], tuple[int, Sequence[tuple[int, int]]]]
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row per array position."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return np.ascontiguousarray(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).T)
+
+
+def dense(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0."""
+    return pd.factorize(values)[0]
+
+
+def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of two arrays of small non-negative integers."""
+    return dense(left * (right.max(initial=0) + 1) + right)
+
+
+def member_of(ids: np.ndarray) -> np.ndarray:
+    """For each dense id, the index of one element that has it."""
+    members = np.empty(ids.max(initial=-1) + 1, np.int64)
+    members[ids] = np.arange(len(ids))
+    return members
+
+
+def split(rows: np.ndarray, groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split groups by one more column and drop the rows that end up alone: they can break nothing."""
+    finer = combine(groups, values[rows])
+    shared = np.bincount(finer) > 1
+    kept = shared[finer]
+    return rows[kept], (np.cumsum(shared) - 1)[finer[kept]]
+
+
+def shared_groups(values: Sequence[np.ndarray], sides: Iterable[tuple[int, ...]]) -> Iterator[tuple]:
+    """For each left side, its rows in groups of two or more and their groups. Sides share work on common prefixes."""
+    n_rows = len(values[0])
+    path = [((), np.arange(n_rows), np.zeros(n_rows, np.int64))]
+    for side in sorted(sides):
+        while side[: len(path[-1][0])] != path[-1][0]:
+            path.pop()
+        for position in side[len(path[-1][0]) :]:
+            prefix, rows, groups = path[-1]
+            path.append(((*prefix, position), *split(rows, groups, values[position])))
+        yield path[-1]
+
+
+def value_shapes(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per group: its distinct values, the rows of the commonest one, and the sum of the squared value counts."""
+    pairs = combine(groups, values)
+    counts, owners = np.bincount(pairs), groups[member_of(pairs)]
+    n_values = np.bincount(owners)
+    top_rows, squares = np.zeros_like(n_values), np.zeros_like(n_values)
+    np.maximum.at(top_rows, owners, counts)
+    np.add.at(squares, owners, counts * counts)
+    return n_values, top_rows, squares
+
+
+def shape_histogram(bucket: pa.Table, plan: Plan, scoped: bool) -> Iterator[pa.RecordBatch]:
+    """Per candidate and scope, how many groups have each combination of rows, values and top count."""
+    codes = matrix(bucket["codes"])
+    values = [dense(column) for column in codes]
+    scopes, scope_codes = pd.factorize(codes[0] if scoped else np.zeros(bucket.num_rows, np.int64))
+    scope_rows = np.bincount(scopes)
+    names = ["candidate", "scope", "n_rows", "n_values", "top_rows", "n_groups", "unequal_pairs"]
+    for side, rows, groups in shared_groups(values, plan):
+        n_rows, owners = np.bincount(groups), scopes[rows[member_of(groups)]]
+        sizes = combine(owners, n_rows)
+        alone = scope_rows - np.bincount(scopes[rows], minlength=len(scope_rows))
+        lonely = np.flatnonzero(alone)
+        ones = np.ones_like(lonely)
+        lines = []
+        for candidate, rhs in plan[side][1]:
+            n_values, top_rows, squares = value_shapes(groups, values[rhs][rows])
+            shapes = combine(combine(sizes, n_values), top_rows)
+            one = member_of(shapes)
+            unequal = np.zeros_like(one)
+            np.add.at(unequal, shapes, (n_rows * n_rows - squares) // 2)
+            shape = [scope_codes[owners[one]], n_rows[one], n_values[one], top_rows[one]]
+            lines.append([np.full_like(one, candidate), *shape, np.bincount(shapes), unequal])
+            lines.append([ones * candidate, scope_codes[lonely], ones, ones, ones, alone[lonely], ones * 0])
+        yield pa.record_batch([np.concatenate(column) for column in zip(*lines)], names)
+
+
+def varying_rows(bucket: pa.Table, plan: Plan, ignored: int | None) -> Iterator[pa.RecordBatch]:
+    """Per left side, the rows of the groups in which some right column has two codes other than `ignored`."""
+    codes = matrix(bucket["codes"])
+    values = [dense(column) for column in codes]
+    for side, rows, groups in shared_groups(values, plan):
+        number, candidates = plan[side]
+        varying = np.zeros(groups.max(initial=-1) + 1, bool)
+        for _, rhs in candidates:
+            cells = codes[rhs][rows]
+            counted = slice(None) if ignored is None else cells != ignored
+            some = np.zeros(len(varying), np.int64)
+            some[groups[counted]] = cells[counted]
+            varying[groups[counted][cells[counted] != some[groups[counted]]]] = True
+        if varying.any():
+            suspects = bucket.take(rows[varying[groups]])
+            yield from suspects.append_column("side", pa.array(np.full(len(suspects), number, np.int32))).to_batches()

@@ -1,0 +1,137 @@
+"""Replacing every value by a 64-bit code, so that checks handle all types alike and never shuffle long text.
+
+Two cells of a column get the same code exactly when Spark would put them in the same group: null equals
+null, NaN equals NaN and -0.0 equals 0.0. The code is the value's xxhash64, which is one-to-one on values
+of up to eight bytes. Where it might not be, that is tested, and a column with a clash is numbered
+through a dictionary instead. No result rests on the absence of hash collisions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from depmine.functions.columns import named
+from depmine.operators.crowding import Crowding, find_crowding
+from depmine.operators.joins import attach
+from depmine.session import core_count
+from depmine.sources.workspace import materialise
+
+# xxhash64 returns its seed for null.
+NULL_CODE = 42
+
+# Tables with fewer rows per core may be stored in too few pieces to keep all cores busy.
+ROWS_PER_CORE = 1_000_000
+
+WORD_TYPES = T.IntegralType | T.FloatType | T.DoubleType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType
+
+
+@dataclass(frozen=True)
+class CodedTable:
+    """`rows` has an array `codes` with one element per name in `columns`, plus any carried columns.
+
+    In a scoped table, the first column tells apart many tables that are examined side by side.
+    """
+
+    rows: DataFrame
+    columns: tuple[str, ...]
+    n_rows: int
+    cardinalities: tuple[int, ...]
+    scoped: bool = False
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
+    @cached_property
+    def position(self) -> dict[str, int]:
+        return {name: number for number, name in enumerate(self.columns)}
+
+    @cached_property
+    def crowding(self) -> Crowding:
+        return find_crowding(self.rows, self.n_rows, len(self.columns))
+
+    def code(self, name: str) -> str:
+        """SQL for the code of one column."""
+        return f"codes[{self.position[name]}]"
+
+    def positions(self, names: Iterable[str]) -> tuple[int, ...]:
+        return tuple(self.position[name] for name in names)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table on all cores, ahead of work that multiplies them."""
+        cores = core_count(self.spark)
+        return rows.repartition(cores) if self.n_rows < cores * ROWS_PER_CORE else rows
+
+
+def encode(
+    df: DataFrame,
+    columns: Sequence[str],
+    carry: Mapping[str, Column] | None = None,
+    drop_repeats: bool = False,
+    scoped: bool = False,
+) -> CodedTable:
+    """Code the given columns; `carry` adds values that travel with the codes unchanged.
+
+    The table is read several times, so pass one that is stored rather than costly to compute. With
+    `drop_repeats`, repeated rows are removed if they make up much of the table.
+    """
+    carry = carry or {}
+    values = [f"v{number}" for number in range(len(columns))]
+    cells = df.select(
+        *[named(name).alias(value) for name, value in zip(columns, values)],
+        *[column.alias(name) for name, column in carry.items()],
+    )
+    codes = [f"xxhash64({value})" for value in values]
+    profile = cells.selectExpr(
+        "count(*) AS n_rows",
+        f"approx_count_distinct(xxhash64({', '.join(codes)})) AS n_distinct",
+        f"array({', '.join(f'approx_count_distinct({code}, 0.2)' for code in codes)}) AS cardinalities",
+        f"array({', '.join(f'any({v} IS NOT NULL AND xxhash64({v}) = {NULL_CODE})' for v in values)}) AS like_null",
+    ).first()
+
+    long_values = [field for field in cells.schema if field.name in values and not _fits_word(field.dataType)]
+    clashing = {value for value, clash in zip(values, profile.like_null) if clash} | _clashing(cells, long_values)
+    for value in sorted(clashing):
+        cells = _numbered(cells, value)
+        codes[values.index(value)] = value
+
+    rows = cells.selectExpr(f"array({', '.join(codes)}) AS codes", *carry)
+    n_rows = profile.n_rows
+    if drop_repeats and profile.n_distinct < n_rows / 2:
+        rows, n_rows = materialise(rows.distinct()), profile.n_distinct
+    elif long_values or clashing:
+        rows = materialise(rows)
+    return CodedTable(rows, tuple(columns), n_rows, tuple(profile.cardinalities), scoped)
+
+
+def _fits_word(data_type: T.DataType) -> bool:
+    return isinstance(data_type, WORD_TYPES) or (isinstance(data_type, T.DecimalType) and data_type.precision <= 18)
+
+
+def _clashing(cells: DataFrame, fields: Sequence[T.StructField]) -> set[str]:
+    """The columns in which two different values have the same hash."""
+    by_type: dict[T.DataType, list[str]] = {}
+    for field in fields:
+        by_type.setdefault(field.dataType, []).append(field.name)
+    if not by_type:
+        return set()
+    hashes = [
+        cells.unpivot([], names, "name", "value").distinct().select("name", F.xxhash64("value").alias("code"))
+        for names in by_type.values()
+    ]
+    shared = reduce(DataFrame.union, hashes).groupBy("name", "code").count().where("count > 1")
+    return {row.name for row in shared.select("name").distinct().collect()}
+
+
+def _numbered(cells: DataFrame, value: str) -> DataFrame:
+    """Replace a column by codes from a dictionary of its values."""
+    # Hashing the numbers spreads them like all other codes; no number below 2**60 hashes to NULL_CODE.
+    code = F.when(F.col(value).isNull(), NULL_CODE).otherwise(F.xxhash64(F.monotonically_increasing_id()))
+    dictionary = cells.select(value).distinct().withColumn("_code", code)
+    return attach(cells, dictionary, [value]).withColumn(value, F.col("_code")).drop("_code")

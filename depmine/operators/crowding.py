@@ -1,0 +1,48 @@
+"""Finding the values that have too many rows for one task."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depmine.sources.workspace import materialise
+
+# A value with about this many rows or more is crowded.
+CROWDED_ROWS = 100_000
+
+# Sampled rows expected from such a value. Half as many mark it, so one of twice the size is never missed in practice.
+SAMPLED_ROWS = 100
+
+# A column with more crowded values counts as crowded throughout. This bounds the list that is broadcast.
+MOST_LISTED = 50_000
+
+
+@dataclass(frozen=True)
+class Crowding:
+    """Per column position, the estimated share of rows with a crowded value, and those values (pivot, code).
+
+    A share of 1 means that all rows of the column count as crowded; its values are not listed.
+    """
+
+    shares: tuple[float, ...]
+    values: DataFrame | None
+
+
+def find_crowding(rows: DataFrame, n_rows: int, width: int) -> Crowding:
+    """Estimate crowding from a sample. An error here shifts work between two exact methods, and changes no result."""
+    if n_rows < CROWDED_ROWS:
+        return Crowding((0.0,) * width, None)
+    fraction = min(1.0, SAMPLED_ROWS / CROWDED_ROWS)
+    sampled = rows.sample(fraction=fraction, seed=0).select(F.posexplode("codes").alias("pivot", "code"))
+    crowded = materialise(sampled.groupBy("pivot", "code").count().where(F.col("count") >= CROWDED_ROWS * fraction / 2))
+    totals = crowded.groupBy("pivot").agg(F.count("*").alias("n_values"), F.sum("count").alias("n_sampled")).collect()
+
+    shares = [0.0] * width
+    for total in totals:
+        share = min(1.0, total.n_sampled / (n_rows * fraction))
+        shares[total.pivot] = 1.0 if total.n_values > MOST_LISTED or share > 0.9 else share
+    listed = [position for position, share in enumerate(shares) if 0 < share < 1]
+    values = crowded.where(F.col("pivot").isin(listed)).select("pivot", "code") if listed else None
+    return Crowding(tuple(shares), values)

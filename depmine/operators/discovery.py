@@ -1,0 +1,116 @@
+"""Finding the dependencies of one table."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from depmine.operators.criteria import Criterion, Exact, Soft
+from depmine.operators.evidence import Evidence, ShareEvidence, evidence_for
+from depmine.plans.candidates import Dependency, Frontier, candidates
+from depmine.sources.tables import small_table
+
+DEFAULT_MAX_LHS = 3
+DEPENDENCY_SCHEMA = "lhs array<string>, rhs string"
+
+
+def discover(
+    df: DataFrame,
+    criterion: Criterion = Exact(),
+    *,
+    exclude: Sequence[str] = (),
+    max_lhs: int | None = DEFAULT_MAX_LHS,
+    minimal: bool = True,
+) -> DataFrame:
+    """The dependencies (lhs, rhs) that hold between the columns of a table.
+
+    Left sides have one to `max_lhs` columns, or any number if it is None. With `minimal`, a dependency is
+    left out if it also holds for a part of its left side. In a table without rows everything holds.
+    """
+    found = find_dependencies(df, criterion, exclude=exclude, max_lhs=max_lhs, minimal=minimal)
+    return dependency_table(df.sparkSession, found)
+
+
+def find_dependencies(
+    df: DataFrame,
+    criterion: Criterion = Exact(),
+    *,
+    exclude: Sequence[str] = (),
+    max_lhs: int | None = DEFAULT_MAX_LHS,
+    minimal: bool = True,
+) -> list[Dependency]:
+    """Like discover, as a list. Its length is bounded by the number of columns, whatever the number of rows."""
+    columns = examined_columns(df, exclude)
+    max_lhs = checked_size(max_lhs, columns)
+    evidence = evidence_for(df, columns, criterion)
+    if isinstance(evidence, ShareEvidence):
+        evidence.expect(candidates(columns, max_lhs))
+    frontier = Frontier(columns, candidates(columns, 1, evidence.targets))
+    found = search(evidence, frontier, max_lhs)
+    if minimal:
+        return found
+
+    wider = [candidate for candidate in candidates(columns, max_lhs, evidence.targets) if candidate.follows_from(found)]
+    if criterion.monotone:
+        return wider
+    while pending := [each for each in wider if each not in frontier.confirmed and each not in frontier.rejected]:
+        evidence.advance(frontier, pending)
+    return [candidate for candidate in wider if candidate in frontier.confirmed]
+
+
+def search(evidence: Evidence, frontier: Frontier, max_lhs: int) -> list[Dependency]:
+    """Test the narrowest open candidates until all of them hold, and return them."""
+    while pending := frontier.untested(max_lhs):
+        evidence.advance(frontier, pending)
+    return frontier.narrowest(max_lhs)
+
+
+def sweep_shares(
+    df: DataFrame,
+    shares: Sequence[float],
+    *,
+    weighted: bool = False,
+    exclude: Sequence[str] = (),
+    max_lhs: int | None = DEFAULT_MAX_LHS,
+) -> DataFrame:
+    """The minimal soft dependencies at each threshold, with the share they reach (threshold, lhs, rhs, share).
+
+    All thresholds use the same passes, and no candidate is measured twice.
+    """
+    criteria = [Soft(share, weighted) for share in shares]
+    columns = examined_columns(df, exclude)
+    max_lhs = checked_size(max_lhs, columns)
+    evidence = ShareEvidence(df, columns, criteria[0])
+    evidence.expect(candidates(columns, max_lhs))
+    frontiers = {float(share): Frontier(columns, candidates(columns, 1)) for share in shares}
+    while pending := {candidate for frontier in frontiers.values() for candidate in frontier.untested(max_lhs)}:
+        evidence.examine(sorted(pending))
+        for share, frontier in frontiers.items():
+            evidence.judge(frontier, share)
+    rows = [
+        (share, *found, evidence.ceilings[found])
+        for share, frontier in frontiers.items()
+        for found in frontier.narrowest(max_lhs)
+    ]
+    return small_table(df.sparkSession, rows, f"threshold double, {DEPENDENCY_SCHEMA}, share double")
+
+
+def dependency_table(spark: SparkSession, dependencies: Iterable[Dependency]) -> DataFrame:
+    return small_table(spark, dependencies, DEPENDENCY_SCHEMA)
+
+
+def examined_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """The table's columns without the excluded ones. A misspelt exclusion is an error, as it would change the result."""
+    if unknown := [name for name in exclude if name not in df.columns]:
+        raise ValueError(f"cannot exclude {unknown}: the table has the columns {df.columns}")
+    columns = [name for name in df.columns if name not in exclude]
+    if not columns or len(set(columns)) < len(columns):
+        raise ValueError(f"need at least one column, and no name twice: {columns}")
+    return columns
+
+
+def checked_size(max_lhs: int | None, columns: Sequence[str]) -> int:
+    if max_lhs is not None and max_lhs < 1:
+        raise ValueError(f"max_lhs must be at least 1, not {max_lhs}")
+    return len(columns) if max_lhs is None else max_lhs

@@ -1,0 +1,204 @@
+"""Testing batches of candidates on a table: cheap screens that only refute, and full checks that decide."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import cached_property, partial
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from depmine.functions.columns import named, quoted
+from depmine.functions.numbers import DOUBLE_SLACK
+from depmine.kernels.neighbours import neighbour_agreements
+from depmine.operators.coding import NULL_CODE, encode
+from depmine.operators.criteria import Delta, Exact, Soft
+from depmine.operators.groups import group_facts, group_shapes, suspect_rows
+from depmine.operators.sides import LeftSides
+from depmine.plans.candidates import Dependency, Frontier, Refutation
+
+# The widest agreements that a screen reports. Whatever the rest would refute is left to the full check.
+MOST_AGREEMENTS = 20_000
+
+# Up to this many rows times candidates, one full check is faster than a screen followed by a smaller check.
+DIRECT_WORK = 30_000_000
+
+# A screen of whole groups looks at about this many rows, within these shares of the table.
+SCREEN_ROWS = 20_000
+SCREEN_SHARES = (1 / 256, 1 / 8)
+
+# How many candidates of later levels a first screen takes along.
+LOOK_AHEAD = 5_000
+
+
+def screen_fraction(n_rows: int) -> float:
+    return min(max(SCREEN_ROWS / max(n_rows, 1), SCREEN_SHARES[0]), SCREEN_SHARES[1])
+
+
+class RangeEvidence:
+    """Exact and delta dependencies, which a single pair of rows can refute.
+
+    The first call of `advance` compares neighbouring rows without any shuffle, which rules out most false
+    candidates. Later calls check the survivors on the whole table. Each failing group names all columns it
+    agrees on, and so rules out wider candidates too.
+    """
+
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        criterion: Exact | Delta,
+        row_id: str | None = None,
+        scope: str | None = None,
+    ) -> None:
+        self.gauges = criterion.gauges(df) if isinstance(criterion, Delta) else None
+        if self.gauges and any(gauge.strict and gauge.limit == 0 for gauge in self.gauges.values()):
+            raise ValueError("no range is below a tolerance of 0; times and strict checks need a positive one")
+        self.targets = [name for name in columns if self.gauges is None or name in self.gauges]
+        self.ignored_code = None if criterion == Exact() else NULL_CODE
+        self._screened = False
+
+        carry = {"row_id": named(row_id).cast("bigint")} if row_id else {}
+        if scope:
+            carry["scope_value"] = named(scope)
+        if self.gauges is not None:
+            carry |= {f"gauge_{number}": self.gauges[name].value for number, name in enumerate(self.targets)}
+        coded = [scope, *columns] if scope else columns
+        self.table = encode(df, coded, carry, drop_repeats=row_id is None, scoped=scope is not None)
+        self._row_id = "row_id" if row_id else "0L"
+
+    def advance(self, frontier: Frontier, pending: Sequence[Dependency]) -> None:
+        """Learn more about the pending candidates."""
+        if not self._screened:
+            self._screened = True
+            frontier.refute(self._neighbour_refutations())
+            return
+        refuted = self._group_refutations(pending)
+        frontier.refute(refuted.values())
+        frontier.confirmed.update(candidate for candidate in pending if candidate not in refuted)
+
+    def verdicts(self, sides: LeftSides) -> DataFrame:
+        """Whether each candidate holds in each scope that has rows (scope, candidate, holds)."""
+        if self.ignored_code is None:
+            return ShareEvidence.shares(sides).select("scope", "candidate", (F.col("min_share") == 1).alias("holds"))
+        groups = group_facts(sides, sides.all_rows(), self._facts)
+        return groups.groupBy("scope", "candidate").agg((~F.bool_or("violates")).alias("holds"))
+
+    def _neighbour_refutations(self) -> list[Refutation]:
+        columns, limits = ["codes", f"{self._row_id} AS row_id"], None
+        if self.gauges is not None:
+            values = [self._value(name) if name in self.targets else "NULL" for name in self.table.columns]
+            columns.append(f"array({', '.join(f'cast({value} AS double)' for value in values)}) AS gauges")
+            limits = [self.gauges[name].limit if name in self.targets else 0.0 for name in self.table.columns]
+        kernel = partial(neighbour_agreements, ignored=self.ignored_code, limits=limits, slack=DOUBLE_SLACK)
+        pairs = self.table.rows.selectExpr(*columns).mapInArrow(kernel, "rhs int, agree array<int>, row_a bigint, row_b bigint")
+        distinct = pairs.groupBy("rhs", "agree").agg(F.min(F.struct("row_a", "row_b")).alias("witnesses"))
+        names = self.table.columns
+        return [
+            Refutation(frozenset(names[position] for position in row.agree), names[row.rhs], tuple(row.witnesses))
+            for row in distinct.orderBy(F.size("agree").desc(), "rhs", "agree").limit(MOST_AGREEMENTS).collect()
+        ]
+
+    def _group_refutations(self, candidates: Sequence[Dependency]) -> dict[Dependency, Refutation]:
+        """For each failing candidate, the violating group that agrees on the most columns."""
+        sides, names = LeftSides(self.table, candidates), self.table.columns
+        constant = ", ".join(f"min({code}) = max({code})" for code in map(self.table.code, names))
+        groups = group_facts(sides, suspect_rows(sides, self.ignored_code), self._facts, agree=F.expr(f"array({constant})"))
+        widest = F.expr("max(struct(size(array_remove(agree, false)) AS width, agree, row_a, row_b))")
+        rows = groups.where("violates").groupBy("candidate").agg(widest.alias("group")).select("candidate", "group.*").collect()
+        return {
+            candidates[row.candidate]: Refutation(
+                frozenset(name for name, agrees in zip(names, row.agree) if agrees),
+                candidates[row.candidate].rhs,
+                (min(row.row_a, row.row_b), max(row.row_a, row.row_b)),
+            )
+            for row in rows
+        }
+
+    @cached_property
+    def _facts(self) -> dict[str, Column]:
+        """Per right column: whether a group violates, and the rows at its two extremes."""
+        facts = {}
+        for name in self.targets:
+            value = self._value(name)
+            if self.gauges is None:
+                violates = F.expr(f"coalesce(min({value}) != max({value}), false)")
+            else:
+                violates = self.gauges[name].violates(F.min(value), F.max(value))
+            ends = [f"{end}(row_id, {value})" if self._row_id == "row_id" else "0L" for end in ("min_by", "max_by")]
+            facts[name] = F.struct(violates.alias("violates"), F.expr(f"{ends[0]} AS row_a"), F.expr(f"{ends[1]} AS row_b"))
+        return facts
+
+    def _value(self, name: str) -> str:
+        if self.gauges is not None:
+            return f"gauge_{self.targets.index(name)}"
+        code = self.table.code(name)
+        return code if self.ignored_code is None else f"nullif({code}, {self.ignored_code})"
+
+
+class ShareEvidence:
+    """Soft dependencies. A few rows prove nothing here, but a whole group does, so screens take whole groups.
+
+    `ceilings` bounds each examined candidate's share from above, and is its share once it is in `measured`.
+    Several thresholds can therefore be judged on the same passes.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], criterion: Soft, scope: str | None = None) -> None:
+        self.criterion = criterion
+        self.targets = list(columns)
+        carry = {"scope_value": named(scope)} if scope else {}
+        self.table = encode(df, [scope, *columns] if scope else columns, carry, scoped=scope is not None)
+        self.ceilings: dict[Dependency, float] = {}
+        self.measured: set[Dependency] = set()
+        self._upcoming: list[Dependency] = []
+        self._column = "row_share" if criterion.weighted else "min_share"
+
+    def expect(self, candidates: Iterable[Dependency]) -> None:
+        """Name candidates that may come up later, so that the first cheap pass can take them along."""
+        self._upcoming = list(islice(candidates, LOOK_AHEAD))
+
+    def advance(self, frontier: Frontier, pending: Sequence[Dependency]) -> None:
+        """Learn more about the pending candidates."""
+        self.examine(pending)
+        self.judge(frontier, self.criterion.share)
+
+    def examine(self, pending: Sequence[Dependency]) -> None:
+        """Screen the candidates if some are new and that is worth a pass; else measure them."""
+        batch, fraction = [candidate for candidate in pending if candidate not in self.measured], 1.0
+        if unseen := [candidate for candidate in pending if candidate not in self.ceilings]:
+            wider, self._upcoming = sorted({*unseen, *self._upcoming}), []
+            if self.table.n_rows * len(wider) <= DIRECT_WORK:
+                batch = sorted({*batch, *wider})
+            elif not self.criterion.weighted:
+                batch, fraction = wider, screen_fraction(self.table.n_rows)
+        if batch:
+            shares = dict(self.shares(LeftSides(self.table, batch, fraction)).select("candidate", self._column).collect())
+            self.ceilings.update((candidate, shares.get(number, 1.0)) for number, candidate in enumerate(batch))
+            self.measured.update(batch if fraction == 1 else [])
+
+    def judge(self, frontier: Frontier, share: float) -> None:
+        frontier.rejected.update(candidate for candidate, ceiling in self.ceilings.items() if ceiling < share)
+        frontier.confirmed.update(self.measured - frontier.rejected)
+
+    def verdicts(self, sides: LeftSides) -> DataFrame:
+        """Whether each candidate holds in each scope that has rows (scope, candidate, holds)."""
+        return self.shares(sides).select("scope", "candidate", (F.col(self._column) >= self.criterion.share).alias("holds"))
+
+    @staticmethod
+    def shares(sides: LeftSides) -> DataFrame:
+        """Per scope and candidate, the share of the commonest value in the worst group and over all rows."""
+        return group_shapes(sides).groupBy("scope", "candidate").agg(
+            F.expr("min(top_rows / n_rows) AS min_share"),
+            F.expr("sum(top_rows * n_groups) / sum(n_rows * n_groups) AS row_share"),
+        )
+
+
+Evidence = RangeEvidence | ShareEvidence
+
+
+def evidence_for(df: DataFrame, columns: Sequence[str], criterion: Exact | Soft | Delta, scope: str | None = None) -> Evidence:
+    """The way to test this criterion on these columns."""
+    if isinstance(criterion, Soft):
+        return ShareEvidence(df, columns, criterion, scope)
+    return RangeEvidence(df.select(*map(quoted, dict.fromkeys([*columns, scope] if scope else columns))), columns, criterion, scope=scope)
