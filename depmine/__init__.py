@@ -1,7 +1,25 @@
 """Find, check, repair and monitor dependencies between the columns of tables, on Spark."""
 
-from depmine.operators.criteria import Delta, Exact, Soft
-from depmine.operators.discovery import discover
-from depmine.plans.candidates import Dependency
+from depmine.checking.measures import measure, measure_ranges
+from depmine.checking.violations import check, violating_groups
+from depmine.criteria import Delta, Exact, Soft
+from depmine.discovery.scoped import discover_by
+from depmine.discovery.search import discover, discover_keys
+from depmine.plans.candidates import Dependency, candidates
+from depmine.session import start_session
 
-__all__ = ["Delta", "Dependency", "Exact", "Soft", "discover"]
+__all__ = [
+    "Delta",
+    "Dependency",
+    "Exact",
+    "Soft",
+    "candidates",
+    "check",
+    "discover",
+    "discover_by",
+    "discover_keys",
+    "measure",
+    "measure_ranges",
+    "start_session",
+    "violating_groups",
+]

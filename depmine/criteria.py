@@ -84,7 +84,7 @@ class Delta:
         """The columns of the table that can be right sides."""
         per_column = isinstance(self.tolerance, Mapping)
         limits = self.tolerance if per_column else dict.fromkeys(df.columns, self.tolerance)
-        gauges = {name: gauge_for(df, name, limit, self.strict, self.text_kinds.get(name)) for name, limit in limits.items()}
+        gauges = {name: gauge_for(df, name, limits[name], self.strict, self.text_kinds.get(name)) for name in limits}
         unfit = [name for name, gauge in gauges.items() if gauge is None]
         if per_column and unfit:
             raise ValueError(f"only numbers and times can have a tolerance, not {unfit}")
@@ -93,6 +93,15 @@ class Delta:
 
 Criterion = Exact | Soft | Delta
 
+KINDS = (Exact.kind, Soft.kind, Delta.kind)
+
+
+def criterion_for(kind: str, share: float = DEFAULT_SHARE, tolerance: float = DEFAULT_TOLERANCE) -> Criterion:
+    """The usual criterion of the kind with this name."""
+    if kind not in KINDS:
+        raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
+    return {Exact.kind: Exact(), Soft.kind: Soft(share), Delta.kind: Delta(tolerance)}[kind]
+
 
 @dataclass(frozen=True)
 class Gauge:
@@ -124,7 +133,9 @@ class Gauge:
         return high.cast("double") - low.cast("double")
 
 
-def gauge_for(df: DataFrame, name: str, tolerance: float, strict: bool = False, text_kind: str | None = None) -> Gauge | None:
+def gauge_for(
+    df: DataFrame, name: str, tolerance: float, strict: bool = False, text_kind: str | None = None
+) -> Gauge | None:
     """The gauge of a column, or None if it is neither a number nor a time."""
     value, data_type = named(name), df.schema[name].dataType
     if isinstance(data_type, T.StringType) and text_kind == "time":

@@ -1,0 +1,215 @@
+"""Testing batches of candidates on a table: cheap screens that only refute, and full checks that decide."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import cached_property, partial
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from depmine.criteria import Criterion, Delta, Exact, Soft
+from depmine.functions.columns import named
+from depmine.functions.numbers import DOUBLE_SLACK
+from depmine.kernels.conflicts import Conflict, neighbour_agreements
+from depmine.operators.coding import NULL_CODE, encode
+from depmine.operators.groups import group_measures, suspect_rows
+from depmine.operators.sides import LeftSides
+from depmine.plans.candidates import Dependency, Frontier, Refutation
+from depmine.session import concurrently
+
+# The widest agreements that a screen reports. Whatever the rest would refute is left to the full check.
+MOST_AGREEMENTS = 20_000
+
+# Up to this many rows times candidates, one full check is faster than a screen followed by a smaller check.
+DIRECT_WORK = 50_000_000
+
+# A screen of whole groups looks at about this many rows, within these shares of the table.
+SCREEN_ROWS = 20_000
+SCREEN_SHARES = (1 / 256, 1 / 8)
+
+# How many candidates of later levels the passes for soft dependencies take along.
+LOOK_AHEAD = 5_000
+
+
+def screen_fraction(n_rows: int, n_candidates: int) -> float:
+    """The share of groups on which to try new candidates first; 1 if a screen would not pay."""
+    if n_rows * n_candidates <= DIRECT_WORK:
+        return 1.0
+    return min(max(SCREEN_ROWS / n_rows, SCREEN_SHARES[0]), SCREEN_SHARES[1])
+
+
+class RangeEvidence:
+    """Exact and delta dependencies, which a single pair of rows can refute.
+
+    The screen compares neighbouring rows without any shuffle, which rules out most false candidates. The full check
+    decides the survivors. Each conflict names all columns that its rows agree on, and so rules out wider candidates
+    too. With `row_id`, it also names the two rows.
+    """
+
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        criterion: Exact | Delta,
+        row_id: str | None = None,
+        scope: str | None = None,
+    ) -> None:
+        self._gauges = criterion.gauges(df) if isinstance(criterion, Delta) else None
+        if self._gauges and any(gauge.strict and gauge.limit == 0 for gauge in self._gauges.values()):
+            raise ValueError("no range is below a tolerance of 0; times and strict checks need a positive one")
+        self.targets = [name for name in columns if self._gauges is None or name in self._gauges]
+        self._ignored = None if criterion == Exact() else NULL_CODE
+        self._has_ids = row_id is not None
+        self._screened = False
+
+        carry = {"row_id": named(row_id).cast("bigint")} if row_id else {}
+        if self._gauges is not None:
+            carry |= {self._value(name): self._gauges[name].value for name in self.targets}
+        self.table = encode(df, columns, carry, scope, drop_repeats=row_id is None)
+
+    def advance(self, frontier: Frontier, pending: Sequence[Dependency]) -> None:
+        """Learn more about the pending candidates."""
+        if not self._screened:
+            frontier.refute(self.screen())
+            return
+        refuted = self.refutations(pending)
+        frontier.refute(refuted.values())
+        frontier.confirmed.update(candidate for candidate in pending if candidate not in refuted)
+
+    def screen(self) -> list[Refutation]:
+        """Conflicts between rows that are stored near each other."""
+        self._screened = True
+        rows = self.table.rows if self._has_ids else self.table.rows.withColumn("row_id", F.lit(0))
+        kernel = partial(neighbour_agreements, conflict=self._conflict)
+        pairs = rows.mapInArrow(kernel, "rhs int, agree array<int>, row_a bigint, row_b bigint")
+        distinct = pairs.groupBy("rhs", "agree").agg(F.min(F.struct("row_a", "row_b")).alias("witnesses"))
+        widest = distinct.orderBy(F.size("agree").desc(), "rhs", "agree").limit(MOST_AGREEMENTS)
+        found, _ = concurrently(self.table.spark, [widest.collect, lambda: self.table.crowding])
+        names = self.table.columns
+        return [
+            Refutation(frozenset(names[position] for position in row.agree), names[row.rhs], tuple(row.witnesses))
+            for row in found
+        ]
+
+    def refutations(self, candidates: Sequence[Dependency]) -> dict[Dependency, Refutation]:
+        """A conflict for each candidate that fails on the whole table; the others hold."""
+        widest = F.expr("max(struct(size(array_remove(agree, false)) AS width, agree, row_a, row_b)) AS widest")
+        groups = self._violating_groups(LeftSides(self.table, candidates))
+        return {
+            candidates[row.candidate]: Refutation(
+                frozenset(name for name, agrees in zip(self.table.columns, row.agree) if agrees),
+                candidates[row.candidate].rhs,
+                (min(row.row_a, row.row_b), max(row.row_a, row.row_b)),
+            )
+            for row in groups.groupBy("candidate").agg(widest).select("candidate", "widest.*").collect()
+        }
+
+    def failures(self, sides: LeftSides) -> DataFrame:
+        """The scopes in which each candidate fails (scope, candidate)."""
+        return self._violating_groups(sides).select("scope", "candidate").distinct()
+
+    def _violating_groups(self, sides: LeftSides) -> DataFrame:
+        agree = ", ".join(f"min({code}) = max({code})" for code in map(self.table.code, self.table.columns))
+        groups = suspect_rows(sides, self._conflict).groupBy("side", *sides.keys)
+        facts = groups.agg(self._facts.alias("facts"), F.expr(f"array({agree}) AS agree"))
+        own = sides.per_candidate(facts, self.targets).withColumn("fact", F.get("facts", "target"))
+        return own.select(sides.scope, "candidate", "agree", "fact.*").where("violates")
+
+    @cached_property
+    def _facts(self) -> Column:
+        """Per right column: whether a group violates, and the rows at its two extremes."""
+        facts = []
+        for name in self.targets:
+            value = self._value(name)
+            if self._gauges is None:
+                violates = F.expr(f"min({value}) != max({value}) AS violates")
+            else:
+                violates = self._gauges[name].violates(F.min(value), F.max(value)).alias("violates")
+            low, high = [f"{end}(row_id, {value})" if self._has_ids else "0L" for end in ("min_by", "max_by")]
+            facts.append(F.struct(violates, F.expr(f"{low} AS row_a"), F.expr(f"{high} AS row_b")))
+        return F.array(*facts)
+
+    @cached_property
+    def _conflict(self) -> Conflict:
+        if self._gauges is None:
+            return Conflict(self._ignored, None, 0.0)
+        gauges = {self.table.position[name]: (self._value(name), self._gauges[name].limit) for name in self.targets}
+        return Conflict(None, gauges, DOUBLE_SLACK)
+
+    def _value(self, name: str) -> str:
+        """SQL for what is compared in a right column; null where a cell is ignored."""
+        if self._gauges is not None:
+            return f"gauge_{self.targets.index(name)}"
+        code = self.table.code(name)
+        return code if self._ignored is None else f"if({code} = {self._ignored}, NULL, {code})"
+
+
+class ShareEvidence:
+    """Soft dependencies. A few rows prove nothing here, but a whole group does, so screens take whole groups.
+
+    `ceilings` bounds each examined candidate's share from above, and is its share once it is in `measured`.
+    Several thresholds can therefore be judged on the same passes.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], criterion: Soft, scope: str | None = None) -> None:
+        self.criterion = criterion
+        self.targets = list(columns)
+        self.table = encode(df, columns, scope=scope)
+        self.ceilings: dict[Dependency, float] = {}
+        self.measured: set[Dependency] = set()
+        self._upcoming: list[Dependency] = []
+        self._column = "row_share" if criterion.weighted else "min_share"
+
+    def expect(self, candidates: Iterable[Dependency]) -> None:
+        """Name candidates that may come up later, so that the first cheap pass can take them along."""
+        self._upcoming = list(islice(candidates, LOOK_AHEAD))
+
+    def advance(self, frontier: Frontier, pending: Sequence[Dependency]) -> None:
+        """Learn more about the pending candidates."""
+        self.examine(pending)
+        self.judge(frontier, self.criterion.share)
+
+    def examine(self, pending: Sequence[Dependency]) -> None:
+        """Screen the candidates if some are new and that is worth a pass; else measure them."""
+        batch, fraction = [candidate for candidate in pending if candidate not in self.measured], 1.0
+        if unseen := [candidate for candidate in pending if candidate not in self.ceilings]:
+            wider, self._upcoming = sorted({*unseen, *self._upcoming}), []
+            screened = screen_fraction(self.table.n_rows, len(wider))
+            if screened == 1:
+                batch = sorted({*batch, *wider})
+            elif not self.criterion.weighted:
+                batch, fraction = wider, screened
+        if batch:
+            measures = group_measures(LeftSides(self.table, batch, fraction))
+            shares = dict(measures.select("candidate", self._column).collect())
+            self.ceilings.update((candidate, shares.get(number, 1.0)) for number, candidate in enumerate(batch))
+            self.measured.update(batch if fraction == 1 else [])
+
+    def judge(self, frontier: Frontier, share: float) -> None:
+        """Tell a frontier what is known so far at its threshold."""
+        frontier.rejected.update(candidate for candidate, ceiling in self.ceilings.items() if ceiling < share)
+        frontier.confirmed.update(self.measured - frontier.rejected)
+
+    def failures(self, sides: LeftSides) -> DataFrame:
+        """The scopes in which each candidate fails (scope, candidate)."""
+        return group_measures(sides).where(F.col(self._column) < self.criterion.share).select("scope", "candidate")
+
+
+Evidence = RangeEvidence | ShareEvidence
+
+
+def evidence_for(
+    df: DataFrame,
+    columns: Sequence[str],
+    criterion: Criterion,
+    upcoming: Iterable[Dependency] = (),
+    scope: str | None = None,
+) -> Evidence:
+    """The way to test this criterion on these columns. `upcoming` are the candidates that may be asked for."""
+    if not isinstance(criterion, Soft):
+        return RangeEvidence(df, columns, criterion, scope=scope)
+    evidence = ShareEvidence(df, columns, criterion, scope)
+    evidence.expect(upcoming)
+    return evidence

@@ -1,4 +1,4 @@
-"""Finding the dependencies of one table."""
+"""Finding the dependencies and the keys of one table."""
 
 from __future__ import annotations
 
@@ -6,14 +6,16 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depmine.operators.criteria import Criterion, Exact, Soft
-from depmine.operators.evidence import Evidence, ShareEvidence, evidence_for
-from depmine.plans.candidates import Dependency, Frontier, candidates
+from depmine.criteria import Criterion, Exact, Soft
+from depmine.discovery.evidence import Evidence, RangeEvidence, evidence_for
+from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, Frontier, candidates
 from depmine.sources.tables import small_table
 
-DEFAULT_MAX_LHS = 3
 DEPENDENCY_SCHEMA = "lhs array<string>, rhs string"
 
+# Stands on the right for all columns together. No column can have this name.
+WHOLE_ROW = "\0"
+
 
 def discover(
     df: DataFrame,
@@ -43,9 +45,7 @@ def find_dependencies(
     """Like discover, as a list. Its length is bounded by the number of columns, whatever the number of rows."""
     columns = examined_columns(df, exclude)
     max_lhs = checked_size(max_lhs, columns)
-    evidence = evidence_for(df, columns, criterion)
-    if isinstance(evidence, ShareEvidence):
-        evidence.expect(candidates(columns, max_lhs))
+    evidence = evidence_for(df, columns, criterion, candidates(columns, max_lhs))
     frontier = Frontier(columns, candidates(columns, 1, evidence.targets))
     found = search(evidence, frontier, max_lhs)
     if minimal:
@@ -81,8 +81,7 @@ def sweep_shares(
     criteria = [Soft(share, weighted) for share in shares]
     columns = examined_columns(df, exclude)
     max_lhs = checked_size(max_lhs, columns)
-    evidence = ShareEvidence(df, columns, criteria[0])
-    evidence.expect(candidates(columns, max_lhs))
+    evidence = evidence_for(df, columns, criteria[0], candidates(columns, max_lhs))
     frontiers = {float(share): Frontier(columns, candidates(columns, 1)) for share in shares}
     while pending := {candidate for frontier in frontiers.values() for candidate in frontier.untested(max_lhs)}:
         evidence.examine(sorted(pending))
@@ -96,12 +95,32 @@ def sweep_shares(
     return small_table(df.sparkSession, rows, f"threshold double, {DEPENDENCY_SCHEMA}, share double")
 
 
+def discover_keys(df: DataFrame, *, exclude: Sequence[str] = (), max_size: int | None = DEFAULT_MAX_LHS) -> DataFrame:
+    """The minimal column sets (key) on which no two different rows are equal. Repeated rows count once."""
+    columns = examined_columns(df, exclude)
+    max_size = checked_size(max_size, columns)
+    evidence = RangeEvidence(df, columns, Exact())
+    frontier = Frontier(columns, candidates(columns, 1, [WHOLE_ROW]))
+    frontier.refute(conflict._replace(rhs=WHOLE_ROW) for conflict in evidence.screen())
+    while pending := frontier.untested(max_size):
+        claims = [Dependency(key.lhs, name) for key in pending for name in columns if name not in key.lhs]
+        refuted = evidence.refutations(claims) if claims else {}
+        frontier.refute(conflict._replace(rhs=WHOLE_ROW) for conflict in refuted.values())
+        frontier.confirmed.update(key for key in pending if frontier.refutation_of(*key) is None)
+    return small_table(df.sparkSession, [[key.lhs] for key in frontier.narrowest(max_size)], "key array<string>")
+
+
 def dependency_table(spark: SparkSession, dependencies: Iterable[Dependency]) -> DataFrame:
     return small_table(spark, dependencies, DEPENDENCY_SCHEMA)
 
 
+def dependency_list(found: DataFrame) -> list[Dependency]:
+    """The dependencies (lhs, rhs) of one table, which are few whatever its size."""
+    return sorted(Dependency.of(row.lhs, row.rhs) for row in found.select("lhs", "rhs").collect())
+
+
 def examined_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """The table's columns without the excluded ones. A misspelt exclusion is an error, as it would change the result."""
+    """The table's columns without the excluded ones. A misspelt exclusion would change the result, so it fails."""
     if unknown := [name for name in exclude if name not in df.columns]:
         raise ValueError(f"cannot exclude {unknown}: the table has the columns {df.columns}")
     columns = [name for name in df.columns if name not in exclude]

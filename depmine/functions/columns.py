@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +21,26 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name, for select and agg."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition is true; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def present(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike in dropna, NaN is a value."""
+    return all_of(named(name).isNotNull() for name in names)
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested constant as a single literal, so that its size does not affect planning or code generation."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def packed(names: Sequence[str]) -> Column:
-    """The columns as one struct: a join key on which null equals null and NaN equals NaN."""
-    return F.struct(*[named(name).alias(f"part_{number}") for number, name in enumerate(names)])
+def pick(values: Sequence, data_type: str, index: Column | str) -> Column:
+    """The element of a constant list at each row's index, counted from 0."""
+    return F.get(constant(list(values), f"array<{data_type}>"), index)

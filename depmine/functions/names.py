@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,8 @@ def written_dependency(lhs: Column | str, rhs: Column | str) -> Column:
 def is_subset(names: Column | str, of: Column | str) -> Column:
     """Whether every one of the names is also in `of`."""
     return F.size(F.array_except(names, of)) == 0
+
+
+def with_written_lhs(df: DataFrame) -> DataFrame:
+    """The table with its array column lhs in written form."""
+    return df.withColumn("lhs", written("lhs"))

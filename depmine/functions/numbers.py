@@ -1,4 +1,8 @@
-"""Comparing doubles as the decimals they stand for, so that 2.2 - 2.1 is exactly 0.1."""
+"""Treating doubles as the decimals they stand for, so that 2.2 - 2.1 is exactly 0.1.
+
+Decimal arithmetic is slow. Each function therefore answers in doubles wherever that provably gives the same
+result, which is on nearly all rows.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,10 @@ EXACT_LIMIT = 1e17
 # Generous bound on the relative error of a difference computed in doubles.
 DOUBLE_SLACK = 1e-12
 
+# Below this size, a number with six decimals has at most 15 digits, all of which a double keeps.
+MODERATE = 1e9
+MILLION = 1e6
+
 
 def finite(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
@@ -34,21 +42,32 @@ def exact_literal(number: float) -> Column:
 
 def decimal_range(low: Column, high: Column) -> Column:
     """high - low for two doubles, subtracted as decimals and returned as the nearest double."""
-    return F.coalesce((as_decimal(high) - as_decimal(low)).cast("double"), high - low)
+    quick = (_millionths(high) - _millionths(low)) / MILLION
+    return F.coalesce(quick, (as_decimal(high) - as_decimal(low)).cast("double"), high - low)
 
 
 def range_exceeds(low: Column, high: Column, limit: float) -> Column:
-    """Whether high - low, taken as decimals, is above the limit.
-
-    Doubles decide unless the range is within rounding error of the limit, which keeps slow decimal
-    arithmetic off nearly all rows.
-    """
+    """Whether high - low, taken as decimals, is above the limit."""
     gap = high - low
     close = F.abs(gap - limit) <= (F.abs(low) + F.abs(high)) * DOUBLE_SLACK
     exact = F.when(close, as_decimal(high) - as_decimal(low) > exact_literal(limit))
     return F.coalesce(exact, gap > limit)
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """A double rounded half-even from its shortest decimal form, without a sign on zero."""
+    scaled = value * 10**decimals
+    nearest = F.rint(scaled)
+    far_from_tie = (F.abs(scaled) < MODERATE) & (F.abs(scaled - nearest) < 0.499)
+    return F.when(far_from_tie, nearest / 10**decimals).otherwise(F.bround(value, decimals)) + 0.0
+
+
 def fixed_point_text(value: Column, decimals: int) -> Column:
-    """The number as text with thousands commas, rounded half-even, and without a sign on zero."""
+    """A decimal as text with thousands commas, rounded half-even, and without a sign on zero."""
     return F.format_number(F.bround(value, decimals), decimals)
+
+
+def _millionths(value: Column) -> Column:
+    """The value as a whole number of millionths, if that is exactly what its shortest decimal form says."""
+    scaled = F.rint(value * MILLION)
+    return F.when((F.abs(value) < MODERATE) & (scaled / MILLION == value), scaled)

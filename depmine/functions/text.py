@@ -26,9 +26,9 @@ def parse(text: Column, data_type: str) -> Column:
     return F.when(matches(text, PATTERNS[data_type]), text.try_cast(data_type))
 
 
-def is_time(text: Column) -> Column:
-    """Whether the text is a time that exists in the calendar; false for null."""
-    return parse(text, "timestamp_ntz").isNotNull()
+def fits(text: Column, data_type: str) -> Column:
+    """Whether parse would give a value; a time must also exist in the calendar. Never true for null."""
+    return parse(text, data_type).isNotNull() if PATTERNS[data_type] == TIME else matches(text, PATTERNS[data_type])
 
 
 def without_bom(text: Column) -> Column:

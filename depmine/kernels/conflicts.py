@@ -1,0 +1,122 @@
+"""Looking for pairs of rows that refute exact and delta dependencies.
+
+Two rows that agree on some columns and conflict on another refute every dependency from a subset of the
+former to the latter.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from depmine.kernels.groups import Plan, dense, matrix, reduce_by, shared_groups
+
+AGREEMENTS = pa.schema({"rhs": pa.int32(), "agree": pa.list_(pa.int32()), "row_a": pa.int64(), "row_b": pa.int64()})
+
+# Agreements kept per right column and task. Whatever the rest would refute is left to the full check.
+MOST_AGREEMENTS = 256
+
+
+class Conflict(NamedTuple):
+    """When two cells of a right column conflict.
+
+    Without `gauges`, when their codes differ and neither is `ignored`. Otherwise `gauges` has, per right position,
+    the column with the cells' numbers and the limit on their distance, whose relative error is at most `slack`.
+    """
+
+    ignored: int | None
+    gauges: Mapping[int, tuple[str, float]] | None
+    slack: float
+
+    def scales(self, rows: pa.Table | pa.RecordBatch, codes: np.ndarray, values: Sequence[np.ndarray]) -> dict:
+        """Per right position, a number for each cell, NaN if it is ignored, and the distance that conflicts."""
+        if self.gauges is None:
+            return {n: (np.where(codes[n] == self.ignored, np.nan, values[n]), 0.5) for n in range(len(codes))}
+        return {
+            position: (rows[name].cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False), limit)
+            for position, (name, limit) in self.gauges.items()
+        }
+
+
+def neighbour_agreements(batches: Iterable[pa.RecordBatch], conflict: Conflict) -> Iterator[pa.RecordBatch]:
+    """The widest agreements of clearly conflicting neighbours, per right column, with the ids of the two rows.
+
+    Sorting a batch by each rotation of the columns puts rows that agree widely side by side.
+    """
+    found: dict[bytes, tuple[int, int]] = {}
+    for batch in batches:
+        if batch.num_rows < 2:
+            continue
+        codes, ids = matrix(batch["codes"]), batch["row_id"].to_numpy()
+        values = np.array([dense(column) for column in codes], np.min_scalar_type(batch.num_rows))
+        scales = conflict.scales(batch, codes, values)
+        width, order = len(codes), np.arange(batch.num_rows)
+        weights = np.random.default_rng(0).random(2 * width)
+        for position in [*range(width), *range(width - 1)]:
+            order = order[np.argsort(values[position][order], kind="stable")]
+            ordered = values.take(order, axis=1)
+            patterns = np.zeros((2 * width, batch.num_rows - 1), bool)
+            patterns[:width] = ordered[:, 1:] == ordered[:, :-1]
+            for rhs, (numbers, limit) in scales.items():
+                numbers = numbers[order]
+                patterns[width + rhs] = _beyond(numbers[:-1], numbers[1:], limit, conflict.slack)
+            for pair in np.unique(np.einsum("i,ij->j", weights, patterns), return_index=True)[1]:
+                found.setdefault(patterns[:, pair].tobytes(), (ids[order[pair]], ids[order[pair + 1]]))
+    if found:
+        yield pa.RecordBatch.from_pylist(list(_widest(found)), AGREEMENTS)
+
+
+def bucket_suspects(bucket: pa.Table, plan: Plan, conflict: Conflict) -> Iterator[pa.RecordBatch]:
+    """Per left side, a few rows on which every candidate fails that fails on the whole bucket.
+
+    That is one pair for a candidate that clearly fails, and else the groups that are too close to call in doubles.
+    """
+    codes = matrix(bucket["codes"])
+    values = [dense(column) for column in codes]
+    scales = conflict.scales(bucket, codes, values)
+    for side, rows, groups in shared_groups(values, plan):
+        number, candidates = plan[side]
+        suspect = np.zeros(len(rows), bool)
+        for _, rhs in candidates:
+            numbers, limit = scales[rhs][0][rows], scales[rhs][1]
+            low, high = reduce_by(groups, numbers, np.fmin, np.nan), reduce_by(groups, numbers, np.fmax, np.nan)
+            failing = np.flatnonzero(_beyond(low, high, limit, conflict.slack))
+            if len(failing):
+                ends = np.array([_holders(groups, numbers, extremes)[failing] for extremes in (low, high)])
+                widest = (codes[:, rows[ends[0]]] == codes[:, rows[ends[1]]]).sum(axis=0).argmax()
+                suspect[ends[:, widest]] = True
+            else:
+                suspect |= _beyond(low, high, limit, -conflict.slack)[groups]
+        if suspect.any():
+            picked = bucket.take(rows[suspect])
+            yield from picked.append_column("side", pa.array(np.full(len(picked), number, np.int32))).to_batches()
+
+
+def _beyond(left: np.ndarray, right: np.ndarray, limit: float, slack: float) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        distance = np.abs(left - right)
+        return distance > (limit + np.abs(left) * slack + np.abs(right) * slack if slack else limit)
+
+
+def _holders(groups: np.ndarray, numbers: np.ndarray, extremes: np.ndarray) -> np.ndarray:
+    """Per group, the index of an element that has the group's extreme."""
+    reached = np.flatnonzero(numbers == extremes[groups])
+    return reduce_by(groups[reached], reached, np.maximum, 0, len(extremes))
+
+
+def _widest(found: dict[bytes, tuple[int, int]]) -> Iterator[dict]:
+    agree, conflict = np.hsplit(np.frombuffer(b"".join(found), bool).reshape(len(found), -1), 2)
+    witnesses = list(found.values())
+    by_width = np.argsort(-agree.sum(axis=1), kind="stable")
+    for rhs in range(agree.shape[1]):
+        remaining = by_width[conflict[by_width, rhs]]
+        for _ in range(MOST_AGREEMENTS):
+            if not len(remaining):
+                break
+            best = remaining[0]
+            first, second = sorted(witnesses[best])
+            yield {"rhs": rhs, "agree": np.flatnonzero(agree[best]), "row_a": first, "row_b": second}
+            remaining = remaining[(agree[remaining] & ~agree[best]).any(axis=1)]

@@ -32,11 +32,16 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return dense(left * (right.max(initial=0) + 1) + right)
 
 
+def reduce_by(ids: np.ndarray, values: np.ndarray, how: np.ufunc, start: float, size: int | None = None) -> np.ndarray:
+    """Aggregate the values per dense id; the result has the type of `start`."""
+    result = np.full(ids.max(initial=-1) + 1 if size is None else size, start)
+    how.at(result, ids, values)
+    return result
+
+
 def member_of(ids: np.ndarray) -> np.ndarray:
-    """For each dense id, the index of one element that has it."""
-    members = np.empty(ids.max(initial=-1) + 1, np.int64)
-    members[ids] = np.arange(len(ids))
-    return members
+    """For each dense id, the index of its first element."""
+    return reduce_by(ids, np.arange(len(ids)), np.minimum, len(ids))
 
 
 def split(rows: np.ndarray, groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,56 +65,66 @@ def shared_groups(values: Sequence[np.ndarray], sides: Iterable[tuple[int, ...]]
         yield path[-1]
 
 
-def value_shapes(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per group: its distinct values, the rows of the commonest one, and the sum of the squared value counts."""
-    pairs = combine(groups, values)
-    counts, owners = np.bincount(pairs), groups[member_of(pairs)]
-    n_values = np.bincount(owners)
-    top_rows, squares = np.zeros_like(n_values), np.zeros_like(n_values)
-    np.maximum.at(top_rows, owners, counts)
-    np.add.at(squares, owners, counts * counts)
-    return n_values, top_rows, squares
-
-
-def shape_histogram(bucket: pa.Table, plan: Plan, scoped: bool) -> Iterator[pa.RecordBatch]:
-    """Per candidate and scope, how many groups have each combination of rows, values and top count."""
+def bucket_measures(bucket: pa.Table, plan: Plan, scoped: bool, share: float) -> Iterator[pa.RecordBatch]:
+    """This bucket's part of the measures of each candidate and scope."""
     codes = matrix(bucket["codes"])
     values = [dense(column) for column in codes]
     scopes, scope_codes = pd.factorize(codes[0] if scoped else np.zeros(bucket.num_rows, np.int64))
-    scope_rows = np.bincount(scopes)
-    names = ["candidate", "scope", "n_rows", "n_values", "top_rows", "n_groups", "unequal_pairs"]
+    n_scopes, n_rows = len(scope_codes), np.bincount(scopes)
     for side, rows, groups in shared_groups(values, plan):
-        n_rows, owners = np.bincount(groups), scopes[rows[member_of(groups)]]
-        sizes = combine(owners, n_rows)
-        alone = scope_rows - np.bincount(scopes[rows], minlength=len(scope_rows))
-        lonely = np.flatnonzero(alone)
-        ones = np.ones_like(lonely)
+        leaders = rows[member_of(groups)][groups]
+        n_groups = n_rows - np.bincount(scopes[rows[rows != leaders]], minlength=n_scopes)
         lines = []
         for candidate, rhs in plan[side][1]:
-            n_values, top_rows, squares = value_shapes(groups, values[rhs][rows])
-            shapes = combine(combine(sizes, n_values), top_rows)
-            one = member_of(shapes)
-            unequal = np.zeros_like(one)
-            np.add.at(unequal, shapes, (n_rows * n_rows - squares) // 2)
-            shape = [scope_codes[owners[one]], n_rows[one], n_values[one], top_rows[one]]
-            lines.append([np.full_like(one, candidate), *shape, np.bincount(shapes), unequal])
-            lines.append([ones * candidate, scope_codes[lonely], ones, ones, ones, alone[lonely], ones * 0])
-        yield pa.record_batch([np.concatenate(column) for column in zip(*lines)], names)
-
-
-def varying_rows(bucket: pa.Table, plan: Plan, ignored: int | None) -> Iterator[pa.RecordBatch]:
-    """Per left side, the rows of the groups in which some right column has two codes other than `ignored`."""
-    codes = matrix(bucket["codes"])
-    values = [dense(column) for column in codes]
+            members, *shape = _mixed_groups(rows, groups, leaders, values[rhs])
+            totals = {"candidate": np.full(n_scopes, candidate), "scope": scope_codes, "n_rows": n_rows}
+            lines.append({**totals, "n_groups": n_groups, **_faults(scopes[members], n_scopes, *shape, share)})
+        yield pa.record_batch({name: np.concatenate([line[name] for line in lines]) for name in lines[0]})
+
+
+def bucket_breaks(bucket: pa.Table, plan: Plan) -> Iterator[pa.RecordBatch]:
+    """For each candidate that fails in this bucket, the earliest `time` of a row that contradicts an earlier one."""
+    bucket = bucket.sort_by("time")
+    values = [dense(column) for column in matrix(bucket["codes"])]
+    breaks = {}
     for side, rows, groups in shared_groups(values, plan):
-        number, candidates = plan[side]
-        varying = np.zeros(groups.max(initial=-1) + 1, bool)
-        for _, rhs in candidates:
-            cells = codes[rhs][rows]
-            counted = slice(None) if ignored is None else cells != ignored
-            some = np.zeros(len(varying), np.int64)
-            some[groups[counted]] = cells[counted]
-            varying[groups[counted][cells[counted] != some[groups[counted]]]] = True
-        if varying.any():
-            suspects = bucket.take(rows[varying[groups]])
-            yield from suspects.append_column("side", pa.array(np.full(len(suspects), number, np.int32))).to_batches()
+        leaders = rows[member_of(groups)][groups]
+        for candidate, rhs in plan[side][1]:
+            contradicting = rows[values[rhs][rows] != values[rhs][leaders]]
+            if len(contradicting):
+                breaks[candidate] = contradicting.min()
+    if breaks:
+        yield from pa.table({"candidate": list(breaks), "time": bucket["time"].take(list(breaks.values()))}).to_batches()
+
+
+def _mixed_groups(rows: np.ndarray, groups: np.ndarray, leaders: np.ndarray, values: np.ndarray) -> tuple:
+    """Per group with several values: one of its rows, its size, its values, its top count and its squared counts."""
+    mixed = np.zeros(groups.max(initial=-1) + 1, bool)
+    mixed[groups[values[rows] != values[leaders]]] = True
+    inside = mixed[groups]
+    rows, groups = rows[inside], (np.cumsum(mixed) - 1)[groups[inside]]
+    pairs = combine(groups, values[rows])
+    counts, owners = np.bincount(pairs), groups[member_of(pairs)]
+    top_rows, squares = reduce_by(owners, counts, np.maximum, 0), reduce_by(owners, counts * counts, np.add, 0)
+    return rows[member_of(groups)], np.bincount(groups), np.bincount(owners), top_rows, squares
+
+
+def _faults(
+    scopes: np.ndarray,
+    n_scopes: int,
+    sizes: np.ndarray,
+    n_values: np.ndarray,
+    top_rows: np.ndarray,
+    squares: np.ndarray,
+    share: float,
+) -> dict[str, np.ndarray]:
+    shares = top_rows / sizes
+    return {
+        "n_violating": np.bincount(scopes, minlength=n_scopes),
+        "n_weak": np.bincount(scopes[shares < share], minlength=n_scopes),
+        "rows_involved": reduce_by(scopes, sizes, np.add, 0, n_scopes),
+        "rows_to_remove": reduce_by(scopes, sizes - top_rows, np.add, 0, n_scopes),
+        "violating_pairs": reduce_by(scopes, (sizes * sizes - squares) // 2, np.add, 0, n_scopes),
+        "max_values": reduce_by(scopes, n_values, np.maximum, 1, n_scopes),
+        "min_share": reduce_by(scopes, shares, np.minimum, 1.0, n_scopes),
+    }

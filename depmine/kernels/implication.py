@@ -1,0 +1,107 @@
+"""What follows from the exact dependencies of one data set. Inputs and outputs are plain lists of column names."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+
+import pyarrow as pa
+
+Names = frozenset[str]
+
+
+class Implications:
+    """Dependencies, given as records with lhs and rhs, indexed so that a closure takes linear time."""
+
+    def __init__(self, rules: Iterable[dict] = ()) -> None:
+        self.targets: dict[Names, set[str]] = {}
+        self._sides_with: dict[str, list[Names]] = defaultdict(list)
+        for rule in rules:
+            self.add(frozenset(rule["lhs"]), rule["rhs"])
+
+    def add(self, lhs: Names, rhs: str) -> None:
+        if lhs not in self.targets:
+            for name in lhs:
+                self._sides_with[name].append(lhs)
+        self.targets.setdefault(lhs, set()).add(rhs)
+
+    def rules(self) -> list[tuple[Names, str]]:
+        return [(lhs, rhs) for lhs, targets in self.targets.items() for rhs in sorted(targets)]
+
+    def closure(self, names: Iterable[str], enough: Names | None = None) -> set[str]:
+        """All names that these determine, or fewer once they include `enough`."""
+        reached = set(names)
+        queue = list(reached)
+        while queue and not (enough and enough <= reached):
+            for lhs in self._sides_with[queue.pop()]:
+                if lhs <= reached and (new := self.targets[lhs] - reached):
+                    reached |= new
+                    queue.extend(new)
+        return reached
+
+    def implies(self, lhs: Iterable[str], goal: Names) -> bool:
+        return goal <= self.closure(lhs, goal)
+
+    def narrowed(self, lhs: Names, goal: Names) -> Names:
+        """A part of `lhs` that still determines the goal, and from which no name can be taken."""
+        for name in sorted(lhs, reverse=True):
+            if self.implies(lhs - {name}, goal):
+                lhs -= {name}
+        return lhs
+
+
+def cover(rules: Sequence[dict]) -> list[dict]:
+    """An equivalent list without any dependency or left name that could be left out."""
+    needed, reduced = Implications(), Implications()
+    for rule in sorted(rules, key=lambda rule: (len(rule["lhs"]), rule["lhs"], rule["rhs"])):
+        if not needed.implies(rule["lhs"], frozenset([rule["rhs"]])):
+            needed.add(frozenset(rule["lhs"]), rule["rhs"])
+    for lhs, rhs in needed.rules():
+        reduced.add(needed.narrowed(lhs, frozenset([rhs])), rhs)
+    for lhs, rhs in reversed(reduced.rules()):
+        reduced.targets[lhs].remove(rhs)
+        if not reduced.implies(lhs, frozenset([rhs])):
+            reduced.add(lhs, rhs)
+    return [{"lhs": sorted(lhs), "rhs": rhs} for lhs, rhs in reduced.rules()]
+
+
+def closures(rules: Sequence[dict], sides: Sequence[list[str]]) -> list[dict]:
+    known = Implications(rules)
+    return [{"lhs": lhs, "closure": sorted(known.closure(lhs))} for lhs in sides]
+
+
+def explore_keys(rules: Sequence[dict], names: list[str], seeds: Sequence[list[str]], budget: int) -> list[dict]:
+    """Keys found from the seeds by trading a name for a left side that determines it (Lucchesi and Osborn, 1978).
+
+    All seeds are explored, and further keys while the budget lasts. Once every known key is, there is no other.
+    """
+    known, everything = Implications(rules), frozenset(names)
+    keys = [known.narrowed(frozenset(seed), everything) for seed in seeds]
+    tried, n_explored = set(keys), 0
+    while n_explored < min(len(keys), max(budget, len(seeds))):
+        key = keys[n_explored]
+        n_explored += 1
+        for traded in {lhs | (key - targets) for lhs, targets in known.targets.items() if key & targets} - tried:
+            tried.add(traded)
+            if not any(map(traded.issuperset, keys)):
+                keys.append(known.narrowed(traded, everything))
+    return [{"key": sorted(key), "explored": number < n_explored} for number, key in enumerate(keys)]
+
+
+def synthesise(minimal_cover: Sequence[dict], names: list[str]) -> list[list[str]]:
+    """Tables in third normal form: one per left side, and one for a key if none holds one (Bernstein, 1976)."""
+    known, everything = Implications(minimal_cover), frozenset(names)
+    tables = {lhs | targets for lhs, targets in known.targets.items()}
+    if not any(known.implies(table, everything) for table in tables):
+        tables.add(known.narrowed(everything, everything))
+    return sorted(sorted(table) for table in tables if not any(table < other for other in tables))
+
+
+def row_wise(function: Callable, result: pa.DataType) -> Callable:
+    """The function applied to each row of Arrow columns; null where its first argument is."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = zip(*[column.to_pylist() for column in columns])
+        return pa.array([None if row[0] is None else function(*row) for row in rows], result)
+
+    return apply

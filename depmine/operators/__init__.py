@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a caller's files."""
+"""Building blocks that know nothing about sensors: grouping by many column sets, safe joins, graphs, percentiles."""

@@ -10,39 +10,46 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from depmine.functions.columns import named
+from depmine.functions.columns import aliased, named
 from depmine.operators.crowding import Crowding, find_crowding
 from depmine.operators.joins import attach
-from depmine.session import core_count
+from depmine.session import concurrently, core_count
 from depmine.sources.workspace import materialise
 
+CODE = "xxhash64({})"
+
 # xxhash64 returns its seed for null.
 NULL_CODE = 42
 
 # Tables with fewer rows per core may be stored in too few pieces to keep all cores busy.
 ROWS_PER_CORE = 1_000_000
 
-WORD_TYPES = T.IntegralType | T.FloatType | T.DoubleType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType
+WORD_TYPES = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 @dataclass(frozen=True)
 class CodedTable:
     """`rows` has an array `codes` with one element per name in `columns`, plus any carried columns.
 
-    In a scoped table, the first column tells apart many tables that are examined side by side.
+    In a scoped table, the first column tells apart many tables that are examined side by side, and `scopes` has
+    each of its codes with the value (scope, value). The counts of rows and values are estimates, for planning only.
     """
 
     rows: DataFrame
     columns: tuple[str, ...]
     n_rows: int
     cardinalities: tuple[int, ...]
-    scoped: bool = False
+    scopes: DataFrame | None
+
+    @property
+    def scoped(self) -> bool:
+        return self.scopes is not None
 
     @property
     def spark(self) -> SparkSession:
@@ -73,56 +80,66 @@ def encode(
     df: DataFrame,
     columns: Sequence[str],
     carry: Mapping[str, Column] | None = None,
+    scope: str | None = None,
     drop_repeats: bool = False,
-    scoped: bool = False,
 ) -> CodedTable:
     """Code the given columns; `carry` adds values that travel with the codes unchanged.
 
     The table is read several times, so pass one that is stored rather than costly to compute. With
-    `drop_repeats`, repeated rows are removed if they make up much of the table.
+    `drop_repeats`, repeated rows are removed if they make up most of the table.
     """
     carry = carry or {}
+    columns = tuple(dict.fromkeys([scope, *columns] if scope else columns))
     values = [f"v{number}" for number in range(len(columns))]
-    cells = df.select(
-        *[named(name).alias(value) for name, value in zip(columns, values)],
-        *[column.alias(name) for name, column in carry.items()],
-    )
-    codes = [f"xxhash64({value})" for value in values]
-    profile = cells.selectExpr(
-        "count(*) AS n_rows",
-        f"approx_count_distinct(xxhash64({', '.join(codes)})) AS n_distinct",
-        f"array({', '.join(f'approx_count_distinct({code}, 0.2)' for code in codes)}) AS cardinalities",
-        f"array({', '.join(f'any({v} IS NOT NULL AND xxhash64({v}) = {NULL_CODE})' for v in values)}) AS like_null",
-    ).first()
+    cells = df.select(*aliased(dict(zip(values, map(named, columns)))), *aliased(carry))
+    cells = cells.withColumn("scope_value", F.col(values[0]))
 
-    long_values = [field for field in cells.schema if field.name in values and not _fits_word(field.dataType)]
-    clashing = {value for value, clash in zip(values, profile.like_null) if clash} | _clashing(cells, long_values)
+    steps = [partial(_profile, cells, values), partial(_clashing, cells.select(*values))]
+    profile, clashing = concurrently(df.sparkSession, steps)
+    clashing |= {value for value, clash in zip(values, profile.like_null) if clash}
     for value in sorted(clashing):
         cells = _numbered(cells, value)
-        codes[values.index(value)] = value
 
-    rows = cells.selectExpr(f"array({', '.join(codes)}) AS codes", *carry)
-    n_rows = profile.n_rows
+    codes = [value if value in clashing else CODE.format(value) for value in values]
+    rows, n_rows = cells.selectExpr(f"array({', '.join(codes)}) AS codes", *carry), profile.n_rows
     if drop_repeats and profile.n_distinct < n_rows / 2:
         rows, n_rows = materialise(rows.distinct()), profile.n_distinct
-    elif long_values or clashing:
+    elif clashing:
         rows = materialise(rows)
-    return CodedTable(rows, tuple(columns), n_rows, tuple(profile.cardinalities), scoped)
+    scopes = cells.selectExpr(f"{codes[0]} AS scope", "scope_value AS value").distinct() if scope else None
+    return CodedTable(rows, columns, n_rows, tuple(profile.cardinalities), scopes)
+
+
+def _profile(cells: DataFrame, values: Sequence[str]) -> Row:
+    """The table's size and variety, and for each column whether some value has the code of null."""
+    coded = cells.selectExpr(*values, *[f"{CODE.format(value)} AS {value}_code" for value in values])
+    hashed = coded.selectExpr(
+        *[f"{value}_code" for value in values],
+        *[f"{value}_code = {NULL_CODE} AND {value} IS NOT NULL AS {value}_clash" for value in values],
+        f"xxhash64({', '.join(f'{value}_code' for value in values)}) AS row_code",
+    )
+    return hashed.selectExpr(
+        "count(*) AS n_rows",
+        "approx_count_distinct(row_code, 0.1) AS n_distinct",
+        f"array({', '.join(f'approx_count_distinct({value}_code, 0.3)' for value in values)}) AS cardinalities",
+        f"array({', '.join(f'any({value}_clash)' for value in values)}) AS like_null",
+    ).first()
 
 
 def _fits_word(data_type: T.DataType) -> bool:
     return isinstance(data_type, WORD_TYPES) or (isinstance(data_type, T.DecimalType) and data_type.precision <= 18)
 
 
-def _clashing(cells: DataFrame, fields: Sequence[T.StructField]) -> set[str]:
+def _clashing(cells: DataFrame) -> set[str]:
     """The columns in which two different values have the same hash."""
     by_type: dict[T.DataType, list[str]] = {}
-    for field in fields:
-        by_type.setdefault(field.dataType, []).append(field.name)
+    for field in cells.schema:
+        if not _fits_word(field.dataType):
+            by_type.setdefault(field.dataType, []).append(field.name)
     if not by_type:
         return set()
     hashes = [
-        cells.unpivot([], names, "name", "value").distinct().select("name", F.xxhash64("value").alias("code"))
+        cells.unpivot([], names, "name", "value").distinct().selectExpr("name", f"{CODE.format('value')} AS code")
         for names in by_type.values()
     ]
     shared = reduce(DataFrame.union, hashes).groupBy("name", "code").count().where("count > 1")

@@ -1,90 +1,70 @@
-"""What the left-hand groups of many candidates look like: the raw material of every check."""
+"""What the left-hand groups of many candidates look like: the raw material of every check.
+
+Each function has two exact routes, one for the rows in buckets and one for the crowded rows, and adds them up.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from depmine.kernels.groups import shape_histogram, varying_rows
-from depmine.operators.coding import CodedTable
-from depmine.operators.sides import LeftSides, with_keys
-
-SHAPES = "candidate bigint, scope bigint, n_rows bigint, n_values bigint, top_rows bigint, n_groups bigint, unequal_pairs bigint"
-PAIR_COUNT = "decimal(38,0)"
-
-
-def group_shapes(sides: LeftSides) -> DataFrame:
-    """How the right values are spread over each candidate's groups.
-
-    A row stands for `n_groups` groups of one candidate and scope that each have `n_rows` rows, `n_values`
-    distinct right values and `top_rows` rows with the commonest one. `unequal_pairs` counts the pairs of
-    rows within those groups that differ on the right. The same shape may come in several rows.
-    """
-    counted = sides.in_buckets(partial(shape_histogram, scoped=sides.table.scoped), ["codes"], SHAPES)
-    counted = counted.withColumn("unequal_pairs", F.col("unequal_pairs").cast(PAIR_COUNT))
-    crowded = sides.crowded_rows()
-    if crowded is None:
-        return counted
-    groups = value_counts(sides, crowded, n=F.count("*")).groupBy("candidate", *sides.keys)
-    shapes = groups.agg(
-        F.sum("n").alias("n_rows"),
-        F.count("*").alias("n_values"),
-        F.max("n").alias("top_rows"),
-        F.sum(F.col("n").cast("decimal(14,0)") * F.col("n").cast("decimal(14,0)")).alias("squares"),
-    )
-    n_rows = F.col("n_rows").cast("decimal(14,0)")
-    unequal_pairs = ((n_rows * n_rows - F.col("squares")) / 2).cast(PAIR_COUNT)
-    return counted.union(shapes.select("candidate", sides.scope, "n_rows", "n_values", "top_rows", F.lit(1), unequal_pairs))
-
-
-def value_counts(sides: LeftSides, rows: DataFrame, **counts: Column) -> DataFrame:
-    """Aggregates per candidate, left-hand group and right value, over rows that carry their side and keys."""
-    cells = sides.per_candidate(rows, sides.table.positions(candidate.rhs for candidate in sides.candidates))
-    grouped = cells.groupBy("candidate", *sides.keys, F.get("codes", "target").alias("value"))
-    return grouped.agg(*[count.alias(name) for name, count in counts.items()])
-
-
-def suspect_rows(sides: LeftSides, ignored_code: int | None) -> DataFrame:
-    """Like `sides.all_rows()`, without most groups in which all right columns are constant."""
+from depmine.kernels.conflicts import Conflict, bucket_suspects
+from depmine.kernels.groups import bucket_breaks, bucket_measures
+from depmine.operators.sides import LeftSides
+
+# Each measure with its value for one group, given the rows `n` of each right value, and how groups add up.
+MEASURES = {
+    "n_rows": ("sum(n)", "sum"),
+    "n_groups": ("1L", "sum"),
+    "n_violating": ("bigint(count(*) > 1)", "sum"),
+    "n_weak": ("bigint(max(n) / sum(n) < double('{share}'))", "sum"),
+    "rows_involved": ("if(count(*) > 1, sum(n), 0)", "sum"),
+    "rows_to_remove": ("sum(n) - max(n)", "sum"),
+    "violating_pairs": ("(cast(sum(n) AS decimal(14)) * sum(n) - sum(cast(n AS decimal(14)) * n)) / 2", "sum"),
+    "max_values": ("count(*)", "max"),
+    "min_share": ("max(n) / sum(n)", "min"),
+}
+
+
+def group_measures(sides: LeftSides, share: float = 1.0) -> DataFrame:
+    """The MEASURES and the row_share per scope with rows and candidate. Groups below `share` are weak."""
+    names = ["candidate", "scope", *MEASURES]
+    schema = ", ".join(f"{name} {'double' if name == 'min_share' else 'bigint'}" for name in names)
+    parts = sides.in_buckets(partial(bucket_measures, scoped=sides.table.scoped, share=share), ["codes"], schema)
+    if (crowded := sides.crowded_rows()) is not None:
+        values = _per_value(sides, crowded, F.count("*").alias("n"))
+        measures = [F.expr(sql.format(share=share)).alias(name) for name, (sql, _) in MEASURES.items()]
+        groups = values.groupBy("candidate", *sides.keys).agg(*measures)
+        parts = parts.union(groups.select("candidate", sides.scope, *MEASURES))
+    totals = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in MEASURES.items()]
+    row_share = F.expr("(n_rows - rows_to_remove) / n_rows")
+    return parts.groupBy("scope", "candidate").agg(*totals).withColumn("row_share", row_share)
+
+
+def first_breaks(sides: LeftSides) -> DataFrame:
+    """Per failing candidate, the earliest carried `time` by which some group had shown two right values."""
+    schema = f"candidate bigint, time {sides.table.rows.schema['time'].dataType.simpleString()}"
+    breaks = sides.in_buckets(bucket_breaks, ["codes", "time"], schema)
+    if (crowded := sides.crowded_rows()) is not None:
+        # Spark keeps only the first two rows of each group ahead of this window's shuffle.
+        place = F.row_number().over(Window.partitionBy("candidate", *sides.keys).orderBy("time"))
+        values = _per_value(sides, crowded, F.min("time").alias("time")).withColumn("place", place)
+        breaks = breaks.union(values.where("place = 2").select("candidate", "time"))
+    return breaks.groupBy("candidate").agg(F.min("time").alias("time"))
+
+
+def suspect_rows(sides: LeftSides, conflict: Conflict) -> DataFrame:
+    """Rows with a side and its keys, on which exactly those candidates fail that fail on the whole table."""
     rows = sides.table.rows
     schema = StructType([*rows.schema, StructField("side", IntegerType())])
-    suspects = sides.keyed(sides.in_buckets(partial(varying_rows, ignored=ignored_code), rows.columns, schema))
+    suspects = sides.keyed(sides.in_buckets(partial(bucket_suspects, conflict=conflict), rows.columns, schema))
     crowded = sides.crowded_rows()
     return suspects if crowded is None else suspects.unionByName(crowded)
 
 
-def group_facts(
-    sides: LeftSides,
-    rows: DataFrame,
-    facts: Mapping[Hashable, Column],
-    fact_of: Sequence[Hashable] | None = None,
-    **common: Column,
-) -> DataFrame:
-    """One row per candidate and group, from a single aggregation per left side.
-
-    Each of `facts` is a struct of aggregates, all of one type. A candidate gets the fields of the fact
-    for its right column, or of the one that `fact_of` names for it, and the `common` aggregates.
-    """
-    slots = {key: slot for slot, key in enumerate(facts)}
-    wanted = [candidate.rhs for candidate in sides.candidates] if fact_of is None else fact_of
-    groups = rows.groupBy("side", *sides.keys).agg(
-        F.array(*facts.values()).alias("facts"), *[column.alias(name) for name, column in common.items()]
-    )
-    own = sides.per_candidate(groups, [slots[key] for key in wanted]).withColumn("fact", F.get("facts", "target"))
-    return own.select("candidate", sides.scope, *sides.keys, *common, "fact.*")
-
-
-def set_counts(table: CodedTable, sets: Sequence[Sequence[str]]) -> DataFrame:
-    """The rows (n) of every value combination of each column set; `side` is the set's number.
-
-    Repeated rows are counted first, so the work follows the distinct rows of the table.
-    """
-    keys = [f"key_{slot}" for slot in range(max(map(len, sets)))]
-    weighted = table.spread(table.rows.groupBy("codes").count())
-    copies = weighted.withColumn("side", F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1))))
-    keyed = with_keys(copies, [table.positions(names) for names in sets], keys)
-    return keyed.groupBy("side", *keys).agg(F.sum("count").alias("n"))
+def _per_value(sides: LeftSides, rows: DataFrame, aggregate: Column) -> DataFrame:
+    cells = sides.per_candidate(rows, sides.table.columns)
+    return cells.groupBy("candidate", *sides.keys, F.get("codes", "target").alias("value")).agg(aggregate)

@@ -4,51 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from depmine.functions.columns import named, packed, quoted
-from depmine.session import core_count, shuffle_width
+from depmine.functions.columns import named, quoted
+from depmine.session import shuffle_width
 from depmine.sources.workspace import materialise
 
 BROADCAST_BYTES = 32 << 20
 
-# A key is hot if it has more rows than a task's fair share; this many sampled rows per task decide that.
+# A key is hot if it has over half of a task's fair share of rows; this many sampled rows per task decide that.
 SAMPLED_PER_TASK = 100
 
 
 class Lookup:
     """A table with at most one row per key, computed once and measured.
 
-    It is broadcast only if it is small. Otherwise the rows of hot keys meet a broadcast of just their
-    entries, of which there are at most as many as tasks, and all other rows are shuffled.
+    It is broadcast only if it is small. Otherwise the join is a shuffle in which the rows of each hot key are
+    salted over as many tasks as they would fill, and only those keys' entries are copied.
     """
 
     def __init__(self, entries: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        totals = Observation()
-        measured = entries.observe(totals, F.count("*").alias("rows"), F.sum(_row_bytes(entries)).alias("bytes"))
-        self.entries = materialise(measured)
-        self.n_rows = totals.get.get("rows") or 0
-        self.n_bytes = totals.get.get("bytes") or 0
+        self.entries = materialise(entries)
+        self.n_bytes = self.entries.agg(F.sum(_row_bytes(entries))).collect()[0][0] or 0
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join on the keys, where null matches null and NaN matches NaN."""
-        if self.n_bytes <= BROADCAST_BYTES:
-            return self._joined(rows, self.entries, how, "broadcast")
-        hot = F.broadcast(hot_keys(rows, self.keys))
-        hot_rows, hot_entries = (self._among(df, hot, "left_semi") for df in (rows, self.entries))
-        shuffled = self._joined(self._among(rows, hot, "left_anti"), self.entries, how, "merge")
-        return self._joined(hot_rows, hot_entries, how, "broadcast").unionByName(shuffled)
+    def is_empty(self) -> bool:
+        return self.n_bytes == 0
 
-    def _among(self, df: DataFrame, hot: DataFrame, how: str) -> DataFrame:
-        return df.join(hot, _key_hash(self.keys) == F.col("_hot"), how)
+    def is_small(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES
 
-    def _joined(self, rows: DataFrame, entries: DataFrame, how: str, strategy: str) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join on the keys, where null matches null and NaN matches NaN."""
         aliases = {key: f"_key_{number}" for number, key in enumerate(self.keys)}
         same = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-        return rows.join(entries.withColumnsRenamed(aliases).hint(strategy), same, how).drop(*aliases.values())
+        if self.is_small():
+            return rows.join(F.broadcast(self.entries.withColumnsRenamed(aliases)), same, how).drop(*aliases.values())
+
+        hot = F.broadcast(self._hot_keys(rows))
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        salted = self._marked(rows, hot, "_salt", F.spark_partition_id() % n_salts)
+        copies = self._marked(self.entries, hot, "_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        same.append(F.col("_salt") == F.col("_copy"))
+        joined = salted.join(copies.withColumnsRenamed(aliases).hint("merge"), same, how)
+        return joined.drop("_salt", "_copy", *aliases.values())
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*map(quoted, self.keys))
+
+    def _marked(self, df: DataFrame, hot: DataFrame, name: str, salt: Column) -> DataFrame:
+        return df.join(hot, self._hash() == F.col("_hot"), "left").withColumn(name, salt).drop("_hot", "_n_salts")
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """Hashes of the hot keys, at most about two per task, with the number of tasks that each would fill."""
+        tasks = shuffle_width(rows.sparkSession)
+        hashes = rows.select(self._hash().alias("_hot"))
+        n_rows = max(hashes.count(), 1)
+        fraction = min(1.0, SAMPLED_PER_TASK * tasks / n_rows)
+        shares = F.col("count") / (n_rows * fraction / tasks)
+        counts = hashes.sample(fraction=fraction, seed=0).groupBy("_hot").count()
+        return materialise(counts.where(shares > 0.5).select("_hot", F.ceil(2 * shares).cast("int").alias("_n_salts")))
 
 
 def attach(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,24 +73,19 @@ def attach(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     return Lookup(entries, keys).join(rows, how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes (_hot) of the keys that would overload a task, found from a sample."""
-    tasks = shuffle_width(rows.sparkSession)
-    hashes = rows.select(_key_hash(keys).alias("_hot"))
-    n_rows = max(hashes.count(), 1)
-    fraction = min(1.0, SAMPLED_PER_TASK * tasks / n_rows)
-    counts = hashes.sample(fraction=fraction, seed=0).groupBy("_hot").count()
-    return materialise(counts.where(F.col("count") > n_rows * fraction / tasks / 2).select("_hot"))
+def touched_by(rows: DataFrame, batch: DataFrame, sides: Sequence[tuple[str, ...]]) -> DataFrame:
+    """The rows that agree with some row of the batch on one of the column sets, and possibly others.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use all cores for a table that is stored in too few pieces, ahead of work that multiplies its rows."""
-    cores = core_count(df.sparkSession)
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(packed(keys))
+    While the batch's groups are few enough to broadcast, all other rows are dropped as they are scanned, and
+    repeated rows come once. A larger batch touches too much for that to pay, and all rows are returned.
+    """
+    narrowest = sorted({side for side in sides if not any(set(other) < set(side) for other in sides)})
+    hashes = F.array(*[F.xxhash64(F.lit(number), *map(quoted, side)) for number, side in enumerate(narrowest)])
+    groups = Lookup(batch.select(F.explode(hashes).alias("_group")).distinct(), ["_group"])
+    if not groups.is_small():
+        return rows
+    touched = groups.join(rows.withColumn("_group", F.explode(hashes)), "left_semi")
+    return materialise(touched.drop("_group").distinct())
 
 
 def _row_bytes(df: DataFrame) -> Column:

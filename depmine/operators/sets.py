@@ -1,0 +1,78 @@
+"""Grouping one table by many sets of its columns in a single aggregation.
+
+This is GROUPING SETS with narrow rows and no limit on the number of columns: the sets share a few key columns per
+data type instead of one per table column. Spark combines each group before the shuffle, so hot keys do no harm.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from depmine.functions.columns import aliased, pick, quoted
+from depmine.plans.candidates import Dependency
+from depmine.sources.tables import small_table
+
+
+def by_sets(df: DataFrame, sets: Sequence[Sequence[str]]) -> GroupedData:
+    """The rows grouped by each set of columns. The column `side` is the set's position in the list."""
+    placements = _placements(df, sets)
+    return df.withColumn("_side", F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1)))).groupBy(
+        F.col("_side").alias("side"), *[_key(placements, slot).alias(f"key_{slot}") for slot in _slots(placements)]
+    )
+
+
+def by_candidates(df: DataFrame, candidates: Sequence[Dependency], **per_value: Column) -> GroupedData:
+    """Each candidate's left-hand groups, with one row of the `per_value` aggregates for each right value.
+
+    The column `candidate` is the position in the list. Candidates over the same columns share the first step.
+    """
+    members: dict[tuple[str, ...], list[int]] = {}
+    for number, candidate in enumerate(candidates):
+        members.setdefault(candidate.columns, []).append(number)
+    placements = dict(zip(members, _placements(df, list(members))))
+    right_slots = [-1 if each.rhs in each.lhs else placements[each.columns][each.rhs] for each in candidates]
+
+    values = by_sets(df, list(members)).agg(*aliased(per_value))
+    copies = values.withColumn("candidate", F.explode(pick(list(members.values()), "array<int>", "side")))
+    right = pick(right_slots, "int", "candidate")
+    slots = _slots(list(placements.values()))
+    return copies.groupBy("candidate", *[F.when(right != n, F.col(f"key_{n}")).alias(f"left_{n}") for n in slots])
+
+
+def per_candidate(candidates: Sequence[Dependency], results: DataFrame, **defaults: float) -> DataFrame:
+    """Results with one row per `candidate` number, under its lhs and rhs. Those without a row get the defaults."""
+    rows = [(number, *candidate) for number, candidate in enumerate(candidates)]
+    listed = small_table(results.sparkSession, rows, "candidate int, lhs array<string>, rhs string")
+    joined = listed.join(F.broadcast(results), "candidate", "left").drop("candidate")
+    return joined.fillna(defaults) if defaults else joined
+
+
+def _placements(df: DataFrame, sets: Sequence[Sequence[str]]) -> list[dict[str, int]]:
+    """For each set, the key slot of each of its columns."""
+    types = {field.name: field.dataType for field in df.schema}
+    slots: dict[tuple, int] = {}
+    placements = []
+    for names in sets:
+        taken: Counter = Counter()
+        placements.append({})
+        for name in names:
+            taken[types[name]] += 1
+            placements[-1][name] = slots.setdefault((types[name], taken[types[name]]), len(slots))
+    return placements
+
+
+def _slots(placements: Sequence[dict[str, int]]) -> list[int]:
+    return sorted({slot for placement in placements for slot in placement.values()})
+
+
+def _key(placements: Sequence[dict[str, int]], slot: int) -> Column:
+    sides: dict[str, list[str]] = {}
+    for number, placement in enumerate(placements):
+        for name in [name for name in placement if placement[name] == slot]:
+            sides.setdefault(name, []).append(str(number))
+    cases = [f"WHEN _side IN ({', '.join(numbers)}) THEN {quoted(name)}" for name, numbers in sides.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")

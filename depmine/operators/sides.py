@@ -11,15 +11,16 @@ Spark's own aggregation, which combines them before the shuffle and spreads them
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depmine.functions.columns import constant
+from depmine.functions.columns import constant, pick
 from depmine.kernels.groups import Plan
 from depmine.operators.coding import CodedTable
 from depmine.plans.candidates import Dependency
@@ -27,6 +28,11 @@ from depmine.session import core_count, shuffle_width
 
 BUCKET_ROWS = 200_000
 
+# A pivot with fewer distinct values per core fills too few buckets to keep the cores equally busy.
+VALUES_PER_CORE = 4
+
+Kernel = Callable[[pa.Table, Plan], Iterator[pa.RecordBatch]]
+
 
 class LeftSides:
     """The distinct left sides of some candidates on one table.
@@ -43,32 +49,27 @@ class LeftSides:
         for number, candidate in enumerate(self.candidates):
             members.setdefault(candidate.lhs, []).append(number)
         scope = (0,) if table.scoped else ()
-        self.sides = [scope + table.positions(lhs) for lhs in members]
-        self.members = list(members.values())
-        self.keys = [f"key_{slot}" for slot in range(max(map(len, self.sides), default=1))]
+        self._sides = [scope + table.positions(lhs) for lhs in members]
+        self._members = list(members.values())
+        self.keys = [f"key_{slot}" for slot in range(max(map(len, self._sides), default=1))]
 
     @property
     def scope(self) -> Column:
         """The code of a group's scope; 0 in a table without scopes."""
         return (F.col("key_0") if self.table.scoped else F.lit(0).cast("bigint")).alias("scope")
 
-    def all_rows(self) -> DataFrame:
-        """Every row once per side, with the side's number and keys."""
-        numbers = F.sequence(F.lit(0), F.lit(len(self.sides) - 1))
-        return self._sliced(self.keyed(self.table.spread(self.table.rows).withColumn("side", F.explode(numbers))))
-
     def keyed(self, rows: DataFrame) -> DataFrame:
-        """Add the keys of each row's side; sides with fewer columns are padded with null."""
-        return with_keys(rows, self.sides, self.keys)
+        """Add the keys of each row's `side`; sides with fewer columns are padded with null."""
+        padded = [[side[slot] if slot < len(side) else None for side in self._sides] for slot in range(len(self.keys))]
+        return rows.withColumns({key: F.get("codes", pick(at, "int", "side")) for key, at in zip(self.keys, padded)})
 
-    def per_candidate(self, rows: DataFrame, targets: Sequence[int]) -> DataFrame:
-        """Repeat rows for each candidate of their side, with its number and its entry of `targets`."""
-        lists = [[{"candidate": number, "target": targets[number]} for number in numbers] for numbers in self.members]
-        return rows.select("*", F.inline(F.get(constant(lists, "array<array<struct<candidate:int,target:int>>>"), "side")))
+    def per_candidate(self, rows: DataFrame, targets: Sequence[str]) -> DataFrame:
+        """Repeat rows for each `candidate` of their side; `target` is the place of its right column in `targets`."""
+        places = [targets.index(candidate.rhs) for candidate in self.candidates]
+        copies = rows.withColumn("candidate", F.explode(pick(self._members, "array<int>", "side")))
+        return copies.withColumn("target", pick(places, "int", "candidate"))
 
-    def in_buckets(
-        self, kernel: Callable[[pa.Table, Plan], Iterator[pa.RecordBatch]], columns: Sequence[str], schema: StructType | str
-    ) -> DataFrame:
+    def in_buckets(self, kernel: Kernel, columns: Sequence[str], schema: StructType | str) -> DataFrame:
         """Run a kernel on the given columns of every bucket of uncrowded rows."""
         spark, plans, columns = self.table.spark, self._plans, list(columns)
         pivots = [pivot for pivot in plans if self.table.crowding.shares[pivot] < 1]
@@ -81,40 +82,50 @@ class LeftSides:
         def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from kernel(pa.Table.from_batches(batches).select(columns), plans[key[0].as_py()])
 
-        bucket = F.pmod("code", F.lit(n_buckets)).cast("int")
+        bucket = F.pmod("code", F.lit(n_tasks * math.ceil(n_buckets / n_tasks))).cast("int")
         placed = rows.select(*columns, "pivot", bucket.alias("bucket"), (bucket % n_tasks).alias("task"))
         return placed.repartitionById(n_tasks, "task").groupBy("pivot", "bucket", "task").applyInArrow(run, schema)
 
     def crowded_rows(self) -> DataFrame | None:
-        """Like all_rows, but only the rows that in_buckets leaves out; None if there are none."""
+        """The rows that in_buckets leaves out, once per side and with its keys; None if there are none."""
         shares, rows = self.table.crowding.shares, self.table.rows
         partly = [pivot for pivot in self._plans if 0 < shares[pivot] < 1]
         wholly = [pivot for pivot in self._plans if shares[pivot] == 1]
-        parts = [self._by_pivot(rows, partly, "left_semi")] if partly else []
-        parts += [self._by_pivot(rows, wholly, None)] if wholly else []
+        parts = [self._by_pivot(rows, pivots, join) for pivots, join in [(partly, "left_semi"), (wholly, None)] if pivots]
         if not parts:
             return None
         numbers = [[number for number, _ in self._plans.get(pivot, {}).values()] for pivot in range(len(shares))]
-        crowded = self.table.spread(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
-        by_side = crowded.select(*rows.columns, F.explode(F.get(constant(numbers, "array<array<int>>"), "pivot")).alias("side"))
-        return self._sliced(self.keyed(by_side))
+        crowded = self.table.spread(reduce(DataFrame.unionByName, parts))
+        keyed = self.keyed(crowded.select(*rows.columns, F.explode(pick(numbers, "array<int>", "pivot")).alias("side")))
+        return keyed if self.fraction >= 1 else keyed.where(in_slice(F.xxhash64(*self.keys), self.fraction))
 
     @cached_property
     def _plans(self) -> dict[int, Plan]:
-        """The sides of each pivot. The best pivot is the least crowded, then the scope, then the most varied."""
-        table = self.table
-
-        def rank(position: int) -> tuple:
-            is_scope = table.scoped and position == 0
-            return round(table.crowding.shares[position], 2), not is_scope, -table.cardinalities[position], position
-
-        plans: dict[int, dict] = {}
-        for number, (side, members) in enumerate(zip(self.sides, self.members)):
-            ordered = tuple(sorted(side, key=rank))
-            targets = [(member, table.position[self.candidates[member].rhs]) for member in members]
-            plans.setdefault(ordered[0], {})[ordered] = (number, targets)
+        """The sides of each pivot. Each pivot costs a shuffle, so the one that suits most sides is taken first."""
+        table, plans = self.table, {}
+        choices = {number: self._suitable_pivots(side) for number, side in enumerate(self._sides)}
+        while choices:
+            votes = Counter(position for suitable in choices.values() for position in suitable)
+            pivot = max(votes, key=lambda position: (votes[position], table.cardinalities[position]))
+            plans[pivot] = {}
+            for number in [number for number, suitable in choices.items() if pivot in suitable]:
+                others = sorted(set(self._sides[number]) - {pivot}, key=lambda at: (-table.cardinalities[at], at))
+                targets = [(member, table.position[self.candidates[member].rhs]) for member in self._members[number]]
+                plans[pivot][pivot, *others] = (number, targets)
+                del choices[number]
         return plans
 
+    def _suitable_pivots(self, side: Sequence[int]) -> list[int]:
+        best = min(self._drawbacks[position] for position in side)
+        return [position for position in side if self._drawbacks[position] == best]
+
+    @cached_property
+    def _drawbacks(self) -> list[tuple[float, bool]]:
+        """Per column, how crowded it is and whether it has too few values."""
+        enough = VALUES_PER_CORE * core_count(self.table.spark)
+        variety = zip(self.table.crowding.shares, self.table.cardinalities)
+        return [(round(share, 2), n_values < enough) for share, n_values in variety]
+
     def _by_pivot(self, rows: DataFrame, pivots: Sequence[int], crowded_join: str | None) -> DataFrame:
         copies = rows.withColumn("pivot", F.explode(constant(list(pivots), "array<int>")))
         copies = copies.withColumn("code", F.get("codes", "pivot"))
@@ -123,16 +134,7 @@ class LeftSides:
             return copies
         return copies.join(F.broadcast(crowding.values), ["pivot", "code"], crowded_join)
 
-    def _sliced(self, keyed: DataFrame) -> DataFrame:
-        return keyed if self.fraction >= 1 else keyed.where(in_slice(F.xxhash64(*self.keys), self.fraction))
-
-
-def with_keys(rows: DataFrame, sides: Sequence[Sequence[int]], keys: Sequence[str]) -> DataFrame:
-    """Add key columns with the codes at the positions that the row's `side` has in `sides`."""
-    slots = [constant([side[slot] if slot < len(side) else None for side in sides], "array<int>") for slot in range(len(keys))]
-    return rows.withColumns({key: F.get("codes", F.get(positions, "side")) for key, positions in zip(keys, slots)})
-
 
 def in_slice(hashed: Column, fraction: float) -> Column:
     """Whether a 64-bit hash lies in the lowest part of its range."""
-    return hashed < int(fraction * 2**64) - 2**63
+    return hashed < int(fraction * 2**64) - 2**63 if fraction < 1 else F.lit(True)

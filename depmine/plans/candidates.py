@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
+DEFAULT_MAX_LHS = 3
+
 
 class Dependency(NamedTuple):
     """lhs -> rhs, with the left names distinct and sorted."""
@@ -18,6 +20,11 @@ class Dependency(NamedTuple):
     def of(cls, lhs: Iterable[str] | str, rhs: str) -> Dependency:
         return cls((lhs,) if isinstance(lhs, str) else tuple(sorted(set(lhs))), rhs)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The names on both sides, distinct and sorted."""
+        return tuple(sorted({*self.lhs, self.rhs}))
+
     def narrower(self) -> Iterator[Dependency]:
         """The same dependency with each non-empty proper subset of the left side."""
         for size in range(1, len(self.lhs)):
@@ -37,6 +44,11 @@ class Refutation(NamedTuple):
     witnesses: tuple[int, int]
 
 
+def columns_of(dependencies: Iterable[Dependency]) -> list[str]:
+    """All names that occur in the dependencies, sorted."""
+    return sorted({name for dependency in dependencies for name in dependency.columns})
+
+
 def column_sets(columns: Sequence[str], max_size: int, min_size: int = 1) -> Iterator[tuple[str, ...]]:
     """All sets of columns within the sizes, smallest first, each sorted."""
     for size in range(min_size, max_size + 1):

@@ -1,19 +1,28 @@
-"""Spark sessions with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for, and what a session can run at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MOST_CONCURRENT_STEPS = 8
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
@@ -29,3 +38,10 @@ def core_count(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """The most tasks that a stage should be cut into."""
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent steps at once, so that the tasks of one fill the cores that another leaves idle."""
+    with ThreadPoolExecutor(MOST_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,7 +1,6 @@
-"""The monthly CSV files of the sensor network, as numbered lines.
+"""The monthly CSV files of the sensor network, such as 2018-03_air_000.csv.
 
-Files are read line by line rather than through the CSV reader, which silently skips blank lines and
-cannot say where a bad line stood. A Parquet archive of lines can stand in for a folder of files.
+Every reader takes either a folder of such files or a Parquet archive that keeps them line by line.
 """
 
 from __future__ import annotations
@@ -11,26 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from depmine.functions.text import without_trailing_cr
 from depmine.operators.joins import attach
+from depmine.operators.partitions import spread
+from depmine.sources.schemas import FILE_TYPES, LINE_SCHEMA
 from depmine.sources.workspace import materialise
 
-# The declared schema of a monthly file: an unnamed index, then the eight attributes of a reading.
-ATTRIBUTE_TYPES = {
-    "sensor_id": "bigint",
-    "location_id": "bigint",
-    "lat": "double",
-    "lon": "double",
-    "ts": "timestamp_ntz",
-    "pressure": "double",
-    "temperature": "double",
-    "humidity": "double",
-}
-FILE_TYPES = {"idx": "bigint", **ATTRIBUTE_TYPES}
-ATTRIBUTES = tuple(ATTRIBUTE_TYPES)
-
-ARCHIVE_SCHEMA = "line_id bigint, file_name string, line_no bigint, raw_line string"
 FILE_PATTERN = "*.csv"
 
+# The fields are declared as text because Spark's own number and time parsers accept more than the format allows.
+FIELD_SCHEMA = ", ".join(f"{name} string" for name in FILE_TYPES)
+
 
 def is_archive(path: str) -> bool:
     """Whether the path names a Parquet table of lines rather than a folder of CSV files."""
@@ -38,40 +28,71 @@ def is_archive(path: str) -> bool:
 
 
 def file_month() -> Column:
-    """The month in a file name such as 2018-03_air_000.csv."""
+    """The month in a row's file_name."""
     return F.substring("file_name", 6, 2)
 
 
+def read_records(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The file_name and the text fields of all lines past the header that have the declared number of fields."""
+    if is_archive(path):
+        return split_records(spread(read_lines(spark, path, months)))
+    records = spark.read.option("pathGlobFilter", _file_pattern(months)).csv(
+        path,
+        schema=f"{FIELD_SCHEMA}, ragged string",
+        header=True,
+        encoding="UTF-8",
+        quote="",
+        lineSep="\n",
+        columnNameOfCorruptRecord="ragged",
+    )
+    *leading, last = FILE_TYPES
+    fields = F.when(F.col("ragged").isNull(), F.array(*leading, without_trailing_cr(F.col(last))))
+    return _named_fields(records.select(_file_name(), fields.alias("fields")))
+
+
 def read_lines(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
-    """The lines (line_id, file_name, line_no, raw_line) of the given months, or of all, headers included."""
+    """The lines (line_id, file_name, line_no, raw_line), with the headers and the blank ones that CSV readers skip."""
     if is_archive(path):
-        lines = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
         return lines if months is None else lines.where(file_month().isin(*months))
-    pieces = text_pieces(spark.read.text(path, lineSep="\n", pathGlobFilter=FILE_PATTERN))
-    return number_lines(pieces if months is None else pieces.where(file_month().isin(*months)))
+    return number_lines(text_pieces(spark.read.text(path, lineSep="\n", pathGlobFilter=_file_pattern(months))))
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """Numbered lines in the form that read_records returns."""
+    return _named_fields(lines.where("line_no > 1").select("file_name", line_fields().alias("fields")))
+
+
+def line_fields() -> Column:
+    """The fields of a row's raw_line."""
+    return F.split(without_trailing_cr(F.col("raw_line")), ",")
 
 
 def text_pieces(text: DataFrame) -> DataFrame:
     """Lines from Spark's text source with their file and the offset of the piece that they were read in."""
-    return text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.col("value").alias("raw_line"),
-    )
+    piece = F.col("_metadata.file_block_start")
+    return text.select(_file_name(), piece.alias("piece"), F.col("value").alias("raw_line"))
 
 
 def number_lines(pieces: DataFrame) -> DataFrame:
     """Number the lines of each file from 1 without moving them: only the line counts of the pieces are shuffled."""
     lines = materialise(pieces.withColumn("line_id", F.monotonically_increasing_id()))
-    earlier = Window.partitionBy("file_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy("file_name", "piece")
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("n_lines"))
-        .select(
-            "file_name",
-            "piece",
-            (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first_id")).alias("shift"),
-        )
-    )
-    numbered = attach(lines, offsets, ["file_name", "piece"])
-    return numbered.select("line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "raw_line")
+    sizes = lines.groupBy("file_name", "piece").agg(F.min("line_id").alias("first_id"), F.count("*").alias("n_lines"))
+    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece")) - F.col("n_lines")
+    shifts = sizes.select("file_name", "piece", (lines_before + 1 - F.col("first_id")).alias("shift"))
+    numbered = attach(lines, shifts, ["file_name", "piece"])
+    return numbered.selectExpr("line_id", "file_name", "line_id + shift AS line_no", "raw_line")
+
+
+def _named_fields(rows: DataFrame) -> DataFrame:
+    # A generator, because Catalyst would copy the splitting into every later filter on a field.
+    record = F.struct(*[F.col("fields")[number].alias(name) for number, name in enumerate(FILE_TYPES)])
+    return rows.select("file_name", F.inline(F.when(F.size("fields") == len(FILE_TYPES), F.array(record))))
+
+
+def _file_pattern(months: Sequence[str] | None) -> str:
+    return FILE_PATTERN if months is None else f"?????{{{','.join(months)}}}{FILE_PATTERN}"
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")

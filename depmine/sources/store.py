@@ -1,97 +1,138 @@
-"""Append-only Parquet folders for jobs that are resumed or replayed."""
+"""Parquet tables for jobs that are rerun, resumed or replayed."""
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from depmine.sources.tables import small_table
 
-
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
-
-
-class PartStore:
-    """A folder of named Parquet parts, each written once.
-
-    Every attempt writes to a folder of its own and counts only when Spark has marked it complete. A
-    stopped job therefore leaves nothing half visible, a replayed write is skipped, and no file is ever
-    renamed or removed. One job at a time may write to a store.
-    """
+class Folder:
+    """A folder on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = path.rstrip("/")
-
-    def parts(self, pattern: str = "*") -> dict[str, str]:
-        """The folder of every complete part by its name, in name order."""
-        folders = [marker.removesuffix("/_SUCCESS") for marker in glob(self.spark, f"{self.path}/{pattern}.*/_SUCCESS")]
-        return {unquote(folder.rsplit("/", 1)[1].rsplit(".", 1)[0]): folder for folder in folders}
-
-    def has(self, name: str) -> bool:
-        return name in self.parts(quote(name, safe=""))
-
-    def write(self, name: str, df: DataFrame) -> None:
-        """Store a part, unless one with this name is complete already."""
-        if not self.has(name):
-            attempt = f"{self.path}/{quote(name, safe='')}.{uuid.uuid4().hex}"
-            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
-
-    def read(self, names: Sequence[str] | None = None) -> DataFrame | None:
-        """The named parts, or all of them, as one table; None if there are none."""
-        folders = [folder for name, folder in self.parts().items() if names is None or name in names]
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def publish(self, df: DataFrame) -> DataFrame:
-        """Store the next version of a table that is replaced as a whole, and return it as stored."""
-        self.write(numbered(len(self.parts())), df)
-        return self.latest()
-
-    def latest(self) -> DataFrame | None:
-        """The last complete part; None if there is none."""
-        folders = list(self.parts().values())
-        return self.spark.read.parquet(folders[-1]) if folders else None
-
-
-def numbered(number: int) -> str:
-    """A part name that sorts by its number."""
-    return f"{number:012d}"
-
-
-class PartitionedVersions:
-    """A table of which each update rewrites only the partitions that it touches.
-
-    A version holds new contents for some values of a text column. The current table takes each value
-    from the last version that has it, so an update of several partitions becomes visible at once.
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, inside: str = ".") -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self._files.exists(self._at(inside)):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(inside)))
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._at(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self._at(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._at(name)):
+            raise OSError(f"could not create {self.path}/{name}")
+
+    def _at(self, name: str) -> object:
+        return self._to_path(f"{self.path}/{name}")
+
+
+class Commit(NamedTuple):
+    """One finished write; the fields, joined by dots, are the name of its marker file."""
+
+    number: str
+    write: str
+    mode: str
+    label: str
+
+
+class StoredTable:
+    """A Parquet table in which each write becomes visible at once or never.
+
+    A write goes to new folders, `[<partition>=<value>/]write=<id>`, and counts from the moment its marker is in
+    `_commits`. So a stopped job leaves the table as it was, a write that repeats a label is skipped, and a job may
+    read the table while it replaces it. Replaced files stay where they are. One job at a time may write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: tuple[str, Column] | None = None) -> None:
+        """`partition` gives the name of the partition folders and the text value by which rows go to them."""
         self.spark = spark
         self.partition = partition
-        self.path = path.rstrip("/")
-        self.index = PartStore(spark, f"{self.path}/index")
-
-    def update(self, df: DataFrame) -> None:
-        """Replace the partitions that have rows in `df`."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        df.withColumn("_partition", F.col(self.partition)).write.partitionBy("_partition").parquet(folder)
-        written = {unquote(path.rsplit("=", 1)[1]): path for path in glob(self.spark, f"{folder}/_partition=*")}
-        current = small_table(self.spark, {**self._folders(), **written}.items(), "value string, folder string")
-        self.index.publish(current.coalesce(1))
-
-    def read(self, values: Sequence[str] | None = None) -> DataFrame | None:
-        """The current rows of the given partitions, or of all; None if there are none."""
-        folders = [folder for value, folder in self._folders().items() if values is None or value in values]
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def _folders(self) -> dict[str, str]:
-        index = self.index.latest()
-        return {} if index is None else dict(index.collect())
+        self._root = Folder(spark, path)
+        self._markers = Folder(spark, f"{self._root.path}/_commits")
+
+    def exists(self) -> bool:
+        return bool(self._commits())
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return any(unquote(commit.label) == label for commit in self._commits())
+
+    def append(self, df: DataFrame, label: str = "") -> None:
+        self._write(df, "append", label)
+
+    def replace(self, df: DataFrame, label: str = "", partitions: Sequence[str] = ()) -> None:
+        """Replace the whole table, or only the partitions that are listed or have rows in `df`."""
+        self._write(df, "replace", label, partitions)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+        """Rewrite the partitions that the changes fall into as `combine` of their old rows and the changes."""
+        if self.exists():
+            touched = self.partition and [row[0] for row in changes.select(self.partition[1]).distinct().collect()]
+            changes = changes.unionByName(self.read(touched))
+        self.replace(combine(changes), label)
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or of all."""
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been written to {self._root.path}")
+        folders = []
+        for place in self._places(partitions):
+            written = set(self._root.names(place))
+            for commit in reversed([commit for commit in commits if f"write={commit.write}" in written]):
+                folders.append(f"{self._root.path}/{place}/write={commit.write}")
+                if commit.mode == "replace":
+                    break
+        schema = StructType.fromJson(json.loads(self._markers.read_text(".".join(commits[-1]))))
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _places(self, partitions: Sequence[str] | None) -> list[str]:
+        if self.partition is None:
+            return ["."]
+        prefix = f"{self.partition[0]}="
+        places = [name for name in self._root.names() if name.startswith(prefix)]
+        return [name for name in places if partitions is None or unquote(name.removeprefix(prefix)) in partitions]
+
+    def _commits(self) -> list[Commit]:
+        return [Commit(*name.split(".", 3)) for name in self._markers.names() if name[0].isdigit()]
+
+    def _write(self, df: DataFrame, mode: str, label: str, partitions: Sequence[str] = ()) -> None:
+        if label and self.has(label):
+            return
+        write = uuid.uuid4().hex
+        if self.partition is None:
+            df.write.parquet(f"{self._root.path}/write={write}")
+        else:
+            name, value = self.partition
+            placed = df.withColumns({name: value, "write": F.lit(write)})
+            placed.write.mode("append").partitionBy(name, "write").parquet(self._root.path)
+            for partition in partitions:
+                self._root.make(f"{name}={partition}/write={write}")
+        commit = Commit(f"{len(self._commits()):010d}", write, mode, quote(label or write, safe=""))
+        self._markers.write_text(".".join(commit), df.schema.json())

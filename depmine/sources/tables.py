@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from depmine.functions.columns import quoted
-
 Source = DataFrame | str
 
 CATALOG_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}")
@@ -47,15 +45,10 @@ def read_source(spark: SparkSession, source: Source, infer: bool = False) -> Dat
     return spark.read.parquet(source)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. A path that exists is an error, never replaced."""
-    df.write.partitionBy(*partition_by).parquet(path)
-    return read_as(df, path)
-
-
-def read_as(like: DataFrame, path: str) -> DataFrame:
-    """A stored table with the columns and types of `like`; a folder named file_month=01 stays the text '01'."""
-    return like.sparkSession.read.schema(like.schema).parquet(path).select(*map(quoted, like.columns))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

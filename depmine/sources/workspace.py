@@ -23,9 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/depmine/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
+    """The folder that the caller named, or else an unused one inside the shared folder."""
+    return given.rstrip("/") if given else f"{shared_folder(spark)}/depmine/{label}-{uuid.uuid4().hex}"
 
 
 def materialise(df: DataFrame) -> DataFrame:
