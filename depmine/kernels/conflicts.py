@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from depmine.kernels.groups import Plan, dense, matrix, reduce_by, shared_groups
+from depmine.kernels.groups import Plan, dense, matrix, member_of, reduce_by, shared_groups
 
 AGREEMENTS = pa.schema({"rhs": pa.int32(), "agree": pa.list_(pa.int32()), "row_a": pa.int64(), "row_b": pa.int64()})
 
@@ -69,27 +69,30 @@ def neighbour_agreements(batches: Iterable[pa.RecordBatch], conflict: Conflict)
         yield pa.RecordBatch.from_pylist(list(_widest(found)), AGREEMENTS)
 
 
-def bucket_suspects(bucket: pa.Table, plan: Plan, conflict: Conflict) -> Iterator[pa.RecordBatch]:
-    """Per left side, a few rows on which every candidate fails that fails on the whole bucket.
+def bucket_suspects(bucket: pa.Table, plan: Plan, scoped: bool, conflict: Conflict) -> Iterator[pa.RecordBatch]:
+    """Per left side, a few rows on which every candidate fails in the same scopes as on the whole bucket.
 
-    That is one pair for a candidate that clearly fails, and else the groups that are too close to call in doubles.
+    That is one pair where a candidate clearly fails, and elsewhere the groups that are too close to call in doubles.
     """
     codes = matrix(bucket["codes"])
     values = [dense(column) for column in codes]
     scales = conflict.scales(bucket, codes, values)
+    scopes = values[0] if scoped else np.zeros(bucket.num_rows, np.int64)
     for side, rows, groups in shared_groups(values, plan):
         number, candidates = plan[side]
-        suspect = np.zeros(len(rows), bool)
+        owners, suspect = scopes[rows[member_of(groups)]], np.zeros(len(rows), bool)
         for _, rhs in candidates:
             numbers, limit = scales[rhs][0][rows], scales[rhs][1]
             low, high = reduce_by(groups, numbers, np.fmin, np.nan), reduce_by(groups, numbers, np.fmax, np.nan)
+            doubtful = _beyond(low, high, limit, -conflict.slack)
             failing = np.flatnonzero(_beyond(low, high, limit, conflict.slack))
             if len(failing):
                 ends = np.array([_holders(groups, numbers, extremes)[failing] for extremes in (low, high)])
-                widest = (codes[:, rows[ends[0]]] == codes[:, rows[ends[1]]]).sum(axis=0).argmax()
-                suspect[ends[:, widest]] = True
-            else:
-                suspect |= _beyond(low, high, limit, -conflict.slack)[groups]
+                by_width = np.argsort((codes[:, rows[ends[0]]] != codes[:, rows[ends[1]]]).sum(axis=0), kind="stable")
+                settled, widest = np.unique(owners[failing[by_width]], return_index=True)
+                suspect[ends[:, by_width[widest]]] = True
+                doubtful &= ~np.isin(owners, settled)
+            suspect |= doubtful[groups]
         if suspect.any():
             picked = bucket.take(rows[suspect])
             yield from picked.append_column("side", pa.array(np.full(len(picked), number, np.int32))).to_batches()

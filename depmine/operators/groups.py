@@ -60,7 +60,8 @@ def suspect_rows(sides: LeftSides, conflict: Conflict) -> DataFrame:
     """Rows with a side and its keys, on which exactly those candidates fail that fail on the whole table."""
     rows = sides.table.rows
     schema = StructType([*rows.schema, StructField("side", IntegerType())])
-    suspects = sides.keyed(sides.in_buckets(partial(bucket_suspects, conflict=conflict), rows.columns, schema))
+    kernel = partial(bucket_suspects, scoped=sides.table.scoped, conflict=conflict)
+    suspects = sides.keyed(sides.in_buckets(kernel, rows.columns, schema))
     crowded = sides.crowded_rows()
     return suspects if crowded is None else suspects.unionByName(crowded)
 

@@ -41,3 +41,14 @@ INSPECTION_CATEGORIES = (
     "urgent",
     "fee",
 )
+INSPECTION_ATTRIBUTES = (
+    "visit_id",
+    "sensor_id",
+    "location_id",
+    "postcode",
+    "district",
+    *INSPECTION_CATEGORIES,
+    "height_m",
+    "checked_at",
+    "remark",
+)

@@ -17,6 +17,8 @@ from depmine.streaming.runner import StreamJob
 class FileCleaner(StreamJob):
     """Appends the cleaned rows of a line_stream to `cleaned`, and accounts for every file in a ledger."""
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.cleaned = cleaned_table(spark, f"{folder}/cleaned")

@@ -34,6 +34,8 @@ class ExactMonitor(StreamJob):
     tested against the stored groups that it touches, and only for the candidates whose verdict it can still change.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, watched: Sequence[Dependency]) -> None:
         super().__init__(spark, folder)
         self._watched = list(watched)

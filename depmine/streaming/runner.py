@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from depmine.sources.schemas import FEED_SCHEMA, LINE_SCHEMA
 from depmine.sources.sensor_files import FILE_PATTERN, is_archive, text_pieces
+from depmine.sources.workspace import materialise
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,6 +42,7 @@ class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in one folder, and resumes from there."""
 
     output_mode = "append"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -70,13 +72,8 @@ class StreamJob(ABC):
         return self.results()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # Spark commits a batch's state only if the batch is computed, also when all writes are skipped.
-            batch.write.format("noop").mode("append").save()
-            self.store(batch, f"batch-{number}")
-        finally:
-            batch.unpersist()
+        # Spark commits a batch's state only if the batch is computed, and a replay may skip all writes.
+        self.store(materialise(batch) if self.stateful else batch, f"batch-{number}")
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
