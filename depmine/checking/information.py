@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.functions.columns import quoted
+from depmine.operators.grouping_sets import group_by_sets
 from depmine.operators.partitions import WEIGHT, weighted_rows
-from depmine.operators.sets import by_sets
 from depmine.plans.candidates import Dependency, column_sets
 from depmine.sources.tables import small_table
 
@@ -30,7 +30,7 @@ def entropies(df: DataFrame, sets: Iterable[tuple[str, ...]]) -> dict[tuple[str,
     """The entropy of each column set, from one aggregation over the table's distinct rows."""
     sets = sorted(set(sets))
     rows = weighted_rows(df.select(*map(quoted, sorted(set().union(*sets)))))
-    counts = by_sets(rows, sets).agg(F.sum(WEIGHT).alias("n"))
+    counts = group_by_sets(rows, sets).agg(F.sum(WEIGHT).alias("n"))
     bits = F.expr("if(count(*) = 1, 0, log2(sum(n)) - sum(n * log2(n)) / sum(n))")
     found = {sets[side]: Entropy(*rest) for side, *rest in counts.groupBy("side").agg(bits, F.count("*")).collect()}
     return dict.fromkeys(sets, Entropy(0.0, 0)) | found

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Delta
-from depmine.functions.columns import aliased, pick
-from depmine.operators.coding import NULL_CODE, encode
-from depmine.operators.groups import group_measures
-from depmine.operators.partitions import spread
-from depmine.operators.sets import by_sets, per_candidate
-from depmine.operators.sides import LeftSides
+from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, NULL_POLICIES, Delta, Exact, Soft
+from depmine.discovery.search import DEPENDENCY_SCHEMA
+from depmine.operators.conflicts import ConflictFinder
+from depmine.operators.counts import count_measures
+from depmine.operators.grouping_sets import label_candidates
+from depmine.operators.passes import CheckPass
+from depmine.operators.prepared import PreparedTable
+from depmine.operators.ranges import range_measures
 from depmine.plans.candidates import Dependency, candidates, columns_of
+from depmine.plans.frontier import Frontier
+from depmine.session import concurrently
+from depmine.sources.tables import small_table
 
 
 def measure(df: DataFrame, wanted: Iterable[Dependency], share: float = DEFAULT_SHARE) -> DataFrame:
@@ -30,9 +35,13 @@ def measure(df: DataFrame, wanted: Iterable[Dependency], share: float = DEFAULT_
     violating_pairs     pairs of rows that agree on the left and differ on the right; null beyond 2**63
     """
     wanted = list(wanted)
-    measures = group_measures(LeftSides(encode(df, columns_of(wanted) or df.columns[:1]), wanted), share)
-    counted = measures.drop("scope").withColumn("violating_pairs", F.col("violating_pairs").try_cast("bigint"))
-    return per_candidate(wanted, counted, min_share=1.0, row_share=1.0).fillna(0)
+    check_pass = CheckPass(PreparedTable(df, columns_of(wanted)), wanted)
+    measures = label_candidates(check_pass.candidates, count_measures(check_pass, [Soft(share).share]))
+    derived = {
+        "violating_pairs": F.expr("try_cast(violating_pairs AS bigint)"),
+        "row_share": F.expr("coalesce(try_divide(n_rows - rows_to_remove, n_rows), 1)"),
+    }
+    return measures.fillna({"min_share": 1}).fillna(0).withColumns(derived).withColumnRenamed("n_weak_0", "n_weak")
 
 
 def measure_ranges(df: DataFrame, wanted: Iterable[Dependency], tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
@@ -42,25 +51,17 @@ def measure_ranges(df: DataFrame, wanted: Iterable[Dependency], tolerance: float
     those that break Delta(tolerance), and n_violating_strict those that break its strict form.
     """
     wanted = list(wanted)
-    sides, targets = sorted({lhs for lhs, _ in wanted}), sorted({rhs for _, rhs in wanted})
-    usual, strict = (Delta(dict.fromkeys(targets, tolerance), flag).gauges(df) for flag in (False, True))
-    gauged = df.withColumns({f"_gauge_{number}": usual[name].value for number, name in enumerate(targets)})
-
-    extremes, totals = {}, []
-    for number, name in enumerate(targets):
-        extremes |= {f"low_{number}": F.min(f"_gauge_{number}"), f"high_{number}": F.max(f"_gauge_{number}")}
-        low, high = F.col(f"low_{number}"), F.col(f"high_{number}")
-        measures = {
-            "n_groups": F.count(low),
-            "max_range": F.max(usual[name].spread(low, high)),
-            "n_violating": F.count_if(usual[name].violates(low, high)),
-            "n_violating_strict": F.count_if(strict[name].violates(low, high)),
-        }
-        totals.append(F.struct(*aliased(measures)))
-
-    per_side = by_sets(spread(gauged), sides).agg(*aliased(extremes)).groupBy("side").agg(F.array(*totals).alias("totals"))
-    results = _per_target(per_side, wanted, sides, targets).select("candidate", "total.*")
-    return per_candidate(wanted, results, n_groups=0, n_violating=0, n_violating_strict=0)
+    tolerances = dict.fromkeys((rhs for _, rhs in wanted), tolerance)
+    gauges = [Delta(tolerances, strict).gauges(df) for strict in (False, True)]
+    check_pass = CheckPass(PreparedTable(df, columns_of(wanted), gauges=gauges[0]), wanted)
+    return label_candidates(check_pass.candidates, range_measures(check_pass, gauges)).selectExpr(
+        "lhs",
+        "rhs",
+        "coalesce(n_ranges, 0) AS n_groups",
+        "max_range",
+        "coalesce(n_over_0, 0) AS n_violating",
+        "coalesce(n_over_1, 0) AS n_violating_strict",
+    )
 
 
 def compare_null_policies(df: DataFrame) -> DataFrame:
@@ -69,27 +70,16 @@ def compare_null_policies(df: DataFrame) -> DataFrame:
     holds_null_as_value tests all rows, holds_rhs_ignored those with a right value, and holds_complete_only those with
     values on both sides.
     """
-    cells = [f"cell_{number}" for number in range(len(df.columns))]
-    coded = encode(df, df.columns).rows
-    rows = coded.selectExpr(*[f"nullif(codes[{number}], {NULL_CODE}) AS {cell}" for number, cell in enumerate(cells)])
-
-    # The number of policies under which a group violates, unless its left value is null.
-    faults = [f"CASE WHEN min({x}) != max({x}) THEN 3 WHEN count({x}) % count(*) > 0 THEN 1 ELSE 0 END" for x in cells]
-    groups = by_sets(spread(rows), [[cell] for cell in cells]).agg(*map(F.expr, map("{} AS {}".format, faults, cells)))
-    worst = ", ".join(f"max(least({cell}, if(key_0 IS NULL, 2, 3)))" for cell in cells)
-    per_side = groups.groupBy("side").agg(F.expr(f"array({worst}) AS totals"))
-
-    wanted = list(candidates(df.columns, 1))
-    results = _per_target(per_side, wanted, [(name,) for name in df.columns], df.columns)
-    verdicts = ["total < 1 AS holds_null_as_value", "total < 2 AS holds_rhs_ignored", "total < 3 AS holds_complete_only"]
-    return per_candidate(wanted, results, total=0).selectExpr("lhs", "rhs", *verdicts)
-
-
-def _per_target(
-    per_side: DataFrame, wanted: Sequence[Dependency], sides: Sequence[tuple[str, ...]], targets: Sequence[str]
-) -> DataFrame:
-    """From one row per side with an array of `totals` by target to one row per candidate (candidate, total)."""
-    numbers = {candidate: number for number, candidate in enumerate(wanted)}
-    grid = [[numbers.get((lhs, rhs)) for rhs in targets] for lhs in sides]
-    cells = per_side.select("side", F.posexplode("totals").alias("target", "total"))
-    return cells.select(F.get(pick(grid, "array<int>", "side"), "target").alias("candidate"), "total")
+    spark, wanted = df.sparkSession, list(candidates(df.columns, 1))
+    finders = [ConflictFinder(df, df.columns, Exact(policy)) for policy in NULL_POLICIES]
+
+    # What the most lenient policy refutes fails under all of them.
+    frontier = Frontier(df.columns, wanted)
+    frontier.refute(finders[-1].screen())
+    check_pass = CheckPass(finders[-1].table, frontier.untested(1))
+    refuted = concurrently(spark, [partial(finder.refutations, check_pass) for finder in finders])
+
+    holding = [set(check_pass.candidates) - failing.keys() for failing in refuted]
+    rows = [(*candidate, *[candidate in held for held in holding]) for candidate in wanted]
+    verdicts = "holds_null_as_value boolean, holds_rhs_ignored boolean, holds_complete_only boolean"
+    return small_table(spark, rows, f"{DEPENDENCY_SCHEMA}, {verdicts}")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Delta, Exact, Soft, gauge_for
-from depmine.functions.columns import aliased, pick
-from depmine.operators.partitions import spread
-from depmine.operators.sets import by_candidates
-from depmine.plans.candidates import Dependency
+from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Delta, Exact, Soft
+from depmine.functions.gauges import Gauge, gauge_for
+from depmine.operators.counts import count_measures
+from depmine.operators.passes import CheckPass
+from depmine.operators.prepared import PreparedTable
+from depmine.operators.ranges import range_measures
+from depmine.plans.candidates import Dependency, columns_of
 from depmine.session import concurrently
 from depmine.sources.tables import small_table
 
@@ -32,6 +35,13 @@ class Rule(NamedTuple):
     threshold: float | None
 
 
+class Counts(NamedTuple):
+    """The left-hand groups of a rule, and those that break it."""
+
+    n_groups: int
+    n_violating: int
+
+
 def read_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> dict[int, Rule | None]:
     """Each rule by its id, or None if its table, its kind or one of its columns is unknown or unsuitable."""
     rows = declared.limit(MOST_RULES + 1).collect()
@@ -41,20 +51,21 @@ def read_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> dict[int
 
 
 def check_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The verdict on each rule (rule_id, status, n_groups, n_violating), from one scan per table.
+    """The verdict on each rule (rule_id, status, n_groups, n_violating).
 
-    The status is 'holds', 'fails' or, without counts, 'invalid'.
+    The status is 'holds', 'fails' or, without counts, 'invalid'. All exact and soft rules of a table share one pass,
+    and all its delta rules another.
     """
     rules = read_rules(declared, tables)
     by_table: dict[str, list[Rule]] = {}
     for rule in dict.fromkeys(filter(None, rules.values())):
         by_table.setdefault(rule.table, []).append(rule)
 
-    verdicts = {None: ("invalid", None, None)}
-    for part in concurrently(declared.sparkSession, [partial(_judge, tables[name], by_table[name]) for name in by_table]):
-        verdicts |= part
-    rows = [(rule_id, *verdicts[rule]) for rule_id, rule in rules.items()]
-    return small_table(declared.sparkSession, rows, "rule_id bigint, status string, n_groups bigint, n_violating bigint")
+    spark = declared.sparkSession
+    counts = ChainMap(*concurrently(spark, [partial(_judge, tables[name], by_table[name]) for name in by_table]))
+    verdicts = {rule: ("fails" if found.n_violating else "holds", *found) for rule, found in counts.items()}
+    rows = [(rule_id, *verdicts.get(rule, ("invalid", None, None))) for rule_id, rule in rules.items()]
+    return small_table(spark, rows, "rule_id bigint, status string, n_groups bigint, n_violating bigint")
 
 
 def _validated(row: Row, table: DataFrame | None) -> Rule | None:
@@ -63,40 +74,43 @@ def _validated(row: Row, table: DataFrame | None) -> Rule | None:
     if not row.lhs or not {*row.lhs, row.rhs} <= set(table.columns):
         return None
     threshold = DEFAULT_THRESHOLDS[row.kind] if row.threshold is None else row.threshold
-    if row.kind == Delta.kind and gauge_for(table, row.rhs, threshold) is None:
+    if threshold is not None and math.isnan(threshold):
+        # As in SQL, NaN is above every number.
+        threshold = math.inf
+    if row.kind == Delta.kind and gauge_for(table.schema[row.rhs], threshold) is None:
         return None
     return Rule(row.table_name, row.kind, Dependency.of(row.lhs, row.rhs), threshold)
 
 
-def _judge(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, tuple[str, int, int]]:
-    gauges, tests = {}, []
-    per_value, per_group = {"n": F.count("*")}, {"n_values": F.count("*"), "share": F.expr("max(n) / sum(n)")}
-    for rule in rules:
-        if rule.kind == Delta.kind:
-            gauge, position = gauge_for(df, rule.dependency.rhs, rule.threshold), df.columns.index(rule.dependency.rhs)
-            value, low, high = (f"_{part}_{position}" for part in ("gauge", "low", "high"))
-            gauges[value] = gauge.value
-            per_value |= {low: F.min(value), high: F.max(value)}
-            per_group |= {low: F.min(low), high: F.max(high)}
-            tests.append(gauge.violates(F.col(low), F.col(high)))
-        else:
-            tests.append(F.col("n_values") > 1 if rule.kind == Exact.kind else F.col("share") < rule.threshold)
-
-    groupings = _groupings(rules)
-    groups = by_candidates(spread(df.withColumns(gauges)), list(groupings), **per_value).agg(*aliased(per_group))
-    judged = groups.withColumn("rule", F.explode(pick(list(groupings.values()), "array<int>", "candidate")))
-    violates = F.coalesce(*[F.when(F.col("rule") == number, test) for number, test in enumerate(tests)])
-    totals = judged.groupBy("rule").agg(F.count("*"), F.count_if(violates)).collect()
-    found = {rules[number]: ("fails" if n_bad else "holds", n_groups, n_bad) for number, n_groups, n_bad in totals}
-    return dict.fromkeys(rules, ("holds", 0, 0)) | found
-
-
-def _groupings(rules: Sequence[Rule]) -> dict[Dependency, list[int]]:
-    """The positions of the rules that each grouping serves. A delta rule can use any grouping by its left side."""
-    by_side = {rule.dependency.lhs: rule.dependency for rule in rules if rule.kind != Delta.kind}
-    groupings: dict[Dependency, list[int]] = {}
-    for number, rule in enumerate(rules):
-        lhs = rule.dependency.lhs
-        grouping = by_side.get(lhs, Dependency(lhs, lhs[0])) if rule.kind == Delta.kind else rule.dependency
-        groupings.setdefault(grouping, []).append(number)
-    return groupings
+def _judge(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Counts]:
+    deltas = [rule for rule in rules if rule.kind == Delta.kind]
+    others = [rule for rule in rules if rule.kind != Delta.kind]
+    gauges = {
+        tolerance: {rule.dependency.rhs: gauge_for(df.schema[rule.dependency.rhs], tolerance) for rule in deltas}
+        for tolerance in {rule.threshold for rule in deltas}
+    }
+    table = PreparedTable(df, columns_of(rule.dependency for rule in rules), gauges=next(iter(gauges.values()), None))
+    steps = [partial(_count, CheckPass(table, [rule.dependency for rule in others]), others)] if others else []
+    if deltas:
+        steps.append(partial(_gauge, CheckPass(table, [rule.dependency for rule in deltas]), deltas, gauges))
+    return dict(ChainMap(*concurrently(df.sparkSession, steps)))
+
+
+def _count(check_pass: CheckPass, rules: Sequence[Rule]) -> dict[Rule, Counts]:
+    """An exact rule is a soft one with a share of 1. No group reaches a share above that."""
+    shares = {rule: 1.0 if rule.kind == Exact.kind else rule.threshold for rule in rules}
+    reachable = sorted({share for share in shares.values() if share <= 1})
+    columns = {rule: f"n_weak_{reachable.index(share)}" if share <= 1 else "n_groups" for rule, share in shares.items()}
+    return _counts(check_pass, count_measures(check_pass, reachable), columns)
+
+
+def _gauge(check_pass: CheckPass, rules: Sequence[Rule], gauges: dict[float, dict[str, Gauge]]) -> dict[Rule, Counts]:
+    columns = {rule: f"n_over_{list(gauges).index(rule.threshold)}" for rule in rules}
+    return _counts(check_pass, range_measures(check_pass, list(gauges.values())), columns)
+
+
+def _counts(check_pass: CheckPass, measures: DataFrame, violations: Mapping[Rule, str]) -> dict[Rule, Counts]:
+    rows = {check_pass.candidates[row.candidate]: row for row in measures.collect()}
+    if not rows:
+        return dict.fromkeys(violations, Counts(0, 0))
+    return {rule: Counts(rows[rule.dependency].n_groups, rows[rule.dependency][violations[rule]]) for rule in violations}

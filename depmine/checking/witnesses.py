@@ -8,43 +8,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.criteria import Exact
-from depmine.discovery.evidence import RangeEvidence
 from depmine.discovery.search import DEPENDENCY_SCHEMA, examined_columns, search
+from depmine.discovery.testers import ConflictTester
 from depmine.functions.columns import named
-from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, Frontier, candidates
+from depmine.kernels.buckets import TAG
+from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates
+from depmine.plans.frontier import Frontier
 from depmine.sources.tables import small_table
 
 
 def refute(df: DataFrame, row_id: str, max_lhs: int = DEFAULT_MAX_LHS) -> DataFrame:
     """Every failing candidate with two rows that refute it (lhs, rhs, row_a, row_b), named by a unique integer."""
-    evidence = RangeEvidence(df, examined_columns(df, [row_id]), Exact(), row_id)
-    rows = [(*candidate, *pair) for candidate, pair in _witnesses(evidence, max_lhs).items()]
+    tester = ConflictTester(df, examined_columns(df, [row_id]), Exact(), row_id=row_id)
+    rows = [(*candidate, *pair) for candidate, pair in _witnesses(tester, max_lhs).items()]
     return small_table(df.sparkSession, rows, f"{DEPENDENCY_SCHEMA}, row_a bigint, row_b bigint")
 
 
 def witness_rows(df: DataFrame, row_id: str, max_lhs: int = DEFAULT_MAX_LHS) -> DataFrame:
     """A few rows on which exactly the same candidates hold as on the whole table, and of which none can be spared."""
-    evidence = RangeEvidence(df, examined_columns(df, [row_id]), Exact(), row_id)
-    witnesses = _witnesses(evidence, max_lhs)
-    # At most two rows per candidate.
-    coded = evidence.table.rows.where(F.col("row_id").isin(sorted(set().union(*witnesses.values())))).collect()
-    kept = {row.row_id: dict(zip(evidence.table.columns, row.codes)) for row in coded}
+    tester = ConflictTester(df, examined_columns(df, [row_id]), Exact(), row_id=row_id)
+    witnesses = _witnesses(tester, max_lhs)
+    failing = [tester.table.plain(candidate) for candidate in witnesses]
+
+    # At most two rows per candidate. Their cells are compared as text, so that NaN equals NaN.
+    rows = tester.table.rows.where(F.col(TAG).isin(sorted(set().union(*witnesses.values())))).toArrow().to_pylist()
+    kept = {row[TAG]: {name: repr(value) for name, value in row.items()} for row in rows}
     for spare in sorted(kept):
         others = [row for number, row in kept.items() if number != spare]
-        if all(_fails(candidate, others) for candidate in witnesses):
+        if all(_fails(candidate, others) for candidate in failing):
             del kept[spare]
     return df.where(named(row_id).isin(list(kept)))
 
 
-def _witnesses(evidence: RangeEvidence, max_lhs: int) -> dict[Dependency, tuple[int, int]]:
+def _witnesses(tester: ConflictTester, max_lhs: int) -> dict[Dependency, tuple[int, int]]:
     """A finished search has met a conflict for every candidate that fails."""
-    columns = evidence.table.columns
+    columns = tester.targets
     frontier = Frontier(columns, candidates(columns, 1))
-    search(evidence, frontier, max_lhs)
+    search(tester, frontier, max_lhs)
     conflicts = {candidate: frontier.refutation_of(*candidate) for candidate in candidates(columns, max_lhs)}
     return {candidate: conflict.witnesses for candidate, conflict in conflicts.items() if conflict}
 
 
-def _fails(candidate: Dependency, rows: Iterable[Mapping[str, int]]) -> bool:
+def _fails(candidate: Dependency, rows: Iterable[Mapping[str, str]]) -> bool:
     pairs = {(tuple(row[name] for name in candidate.lhs), row[candidate.rhs]) for row in rows}
     return len(pairs) > len({left for left, _ in pairs})

@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from depmine.checking.measures import measure
-from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, KINDS, Criterion, Delta, Exact, Soft
+from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, KINDS, NULL_POLICIES, Criterion, Delta, Exact, Soft
 from depmine.discovery.scoped import discover_by
 from depmine.discovery.search import discover
 from depmine.functions.columns import quoted
@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     search = commands.add_parser("discover", parents=[table], help="find the dependencies of a table")
     search.add_argument("--kind", choices=KINDS, default=Exact.kind)
-    search.add_argument("--nulls", choices=["value", "ignore"], default="value", help="exact: a null on the right")
+    search.add_argument("--nulls", choices=NULL_POLICIES, default="value", help="exact: what a null means")
     search.add_argument("--weighted", action="store_true", help="soft: count all rows together, not each group")
     search.add_argument("--delta", type=float, default=DEFAULT_TOLERANCE, help="delta: tolerance, minutes for times")
     search.add_argument("--strict", action="store_true", help="delta: stay below the tolerance, in native arithmetic")

@@ -1,38 +1,42 @@
-"""The three notions of a dependency: exact, soft and delta."""
+"""The three notions of a dependency: exact, soft and delta.
+
+A criterion is `monotone` if a dependency that holds keeps holding when its left side grows.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from decimal import Decimal
-from typing import ClassVar, Literal
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-from depmine.functions.columns import named
-from depmine.functions.numbers import decimal_range, exact_literal, finite, range_exceeds
-from depmine.functions.text import WRITTEN_DECIMAL, parse
-from depmine.functions.times import epoch_seconds
+from depmine.functions.gauges import Gauge, gauge_for
 
 DEFAULT_SHARE = 0.8
 DEFAULT_TOLERANCE = 0.1
 
+# From strict to lenient.
+NULL_POLICIES = ("value", "ignore", "complete")
+
 
 @dataclass(frozen=True)
 class Exact:
-    """Rows that are equal on the left are equal on the right. A null on the right is a value, or is ignored."""
+    """Rows that are equal on the left are equal on the right.
+
+    By `nulls`, null is a 'value' like any other, one to 'ignore' on the right, or a reason to test only the rows that
+    are 'complete' on both sides.
+    """
 
-    nulls: Literal["value", "ignore"] = "value"
+    nulls: str = "value"
 
     kind: ClassVar[str] = "exact"
     monotone: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
-        if self.nulls not in ("value", "ignore"):
-            raise ValueError(f"nulls must be 'value' or 'ignore', not {self.nulls!r}")
+        if self.nulls not in NULL_POLICIES:
+            raise ValueError(f"nulls must be one of {NULL_POLICIES}, not {self.nulls!r}")
 
 
 @dataclass(frozen=True)
@@ -81,14 +85,16 @@ class Delta:
             raise ValueError(f"a tolerance must be finite and not negative: {self.tolerance}")
 
     def gauges(self, df: DataFrame) -> dict[str, Gauge]:
-        """The columns of the table that can be right sides."""
+        """The columns of the table that can be right sides, each with the way to measure it."""
         per_column = isinstance(self.tolerance, Mapping)
-        limits = self.tolerance if per_column else dict.fromkeys(df.columns, self.tolerance)
-        gauges = {name: gauge_for(df, name, limits[name], self.strict, self.text_kinds.get(name)) for name in limits}
-        unfit = [name for name, gauge in gauges.items() if gauge is None]
-        if per_column and unfit:
-            raise ValueError(f"only numbers and times can have a tolerance, not {unfit}")
-        return {name: gauge for name, gauge in gauges.items() if gauge is not None}
+        tolerances = self.tolerance if per_column else dict.fromkeys(df.columns, self.tolerance)
+        gauges = {}
+        for name, tolerance in tolerances.items():
+            if gauge := gauge_for(df.schema[name], tolerance, self.strict, self.text_kinds.get(name, "text")):
+                gauges[name] = gauge
+            elif per_column:
+                raise ValueError(f"only numbers and times can have a tolerance, not {name!r}")
+        return gauges
 
 
 Criterion = Exact | Soft | Delta
@@ -101,55 +107,3 @@ def criterion_for(kind: str, share: float = DEFAULT_SHARE, tolerance: float = DE
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
     return {Exact.kind: Exact(), Soft.kind: Soft(share), Delta.kind: Delta(tolerance)}[kind]
-
-
-@dataclass(frozen=True)
-class Gauge:
-    """A column as a delta check sees it: a number, null where it is ignored. Times and their limits are in seconds."""
-
-    value: Column
-    limit: float
-    strict: bool
-    is_double: bool
-    unit: int = 1
-
-    def violates(self, low: Column, high: Column) -> Column:
-        """Whether a group with these extremes is too wide; one without values is not."""
-        if self.is_double:
-            too_wide = high - low >= self.limit if self.strict else range_exceeds(low, high, self.limit)
-        else:
-            gap, limit = F.try_subtract(high, low), exact_literal(self.limit)
-            too_wide = F.coalesce(gap >= limit if self.strict else gap > limit, self._rough(low, high) > self.limit)
-        return F.coalesce(too_wide, F.lit(False))
-
-    def spread(self, low: Column, high: Column) -> Column:
-        """The range of a group as a double; in minutes for times."""
-        if self.is_double:
-            return F.when(low == high, 0.0).otherwise(high - low if self.strict else decimal_range(low, high))
-        return F.coalesce(F.try_subtract(high, low).cast("double"), self._rough(low, high)) / self.unit
-
-    @staticmethod
-    def _rough(low: Column, high: Column) -> Column:
-        return high.cast("double") - low.cast("double")
-
-
-def gauge_for(
-    df: DataFrame, name: str, tolerance: float, strict: bool = False, text_kind: str | None = None
-) -> Gauge | None:
-    """The gauge of a column, or None if it is neither a number nor a time."""
-    value, data_type = named(name), df.schema[name].dataType
-    if isinstance(data_type, T.StringType) and text_kind == "time":
-        value, data_type = parse(value, "timestamp_ntz"), T.TimestampNTZType()
-    elif isinstance(data_type, T.StringType) and text_kind == "number":
-        value, data_type = parse(value, WRITTEN_DECIMAL), T.DecimalType()
-
-    if isinstance(data_type, T.TimestampType | T.TimestampNTZType | T.DateType):
-        seconds = float(Decimal(repr(tolerance)) * 60)
-        return Gauge(epoch_seconds(value, data_type), seconds, strict=True, is_double=False, unit=60)
-    if isinstance(data_type, T.FloatType):
-        return Gauge(finite(value.cast("string").cast("double")), tolerance, strict, is_double=True)
-    if isinstance(data_type, T.DoubleType):
-        return Gauge(finite(value), tolerance, strict, is_double=True)
-    if isinstance(data_type, T.IntegralType | T.DecimalType):
-        return Gauge(value, tolerance, strict, is_double=False)
-    return None

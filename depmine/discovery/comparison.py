@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from depmine.checking.measures import measure
 from depmine.discovery.search import DEPENDENCY_SCHEMA, find_dependencies
 from depmine.functions.columns import quoted
+from depmine.operators.grouping_sets import group_by_sets, sides_and_targets
 from depmine.operators.partitions import spread
-from depmine.operators.sets import by_sets
 from depmine.plans.candidates import Dependency
 from depmine.session import concurrently
 from depmine.sources.tables import small_table
@@ -57,9 +57,9 @@ def _status(dependency: Dependency, minimal: Sequence[Dependency]) -> str:
 
 def _redundant_values(df: DataFrame, holding: Sequence[Dependency]) -> dict[Dependency, int]:
     """In each group, all right values but one are redundant."""
-    sides, targets = sorted({lhs for lhs, _ in holding}), sorted({rhs for _, rhs in holding})
+    sides, targets = sides_and_targets(holding)
     repeats = [F.expr(f"greatest(count({quoted(name)}) - 1, 0) AS n_{number}") for number, name in enumerate(targets)]
     totals = F.expr(f"array({', '.join(f'sum(n_{number})' for number in range(len(targets)))})")
-    per_side = by_sets(spread(df), sides).agg(*repeats).groupBy("side").agg(totals).collect()
+    per_side = group_by_sets(spread(df), sides).agg(*repeats).groupBy("side").agg(totals).collect()
     saved = {(sides[side], rhs): count for side, counts in per_side for rhs, count in zip(targets, counts)}
     return {dependency: saved.get(dependency, 0) for dependency in holding}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depmine.checking.frequencies import value_pair_counts
 from depmine.criteria import DEFAULT_SHARE
 from depmine.discovery.scoped import verdicts_by
-from depmine.functions.columns import named, quoted
+from depmine.functions.columns import pick, quoted
 from depmine.operators.partitions import WEIGHT, weighted_rows
 from depmine.plans.candidates import Dependency, candidates
 from depmine.sources.workspace import materialise
@@ -23,9 +23,9 @@ def discover_conditional(df: DataFrame, columns: Sequence[str], conditions: Sequ
     Columns: condition_column, condition_value, lhs, rhs, n_rows.
     """
     distinct = materialise(weighted_rows(df.select(*map(quoted, dict.fromkeys([*columns, *conditions])))))
-    # The condition without a column selects all rows.
-    choices = [F.array(F.lit(name), named(name).cast("string")) for name in conditions] + [F.array(F.lit(None), F.lit(""))]
-    rows = distinct.withColumn("_condition", F.explode(F.array(*choices))).where("_condition[1] IS NOT NULL")
+    # A condition is written as the position of its column, a colon and the value. The empty one selects all rows.
+    choices = [f"'{position}:' || string({quoted(name)})" for position, name in enumerate(conditions)]
+    rows = distinct.selectExpr("*", f"explode(array_compact(array('', {', '.join(choices)}))) AS _condition")
     sizes = rows.groupBy("_condition").agg(F.sum(WEIGHT).alias("n_rows")).where(F.col("n_rows") >= min_rows)
 
     wanted = [*candidates(columns, 1), *[Dependency((), name) for name in columns]]
@@ -35,11 +35,11 @@ def discover_conditional(df: DataFrame, columns: Sequence[str], conditions: Sequ
             F.collect_list("lhs").alias("sides"), F.bool_or(F.col("lhs").isNull()).alias("is_constant")
         )
     )
-    everywhere = per_rhs.where("_condition[0] IS NULL").select("rhs", F.col("sides").alias("everywhere"))
-    somewhere = per_rhs.where("NOT is_constant").join(sizes, "_condition").join(F.broadcast(everywhere), "rhs", "left")
-    found = somewhere.select(
-        F.col("_condition")[0].alias("condition_column"),
-        F.col("_condition")[1].alias("condition_value"),
+    everywhere = per_rhs.where("_condition = ''").select("rhs", F.col("sides").alias("everywhere"))
+    somewhere = per_rhs.where("_condition != '' AND NOT is_constant").join(sizes, "_condition")
+    found = somewhere.join(everywhere, "rhs", "left").select(
+        pick(conditions, "string", F.expr("try_cast(split(_condition, ':', 2)[0] AS int)")).alias("condition_column"),
+        F.expr("split(_condition, ':', 2)[1] AS condition_value"),
         F.explode(F.array_except("sides", F.coalesce("everywhere", F.array()))).alias("lhs"),
         "rhs",
         "n_rows",

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from depmine.criteria import Exact
-from depmine.discovery.evidence import RangeEvidence
 from depmine.discovery.search import DEPENDENCY_SCHEMA, dependency_list, find_dependencies, search
-from depmine.operators.joins import touched_by
-from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, Frontier
+from depmine.discovery.testers import ConflictTester
+from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency
+from depmine.plans.frontier import Frontier
 from depmine.sources.store import StoredTable
 from depmine.sources.tables import small_table
 
@@ -25,8 +25,8 @@ def update_dependencies(
     """
     if not known:
         return []
-    relevant = touched_by(existing, batch, [dependency.lhs for dependency in known]).unionByName(batch)
-    return search(RangeEvidence(relevant, existing.columns, Exact()), Frontier(existing.columns, known), max_lhs)
+    tester = ConflictTester(existing.unionByName(batch), existing.columns, Exact(), news=batch)
+    return search(tester, Frontier(existing.columns, known), max_lhs)
 
 
 class StoredFindings:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Criterion, Delta, Exact, Soft
 from depmine.discovery.scoped import discover_by
 from depmine.discovery.search import discover, examined_columns
-from depmine.functions.columns import quoted
+from depmine.functions.columns import constant, quoted
 from depmine.functions.names import in_order, written_dependency
 from depmine.ingest.casting import cast_columns
 from depmine.ingest.cleaning import clean_records, type_records
@@ -54,7 +55,7 @@ def report_text_deltas(
     df = _attributes(spark, source, exclude)
     kinds = text_kinds(df)
     found = report_table(spark, df, report, Delta(delta, text_kinds=kinds))
-    return found.join(small_table(spark, kinds.items(), "rhs string, kind string"), "rhs").select("lhs", "rhs", "kind")
+    return found.withColumn("kind", F.element_at(constant(kinds, "map<string, string>"), F.col("rhs")))
 
 
 def report_each_month(spark: SparkSession, source: str, months: Sequence[str] | None, reports: str) -> DataFrame:
@@ -75,7 +76,7 @@ def report_each_file(spark: SparkSession, source: str, report: str, share: float
     """The minimal soft dependencies (file_name, lhs, rhs) of each monthly file, uncleaned and with its index."""
     records = materialise(type_records(read_records(spark, source)))
     found = materialise(discover_by(records, "file_name", Soft(share), exclude=["file_name"]))
-    write_report(found, report, records.select("file_name"))
+    write_report(found, report, records.select("file_name").distinct())
     return found
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, KINDS, Criterion, criterion_for
-from depmine.discovery.evidence import evidence_for
 from depmine.discovery.search import checked_size, dependency_list, dependency_table, examined_columns, search
+from depmine.discovery.testers import tester_for
 from depmine.functions.columns import quoted
-from depmine.plans.candidates import DEFAULT_MAX_LHS, Frontier, candidates
+from depmine.plans.candidates import DEFAULT_MAX_LHS, candidates
+from depmine.plans.frontier import Frontier
 from depmine.session import concurrently
 from depmine.sources.reports import write_report
 from depmine.sources.store import Folder, StoredTable
@@ -65,10 +66,10 @@ def _finish(df: DataFrame, criterion: Criterion, max_lhs: int, findings: StoredT
     columns = df.columns
     if sizes := [size for size in range(1, max_lhs + 1) if not findings.has(f"size-{size}")]:
         known = dependency_list(findings.read()) if findings.exists() else []
-        evidence = evidence_for(df, columns, criterion, candidates(columns, max_lhs, min_lhs=sizes[0]))
-        frontier = Frontier(columns, [*known, *candidates(columns, sizes[0], evidence.targets, min_lhs=sizes[0])])
+        tester = tester_for(df, columns, criterion)
+        frontier = Frontier(columns, [*known, *candidates(columns, sizes[0], tester.targets, min_lhs=sizes[0])])
         frontier.confirmed.update(known)
         for size in sizes:
-            level = [found for found in search(evidence, frontier, size) if len(found.lhs) == size]
+            level = [found for found in search(tester, frontier, size) if len(found.lhs) == size]
             findings.append(dependency_table(df.sparkSession, level).coalesce(1), f"size-{size}")
     return findings.read().where(F.size("lhs") <= max_lhs).select(F.lit(criterion.kind).alias("kind"), "lhs", "rhs")

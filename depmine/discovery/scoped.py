@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.criteria import Criterion, Delta, Exact, Soft
-from depmine.discovery.evidence import Evidence, RangeEvidence, evidence_for, screen_fraction
 from depmine.discovery.search import checked_size, dependency_list, dependency_table, examined_columns
+from depmine.discovery.testers import Tester, screen_fraction, tester_for
 from depmine.functions.columns import constant, named, pick
-from depmine.operators.sides import LeftSides
+from depmine.operators.conflicts import ConflictFinder
+from depmine.operators.passes import CheckPass
 from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates, columns_of
+from depmine.session import concurrently
 from depmine.sources.workspace import materialise
 
 # With more scopes, a screen of some groups rarely refutes a candidate in every one of them.
@@ -36,7 +38,7 @@ def discover_by(
     Unless it is excluded, the scope column takes part like any other, as a constant.
     """
     columns = examined_columns(df, exclude)
-    targets = [name for name in columns if name in criterion.gauges(df)] if isinstance(criterion, Delta) else columns
+    targets = sorted(criterion.gauges(df).keys() & columns) if isinstance(criterion, Delta) else columns
     wanted = list(candidates(columns, checked_size(max_lhs, columns), targets))
     held = _holding(df, scope, wanted, criterion).withColumn("candidate", F.explode("held"))
     if minimal:
@@ -48,7 +50,7 @@ def discover_by(
 
 def verdicts_by(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion: Criterion = Exact()) -> DataFrame:
     """Whether each candidate holds on the rows of each value of the scope column (<scope>, lhs, rhs, holds)."""
-    every = _holding(df, scope, wanted, criterion).withColumn("candidate", F.explode(_numbers(wanted)))
+    every = _holding(df, scope, wanted, criterion).withColumn("candidate", F.explode(_numbers(len(wanted))))
     return _described(every.withColumn("holds", F.array_contains("held", F.col("candidate"))), scope, wanted, "holds")
 
 
@@ -61,56 +63,58 @@ def drift(df: DataFrame, period: str, wanted: Sequence[Dependency]) -> DataFrame
     failed = F.sort_array(F.collect_list(F.when(~F.col("holds"), named(period))))
     summary = materialise(periods.agg(F.count_if("holds").alias("n_held"), failed.alias("failed")).where("n_held > 0"))
 
-    steady = dependency_list(summary.where(F.size("failed") == 0))
-    refuted = RangeEvidence(df, columns_of(steady), Exact()).refutations(steady) if steady else {}
-    overall = dependency_table(df.sparkSession, [candidate for candidate in steady if candidate not in refuted])
-    marked = F.broadcast(overall.withColumn("holds_overall", F.lit(True)))
+    if steady := dependency_list(summary.where(F.size("failed") == 0)):
+        finder = ConflictFinder(df, columns_of(steady), Exact())
+        refuted = finder.refutations(CheckPass(finder.table, steady))
+        steady = [candidate for candidate in steady if candidate not in refuted]
+    marked = dependency_table(df.sparkSession, steady).withColumn("holds_overall", F.lit(True))
     return summary.join(marked, ["lhs", "rhs"], "left").fillna({"holds_overall": False})
 
 
 def _holding(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion: Criterion) -> DataFrame:
-    """One row per scope with rows: its value, and the numbers of the candidates that hold in it (value, held)."""
+    """One row per scope with rows, with the numbers of the wanted candidates that hold in it (scope, held)."""
     # The scope column is constant in a scope: it is always determined, and adds nothing to a left side.
+    trivial = [number for number, candidate in enumerate(wanted) if candidate.rhs == scope]
     stands_for: dict[Dependency, list[int]] = {}
-    for number, (lhs, rhs) in enumerate(wanted):
-        if rhs != scope:
-            stands_for.setdefault(Dependency.of(set(lhs) - {scope}, rhs), []).append(number)
-    if not stands_for:
-        return df.select(named(scope).alias("value")).distinct().withColumn("held", _numbers(wanted))
-
-    evidence = evidence_for(df, columns_of(stands_for), criterion, scope=scope)
-    scopes = evidence.table.scopes
-    tested = list(stands_for)
-    if not (isinstance(criterion, Soft) and criterion.weighted):
-        tested = _survivors(evidence, tested)
-    possible = {number for candidate in tested for number in stands_for[candidate]}
-    possible |= {number for number, candidate in enumerate(wanted) if candidate.rhs == scope}
-
-    numbers = pick([stands_for[candidate] for candidate in tested], "array<int>", F.col("candidate").cast("int"))
-    failures = evidence.failures(LeftSides(evidence.table, tested))
-    failed = failures.groupBy("scope").agg(F.flatten(F.collect_list(numbers)).alias("failed"))
-    held = F.array_except(constant(sorted(possible), "array<int>"), F.coalesce("failed", F.array()))
-    return scopes.join(failed.hint("merge"), "scope", "left").select("value", held.alias("held"))
-
-
-def _survivors(evidence: Evidence, tested: Sequence[Dependency]) -> list[Dependency]:
-    """The candidates that a screen of some groups does not refute in every scope."""
-    table = evidence.table
-    fraction = screen_fraction(table.n_rows, len(tested))
-    if fraction == 1 or table.cardinalities[0] > MOST_SCREENED_SCOPES:
-        return list(tested)
-    refuted = evidence.failures(LeftSides(table, tested, fraction)).groupBy("candidate").count()
-    hopeless = {row.candidate for row in refuted.where(F.col("count") == table.scopes.count()).collect()}
-    return [candidate for number, candidate in enumerate(tested) if number not in hopeless]
-
-
-def _numbers(wanted: Sequence[Dependency]) -> Column:
-    return constant(list(range(len(wanted))), "array<int>")
+    for number, candidate in enumerate(wanted):
+        if candidate.rhs != scope:
+            stands_for.setdefault(candidate.without_left(scope), []).append(number)
+
+    tester = tester_for(df, columns_of(stands_for), criterion, scope)
+    check_pass = CheckPass(tester.table, _survivors(tester, list(stands_for), criterion))
+    marks = tester.failures(check_pass).union(tester.table.rows.selectExpr("int(NULL)", "scope").distinct())
+    scopes = marks.groupBy("scope").agg(F.collect_set("candidate").alias("failed"))
+
+    meanings = [*[stands_for[candidate] for candidate in check_pass.candidates], trivial]
+    passed = F.array_except(_numbers(len(meanings)), "failed")
+    held = F.flatten(F.transform(passed, lambda number: pick(meanings, "array<int>", number)))
+    return scopes.select("scope", held.alias("held"))
+
+
+def _survivors(tester: Tester, tested: Sequence[Dependency], criterion: Criterion) -> Sequence[Dependency]:
+    """The candidates that a screen of some groups, if it is worth a pass, does not refute in every scope."""
+    table, fraction = tester.table, screen_fraction(tester.table, len(tested))
+    needs_all_groups = isinstance(criterion, Soft) and criterion.weighted
+    if fraction == 1 or needs_all_groups or table.skew.columns["scope"].n_sampled_values > MOST_SCREENED_SCOPES:
+        return tested
+
+    screen = CheckPass(table, tested, fraction=fraction)
+    refuted = tester.failures(screen).groupBy("candidate").agg(F.expr("count(DISTINCT struct(scope))"))
+    scopes = table.rows.select("scope").distinct()
+    counts, n_scopes = concurrently(table.rows.sparkSession, [refuted.collect, scopes.count])
+    hopeless = {screen.candidates[number] for number, count in counts if count == n_scopes}
+    if criterion.monotone:
+        hopeless |= {candidate.without_left(name) for candidate in hopeless for name in candidate.lhs}
+    return [candidate for candidate in tested if candidate not in hopeless]
+
+
+def _numbers(count: int) -> Column:
+    return constant(list(range(count)), "array<int>")
 
 
 def _described(rows: DataFrame, scope: str, wanted: Sequence[Dependency], *others: str) -> DataFrame:
     return rows.select(
-        F.col("value").alias(scope),
+        F.col("scope").alias(scope),
         pick([candidate.lhs for candidate in wanted], "array<string>", "candidate").alias("lhs"),
         pick([candidate.rhs for candidate in wanted], "string", "candidate").alias("rhs"),
         *others,

@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from depmine.criteria import Criterion, Exact, Soft
-from depmine.discovery.evidence import Evidence, RangeEvidence, evidence_for
-from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, Frontier, candidates
+from depmine.discovery.testers import ConflictTester, ShareTester, Tester, tester_for
+from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates
+from depmine.plans.frontier import Frontier
 from depmine.sources.tables import small_table
 
 DEPENDENCY_SCHEMA = "lhs array<string>, rhs string"
@@ -45,24 +46,24 @@ def find_dependencies(
     """Like discover, as a list. Its length is bounded by the number of columns, whatever the number of rows."""
     columns = examined_columns(df, exclude)
     max_lhs = checked_size(max_lhs, columns)
-    evidence = evidence_for(df, columns, criterion, candidates(columns, max_lhs))
-    frontier = Frontier(columns, candidates(columns, 1, evidence.targets))
-    found = search(evidence, frontier, max_lhs)
+    tester = tester_for(df, columns, criterion)
+    frontier = Frontier(columns, candidates(columns, 1, tester.targets))
+    found = search(tester, frontier, max_lhs)
     if minimal:
         return found
 
-    wider = [candidate for candidate in candidates(columns, max_lhs, evidence.targets) if candidate.follows_from(found)]
+    wider = [candidate for candidate in candidates(columns, max_lhs, tester.targets) if candidate.follows_from(found)]
     if criterion.monotone:
         return wider
     while pending := [each for each in wider if each not in frontier.confirmed and each not in frontier.rejected]:
-        evidence.advance(frontier, pending)
+        tester.advance(frontier, pending, max_lhs)
     return [candidate for candidate in wider if candidate in frontier.confirmed]
 
 
-def search(evidence: Evidence, frontier: Frontier, max_lhs: int) -> list[Dependency]:
+def search(tester: Tester, frontier: Frontier, max_lhs: int) -> list[Dependency]:
     """Test the narrowest open candidates until all of them hold, and return them."""
     while pending := frontier.untested(max_lhs):
-        evidence.advance(frontier, pending)
+        tester.advance(frontier, pending, max_lhs)
     return frontier.narrowest(max_lhs)
 
 
@@ -76,19 +77,19 @@ def sweep_shares(
 ) -> DataFrame:
     """The minimal soft dependencies at each threshold, with the share they reach (threshold, lhs, rhs, share).
 
-    All thresholds use the same passes, and no candidate is measured twice.
+    All thresholds are judged on the same passes.
     """
     criteria = [Soft(share, weighted) for share in shares]
     columns = examined_columns(df, exclude)
     max_lhs = checked_size(max_lhs, columns)
-    evidence = evidence_for(df, columns, criteria[0], candidates(columns, max_lhs))
-    frontiers = {float(share): Frontier(columns, candidates(columns, 1)) for share in shares}
+    tester = ShareTester(df, columns, Soft(weighted=weighted))
+    frontiers = {float(criterion.share): Frontier(columns, candidates(columns, 1)) for criterion in criteria}
     while pending := {candidate for frontier in frontiers.values() for candidate in frontier.untested(max_lhs)}:
-        evidence.examine(sorted(pending))
+        tester.examine(sorted(pending), max_lhs)
         for share, frontier in frontiers.items():
-            evidence.judge(frontier, share)
+            tester.judge(frontier, share)
     rows = [
-        (share, *found, evidence.ceilings[found])
+        (share, *found, tester.ceilings[found])
         for share, frontier in frontiers.items()
         for found in frontier.narrowest(max_lhs)
     ]
@@ -99,18 +100,21 @@ def discover_keys(df: DataFrame, *, exclude: Sequence[str] = (), max_size: int |
     """The minimal column sets (key) on which no two different rows are equal. Repeated rows count once."""
     columns = examined_columns(df, exclude)
     max_size = checked_size(max_size, columns)
-    evidence = RangeEvidence(df, columns, Exact())
+
+    def claims(key: Dependency) -> set[Dependency]:
+        return {Dependency(key.lhs, name) for name in columns if name not in key.lhs}
+
+    tester, proven = ConflictTester(df, columns, Exact()), set()
     frontier = Frontier(columns, candidates(columns, 1, [WHOLE_ROW]))
-    frontier.refute(conflict._replace(rhs=WHOLE_ROW) for conflict in evidence.screen())
-    while pending := frontier.untested(max_size):
-        claims = [Dependency(key.lhs, name) for key in pending for name in columns if name not in key.lhs]
-        refuted = evidence.refutations(claims) if claims else {}
-        frontier.refute(conflict._replace(rhs=WHOLE_ROW) for conflict in refuted.values())
-        frontier.confirmed.update(key for key in pending if frontier.refutation_of(*key) is None)
+    while pending := set().union(*map(claims, frontier.narrowest(max_size))) - proven:
+        refutations, confirmed = tester.examine(sorted(pending), max_size)
+        frontier.refute(refutation._replace(rhs=WHOLE_ROW) for refutation in refutations)
+        proven |= confirmed
     return small_table(df.sparkSession, [[key.lhs] for key in frontier.narrowest(max_size)], "key array<string>")
 
 
 def dependency_table(spark: SparkSession, dependencies: Iterable[Dependency]) -> DataFrame:
+    """The dependencies as a table (lhs, rhs)."""
     return small_table(spark, dependencies, DEPENDENCY_SCHEMA)
 
 
@@ -130,6 +134,7 @@ def examined_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 
 def checked_size(max_lhs: int | None, columns: Sequence[str]) -> int:
+    """The most columns that a left side may have."""
     if max_lhs is not None and max_lhs < 1:
         raise ValueError(f"max_lhs must be at least 1, not {max_lhs}")
     return len(columns) if max_lhs is None else max_lhs

@@ -24,7 +24,6 @@ from depmine.sql_parts import (
     half_even,
     minimal,
     parsed,
-    union,
 )
 
 _EIGHT = ", ".join(ATTRIBUTES)

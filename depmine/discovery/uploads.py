@@ -16,7 +16,7 @@ from depmine.operators.joins import attach
 from depmine.plans.candidates import DEFAULT_MAX_LHS
 from depmine.sources.tables import small_table
 from depmine.sources.uploads import upload_headers, upload_lines
-from depmine.sources.workspace import materialise
+from depmine.sources.workspace import materialise_with
 
 # Files are padded to a multiple of this many columns, and those of equal width are searched together.
 WIDTH_STEP = 8
@@ -32,10 +32,11 @@ def discover_in_uploads(
     rows = upload_lines(uploads).where("is_data").select("upload_id", "fields")
     if infer_types:
         rows = _with_plain_numbers(rows, infer_upload_schemas(uploads))
-    rows = materialise(rows.withColumn("width", F.ceil(F.size("fields") / WIDTH_STEP) * WIDTH_STEP))
+    padded = rows.withColumn("width", F.ceil(F.size("fields") / WIDTH_STEP) * WIDTH_STEP)
+    rows, widths = materialise_with(padded, F.collect_set("width"))
 
     searches = []
-    for [width] in rows.select("width").distinct().collect():
+    for width in widths:
         by_position = [f"get(fields, {position}) AS `{position}`" for position in range(width)]
         table = rows.where(F.col("width") == width).selectExpr("upload_id", *by_position)
         searches.append(discover_by(table, "upload_id", criterion, exclude=["upload_id"], max_lhs=max_lhs))

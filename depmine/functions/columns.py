@@ -9,6 +9,9 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
 def quoted(name: str) -> str:
@@ -18,7 +21,7 @@ def quoted(name: str) -> str:
 
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
@@ -33,7 +36,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike in dropna, NaN is a value."""
-    return all_of(named(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -41,6 +44,26 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def pick(values: Sequence, data_type: str, index: Column | str) -> Column:
+def pick(values: Iterable, data_type: str, index: Column | str) -> Column:
     """The element of a constant list at each row's index, counted from 0."""
     return F.get(constant(list(values), f"array<{data_type}>"), index)
+
+
+def in_hash_slice(names: Sequence[str], fraction: float, seed: int = 0) -> Column:
+    """True for about this fraction of the value combinations of the columns, whatever rows they are in."""
+    if fraction >= 1:
+        return F.lit(True)
+    # Hashing each cell first makes it matter which of the columns is null.
+    cells = ", ".join(f"xxhash64({quoted(name)})" for name in names)
+    return F.expr(f"xxhash64({int(seed)}L, {cells}) < {int(fraction * 2**64) - 2**63}L")
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """About how much memory a row takes."""
+    sizes = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+        elif isinstance(field.dataType, NESTED_TYPES):
+            sizes.append(f"coalesce(4L * octet_length(cast({quoted(field.name)} AS string)), 0)")
+    return F.expr(" + ".join(sizes))

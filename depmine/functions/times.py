@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
 
-SECONDS = "decimal(18,6)"
+EPOCH = "1970-01-01"
 
 
 def wall_clock(text: str) -> Column:
@@ -14,11 +13,14 @@ def wall_clock(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def epoch_seconds(time: Column, data_type: DataType) -> Column:
-    """Exact seconds since 1970 of a date or of a timestamp with or without a zone."""
-    if isinstance(data_type, TimestampType):
-        return (F.unix_micros(time).cast("decimal(19,0)") / 1_000_000).cast(SECONDS)
-    return (time.cast("timestamp_ntz") - wall_clock("1970-01-01")).cast(SECONDS)
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the time without one that clocks in UTC showed."""
+    return wall_clock(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact decimal seconds from one time without a zone to another."""
+    return (end - start).cast("decimal(18,6)")
 
 
 def hour_start(time: Column) -> Column:

@@ -1,0 +1,66 @@
+"""The map-side combine ahead of a shuffle into buckets."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from depmine.kernels.buckets import TAG
+
+CHUNK_BYTES = 8 << 20
+
+
+def pack(
+    batches: Iterable[pa.RecordBatch], needs: Mapping[str, Sequence[str]], merge: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of each bucket in each chunk of input; as one row of lists if `schema` has list columns.
+
+    `needs` names the columns with bucket numbers, null for rows that stay out, and the columns that their buckets
+    need; the others are left null. The tags of equal rows are combined by the aggregate `merge`.
+    """
+    for chunk in _chunks(batches):
+        for bucket, columns in needs.items():
+            rows = chunk.select([bucket, *columns, TAG]).rename_columns({bucket: "bucket"})
+            if rows["bucket"].null_count:
+                rows = rows.filter(rows["bucket"].is_valid())
+            rows = rows.group_by(["bucket", *columns], use_threads=False).aggregate([(TAG, merge)])
+            rows = rows.rename_columns({f"{TAG}_{merge}": TAG})
+            cells = _as_lists(rows) if _has_lists(schema) else dict(zip(rows.column_names, rows.columns))
+            nulls = {field.name: pa.nulls(len(cells[TAG]), field.type) for field in schema}
+            yield from pa.table(nulls | cells, schema).to_batches()
+
+
+def unpack(packed: pa.Table) -> pa.Table:
+    """Packed columns as plain ones."""
+    if not _has_lists(packed.schema):
+        return packed
+    return pa.table({name: pc.list_flatten(packed[name]) for name in packed.column_names})
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    chunk, n_bytes = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= CHUNK_BYTES:
+            yield pa.Table.from_batches(chunk)
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
+def _has_lists(schema: pa.Schema) -> bool:
+    return pa.types.is_list(schema.field(TAG).type)
+
+
+def _as_lists(rows: pa.Table) -> dict[str, pa.Array]:
+    numbers = rows["bucket"].to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    starts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    offsets = pa.array(np.append(starts, len(rows)), pa.int32())
+    ordered = rows.drop_columns("bucket").take(order)
+    lists = {name: pa.ListArray.from_arrays(offsets, ordered[name].combine_chunks()) for name in ordered.column_names}
+    return {"bucket": pa.array(numbers[order[starts]]), **lists}

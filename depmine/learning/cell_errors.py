@@ -116,8 +116,7 @@ def _vote(df: DataFrame, number: int, clue: Clue) -> Column:
     names = list(map(quoted, lhs))
     group = F.expr(f"if({' IS NULL OR '.join(names)} IS NULL, NULL, xxhash64({number}, {', '.join(names)}))")
     if isinstance(criterion, Delta):
-        gauge = criterion.gauges(df.select(quoted(rhs)))[rhs]
-        band = F.floor(gauge.value.cast("double") / gauge.limit)
+        band = criterion.gauges(df.select(quoted(rhs)))[rhs].band()
     elif criterion == Exact(nulls="ignore"):
         band = F.when(named(rhs).isNotNull(), F.xxhash64(quoted(rhs)))
     else:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from depmine.criteria import DEFAULT_SHARE
 from depmine.functions.columns import quoted
+from depmine.operators.grouping_sets import group_by_candidates, label_candidates
 from depmine.operators.partitions import WEIGHT, weighted_rows
-from depmine.operators.sets import by_candidates, per_candidate
 from depmine.plans.candidates import Dependency, columns_of
 
 
@@ -27,7 +27,7 @@ def evaluate_lookups(
         raise ValueError(f"share must be above 0.5, so that one value at most has it, and at most 1, not {share}")
     used = df.select(*map(quoted, columns_of(wanted)), trains.alias("_trains")).where("_trains IS NOT NULL")
     counts = {"train": F.expr(f"sum(if(_trains, {WEIGHT}, 0))"), "test": F.expr(f"sum(if(_trains, 0, {WEIGHT}))")}
-    groups = by_candidates(weighted_rows(used), wanted, **counts).agg(
+    groups = group_by_candidates(weighted_rows(used), wanted, counts).agg(
         (F.try_divide(F.max("train"), F.sum("train")) >= share).alias("predicts"),
         F.sum("test").alias("tested"),
         F.max_by("test", "train").alias("agreeing"),
@@ -38,4 +38,4 @@ def evaluate_lookups(
         F.expr("sum(if(predicts, tested, 0)) AS n_covered"),
         F.expr("sum(if(predicts, agreeing, 0)) AS n_correct"),
     )
-    return per_candidate(wanted, totals).fillna(0)
+    return label_candidates(wanted, totals).fillna(0)

@@ -1,0 +1,15 @@
+"""Filtering on values that were costly to compute."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def filter_in_place(df: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, but evaluated where it stands.
+
+    Catalyst pushes a filter below the projections that it depends on. That computes them again for each mention, and
+    makes planning take exponential time if the condition mentions many of them. A generator is not moved.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from depmine.functions.columns import named, quoted
+from depmine.functions.columns import quoted, row_bytes
 from depmine.session import shuffle_width
-from depmine.sources.workspace import materialise
+from depmine.sources.workspace import materialise, materialise_with
 
 BROADCAST_BYTES = 32 << 20
 
@@ -27,8 +26,7 @@ class Lookup:
 
     def __init__(self, entries: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.entries = materialise(entries)
-        self.n_bytes = self.entries.agg(F.sum(_row_bytes(entries))).collect()[0][0] or 0
+        self.entries, self.n_bytes = materialise_with(entries, F.coalesce(F.sum(row_bytes(entries.schema)), F.lit(0)))
 
     def is_empty(self) -> bool:
         return self.n_bytes == 0
@@ -39,7 +37,7 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys, where null matches null and NaN matches NaN."""
         aliases = {key: f"_key_{number}" for number, key in enumerate(self.keys)}
-        same = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        same = [F.expr(f"{quoted(key)} <=> {alias}") for key, alias in aliases.items()]
         if self.is_small():
             return rows.join(F.broadcast(self.entries.withColumnsRenamed(aliases)), same, how).drop(*aliases.values())
 
@@ -71,29 +69,3 @@ class Lookup:
 def attach(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with at most one row per key; see Lookup."""
     return Lookup(entries, keys).join(rows, how)
-
-
-def touched_by(rows: DataFrame, batch: DataFrame, sides: Sequence[tuple[str, ...]]) -> DataFrame:
-    """The rows that agree with some row of the batch on one of the column sets, and possibly others.
-
-    While the batch's groups are few enough to broadcast, all other rows are dropped as they are scanned, and
-    repeated rows come once. A larger batch touches too much for that to pay, and all rows are returned.
-    """
-    narrowest = sorted({side for side in sides if not any(set(other) < set(side) for other in sides)})
-    hashes = F.array(*[F.xxhash64(F.lit(number), *map(quoted, side)) for number, side in enumerate(narrowest)])
-    groups = Lookup(batch.select(F.explode(hashes).alias("_group")).distinct(), ["_group"])
-    if not groups.is_small():
-        return rows
-    touched = groups.join(rows.withColumn("_group", F.explode(hashes)), "left_semi")
-    return materialise(touched.drop("_group").distinct())
-
-
-def _row_bytes(df: DataFrame) -> Column:
-    """About how much memory a row takes in a hash table."""
-    sizes = [str(16 + 8 * len(df.columns))]
-    for field in df.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            sizes.append(f"coalesce(4L * octet_length(cast({quoted(field.name)} AS string)), 0)")
-    return F.expr(f"0L + {' + '.join(sizes)}")

@@ -5,20 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depmine.functions.columns import quoted
+from depmine.functions.columns import NESTED_TYPES, quoted
 from depmine.session import core_count, shuffle_width
 
-# A table with less per core may be stored in too few pieces to be read by all cores.
-BYTES_PER_CORE = 16 << 20
+# Spark reads files in pieces of 4 MB or more, so a table with less than this per core leaves most cores idle.
+BYTES_PER_CORE = 2 << 20
 
 WEIGHT = "_weight"
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is too small to occupy the cluster. Only speed may depend on this."""
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate < core_count(df.sparkSession) * BYTES_PER_CORE
+
+
 def spread(df: DataFrame) -> DataFrame:
     """A small table dealt out to all cores. A large one is left as it is."""
-    cores = core_count(df.sparkSession)
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if estimate < cores * BYTES_PER_CORE else df
+    if not is_small(df):
+        return df
+    # Hashing is cheaper than dealing in turn, for which Spark sorts the rows first.
+    hashable = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NESTED_TYPES)]
+    return df.repartition(core_count(df.sparkSession), *hashable)
 
 
 def weighted_rows(df: DataFrame) -> DataFrame:

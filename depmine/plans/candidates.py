@@ -1,8 +1,7 @@
-"""Candidate dependencies, and what is known about them during a search."""
+"""Candidate dependencies."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -18,6 +17,7 @@ class Dependency(NamedTuple):
 
     @classmethod
     def of(cls, lhs: Iterable[str] | str, rhs: str) -> Dependency:
+        """From one left name, or several in any order."""
         return cls((lhs,) if isinstance(lhs, str) else tuple(sorted(set(lhs))), rhs)
 
     @property
@@ -25,6 +25,14 @@ class Dependency(NamedTuple):
         """The names on both sides, distinct and sorted."""
         return tuple(sorted({*self.lhs, self.rhs}))
 
+    def with_left(self, name: str) -> Dependency:
+        """The same dependency with one more left column."""
+        return Dependency.of([*self.lhs, name], self.rhs)
+
+    def without_left(self, name: str) -> Dependency:
+        """The same dependency without a left column."""
+        return Dependency(tuple(other for other in self.lhs if other != name), self.rhs)
+
     def narrower(self) -> Iterator[Dependency]:
         """The same dependency with each non-empty proper subset of the left side."""
         for size in range(1, len(self.lhs)):
@@ -36,14 +44,6 @@ class Dependency(NamedTuple):
         return any(other.rhs == self.rhs and names.issuperset(other.lhs) for other in others)
 
 
-class Refutation(NamedTuple):
-    """Some rows agree on all these columns and conflict on rhs, so no subset of them determines it."""
-
-    agree: frozenset[str]
-    rhs: str
-    witnesses: tuple[int, int]
-
-
 def columns_of(dependencies: Iterable[Dependency]) -> list[str]:
     """All names that occur in the dependencies, sorted."""
     return sorted({name for dependency in dependencies for name in dependency.columns})
@@ -61,50 +61,3 @@ def candidates(
     """Every left side within the sizes paired with each target outside it; by default all columns are targets."""
     for lhs in column_sets(columns, max_lhs, min_lhs):
         yield from (Dependency(lhs, rhs) for rhs in (columns if targets is None else targets) if rhs not in lhs)
-
-
-class Frontier:
-    """The narrowest candidates that have not been ruled out.
-
-    It starts from seeds: whatever is not a seed or wider than one is known to fail. A search is over when
-    every candidate on the frontier is confirmed; those are then exactly the minimal dependencies.
-    """
-
-    def __init__(self, columns: Sequence[str], seeds: Iterable[Dependency]) -> None:
-        self.columns = frozenset(columns)
-        self.confirmed: set[Dependency] = set()
-        self.rejected: set[Dependency] = set()
-        self._seeds: dict[str, set[frozenset[str]]] = defaultdict(set)
-        self._refutations: dict[str, list[Refutation]] = defaultdict(list)
-        for seed in seeds:
-            self._seeds[seed.rhs].add(frozenset(seed.lhs))
-
-    def refute(self, refutations: Iterable[Refutation]) -> None:
-        for refutation in sorted(refutations, key=lambda found: (-len(found.agree), found.witnesses)):
-            if self.refutation_of(refutation.agree, refutation.rhs) is None:
-                self._refutations[refutation.rhs].append(refutation)
-
-    def refutation_of(self, lhs: Iterable[str], rhs: str) -> Refutation | None:
-        names = frozenset(lhs)
-        return next((found for found in self._refutations[rhs] if names <= found.agree), None)
-
-    def narrowest(self, max_lhs: int) -> list[Dependency]:
-        return sorted(found for rhs in self._seeds for found in self._narrowest_for(rhs, max_lhs))
-
-    def untested(self, max_lhs: int) -> list[Dependency]:
-        return [candidate for candidate in self.narrowest(max_lhs) if candidate not in self.confirmed]
-
-    def _narrowest_for(self, rhs: str, max_lhs: int) -> Iterator[Dependency]:
-        """Widen each failing left side by the columns that could save it, smallest sides first."""
-        standing: list[frozenset[str]] = []
-        wider: set[frozenset[str]] = set()
-        for size in range(1, min(max_lhs, len(self.columns)) + 1):
-            level, wider = wider | {seed for seed in self._seeds[rhs] if len(seed) == size}, set()
-            for lhs in [lhs for lhs in level if not any(narrow <= lhs for narrow in standing)]:
-                candidate, refutation = Dependency.of(lhs, rhs), self.refutation_of(lhs, rhs)
-                if refutation is None and candidate not in self.rejected:
-                    standing.append(lhs)
-                    yield candidate
-                elif size < max_lhs:
-                    useless = lhs if refutation is None else refutation.agree
-                    wider.update(lhs | {name} for name in self.columns - useless - {rhs})

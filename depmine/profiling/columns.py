@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from depmine.functions.columns import aliased, all_of, named, pick, quoted
 from depmine.functions.numbers import finite, rounded
 from depmine.functions.text import fits
+from depmine.operators.grouping_sets import group_by_sets
 from depmine.operators.partitions import spread
-from depmine.operators.sets import by_sets
 from depmine.sources.tables import small_table
 
 TEXT_CLASSES = ("n_null", "n_time", "n_integer", "n_decimal", "n_other")
@@ -23,7 +23,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     Everything determines a constant column and a unique one determines everything. For these two, null is a value.
     """
     is_null = F.get(F.array(*[named(name).isNull() for name in df.columns]), "_side")
-    values = by_sets(spread(df), [[name] for name in df.columns]).agg(
+    values = group_by_sets(spread(df), [[name] for name in df.columns]).agg(
         F.count("*").alias("n"), F.bool_or(is_null).alias("is_null")
     )
     profile = values.groupBy(pick(df.columns, "string", "side").alias("column_name")).agg(
@@ -68,7 +68,7 @@ def sweep_precision(df: DataFrame, place: str, coordinates: Sequence[str], decim
     ]
     pairs = spots.select("place", F.inline(F.array(*variants))).distinct()
     sides = [["decimals", "place"], ["decimals", *coordinates]]
-    partners = by_sets(pairs, sides).agg(F.max("decimals").alias("decimals"), F.count("*").alias("n"))
+    partners = group_by_sets(pairs, sides).agg(F.max("decimals").alias("decimals"), F.count("*").alias("n"))
     counts = partners.groupBy("decimals").agg(
         F.expr("count_if(side = 0) AS n_locations"),
         F.expr("count_if(side = 1) AS n_positions"),

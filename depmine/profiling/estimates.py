@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from depmine.checking.measures import measure
 from depmine.functions.columns import named, pick, quoted
 from depmine.functions.numbers import finite
+from depmine.operators.grouping_sets import label_candidates
 from depmine.operators.partitions import spread
-from depmine.operators.sets import per_candidate
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.sources.workspace import materialise
 
@@ -110,4 +110,4 @@ def probe_row_shares(df: DataFrame, candidates: Sequence[Dependency], fraction:
     values = cells.groupBy("candidate", "group", "hits", value).agg(F.count("*").alias("n"))
     groups = values.groupBy("candidate", "group", "hits").agg(F.expr("max(n) / sum(n) AS top_share"))
     shares = groups.groupBy("candidate").agg(F.expr("sum(hits * top_share) / sum(hits) AS row_share"))
-    return per_candidate(candidates, shares, row_share=1.0)
+    return label_candidates(candidates, shares).fillna(1.0)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from depmine.functions.columns import quoted
-from depmine.operators.sides import in_slice
+from depmine.functions.columns import in_hash_slice, quoted
 
 TRIAL_ROWS = 10_000
 
@@ -25,4 +23,4 @@ def sample_groups(df: DataFrame, keys: Sequence[str], fraction: float, seed: int
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must be between 0 and 1, not {fraction}")
-    return df.where(in_slice(F.xxhash64(F.lit(seed), *[F.xxhash64(quoted(key)) for key in keys]), fraction))
+    return df.where(in_hash_slice(keys, fraction, seed))

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depmine.functions.columns import named, quoted
 from depmine.functions.names import in_order, written_dependency
 
+TALLY = """
+    CASE size(_lines) WHEN 0 THEN 'No dependencies' WHEN 1 THEN '1 dependency' ELSE size(_lines) || ' dependencies' END
+    || ' found'"""
+
 
 def write_report(
     found: DataFrame,
@@ -23,30 +28,18 @@ def write_report(
     gets its own heading, also when nothing was found for it, and with `folder_per_section` its own
     report. Left names follow `column_order` if it is given.
     """
-    keys = sections.columns if sections is not None else []
-    lhs = in_order("lhs", column_order) if column_order else F.col("lhs")
-    lines = found.select(*keys, F.size("lhs").alias("rank"), written_dependency(lhs, "rhs").alias("line"))
-
-    counted = found.select(*keys, F.lit(1).alias("found"))
+    keys = [] if sections is None else sections.columns
+    lhs = in_order("lhs", column_order) if column_order else "lhs"
+    entries = found.select(*map(quoted, keys), F.struct(F.size("lhs"), written_dependency(lhs, "rhs")).alias("_entry"))
     if sections is not None:
-        counted = counted.unionByName(sections.withColumn("found", F.lit(0)))
-    title = F.format_string(f"[{keys[0]} %s] ", F.col(keys[0]).cast("string")) if keys else F.lit("")
-    headings = counted.groupBy(*keys).agg(F.concat(title, _tally()).alias("line")).withColumn("rank", F.lit(0))
+        entries = entries.unionByName(sections, allowMissingColumns=True)
 
-    report = lines.unionByName(headings)
-    order = [*keys, "rank", "line"]
+    # A section is about one table, so its length is bounded by the number of columns.
+    lines = F.expr("sort_array(collect_list(_entry)).col2 AS _lines")
+    title = [F.format_string("[%s %s] ", F.lit(key), named(key).cast("string")) for key in keys]
+    text = F.concat_ws("\n", F.concat(*title, F.expr(TALLY)), "_lines")
+    report = (entries if keys else entries.coalesce(1)).groupBy(*map(quoted, keys)).agg(lines)
     if folder_per_section:
-        report.repartition(*keys).sortWithinPartitions(*order).drop("rank").write.partitionBy(*keys).text(path)
-    elif keys:
-        report.orderBy(*order).select("line").write.text(path)
+        report.select(*map(quoted, keys), text).write.partitionBy(*keys).text(path)
     else:
-        report.repartition(1).sortWithinPartitions(*order).select("line").write.text(path)
-
-
-def _tally() -> Column:
-    count = F.sum("found")
-    return (
-        F.when(count > 1, F.format_string("%d dependencies found", count))
-        .when(count == 1, "1 dependency found")
-        .otherwise("No dependencies found")
-    )
+        report.sortWithinPartitions(*map(quoted, keys), "_lines").select(text).write.text(path)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depmine.operators.partitions import is_small
+
 
 class Folder:
     """A folder on any file system that Spark can read."""
@@ -131,6 +133,8 @@ class StoredTable:
         else:
             name, value = self.partition
             placed = df.withColumns({name: value, "write": F.lit(write)})
+            if is_small(df):
+                placed = placed.repartition(name)
             placed.write.mode("append").partitionBy(name, "write").parquet(self._root.path)
             for partition in partitions:
                 self._root.make(f"{name}={partition}/write={write}")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +33,9 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialise_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like materialise, also returning an aggregate of the rows, which takes no further pass."""
+    observation = Observation()
+    return materialise(df.observe(observation, aggregate.alias("value"))), observation.get["value"]

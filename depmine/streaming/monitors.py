@@ -16,10 +16,10 @@ from depmine.checking.violations import leading_values, value_counts
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE
 from depmine.functions.columns import present
 from depmine.functions.numbers import finite, range_exceeds
-from depmine.operators.coding import encode
-from depmine.operators.groups import first_breaks
-from depmine.operators.joins import attach, touched_by
-from depmine.operators.sides import LeftSides
+from depmine.operators.counts import first_breaks
+from depmine.operators.joins import attach
+from depmine.operators.passes import CheckPass
+from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.session import concurrently
 from depmine.sources.store import StoredTable
@@ -48,18 +48,18 @@ class ExactMonitor(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         self._seen.append(batch, label)
         broken: dict[Dependency, datetime] = {}
-        rows, open_ones = self._seen.read(), self._watched
+        open_ones = self._watched
         if self._verdicts.exists():
             known = self.results().where("NOT holds").collect()
             broken = {Dependency.of(row.lhs, row.rhs): row.broken_at for row in known}
             earliest = batch.agg(F.min("received_at")).first()[0] or datetime.max
             open_ones = [candidate for candidate in self._watched if earliest < broken.get(candidate, datetime.max)]
-            if open_ones:
-                rows = touched_by(rows, batch, [candidate.lhs for candidate in open_ones])
         if open_ones:
-            table = encode(rows, columns_of(open_ones), {"time": F.col("received_at")})
-            for number, time in first_breaks(LeftSides(table, open_ones)).collect():
-                broken[open_ones[number]] = min(time, broken.get(open_ones[number], time))
+            table = PreparedTable(self._seen.read(), columns_of(open_ones), tag="received_at", news=batch)
+            check_pass = CheckPass(table, open_ones)
+            for number, time in first_breaks(check_pass).collect():
+                candidate = check_pass.candidates[number]
+                broken[candidate] = min(time, broken.get(candidate, time))
 
         verdicts = [(*candidate, candidate not in broken, broken.get(candidate)) for candidate in self._watched]
         schema = "lhs array<string>, rhs string, holds boolean, broken_at timestamp_ntz"

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from depmine import start_session
 from depmine.catalog import implication, subsets
-from depmine.discovery import evidence
-from depmine.operators import crowding, graphs, joins, sides
+from depmine.discovery import testers
+from depmine.operators import buckets, conflicts, graphs, joins, passes, skew
 from tests.odd_tables import write_odd_tables
 
 
@@ -19,7 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone with a half-hour offset and summer time exposes any step that shifts times.
@@ -56,9 +57,14 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory, small_data: str) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Shrink every size limit, so that a few rows take the routes that are meant for large and skewed tables."""
-    monkeypatch.setattr(crowding, "CROWDED_ROWS", 40)
-    monkeypatch.setattr(sides, "BUCKET_ROWS", 20)
-    monkeypatch.setattr(evidence, "DIRECT_WORK", 0)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(skew, "HOT_BYTES", 2_000)
+    monkeypatch.setattr(skew, "MOST_LISTED", 2)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1_000)
+    monkeypatch.setattr(buckets, "MOST_LISTED_BUCKETS", 0)
+    monkeypatch.setattr(passes, "SEARCHED_FOR_NEWS_BYTES", 0)
+    monkeypatch.setattr(conflicts, "SCREENED_HEAD", 20)
+    monkeypatch.setattr(testers, "DIRECT_WORK", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(graphs, "TASK_EDGES", 6)
     monkeypatch.setattr(subsets, "MOST_ENUMERATED", 2)
