@@ -51,7 +51,8 @@ class Catalog:
         self._table = StoredTable(spark, path, ("shard", shard))
 
     def merge(self, entries: DataFrame) -> None:
-        self._table.merge(entries.select("dataset_id", *DEPENDENCY, F.array("run_no").alias("runs")), _united)
+        """Take in usable entries of any runs."""
+        self._table.merge(_with_runs(entries), _united)
 
     def read(self) -> DataFrame:
         """Each dependency with first_run, last_run, n_runs, and whether it is active: in its data set's last run."""
@@ -61,6 +62,9 @@ class Catalog:
         return attach(stored, latest, ["dataset_id"]).withColumn("active", F.expr("last_run = latest")).drop("latest")
 
 
-def _united(rows: DataFrame) -> DataFrame:
-    runs = rows.select("dataset_id", *DEPENDENCY, F.explode("runs").alias("run_no"))
-    return runs.groupBy("dataset_id", *DEPENDENCY).agg(F.sort_array(F.collect_set("run_no")).alias("runs"))
+def _with_runs(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("dataset_id", *DEPENDENCY).agg(F.sort_array(F.collect_set("run_no")).alias("runs"))
+
+
+def _united(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return _with_runs(stored.unionByName(changes).withColumn("run_no", F.explode("runs")))

@@ -66,8 +66,7 @@ def _criterion(df: DataFrame, options: argparse.Namespace) -> Criterion:
         return Exact(options.nulls)
     if options.kind == Soft.kind:
         return Soft(options.share, options.weighted)
-    texts = [quoted(name) for name, data_type in df.dtypes if data_type == "string"]
-    return Delta(options.delta, options.strict, text_kinds(df.select(texts)) if texts else {})
+    return Delta(options.delta, options.strict, text_kinds(df))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

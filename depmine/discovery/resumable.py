@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, KINDS, Criterion, criterion_for
-from depmine.discovery.search import checked_size, dependency_list, dependency_table, examined_columns, search
+from depmine.discovery.search import checked_size, dependency_list, dependency_table, examined_columns
 from depmine.discovery.testers import tester_for
 from depmine.functions.columns import quoted
 from depmine.plans.candidates import DEFAULT_MAX_LHS, candidates
 from depmine.plans.frontier import Frontier
 from depmine.session import concurrently
+from depmine.sources.folders import Folder
 from depmine.sources.reports import write_report
-from depmine.sources.store import Folder, StoredTable
+from depmine.sources.store import StoredTable
 from depmine.sources.tables import Source, read_source, small_table
 
 
@@ -70,6 +71,9 @@ def _finish(df: DataFrame, criterion: Criterion, max_lhs: int, findings: StoredT
         frontier = Frontier(columns, [*known, *candidates(columns, sizes[0], tester.targets, min_lhs=sizes[0])])
         frontier.confirmed.update(known)
         for size in sizes:
-            level = [found for found in search(tester, frontier, size) if len(found.lhs) == size]
+            # A pass that is needed for this size takes the open candidates of the larger ones along.
+            while frontier.untested(size):
+                tester.advance(frontier, frontier.untested(max_lhs), max_lhs)
+            level = [found for found in frontier.narrowest(size) if len(found.lhs) == size]
             findings.append(dependency_table(df.sparkSession, level).coalesce(1), f"size-{size}")
     return findings.read().where(F.size("lhs") <= max_lhs).select(F.lit(criterion.kind).alias("kind"), "lhs", "rhs")

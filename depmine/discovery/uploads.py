@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.criteria import Exact, Soft
 from depmine.discovery.scoped import discover_by
 from depmine.discovery.search import DEPENDENCY_SCHEMA
-from depmine.functions.text import WRITTEN_DECIMAL
-from depmine.ingest.casting import infer_upload_schemas
+from depmine.functions.columns import aliased
+from depmine.functions.text import plain_number
+from depmine.ingest.casting import infer_field_types
 from depmine.operators.joins import attach
 from depmine.plans.candidates import DEFAULT_MAX_LHS
 from depmine.sources.tables import small_table
-from depmine.sources.uploads import upload_headers, upload_lines
-from depmine.sources.workspace import materialise_with
+from depmine.sources.uploads import upload_headers, upload_rows
+from depmine.sources.workspace import materialise
 
 # Files are padded to a multiple of this many columns, and those of equal width are searched together.
 WIDTH_STEP = 8
@@ -29,33 +30,37 @@ def discover_in_uploads(
 
     Fields compare as text. With `infer_types`, those of a column that holds only numbers compare by value.
     """
-    rows = upload_lines(uploads).where("is_data").select("upload_id", "fields")
+    rows = materialise(upload_rows(uploads))
+    padded_width = F.ceil(F.size("fields") / WIDTH_STEP) * WIDTH_STEP
+    widths = [width for [width] in rows.select(padded_width).distinct().collect()]
     if infer_types:
-        rows = _with_plain_numbers(rows, infer_upload_schemas(uploads))
-    padded = rows.withColumn("width", F.ceil(F.size("fields") / WIDTH_STEP) * WIDTH_STEP)
-    rows, widths = materialise_with(padded, F.collect_set("width"))
+        rows = attach(rows, _number_columns(rows), ["upload_id"], "left")
 
     searches = []
     for width in widths:
-        by_position = [f"get(fields, {position}) AS `{position}`" for position in range(width)]
-        table = rows.where(F.col("width") == width).selectExpr("upload_id", *by_position)
+        cells = {str(position): _cell(position, infer_types) for position in range(width)}
+        table = rows.where(padded_width == width).select("upload_id", *aliased(cells))
         searches.append(discover_by(table, "upload_id", criterion, exclude=["upload_id"], max_lhs=max_lhs))
     if not searches:
         return small_table(uploads.sparkSession, [], f"upload_id bigint, {DEPENDENCY_SCHEMA}")
     return _with_names(reduce(DataFrame.union, searches), upload_headers(uploads))
 
 
-def _with_plain_numbers(rows: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Give each value of a number column one spelling, so that 1.5 and +1.50 are the same text."""
-    numbers = schemas.where(F.col("inferred_type").isin("bigint", "double"))
-    positions = numbers.groupBy("upload_id").agg(F.collect_list(F.col("column_no") - 1).alias("numbers"))
-    plain = f"if(array_contains(numbers, position), string(try_cast(text AS {WRITTEN_DECIMAL})), text)"
-    typed = attach(rows, positions, ["upload_id"], "left")
-    return typed.selectExpr("upload_id", f"transform(fields, (text, position) -> {plain}) AS fields")
+def _number_columns(rows: DataFrame) -> DataFrame:
+    numbers = infer_field_types(rows).where(F.col("inferred_type").isin("bigint", "double"))
+    return numbers.groupBy("upload_id").agg(F.collect_list("position").alias("number_columns"))
+
+
+def _cell(position: int, infer_types: bool) -> Column:
+    """A field as text; in a number column with one spelling per value, so that 1.5 and +1.50 are equal."""
+    text = F.get("fields", position)
+    if not infer_types:
+        return text
+    return F.when(F.array_contains("number_columns", position), plain_number(text)).otherwise(text)
 
 
 def _with_names(found: DataFrame, headers: DataFrame) -> DataFrame:
     """Turn positions into each file's own names, and drop what was found about its padding."""
-    placed = found.selectExpr("upload_id", "cast(lhs AS array<int>) AS lhs", "int(rhs) AS rhs").join(headers, "upload_id")
-    real = placed.where("greatest(array_max(lhs), rhs) < size(names)")
+    placed = found.selectExpr("upload_id", "cast(lhs AS array<int>) AS lhs", "int(rhs) AS rhs")
+    real = placed.join(headers.hint("merge"), "upload_id").where("greatest(array_max(lhs), rhs) < size(names)")
     return real.selectExpr("upload_id", "sort_array(transform(lhs, at -> names[at])) AS lhs", "names[rhs] AS rhs")

@@ -31,6 +31,20 @@ def fits(text: Column, data_type: str) -> Column:
     return parse(text, data_type).isNotNull() if PATTERNS[data_type] == TIME else matches(text, PATTERNS[data_type])
 
 
+def text_class(text: Column) -> Column:
+    """What the whole text reads as: 'integer', 'decimal', 'time' or 'other'; null for null."""
+    return (
+        F.when(fits(text, "double"), F.when(text.contains("."), "decimal").otherwise("integer"))
+        .when(fits(text, "timestamp_ntz"), "time")
+        .when(text.isNotNull(), "other")
+    )
+
+
+def plain_number(text: Column) -> Column:
+    """One spelling for all texts that match NUMBER and have the same value."""
+    return F.rtrim(text.try_cast(WRITTEN_DECIMAL).try_cast("string"), F.lit("0"))
+
+
 def without_bom(text: Column) -> Column:
     """The text without one leading byte order mark."""
     return F.regexp_replace(text, "\\A\ufeff", "")

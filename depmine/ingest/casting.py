@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depmine.functions.columns import named
-from depmine.functions.text import fits, parse
-from depmine.sources.uploads import upload_lines
+from depmine.functions.columns import present, quoted
+from depmine.functions.text import parse, text_class
+from depmine.sources.uploads import upload_headers, upload_rows
 
-# The types that inference tries, narrowest first, with the Spark type behind each.
-INFERRED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+# The types that inference tries, narrowest first, with the classes of text that each can hold.
+INFERRED_TYPES = {"bigint": ["integer"], "double": ["integer", "decimal"], "timestamp": ["time"]}
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -20,10 +20,10 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     Text that does not fit becomes null, and the added column failed_columns names where that happened in each row.
     """
-    had_text = F.array(*[named(name).isNotNull() for name in types])
-    typed = df.withColumns({"_had_text": had_text} | {name: parse(F.trim(named(name)), types[name]) for name in types})
-    failed = [F.when(F.col("_had_text")[number] & named(name).isNull(), name) for number, name in enumerate(types)]
-    return typed.withColumn("failed_columns", F.array_compact(F.array(*failed))).drop("_had_text")
+    typed = {name: parse(F.trim(quoted(name)), data_type) for name, data_type in types.items()}
+    filled = F.array(*[F.when(present([name]), name) for name in types])
+    failed = F.array_compact(F.array_except("_filled", filled))
+    return df.withColumns({"_filled": filled, **typed}).withColumn("failed_columns", failed).drop("_filled")
 
 
 def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
@@ -31,14 +31,19 @@ def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
 
     Columns: upload_id, column_no, column_name, inferred_type, n_rows, n_null.
     """
-    cells = upload_lines(uploads).select("*", F.posexplode("fields").alias("position", "text"))
-    text, is_data = F.col("text"), F.col("is_data")
-    columns = cells.groupBy(
-        "upload_id", (F.col("position") + 1).alias("column_no"), F.get("names", "position").alias("column_name")
-    )
-    all_fit = {name: F.bool_and(F.when(is_data & (text != ""), fits(text, to))) for name, to in INFERRED_TYPES.items()}
-    return columns.agg(
-        F.coalesce(*[F.when(fit, name) for name, fit in all_fit.items()], F.lit("string")).alias("inferred_type"),
-        F.count_if(is_data).alias("n_rows"),
-        F.count_if(is_data & (text == "")).alias("n_null"),
+    columns = upload_headers(uploads).select("upload_id", F.posexplode("names").alias("position", "column_name"))
+    typed = columns.join(infer_field_types(upload_rows(uploads)).hint("merge"), ["upload_id", "position"], "left")
+    complete = typed.fillna({"inferred_type": "string", "n_rows": 0, "n_null": 0})
+    return complete.withColumn("position", F.expr("position + 1")).withColumnRenamed("position", "column_no")
+
+
+def infer_field_types(rows: DataFrame) -> DataFrame:
+    """From upload_rows to one row per column with data (upload_id, position, inferred_type, n_rows, n_null)."""
+    cells = rows.select("upload_id", F.posexplode("fields").alias("position", "text"))
+    classes = cells.withColumn("class", text_class(F.expr("nullif(text, '')")))
+    fitting = [F.when(F.bool_and(F.col("class").isin(held)), name) for name, held in INFERRED_TYPES.items()]
+    return classes.groupBy("upload_id", "position").agg(
+        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(class IS NULL) AS n_null"),
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depmine.functions.columns import all_of
+from depmine.functions.columns import all_of, named
 from depmine.functions.numbers import fixed_point_text, rounded
 from depmine.functions.text import WRITTEN_DECIMAL, fits, parse
+from depmine.operators.filters import filter_in_place
 from depmine.sources.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, COORDINATES, FILE_TYPES
 from depmine.sources.sensor_files import file_month, line_fields, read_records
 from depmine.sources.store import StoredTable
@@ -33,34 +34,33 @@ def cleaned_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ("month", F.col("file_month")))
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """The complete records, typed, without the index, tagged with their month and with coordinates as rounded text."""
-    typed = [F.col(name).try_cast(kind) for name, kind in ATTRIBUTE_TYPES.items() if name not in COORDINATES]
+def clean_records(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The records in which every field fits its type: typed, tagged with their month, and without the index.
+
+    Coordinates become rounded text. Of the other columns, only those in `also` are kept.
+    """
+    complete = filter_in_place(records, all_of(fits(named(name), kind) for name, kind in FILE_TYPES.items()))
+    typed = [named(name).try_cast(kind) for name, kind in ATTRIBUTE_TYPES.items() if name not in COORDINATES]
     position = [
-        fixed_point_text(F.col(name).try_cast(WRITTEN_DECIMAL), COORDINATE_DECIMALS).alias(name) for name in COORDINATES
+        fixed_point_text(named(name).try_cast(WRITTEN_DECIMAL), COORDINATE_DECIMALS).alias(name) for name in COORDINATES
     ]
-    return records.where(is_complete()).select(*typed, file_month().alias("file_month"), *position)
-
-
-def is_complete() -> Column:
-    """Whether every field of a record is there and fits its type."""
-    return all_of(fits(F.col(name), data_type) for name, data_type in FILE_TYPES.items())
+    return complete.select(*typed, file_month().alias("file_month"), *position, *also)
 
 
 def type_records(records: DataFrame) -> DataFrame:
     """All records with their file_name and index, typed but not cleaned: a field that does not fit is null."""
-    return records.withColumns({name: parse(F.col(name), data_type) for name, data_type in FILE_TYPES.items()})
+    return records.withColumns({name: parse(named(name), data_type) for name, data_type in FILE_TYPES.items()})
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
     """The same cleaning for readings that are typed already: no null or NaN attributes, and rounded coordinates."""
     complete = readings.dropna(subset=list(ATTRIBUTES))
-    return complete.withColumns({name: rounded(F.col(name), COORDINATE_DECIMALS) for name in COORDINATES})
+    return complete.withColumns({name: rounded(named(name), COORDINATE_DECIMALS) for name in COORDINATES})
 
 
 def explain_rejections(lines: DataFrame) -> DataFrame:
     """The lines past the header that cleaning drops, each with its reason and the first bad_column, if any."""
-    fields = {name: F.col("fields")[number] for number, name in enumerate(FILE_TYPES)}
+    fields = {name: F.expr(f"fields[{number}]") for number, name in enumerate(FILE_TYPES)}
     malformed = [F.when((text != "") & ~fits(text, FILE_TYPES[name]), name) for name, text in fields.items()]
     missing = [F.when(text == "", name) for name, text in fields.items()]
     shape = (
@@ -76,6 +76,5 @@ def explain_rejections(lines: DataFrame) -> DataFrame:
         }
     )
     reason = F.coalesce("shape", *[F.when(F.col(fault).isNotNull(), fault) for fault in ("malformed", "missing")])
-    verdict = F.struct(reason.alias("reason"), F.coalesce("malformed", "missing").alias("bad_column"))
-    # A generator instead of a filter, which Catalyst would push down and so split each line many times.
-    return faults.select(*lines.columns, F.inline(F.when(reason.isNotNull(), F.array(verdict))))
+    judged = faults.select(*lines.columns, reason.alias("reason"), F.coalesce("malformed", "missing").alias("bad_column"))
+    return filter_in_place(judged, F.isnotnull("reason"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depmine.functions.columns import present
+from depmine.operators.joins import Lookup
 from depmine.session import concurrently
 from depmine.sources.schemas import ATTRIBUTES
 from depmine.sources.store import StoredTable
@@ -15,6 +16,9 @@ from depmine.sources.store import StoredTable
 KEY = ("sensor_id", "ts")
 VALUES = tuple(name for name in ATTRIBUTES if name not in KEY)
 
+# Loaded readings have no arrival, and null comes first.
+RANK = "struct(received_at, source_id)"
+
 
 class KeyedReadings:
     """One stored row per sensor and time, by month of measurement, so that a merge rewrites only the months it touches.
@@ -32,11 +36,12 @@ class KeyedReadings:
     def load(self, readings: DataFrame) -> None:
         """Merge in readings from the monthly files."""
         origin = ["cast(NULL AS timestamp_ntz) AS received_at", "reading_id AS source_id", "true AS loaded"]
-        self._merge(readings.selectExpr(*ATTRIBUTES, *origin))
+        self._merge(readings.selectExpr(*ATTRIBUTES, *origin), rank="source_id")
 
     def deliver(self, deliveries: DataFrame) -> None:
         """Merge in deliveries of the live feed."""
-        self._merge(deliveries.selectExpr(*ATTRIBUTES, "received_at", "delivery_id AS source_id", "false AS loaded"))
+        origin = ["received_at", "delivery_id AS source_id", "false AS loaded"]
+        self._merge(deliveries.selectExpr(*ATTRIBUTES, *origin), RANK)
 
     def read(self) -> DataFrame:
         """The winning row of each key. Its outcome tells whether the feed 'kept', 'updated' or 'inserted' the key."""
@@ -47,9 +52,9 @@ class KeyedReadings:
         """The rows that were set aside for lack of a sensor or a time."""
         return self._keyless.read()
 
-    def _merge(self, rows: DataFrame) -> None:
-        keyed = partial(self._table.merge, rows.where(present(KEY)), _winners)
-        keyless = partial(self._keyless.merge, rows.where(~present(KEY)), DataFrame.distinct)
+    def _merge(self, rows: DataFrame, rank: str) -> None:
+        keyed = partial(self._table.merge, _winners(rows.where(present(KEY)), rank), _upserted)
+        keyless = partial(self._keyless.merge, rows.where(~present(KEY)).distinct(), _united)
         concurrently(self._spark, [keyed, keyless])
 
 
@@ -57,8 +62,20 @@ def _month(time: str) -> Column:
     return (F.year(time) * 100 + F.month(time)).cast("string")
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """The best row of each key, marked as loaded if any row of the key was."""
-    best = F.max(F.struct("received_at", "source_id", *VALUES))
-    keys = rows.groupBy(*KEY).agg(best.alias("best"), F.bool_or("loaded").alias("loaded"))
-    return keys.select(*KEY, "best.*", "loaded")
+def _united(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.unionByName(changes).distinct()
+
+
+def _upserted(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """While the changed keys are few enough to broadcast, all other stored rows are copied without a shuffle."""
+    keys = Lookup(changes.select(*KEY), KEY)
+    if not keys.is_small():
+        return _winners(stored.unionByName(changes))
+    contested = keys.join(stored, "left_semi").unionByName(changes)
+    return keys.join(stored, "left_anti").unionByName(_winners(contested))
+
+
+def _winners(rows: DataFrame, rank: str = RANK) -> DataFrame:
+    """The highest row of each key, marked as loaded if any row of the key was. Rows of equal rank are copies."""
+    best = [F.expr(f"max_by({name}, {rank}) AS {name}") for name in (*VALUES, "received_at", "source_id")]
+    return rows.groupBy(*KEY).agg(*best, F.bool_or("loaded").alias("loaded"))

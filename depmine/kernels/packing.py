@@ -1,4 +1,4 @@
-"""The map-side combine ahead of a shuffle into buckets."""
+"""The map-side combine ahead of a shuffle into buckets, and the two forms in which its rows can travel."""
 
 from __future__ import annotations
 
@@ -6,38 +6,48 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from depmine.kernels.buckets import TAG
 
 CHUNK_BYTES = 8 << 20
 
 
-def pack(
-    batches: Iterable[pa.RecordBatch], needs: Mapping[str, Sequence[str]], merge: str, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """The distinct rows of each bucket in each chunk of input; as one row of lists if `schema` has list columns.
+def combine(batches: Iterable[pa.RecordBatch], needs: Mapping[str, Sequence[str]], merge: str) -> Iterator[pa.Table]:
+    """Per chunk of input and pivot, the distinct rows with their `bucket`; their tags are combined by `merge`.
 
-    `needs` names the columns with bucket numbers, null for rows that stay out, and the columns that their buckets
-    need; the others are left null. The tags of equal rows are combined by the aggregate `merge`.
+    `needs` names the columns with bucket numbers, null for rows that stay out, and the columns that their buckets need.
     """
     for chunk in _chunks(batches):
         for bucket, columns in needs.items():
             rows = chunk.select([bucket, *columns, TAG]).rename_columns({bucket: "bucket"})
             if rows["bucket"].null_count:
                 rows = rows.filter(rows["bucket"].is_valid())
-            rows = rows.group_by(["bucket", *columns], use_threads=False).aggregate([(TAG, merge)])
-            rows = rows.rename_columns({f"{TAG}_{merge}": TAG})
-            cells = _as_lists(rows) if _has_lists(schema) else dict(zip(rows.column_names, rows.columns))
-            nulls = {field.name: pa.nulls(len(cells[TAG]), field.type) for field in schema}
-            yield from pa.table(nulls | cells, schema).to_batches()
+            if len(rows):
+                distinct = rows.group_by(["bucket", *columns], use_threads=False).aggregate([(TAG, merge)])
+                yield distinct.rename_columns({f"{TAG}_{merge}": TAG})
+
+
+def as_rows(tables: Iterable[pa.Table], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Row by row, with nulls in the columns that a bucket does not need."""
+    for table in tables:
+        nulls = {field.name: pa.nulls(len(table), field.type) for field in schema}
+        yield from pa.table(nulls | dict(zip(table.column_names, table.columns)), schema).to_batches()
+
+
+def as_parcels(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """One row per table and bucket (bucket, parcel), which holds the bucket's rows in Arrow format."""
+    for table in tables:
+        buckets, sizes = np.unique(table["bucket"].to_numpy(), return_counts=True)
+        rows = table.sort_by("bucket").drop_columns("bucket")
+        parcels = [_serialised(rows.slice(end - size, size)) for end, size in zip(np.cumsum(sizes), sizes)]
+        yield pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
 
 
 def unpack(packed: pa.Table) -> pa.Table:
-    """Packed columns as plain ones."""
-    if not _has_lists(packed.schema):
+    """The rows of one bucket, from either form."""
+    if "parcel" not in packed.column_names:
         return packed
-    return pa.table({name: pc.list_flatten(packed[name]) for name in packed.column_names})
+    return pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in packed["parcel"])
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -52,15 +62,8 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(chunk)
 
 
-def _has_lists(schema: pa.Schema) -> bool:
-    return pa.types.is_list(schema.field(TAG).type)
-
-
-def _as_lists(rows: pa.Table) -> dict[str, pa.Array]:
-    numbers = rows["bucket"].to_numpy()
-    order = np.argsort(numbers, kind="stable")
-    starts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
-    offsets = pa.array(np.append(starts, len(rows)), pa.int32())
-    ordered = rows.drop_columns("bucket").take(order)
-    lists = {name: pa.ListArray.from_arrays(offsets, ordered[name].combine_chunks()) for name in ordered.column_names}
-    return {"bucket": pa.array(numbers[order[starts]]), **lists}
+def _serialised(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,14 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from depmine.functions.columns import aliased
 from depmine.kernels.buckets import TAG, Bucket, Checks
 from depmine.kernels.checks import Kernel, tabulate
-from depmine.kernels.packing import pack, unpack
+from depmine.kernels.packing import as_parcels, as_rows, combine, unpack
 from depmine.operators.filters import filter_in_place
 from depmine.session import core_count, shuffle_width
 
 BUCKET_BYTES = 8 << 20
 
-# Rows cross the shuffle fastest as lists. With more buckets than this, a list would hold only a row or two.
-MOST_LISTED_BUCKETS = 10_000
+# Rows cross the shuffle fastest in columnar parcels. With more buckets than this, a parcel would hold too few.
+MOST_PARCELS = 2_000
 
 
 class Bucketing(NamedTuple):
@@ -51,7 +50,7 @@ def run_in_buckets(
 
     def run(packed: pa.Table) -> pa.Table:
         columns, checks = work[packed["bucket"][0].as_py() // n_buckets]
-        bucket = Bucket(unpack(packed.select([*columns, TAG])))
+        bucket = Bucket(unpack(packed).select([*columns, TAG]))
         return tabulate(kernel(bucket, checks), bucket, result)
 
     packed = _packed(rows, bucketings, n_buckets, merge)
@@ -66,9 +65,11 @@ def _packed(rows: DataFrame, bucketings: Sequence[Bucketing], n_buckets: int, me
         numbers[f"{pivot}_bucket"], needs[f"{pivot}_bucket"] = F.when(selected, number), columns
     used = [*sorted(set().union(*needs.values())), TAG]
 
-    schema = T.StructType().add("bucket", T.IntegerType())
-    for name in used:
-        cell = rows.schema[name].dataType
-        schema.add(name, T.ArrayType(cell) if n_buckets <= MOST_LISTED_BUCKETS else cell)
     placed = filter_in_place(rows.select(*used, *aliased(numbers)), F.isnotnull(F.coalesce(*numbers)))
-    return placed.mapInArrow(partial(pack, needs=needs, merge=merge, schema=to_arrow_schema(schema)), schema)
+    if n_buckets <= MOST_PARCELS:
+        return placed.mapInArrow(lambda batches: as_parcels(combine(batches, needs, merge)), "bucket int, parcel binary")
+
+    cells = [T.StructField(name, rows.schema[name].dataType) for name in used]
+    schema = T.StructType([T.StructField("bucket", T.IntegerType()), *cells])
+    arrow_schema = to_arrow_schema(schema)
+    return placed.mapInArrow(lambda batches: as_rows(combine(batches, needs, merge), arrow_schema), schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depmine.functions.columns import quoted, row_bytes
 from depmine.session import shuffle_width
-from depmine.sources.workspace import materialise, materialise_with
+from depmine.sources.workspace import materialise
 
 BROADCAST_BYTES = 32 << 20
 
@@ -26,12 +26,15 @@ class Lookup:
 
     def __init__(self, entries: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.entries, self.n_bytes = materialise_with(entries, F.coalesce(F.sum(row_bytes(entries.schema)), F.lit(0)))
+        self.entries = materialise(entries)
+        self.n_bytes = self.entries.agg(F.sum(row_bytes(entries.schema))).collect()[0][0] or 0
 
     def is_empty(self) -> bool:
+        """Whether there are no entries."""
         return self.n_bytes == 0
 
     def is_small(self) -> bool:
+        """Whether the entries can be broadcast."""
         return self.n_bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -9,7 +9,7 @@ from depmine.functions.columns import NESTED_TYPES, quoted
 from depmine.session import core_count, shuffle_width
 
 # Spark reads files in pieces of 4 MB or more, so a table with less than this per core leaves most cores idle.
-BYTES_PER_CORE = 2 << 20
+BYTES_PER_CORE = 1 << 20
 
 WEIGHT = "_weight"
 

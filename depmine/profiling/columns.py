@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.functions.columns import aliased, all_of, named, pick, quoted
 from depmine.functions.numbers import finite, rounded
-from depmine.functions.text import fits
+from depmine.functions.text import text_class
 from depmine.operators.grouping_sets import group_by_sets
 from depmine.operators.partitions import spread
 from depmine.sources.tables import small_table
 
-TEXT_CLASSES = ("n_null", "n_time", "n_integer", "n_decimal", "n_other")
+TEXT_CLASSES = {"n_null": None, "n_time": "time", "n_integer": "integer", "n_decimal": "decimal", "n_other": "other"}
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def profile_kinds(df: DataFrame) -> DataFrame:
     """Per text column, how many values fall into each of TEXT_CLASSES, and the kind that most non-null ones have."""
     cells = spread(df).unpivot([], list(map(quoted, df.columns)), "column_name", "text")
-    classes = cells.select("column_name", _text_class(F.col("text")).alias("class")).groupBy("column_name")
-    counts = classes.agg(*[F.count_if(F.col("class") == name).alias(name) for name in TEXT_CLASSES])
+    classes = cells.select("column_name", text_class(F.col("text")).alias("class")).groupBy("column_name")
+    counts = classes.agg(*aliased({name: F.count_if(F.col("class").eqNullSafe(x)) for name, x in TEXT_CLASSES.items()}))
     kind = (
         F.when(F.expr("n_time > n_integer + n_decimal + n_other"), "time")
         .when(F.expr("n_integer + n_decimal > n_time + n_other"), "number")
@@ -50,8 +50,9 @@ def profile_kinds(df: DataFrame) -> DataFrame:
 
 
 def text_kinds(df: DataFrame) -> dict[str, str]:
-    """'time', 'number' or 'text' for each column of an untyped table."""
-    return dict(profile_kinds(df).select("column_name", "kind").collect())
+    """'time', 'number' or 'text' for each text column."""
+    texts = [quoted(name) for name, data_type in df.dtypes if data_type == "string"]
+    return dict(profile_kinds(df.select(texts)).select("column_name", "kind").collect()) if texts else {}
 
 
 def sweep_precision(df: DataFrame, place: str, coordinates: Sequence[str], decimals: Sequence[int]) -> DataFrame:
@@ -78,15 +79,6 @@ def sweep_precision(df: DataFrame, place: str, coordinates: Sequence[str], decim
     return _for_each(decimals, "decimals int", counts)
 
 
-def _text_class(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "n_null")
-        .when(fits(text, "double"), F.when(text.contains("."), "n_decimal").otherwise("n_integer"))
-        .when(fits(text, "timestamp_ntz"), "n_time")
-        .otherwise("n_other")
-    )
-
-
 def _for_each(values: Sequence, ddl: str, counts: DataFrame) -> DataFrame:
     """Counts with at most one row per value, completed with zeros, as for a table without rows."""
     listed = small_table(counts.sparkSession, [[value] for value in values], ddl)

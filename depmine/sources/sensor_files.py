@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depmine.functions.text import without_trailing_cr
+from depmine.operators.filters import filter_in_place
 from depmine.operators.joins import attach
 from depmine.operators.partitions import spread
 from depmine.sources.schemas import FILE_TYPES, LINE_SCHEMA
@@ -85,9 +86,8 @@ def number_lines(pieces: DataFrame) -> DataFrame:
 
 
 def _named_fields(rows: DataFrame) -> DataFrame:
-    # A generator, because Catalyst would copy the splitting into every later filter on a field.
-    record = F.struct(*[F.col("fields")[number].alias(name) for number, name in enumerate(FILE_TYPES)])
-    return rows.select("file_name", F.inline(F.when(F.size("fields") == len(FILE_TYPES), F.array(record))))
+    whole = filter_in_place(rows, F.size("fields") == len(FILE_TYPES))
+    return whole.selectExpr("file_name", *[f"fields[{number}] AS {name}" for number, name in enumerate(FILE_TYPES)])
 
 
 def _file_pattern(months: Sequence[str] | None) -> str:

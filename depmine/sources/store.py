@@ -13,45 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depmine.operators.partitions import is_small
-
-
-class Folder:
-    """A folder on any file system that Spark can read."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, inside: str = ".") -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        if not self._files.exists(self._at(inside)):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(inside)))
-
-    def make(self, name: str) -> None:
-        self._files.mkdirs(self._at(name))
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._at(name)):
-            raise OSError(f"could not create {self.path}/{name}")
-
-    def _at(self, name: str) -> object:
-        return self._to_path(f"{self.path}/{name}")
+from depmine.sources.folders import Folder
+from depmine.sources.workspace import materialise
 
 
 class Commit(NamedTuple):
@@ -79,6 +42,7 @@ class StoredTable:
         self._markers = Folder(spark, f"{self._root.path}/_commits")
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._commits())
 
     def has(self, label: str) -> bool:
@@ -86,18 +50,22 @@ class StoredTable:
         return any(unquote(commit.label) == label for commit in self._commits())
 
     def append(self, df: DataFrame, label: str = "") -> None:
+        """Add rows."""
         self._write(df, "append", label)
 
     def replace(self, df: DataFrame, label: str = "", partitions: Sequence[str] = ()) -> None:
         """Replace the whole table, or only the partitions that are listed or have rows in `df`."""
         self._write(df, "replace", label, partitions)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Rewrite the partitions that the changes fall into as `combine` of their old rows and the changes."""
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
+        """Rewrite the partitions that the changes fall into as `combine(stored, changes)`; a new table is the changes."""
         if self.exists():
-            touched = self.partition and [row[0] for row in changes.select(self.partition[1]).distinct().collect()]
-            changes = changes.unionByName(self.read(touched))
-        self.replace(combine(changes), label)
+            touched = None
+            if self.partition is not None:
+                changes = materialise(changes)
+                touched = [value for [value] in changes.select(self.partition[1]).distinct().collect()]
+            changes = combine(self.read(touched), changes)
+        self.replace(changes, label)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.functions.text import without_bom
-from depmine.operators.partitions import spread
+from depmine.operators.filters import filter_in_place
+from depmine.operators.partitions import is_small
+from depmine.session import core_count
 
 LINE_END = r"\r?\n"
 
@@ -20,19 +22,19 @@ def upload_headers(uploads: DataFrame) -> DataFrame:
     return _readable(uploads).select("upload_id", "names")
 
 
-def upload_lines(uploads: DataFrame) -> DataFrame:
-    """The header and the data lines of each readable upload (upload_id, names, is_data, fields)."""
-    lines = _readable(spread(uploads)).select(
-        "upload_id", "names", F.posexplode(F.split("text", LINE_END)).alias("position", "line")
+def upload_rows(uploads: DataFrame) -> DataFrame:
+    """The data rows of each readable upload (upload_id, fields). An empty field stands for null."""
+    lines = _readable(uploads).select(
+        "upload_id", F.size("names").alias("width"), F.posexplode(F.split("body", LINE_END)).alias("position", "line")
     )
-    split = lines.where("position = 0 OR line != ''").selectExpr(
-        "upload_id", "names", "position > 0 AS is_data", "split(line, ',') AS fields"
-    )
-    return split.where(F.size("fields") == F.size("names"))
+    data = lines.where("position > 0 AND line != ''")
+    if is_small(uploads):
+        data = data.repartition(core_count(uploads.sparkSession), "upload_id", F.expr("position div 1000"))
+    split = data.selectExpr("upload_id", "width", "split(line, ',') AS fields")
+    return filter_in_place(split, F.expr("size(fields) = width")).drop("width")
 
 
 def _readable(uploads: DataFrame) -> DataFrame:
     start = without_bom(F.substring_index("body", "\n", 2))
-    names = F.split(F.split(start, LINE_END)[0], ",")
-    readable = uploads.where((start != "") & (F.size(F.array_distinct(names)) == F.size(names)))
-    return readable.select("upload_id", names.alias("names"), without_bom(F.col("body")).alias("text"))
+    headed = uploads.withColumn("start", start).withColumn("names", F.split(F.split("start", LINE_END)[0], ","))
+    return filter_in_place(headed, F.expr("start != '' AND size(array_distinct(names)) = size(names)"))

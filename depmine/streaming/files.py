@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depmine.ingest.cleaning import clean_records, cleaned_table, is_complete
+from depmine.ingest.cleaning import clean_records, cleaned_table
+from depmine.operators.partitions import spread
 from depmine.session import concurrently
 from depmine.sources.sensor_files import file_month, number_lines, split_records
 from depmine.sources.store import StoredTable
+from depmine.sources.workspace import materialise
 from depmine.streaming.runner import StreamJob
 
 
@@ -26,13 +28,12 @@ class FileCleaner(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
-        records = split_records(lines)
+        kept = materialise(clean_records(split_records(spread(lines)), also=["file_name"]))
         seen = lines.selectExpr("file_name", "line_no > 1 AS is_line")
-        kept = records.where(is_complete()).select("file_name", F.col("ts").try_cast("timestamp_ntz"))
-        files = seen.unionByName(kept, allowMissingColumns=True).groupBy("file_name")
+        files = seen.unionByName(kept.select("file_name", "ts"), allowMissingColumns=True).groupBy("file_name")
         entries = files.agg(F.count_if("is_line"), F.count("ts"), F.min("ts"), F.max("ts"))
         steps = [
-            partial(self.cleaned.append, clean_records(records), label),
+            partial(self.cleaned.append, kept.drop("file_name"), label),
             partial(self._ledger.append, entries.toDF("file_name", "n_lines", "n_kept", "first_ts", "last_ts"), label),
         ]
         concurrently(self.spark, steps)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,7 +165,7 @@ class DeltaWindows(StreamJob):
         )
         steps = [
             partial(self.late.append, batch.where(is_late), label),
-            partial(self._verdicts.merge, singles, self._judge, label),
+            partial(self._verdicts.merge, self._judge(singles), self._judge, label),
         ]
         concurrently(self.spark, steps)
 
@@ -173,8 +173,8 @@ class DeltaWindows(StreamJob):
         """One row per sensor and window (sensor_id, window_start, n_rows, low, high, passes)."""
         return self._verdicts.read()
 
-    def _judge(self, parts: DataFrame) -> DataFrame:
-        windows = parts.groupBy("sensor_id", "window_start").agg(
+    def _judge(self, *parts: DataFrame) -> DataFrame:
+        windows = reduce(DataFrame.unionByName, parts).groupBy("sensor_id", "window_start").agg(
             F.sum("n_rows").alias("n_rows"), F.min("low").alias("low"), F.max("high").alias("high")
         )
         return windows.withColumn("passes", ~range_exceeds(F.col("low"), F.col("high"), self._tolerance))

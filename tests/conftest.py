@@ -61,7 +61,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "HOT_BYTES", 2_000)
     monkeypatch.setattr(skew, "MOST_LISTED", 2)
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 1_000)
-    monkeypatch.setattr(buckets, "MOST_LISTED_BUCKETS", 0)
+    monkeypatch.setattr(buckets, "MOST_PARCELS", 0)
     monkeypatch.setattr(passes, "SEARCHED_FOR_NEWS_BYTES", 0)
     monkeypatch.setattr(conflicts, "SCREENED_HEAD", 20)
     monkeypatch.setattr(testers, "DIRECT_WORK", 0)
