@@ -63,18 +63,19 @@ def candidate_keys(dependencies: DataFrame) -> DataFrame:
 
 
 def third_normal_form(dependencies: DataFrame) -> DataFrame:
-    """Per data set, a lossless split into tables in third normal form that keeps all dependencies (dataset_id, tables)."""
+    """A lossless split into tables in third normal form that keeps all dependencies (dataset_id, tables)."""
     tables = _apply(implication.synthesise, "array<array<string>>", "cover", "names")
     return covers(dependencies).select("dataset_id", tables.alias("tables"))
 
 
 def _chunks(dependencies: DataFrame) -> DataFrame:
-    """The dependencies in lists of about CHUNK_RULES at most (dataset_id, chunk, rules)."""
+    """The dependencies in lists of about CHUNK_RULES at most (dataset_id, chunk, rules); a left side is in one."""
     dependencies = materialise(dependencies)
     sizes = dependencies.groupBy("dataset_id").agg(F.ceil(F.count("*") / CHUNK_RULES).alias("n_chunks"))
     sized = attach(dependencies, sizes.where("n_chunks > 1"), ["dataset_id"], "left")
-    placed = sized.withColumn("chunk", F.pmod(F.xxhash64("lhs", "rhs"), F.coalesce("n_chunks", F.lit(1))))
-    return _dealt(placed, "chunk").groupBy("dataset_id", "chunk").agg(F.collect_list(F.struct("lhs", "rhs")).alias("rules"))
+    placed = sized.withColumn("chunk", F.pmod(F.xxhash64("lhs"), F.coalesce("n_chunks", F.lit(1))))
+    rules = F.collect_list(F.struct("lhs", "rhs"))
+    return _dealt(placed, "chunk").groupBy("dataset_id", "chunk").agg(rules.alias("rules"))
 
 
 def _merged(chunks: DataFrame) -> DataFrame:

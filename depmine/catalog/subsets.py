@@ -30,8 +30,8 @@ def not_covered(dependencies: DataFrame, known: DataFrame, keys: Sequence[str],
     parts = F.when(narrow, _subsets(F.col("lhs"))).otherwise(F.transform("lhs", lambda name: F.array(name)))
     probes = dependencies.distinct().select("*", narrow.alias("_whole"), F.explode(parts).alias("_part"))
 
-    signatures = F.expr("array(struct(true AS _whole, lhs AS _part), struct(false AS _whole, slice(lhs, 1, 1) AS _part))")
-    index = known.select(*keys, "lhs").distinct().select("*", F.inline(signatures))
+    signatures = "stack(2, true, lhs, false, slice(lhs, 1, 1)) AS (_whole, _part)"
+    index = known.select(*keys, "lhs").distinct().selectExpr("*", signatures)
     probe, entry = F.col("probe.lhs"), F.col("entry.lhs")
     matches = [F.col(f"probe.{name}") == F.col(f"entry.{name}") for name in (*keys, "_whole", "_part")]
     matches.append(F.col("probe._whole") | is_subset(entry, probe))
@@ -72,11 +72,12 @@ def untested_candidates(known: DataFrame, max_lhs: int = DEFAULT_MAX_LHS) -> Dat
 
     Both tables have the columns dataset_id, lhs, rhs. Left sides grow one name at a time, in sorted order. A row
     carries what it still lacks of each known side, and never takes a name that would complete one. So covered
-    candidates are not generated at all, and the result, which grows with the fourth power of the width, is not shuffled.
+    candidates are never generated, and the result, which grows with the fourth power of the width, is not shuffled.
     """
     names = known.select("dataset_id", F.explode(F.array_append("lhs", F.col("rhs"))).alias("name"))
     columns = names.groupBy("dataset_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
-    sides = known.where(F.size("lhs") <= max_lhs).groupBy("dataset_id", "rhs").agg(F.collect_set("lhs").alias("lacking"))
+    narrow = known.where(F.size("lhs") <= max_lhs)
+    sides = narrow.groupBy("dataset_id", "rhs").agg(F.collect_set("lhs").alias("lacking"))
     targets = columns.withColumn("rhs", F.explode("names")).join(sides, ["dataset_id", "rhs"], "left")
     level = targets.selectExpr(
         "dataset_id",

@@ -12,7 +12,7 @@ from depmine.checking.rules import check_rules
 from depmine.checking.witnesses import refute, witness_rows
 from depmine.functions.names import with_written_lhs
 from depmine.plans.candidates import candidates
-from depmine.sources.schemas import ATTRIBUTES, INSPECTION_CATEGORIES, SAMPLE_ATTRIBUTES
+from depmine.sources.schemas import ATTRIBUTES, INSPECTION_CATEGORIES, MEASURES, SAMPLE_ATTRIBUTES
 from depmine.sources.tables import load, write_table
 from depmine.sources.workspace import output_folder
 
@@ -80,6 +80,12 @@ def delta_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.selectExpr("lhs", "n_groups", "n_violating", "max_range AS max_minutes", "n_violating = 0 AS holds")
 
 
+def least_tolerances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each measure and each one or two other columns of the readings, find the least delta that would hold."""
+    measured = measure_ranges(load(spark, data_dir, "readings"), candidates(ATTRIBUTES, 2, MEASURES))
+    return with_written_lhs(measured).selectExpr("lhs", "rhs", "n_groups", "max_range AS least_delta")
+
+
 def null_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which one-column dependencies of the inspections hold only if nulls are ignored."""
     return with_written_lhs(compare_null_policies(load(spark, data_dir, "inspections").drop("inspection_id")))

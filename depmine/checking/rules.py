@@ -110,7 +110,10 @@ def _gauge(check_pass: CheckPass, rules: Sequence[Rule], gauges: dict[float, dic
 
 
 def _counts(check_pass: CheckPass, measures: DataFrame, violations: Mapping[Rule, str]) -> dict[Rule, Counts]:
+    """`violations` names the measure that counts each rule's violating groups."""
     rows = {check_pass.candidates[row.candidate]: row for row in measures.collect()}
-    if not rows:
-        return dict.fromkeys(violations, Counts(0, 0))
-    return {rule: Counts(rows[rule.dependency].n_groups, rows[rule.dependency][violations[rule]]) for rule in violations}
+    counts = dict.fromkeys(violations, Counts(0, 0))
+    for rule, measure in violations.items():
+        if row := rows.get(rule.dependency):
+            counts[rule] = Counts(row.n_groups, row[measure])
+    return counts

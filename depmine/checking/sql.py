@@ -2,7 +2,13 @@
 
 from itertools import permutations
 
-from depmine.sources.schemas import ATTRIBUTES, INSPECTION_ATTRIBUTES, INSPECTION_CATEGORIES, SAMPLE_ATTRIBUTES
+from depmine.sources.schemas import (
+    ATTRIBUTES,
+    INSPECTION_ATTRIBUTES,
+    INSPECTION_CATEGORIES,
+    MEASURES,
+    SAMPLE_ATTRIBUTES,
+)
 from depmine.sql_parts import GROUPS, candidate_cells, decimal, double, union
 
 SINGLE_DEPENDENCY_CHECK = """
@@ -73,11 +79,19 @@ SELECT lhs, count(micros) AS n_groups, count(*) FILTER (micros >= 6000000) AS n_
 FROM candidates LEFT JOIN spans USING (mask, target) GROUP BY lhs
 """
 
+LEAST_TOLERANCES = f"""
+WITH {candidate_cells("readings", ATTRIBUTES, 2, {name: decimal(name) for name in MEASURES})},
+ranges AS (SELECT mask, target, max(value) - min(value) AS width FROM cells GROUP BY mask, target, grp)
+SELECT lhs, rhs, count(width) AS n_groups, {double("max(width)")} AS least_delta
+FROM candidates LEFT JOIN ranges USING (mask, target) GROUP BY lhs, rhs
+"""
+
 NULL_POLICY_COMPARISON = f"""
 WITH texts AS (SELECT inspection_id, COLUMNS(* EXCLUDE (inspection_id))::VARCHAR FROM inspections),
 cells AS (FROM texts UNPIVOT INCLUDE NULLS (value FOR name IN ({", ".join(INSPECTION_ATTRIBUTES)}))),
 groups AS (
-    SELECT a.name AS lhs, b.name AS rhs, a.value, count(DISTINCT [b.value]) AS n_all, count(DISTINCT b.value) AS n_present
+    SELECT a.name AS lhs, b.name AS rhs, a.value,
+        count(DISTINCT [b.value]) AS n_all, count(DISTINCT b.value) AS n_present
     FROM cells a JOIN cells b USING (inspection_id) WHERE a.name != b.name GROUP BY ALL
 ),
 names AS (SELECT unnest({list(INSPECTION_ATTRIBUTES)}) AS name)
@@ -119,7 +133,7 @@ def _as_maps(table: str, numbers: str, times: str, others: str) -> str:
         "numbers": {name: decimal(name) for name in numbers.split()},
         "times": {name: f"epoch_us({name})" for name in times.split()},
     }
-    columns = [f"map({list(cells)}::VARCHAR[], [{', '.join(cells.values())}]) AS {name}" for name, cells in maps.items()]
+    columns = [f"map({list(sql)}::VARCHAR[], [{', '.join(sql.values())}]) AS {name}" for name, sql in maps.items()]
     return f"SELECT '{table}' AS table_name, {', '.join(columns)} FROM {table}"
 
 
@@ -142,8 +156,8 @@ DECLARED_RULES_CHECK = f"""
 WITH sound AS (
     SELECT rule_id, table_name, kind, lhs, rhs, coalesce(threshold, if(kind = 'soft', 0.8, 0.1)) AS bound
     FROM declared_rules JOIN ({union(_SCHEMAS)}) USING (table_name)
-    WHERE kind IN ('exact', 'soft', 'delta') AND len(lhs) > 0 AND list_count(lhs) = len(lhs) AND list_has_all(names, lhs)
-        AND list_contains(if(kind = 'delta', gauged, names), rhs)
+    WHERE kind IN ('exact', 'soft', 'delta') AND len(lhs) > 0 AND list_count(lhs) = len(lhs)
+        AND list_has_all(names, lhs) AND list_contains(if(kind = 'delta', gauged, names), rhs)
 ),
 counts AS (
     SELECT rule_id, kind, bound, list_transform(lhs, lambda name: ranks[name]) AS grp, ranks[rhs] AS value,
@@ -153,7 +167,9 @@ counts AS (
 ),
 groups AS (
     SELECT rule_id, CASE kind WHEN 'exact' THEN count(*) > 1 WHEN 'soft' THEN max(n) / sum(n) < bound ELSE coalesce(
-        max(number) - min(number) > {decimal("bound")}, max(micros) - min(micros) >= 60000000 * {decimal("bound")}, false
+        max(number) - min(number) > {decimal("bound")},
+        max(micros) - min(micros) >= 60000000 * {decimal("bound")},
+        false
     ) END AS violates
     FROM counts GROUP BY rule_id, kind, bound, grp
 ),

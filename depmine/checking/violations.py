@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Delta, Exact
-from depmine.functions.columns import named, quoted
+from depmine.functions.columns import named, present, quoted
 
 
 def check(df: DataFrame, lhs: Sequence[str], rhs: str, criterion: Exact = Exact()) -> DataFrame:
-    """One row with the verdict on an exact dependency (n_rows, n_groups, n_violating, max_values, holds)."""
-    counted = F.count("*" if criterion.nulls == "value" else "_value")
-    groups = value_counts(df, lhs, rhs).groupBy(*map(quoted, lhs)).agg(F.sum("_n").alias("_n"), counted.alias("_values"))
+    """One row with the verdict on an exact dependency (n_rows, n_groups, n_violating, max_values, holds).
+
+    The counts are of the rows that the criterion's treatment of nulls leaves to be tested.
+    """
+    required = {"value": [], "ignore": [rhs], "complete": [*lhs, rhs]}[criterion.nulls]
+    counts = value_counts(df.where(present(required)), lhs, rhs)
+    groups = counts.groupBy(*map(quoted, lhs)).agg(F.sum("_n").alias("_n"), F.count("*").alias("_values"))
     return groups.selectExpr(
         "coalesce(sum(_n), 0) AS n_rows",
         "count(*) AS n_groups",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Criterion, Delta, Exact, Soft
 from depmine.discovery.comparison import compare_versions, rank_by_redundancy, verify_sample
 from depmine.discovery.conditional import discover_conditional, mine_value_rules
+from depmine.discovery.inclusions import discover_inclusions
 from depmine.discovery.incremental import StoredFindings
 from depmine.discovery.reporting import (
     report_each_file,
@@ -19,15 +20,15 @@ from depmine.discovery.reporting import (
     report_text_deltas,
 )
 from depmine.discovery.resumable import discover_resumably
-from depmine.discovery.scoped import drift
+from depmine.discovery.scoped import drift, support
 from depmine.discovery.search import discover, discover_keys, find_dependencies, sweep_shares
-from depmine.discovery.uploads import discover_in_uploads
-from depmine.functions.names import with_written_lhs, written
+from depmine.discovery.uploads import discover_deltas_in_uploads, discover_in_uploads
+from depmine.functions.names import in_order, with_written_lhs, written, written_dependency
 from depmine.ingest.cleaning import clean_readings
 from depmine.plans.candidates import candidates
 from depmine.profiling.sampling import first_rows
 from depmine.sources.reports import write_report
-from depmine.sources.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, INSPECTION_CATEGORIES, LOAD_COLUMNS
+from depmine.sources.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, CLEANED_COLUMNS, INSPECTION_CATEGORIES, LOAD_COLUMNS
 from depmine.sources.tables import load, table_path
 from depmine.sources.uploads import upload_headers
 from depmine.sources.workspace import materialise, output_folder
@@ -43,6 +44,19 @@ CONDITION_COLUMNS = ("area", "device_model", "mount", "power_source", "test_type
 ADDRESS_COLUMNS = ("postcode", "district", "area")
 DEVICE_COLUMNS = ("device_model", "maker", "firmware", "mount", "power_source", "service_class", "test_type")
 
+ORDER_VIEW_COLUMNS = (
+    *("o_orderstatus", "o_orderpriority"),
+    *("c_custkey", "c_name", "c_mktsegment"),
+    *("n_nationkey", "n_name", "n_regionkey", "r_name"),
+)
+
+ID_COLUMNS = {
+    "readings": ("sensor_id", "location_id"),
+    "reading_feed": ("sensor_id", "location_id"),
+    "readings_text": ("sensor_id", "location_id"),
+    "inspections": ("sensor_id", "location_id", "visit_id"),
+}
+
 
 def catalog_exact_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the minimal exact dependencies of the stored readings."""
@@ -89,7 +103,17 @@ def wide_table_discovery(spark: SparkSession, data_dir: str, output: str | None
 
 def monthly_all_dependencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean each month's files and report every exact dependency of the month, minimal or not."""
-    return report_each_month(spark, table_path(data_dir, "reading_lines"), None, output_folder(spark, output, "reports"))
+    files, reports = table_path(data_dir, "reading_lines"), output_folder(spark, output, "reports")
+    dependency = written_dependency(in_order("lhs", CLEANED_COLUMNS), "rhs")
+    return report_each_month(spark, files, None, reports).select("file_month", dependency.alias("dependency"))
+
+
+def monthly_soft_discovery(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = DEFAULT_SHARE
+) -> DataFrame:
+    """Clean each month's files and report the minimal soft dependencies of the month."""
+    files, reports = table_path(data_dir, "reading_lines"), output_folder(spark, output, "reports")
+    return with_written_lhs(report_each_month(spark, files, None, reports, Soft(share), minimal=True))
 
 
 def year_exact_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,6 +141,11 @@ def upload_soft_discovery(spark: SparkSession, data_dir: str, output: str | None
     return with_written_lhs(found)
 
 
+def upload_delta_discovery(spark: SparkSession, data_dir: str, delta: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Detect the number and time columns of every uploaded file and find its minimal delta dependencies."""
+    return with_written_lhs(discover_deltas_in_uploads(load(spark, data_dir, "uploads"), delta))
+
+
 def resumable_full_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the exact, soft and delta dependencies of the mixed samples; a rerun into the same output resumes."""
     table, folder = table_path(data_dir, "mixed_samples"), output_folder(spark, output, "full-discovery")
@@ -168,8 +197,7 @@ def joined_tables_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(load(spark, data_dir, "nation"), F.expr("c_nationkey = n_nationkey"))
         .join(load(spark, data_dir, "region"), F.expr("n_regionkey = r_regionkey"))
     )
-    order = ["o_orderstatus", "o_orderpriority", "c_custkey", "c_name", "c_mktsegment"]
-    return with_written_lhs(discover(materialise(view.select(*order, "n_nationkey", "n_name", "n_regionkey", "r_name"))))
+    return with_written_lhs(discover(materialise(view.select(*ORDER_VIEW_COLUMNS))))
 
 
 def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +208,8 @@ def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conditional_discovery(spark: SparkSession, data_dir: str, min_rows: int = 20) -> DataFrame:
     """Find dependencies of the inspections that hold only for one area, model, mount, power source or test."""
-    return discover_conditional(load(spark, data_dir, "inspections"), INSPECTION_CATEGORIES, CONDITION_COLUMNS, min_rows)
+    inspections = load(spark, data_dir, "inspections")
+    return discover_conditional(inspections, INSPECTION_CATEGORIES, CONDITION_COLUMNS, min_rows)
 
 
 def value_rules(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
@@ -194,6 +223,18 @@ def dependency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_written_lhs(months).withColumnsRenamed({"n_held": "months_held", "failed": "failed_months"})
 
 
+def sensor_dependency_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sensors on whose own readings each small dependency holds, to tell general ones from faulty devices."""
+    wanted = list(candidates([name for name in ATTRIBUTES if name != "sensor_id"], 2))
+    return with_written_lhs(support(load(spark, data_dir, "readings"), "sensor_id", wanted))
+
+
+def foreign_key_discovery(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Find the id columns whose values are mostly found in one of another table, and count the orphans."""
+    tables = {name: load(spark, data_dir, name).select(*columns) for name, columns in ID_COLUMNS.items()}
+    return discover_inclusions(tables, share)
+
+
 def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which minimal exact dependencies appear or vanish when the readings are cleaned."""
     readings = load(spark, data_dir, "readings").select(*ATTRIBUTES)

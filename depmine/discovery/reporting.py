@@ -11,7 +11,6 @@ from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Criterion, Delta,
 from depmine.discovery.scoped import discover_by
 from depmine.discovery.search import discover, examined_columns
 from depmine.functions.columns import constant, quoted
-from depmine.functions.names import in_order, written_dependency
 from depmine.ingest.casting import cast_columns
 from depmine.ingest.cleaning import clean_records, type_records
 from depmine.operators.partitions import spread
@@ -58,13 +57,21 @@ def report_text_deltas(
     return found.withColumn("kind", F.element_at(constant(kinds, "map<string, string>"), F.col("rhs")))
 
 
-def report_each_month(spark: SparkSession, source: str, months: Sequence[str] | None, reports: str) -> DataFrame:
-    """All exact dependencies of each cleaned month, minimal or not (file_month, dependency), in a report per month."""
+def report_each_month(
+    spark: SparkSession,
+    source: str,
+    months: Sequence[str] | None,
+    reports: str,
+    criterion: Criterion = Exact(),
+    *,
+    minimal: bool = False,
+) -> DataFrame:
+    """The dependencies of each cleaned month (file_month, lhs, rhs), in a report per month. None means all months."""
     cleaned = materialise(clean_records(read_records(spark, source, months)))
-    found = materialise(discover_by(cleaned, "file_month", minimal=False))
+    found = materialise(discover_by(cleaned, "file_month", criterion, minimal=minimal))
     listed = small_table(spark, [[month] for month in months or ()], "file_month string")
     write_report(found, reports, listed, folder_per_section=True, column_order=cleaned.columns)
-    return found.select("file_month", written_dependency(in_order("lhs", cleaned.columns), "rhs").alias("dependency"))
+    return found
 
 
 def report_months_together(spark: SparkSession, source: str, months: Sequence[str] | None, report: str) -> DataFrame:

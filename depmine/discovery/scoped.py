@@ -54,6 +54,12 @@ def verdicts_by(df: DataFrame, scope: str, wanted: Sequence[Dependency], criteri
     return _described(every.withColumn("holds", F.array_contains("held", F.col("candidate"))), scope, wanted, "holds")
 
 
+def support(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion: Criterion = Exact()) -> DataFrame:
+    """The number of scopes in which each candidate holds and fails (lhs, rhs, n_held, n_failed), if there are any."""
+    verdicts = verdicts_by(df, scope, wanted, criterion).groupBy("lhs", "rhs")
+    return verdicts.agg(F.expr("count_if(holds) AS n_held"), F.expr("count_if(NOT holds) AS n_failed"))
+
+
 def drift(df: DataFrame, period: str, wanted: Sequence[Dependency]) -> DataFrame:
     """For exact candidates that hold in some period: (lhs, rhs, n_held, failed, holds_overall).
 

@@ -1,8 +1,9 @@
 """DuckDB SQL that states what the discovery jobs return."""
 
 from collections.abc import Sequence
+from itertools import product
 
-from depmine.ingest.sql import RECORDS, TYPED_EXPORT, UPLOAD_FIELDS
+from depmine.ingest.sql import RECORDS, TYPED_EXPORT, UPLOAD_FIELDS, UPLOAD_SCHEMA_INFERENCE
 from depmine.profiling.sql import COLUMN_KIND_PROFILE, HEAD_SAMPLE
 from depmine.sources.schemas import (
     ATTRIBUTES,
@@ -24,6 +25,7 @@ from depmine.sql_parts import (
     half_even,
     minimal,
     parsed,
+    union,
 )
 
 _EIGHT = ", ".join(ATTRIBUTES)
@@ -63,7 +65,7 @@ _TEXT_VALUES = {
     for name in ATTRIBUTES
 }
 TEXT_DELTA_DISCOVERY = f"""
-WITH kinds AS (SELECT column_name, kind, row_number() OVER (ORDER BY column_name) AS target FROM ({COLUMN_KIND_PROFILE})),
+WITH kinds AS (SELECT *, row_number() OVER (ORDER BY column_name) AS target FROM ({COLUMN_KIND_PROFILE})),
 {candidate_cells("readings_text", ATTRIBUTES, values=_TEXT_VALUES)},
 failing AS (
     SELECT scope, mask, target FROM cells JOIN kinds USING (target) GROUP BY scope, mask, target, grp, kind
@@ -85,6 +87,11 @@ SELECT scope AS file_month,
 FROM held
 """
 
+MONTHLY_SOFT_DISCOVERY = f"""
+WITH {RECORDS}, {candidate_cells("cleaned", _CLEANED, scope="file_month")}, {FAILING_SOFT}, {MINIMAL_PER_SCOPE}
+SELECT scope AS file_month, lhs, rhs FROM minimal
+"""
+
 YEAR_EXACT_DISCOVERY = _found(f"{RECORDS}, {candidate_cells('cleaned', _CLEANED)}")
 
 FILE_SOFT_DISCOVERY = f"""
@@ -93,7 +100,8 @@ SELECT scope AS file_name, lhs, rhs FROM minimal
 """
 
 
-def _in_uploads(value: str, percent: int) -> str:
+def _in_uploads(value: str, passes: str) -> str:
+    """`passes` judges a group from its right values `cell` and their rows `n`."""
     return f"""
 WITH {UPLOAD_FIELDS},
 spelt AS (SELECT *, {value} AS value FROM fields),
@@ -105,11 +113,11 @@ sides AS (
     GROUP BY ALL
 ),
 counts AS (
-    SELECT upload_id, positions, target, list_select(cells, positions) AS grp, cells[target], count(*) AS n
+    SELECT upload_id, positions, target, list_select(cells, positions) AS grp, cells[target] AS cell, count(*) AS n
     FROM (SELECT *, generate_subscripts(names, 1) AS target FROM sides) JOIN data_rows USING (upload_id)
     WHERE NOT list_contains(positions, target) GROUP BY ALL
 ),
-groups AS (SELECT upload_id, positions, target, grp, 100 * max(n) >= {percent} * sum(n) AS passes FROM counts GROUP BY ALL),
+groups AS (SELECT upload_id, positions, target, grp, {passes} AS passes FROM counts GROUP BY ALL),
 held AS (SELECT upload_id, positions, target FROM groups GROUP BY ALL HAVING bool_and(passes)),
 minimal AS (
     SELECT * FROM held ANTI JOIN held narrow ON narrow.upload_id = held.upload_id AND narrow.target = held.target
@@ -120,11 +128,19 @@ FROM minimal JOIN headers USING (upload_id)
 """
 
 
-UPLOAD_EXACT_DISCOVERY = _in_uploads("text", 100)
+UPLOAD_EXACT_DISCOVERY = _in_uploads("text", "count(*) = 1")
 
 _AS_NUMBER = parsed("text", "DECIMAL(37, 18)")
 _ALL_NUMBERS = f"bool_and(text IS NULL OR {_AS_NUMBER} IS NOT NULL) OVER (PARTITION BY upload_id, column_no)"
-UPLOAD_SOFT_DISCOVERY = _in_uploads(f"if({_ALL_NUMBERS}, ({_AS_NUMBER})::VARCHAR, text)", 80)
+UPLOAD_SOFT_DISCOVERY = _in_uploads(f"if({_ALL_NUMBERS}, ({_AS_NUMBER})::VARCHAR, text)", "5 * max(n) >= 4 * sum(n)")
+
+_NUMBER, _SECONDS = parsed("cell", "DECIMAL(37, 18)"), f"epoch({parsed('cell', 'timestamp_ntz')})"
+_NARROW = f"coalesce(max({_NUMBER}) - min({_NUMBER}) <= 0.1, max({_SECONDS}) - min({_SECONDS}) < 6, true)"
+UPLOAD_DELTA_DISCOVERY = f"""
+SELECT upload_id, lhs, rhs, if(inferred_type = 'timestamp', 'time', 'number') AS kind
+FROM ({_in_uploads("text", _NARROW)}) JOIN ({UPLOAD_SCHEMA_INFERENCE}) USING (upload_id)
+WHERE column_name = rhs AND inferred_type != 'string'
+"""
 
 _SAMPLE_CELLS = candidate_cells("mixed_samples", SAMPLE_ATTRIBUTES)
 _SAMPLE_NUMBERS = {name: decimal(name) for name in ("i1", "i2", "n1", "n2")}
@@ -160,7 +176,9 @@ SELECT lhs, rhs, coalesce(agreeing / n_rows, 1) AS row_share FROM minimal LEFT J
 SOFT_THRESHOLD_SWEEP = f"""
 WITH {candidate_cells("readings", ATTRIBUTES)}, {GROUPS},
 percents AS (SELECT unnest([50, 60, 70, 80, 90, 100]) AS scope),
-worst AS (SELECT mask, target, min(top / n_rows) AS share, min(100 * top // n_rows) AS reached FROM groups GROUP BY ALL),
+worst AS (
+    SELECT mask, target, min(top / n_rows) AS share, min(100 * top // n_rows) AS reached FROM groups GROUP BY ALL
+),
 failing AS (SELECT scope, mask, target FROM worst JOIN percents ON reached < scope),
 {minimal("FROM percents")}
 SELECT scope AS tau_percent, lhs, rhs, coalesce(share, 1) AS min_share FROM minimal LEFT JOIN worst USING (mask, target)
@@ -223,17 +241,42 @@ counts AS (
     FROM cells a JOIN cells b USING (inspection_id) WHERE a.name != b.name AND a.value IS NOT NULL GROUP BY ALL
 ),
 sized AS (SELECT *, (sum(n) OVER (PARTITION BY lhs, lhs_value, rhs))::BIGINT AS n_rows FROM counts)
-SELECT * EXCLUDE (n), n / n_rows AS share FROM sized WHERE rhs_value IS NOT NULL AND n_rows >= 10 AND 5 * n >= 4 * n_rows
+SELECT * EXCLUDE (n), n / n_rows AS share FROM sized
+WHERE rhs_value IS NOT NULL AND n_rows >= 10 AND 5 * n >= 4 * n_rows
 """
 
 DEPENDENCY_DRIFT = f"""
 WITH {candidate_cells("readings", ATTRIBUTES, 2, scope="file_month")}, {FAILING_EXACT}, {MINIMAL_PER_SCOPE},
 failed AS (SELECT mask, target, list(scope ORDER BY scope) AS months FROM failing GROUP BY ALL),
-refuted AS (SELECT DISTINCT mask, target, true AS fails FROM cells GROUP BY mask, target, grp HAVING min(value) < max(value))
+refuted AS (
+    SELECT DISTINCT mask, target, true AS fails FROM cells GROUP BY mask, target, grp HAVING min(value) < max(value)
+)
 SELECT lhs, rhs, count(*)::INT AS months_held, coalesce(months, []) AS failed_months, fails IS NULL AS holds_overall
 FROM held LEFT JOIN failed USING (mask, target) LEFT JOIN refuted USING (mask, target) GROUP BY ALL
 """
 
+SENSOR_DEPENDENCY_SUPPORT = f"""
+WITH {candidate_cells("readings", ATTRIBUTES[1:], 2, scope="sensor_id")},
+groups AS (SELECT scope, mask, target, grp, min(value) = max(value) AS passes FROM cells GROUP BY ALL),
+verdicts AS (SELECT scope, mask, target, bool_and(passes) AS holds FROM groups GROUP BY ALL)
+SELECT lhs, rhs, count(*) FILTER (holds) AS n_held, count(*) FILTER (NOT holds) AS n_failed
+FROM verdicts JOIN candidates USING (mask, target) GROUP BY lhs, rhs
+"""
+
+_ID_COLUMNS = [
+    *product(["readings", "reading_feed", "readings_text", "inspections"], ["sensor_id", "location_id"]),
+    ("inspections", "visit_id"),
+]
+_IDS = [f"SELECT DISTINCT '{table}', '{name}', {name}::VARCHAR FROM {table}" for table, name in _ID_COLUMNS]
+FOREIGN_KEY_DISCOVERY = f"""
+WITH ids (table_name, column_name, value) AS ({union(_IDS)}),
+sized AS (SELECT *, count(value) OVER (PARTITION BY table_name, column_name) AS n_values FROM ids)
+SELECT child.table_name, child.column_name, parent.table_name AS parent_table, parent.column_name AS parent_column,
+    n_values, n_values - count(*) AS n_missing
+FROM sized child JOIN ids parent ON child.value = parent.value AND child.table_name != parent.table_name
+GROUP BY 1, 2, 3, 4, 5 HAVING 5 * count(*) >= 4 * n_values
+"""
+
 
 def _rounded_coordinate(name: str) -> str:
     return f"if(isfinite({name}), ({half_even(decimal(name), 3)})::DOUBLE, {name}) AS {name}"
@@ -241,7 +284,8 @@ def _rounded_coordinate(name: str) -> str:
 
 def _status(version: str) -> str:
     listed = f"EXISTS (FROM {{}} other WHERE scope = '{version}' AND (other.lhs, other.rhs) = (found.lhs, found.rhs))"
-    return f"CASE WHEN {listed.format('minimal')} THEN 'minimal' WHEN {listed.format('held')} THEN 'implied' ELSE 'fails' END"
+    is_minimal, holds = listed.format("minimal"), listed.format("held")
+    return f"CASE WHEN {is_minimal} THEN 'minimal' WHEN {holds} THEN 'implied' ELSE 'fails' END"
 
 
 CLEANING_EFFECT = f"""

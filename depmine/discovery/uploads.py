@@ -1,13 +1,17 @@
-"""Finding the dependencies of many small files at once, although each has its own columns."""
+"""Finding the dependencies of many small files at once, although each has its own columns.
+
+The files' rows form one table whose columns are known by position, and each upload is a scope in it.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depmine.criteria import Exact, Soft
+from depmine.criteria import DEFAULT_TOLERANCE, Criterion, Delta, Exact, Soft
 from depmine.discovery.scoped import discover_by
 from depmine.discovery.search import DEPENDENCY_SCHEMA
 from depmine.functions.columns import aliased
@@ -15,6 +19,7 @@ from depmine.functions.text import plain_number
 from depmine.ingest.casting import infer_field_types
 from depmine.operators.joins import attach
 from depmine.plans.candidates import DEFAULT_MAX_LHS
+from depmine.session import concurrently
 from depmine.sources.tables import small_table
 from depmine.sources.uploads import upload_headers, upload_rows
 from depmine.sources.workspace import materialise
@@ -22,6 +27,9 @@ from depmine.sources.workspace import materialise
 # Files are padded to a multiple of this many columns, and those of equal width are searched together.
 WIDTH_STEP = 8
 
+# The inferred types of the columns that can be measured.
+TYPES_BY_KIND = {"number": ["bigint", "double"], "time": ["timestamp"]}
+
 
 def discover_in_uploads(
     uploads: DataFrame, criterion: Exact | Soft = Exact(), *, infer_types: bool = False, max_lhs: int = DEFAULT_MAX_LHS
@@ -31,36 +39,69 @@ def discover_in_uploads(
     Fields compare as text. With `infer_types`, those of a column that holds only numbers compare by value.
     """
     rows = materialise(upload_rows(uploads))
-    padded_width = F.ceil(F.size("fields") / WIDTH_STEP) * WIDTH_STEP
-    widths = [width for [width] in rows.select(padded_width).distinct().collect()]
+    widths, cell = _widths(rows), _text
     if infer_types:
-        rows = attach(rows, _number_columns(rows), ["upload_id"], "left")
+        rows, cell = attach(rows, _columns_of_kind(infer_field_types(rows), "number"), ["upload_id"], "left"), _value
+    return _with_names(_search(rows, widths, cell, criterion, max_lhs), upload_headers(uploads))
 
-    searches = []
-    for width in widths:
-        cells = {str(position): _cell(position, infer_types) for position in range(width)}
-        table = rows.where(padded_width == width).select("upload_id", *aliased(cells))
-        searches.append(discover_by(table, "upload_id", criterion, exclude=["upload_id"], max_lhs=max_lhs))
-    if not searches:
-        return small_table(uploads.sparkSession, [], f"upload_id bigint, {DEPENDENCY_SCHEMA}")
+
+def discover_deltas_in_uploads(
+    uploads: DataFrame, tolerance: float = DEFAULT_TOLERANCE, *, max_lhs: int = DEFAULT_MAX_LHS
+) -> DataFrame:
+    """The minimal delta dependencies (upload_id, lhs, rhs, kind) of each readable upload.
+
+    Right sides are the columns that hold only numbers or only times. Left sides compare as text.
+    """
+    rows = materialise(upload_rows(uploads))
+    widths, types = _widths(rows), materialise(infer_field_types(rows))
+
+    def search(kind: str) -> DataFrame:
+        columns = _columns_of_kind(types, kind)
+        criterion = Delta(tolerance, text_kinds={str(position): kind for position in range(max(widths, default=0))})
+        found = _search(attach(rows, columns, ["upload_id"], "left_semi"), widths, _text, criterion, max_lhs)
+        measurable = found.join(columns.hint("merge"), "upload_id").where("array_contains(positions, rhs)")
+        return measurable.drop("positions").withColumn("kind", F.lit(kind))
+
+    searches = concurrently(uploads.sparkSession, [partial(search, kind) for kind in TYPES_BY_KIND])
     return _with_names(reduce(DataFrame.union, searches), upload_headers(uploads))
 
 
-def _number_columns(rows: DataFrame) -> DataFrame:
-    numbers = infer_field_types(rows).where(F.col("inferred_type").isin("bigint", "double"))
-    return numbers.groupBy("upload_id").agg(F.collect_list("position").alias("number_columns"))
+def _padded_width() -> Column:
+    return F.ceil(F.size("fields") / WIDTH_STEP) * WIDTH_STEP
 
 
-def _cell(position: int, infer_types: bool) -> Column:
-    """A field as text; in a number column with one spelling per value, so that 1.5 and +1.50 are equal."""
-    text = F.get("fields", position)
-    if not infer_types:
-        return text
-    return F.when(F.array_contains("number_columns", position), plain_number(text)).otherwise(text)
+def _widths(rows: DataFrame) -> list[int]:
+    return [width for [width] in rows.select(_padded_width()).distinct().collect()]
+
+
+def _columns_of_kind(types: DataFrame, kind: str) -> DataFrame:
+    columns = types.where(F.col("inferred_type").isin(TYPES_BY_KIND[kind]))
+    return columns.groupBy("upload_id").agg(F.collect_list("position").alias("positions"))
+
+
+def _text(position: int) -> Column:
+    return F.expr(f"nullif(get(fields, {position}), '')")
+
+
+def _value(position: int) -> Column:
+    """In the columns at `positions`, one spelling per value, so that 1.5 and +1.50 are equal."""
+    return F.when(F.array_contains("positions", position), plain_number(_text(position))).otherwise(_text(position))
+
+
+def _search(
+    rows: DataFrame, widths: Sequence[int], cell: Callable[[int], Column], criterion: Criterion, max_lhs: int
+) -> DataFrame:
+    """The minimal dependencies between the positions of each upload, those of its padding included."""
+    found = small_table(rows.sparkSession, [], f"upload_id bigint, {DEPENDENCY_SCHEMA}")
+    for width in widths:
+        cells = {str(position): cell(position) for position in range(width)}
+        table = rows.where(_padded_width() == width).select("upload_id", *aliased(cells))
+        found = found.union(discover_by(table, "upload_id", criterion, exclude=["upload_id"], max_lhs=max_lhs))
+    return found.selectExpr("upload_id", "cast(lhs AS array<int>) AS lhs", "int(rhs) AS rhs")
 
 
 def _with_names(found: DataFrame, headers: DataFrame) -> DataFrame:
     """Turn positions into each file's own names, and drop what was found about its padding."""
-    placed = found.selectExpr("upload_id", "cast(lhs AS array<int>) AS lhs", "int(rhs) AS rhs")
-    real = placed.join(headers.hint("merge"), "upload_id").where("greatest(array_max(lhs), rhs) < size(names)")
-    return real.selectExpr("upload_id", "sort_array(transform(lhs, at -> names[at])) AS lhs", "names[rhs] AS rhs")
+    real = found.join(headers.hint("merge"), "upload_id").where("greatest(array_max(lhs), rhs) < size(names)")
+    names = {"lhs": F.expr("sort_array(transform(lhs, position -> names[position]))"), "rhs": F.expr("names[rhs]")}
+    return real.withColumns(names).drop("names")

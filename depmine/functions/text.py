@@ -42,7 +42,7 @@ def text_class(text: Column) -> Column:
 
 def plain_number(text: Column) -> Column:
     """One spelling for all texts that match NUMBER and have the same value."""
-    return F.rtrim(text.try_cast(WRITTEN_DECIMAL).try_cast("string"), F.lit("0"))
+    return text.try_cast(WRITTEN_DECIMAL).cast("string")
 
 
 def without_bom(text: Column) -> Column:

@@ -76,5 +76,6 @@ def explain_rejections(lines: DataFrame) -> DataFrame:
         }
     )
     reason = F.coalesce("shape", *[F.when(F.col(fault).isNotNull(), fault) for fault in ("malformed", "missing")])
-    judged = faults.select(*lines.columns, reason.alias("reason"), F.coalesce("malformed", "missing").alias("bad_column"))
+    bad_column = F.coalesce("malformed", "missing")
+    judged = faults.select(*lines.columns, reason.alias("reason"), bad_column.alias("bad_column"))
     return filter_in_place(judged, F.isnotnull("reason"))

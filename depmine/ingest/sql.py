@@ -24,10 +24,12 @@ cleaned AS (
     FROM records WHERE {" AND ".join(f"{name} IS NOT NULL" for name in FILE_TYPES)}
 )"""
 
+_CASTS = [f"{parsed(f'trim({name}, chr(32))', data_type)} AS {name}" for name, data_type in ATTRIBUTE_TYPES.items()]
+
 # The CTE `typed`: the text export with its types.
 TYPED_EXPORT = f"""
 typed AS (
-    SELECT row_id, {", ".join(f"{parsed(f'trim({name}, chr(32))', to)} AS {name}" for name, to in ATTRIBUTE_TYPES.items())}
+    SELECT row_id, {", ".join(_CASTS)}
     FROM readings_text
 )"""
 

@@ -37,7 +37,7 @@ class Clue(NamedTuple):
     """A dependency whose violation speaks against a cell of its right column.
 
     Under Exact, a cell breaks it unless it has the value of most of its group. Under Soft, if it differs from a value
-    that has the required share. Under Delta, if it is more than a tolerance from the group's fullest band of that width.
+    that has the required share. Under Delta, if it is more than a tolerance from the group's fullest band.
     """
 
     dependency: Dependency
@@ -90,7 +90,8 @@ def fit_error_model(counts: np.ndarray) -> np.ndarray:
 def _broken_clues(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame:
     """The clues that each row breaks (<row_id>, clue). Only groups with a dispute are joined back to the rows."""
     # Groups are told apart by hash alone: a rare clash is one more noisy witness.
-    votes = spread(df).select(quoted(row_id), F.inline(F.array(*[_vote(df, *each) for each in enumerate(clues)]))).dropna()
+    per_clue = F.array(*[_vote(df, number, clue) for number, clue in enumerate(clues)])
+    votes = spread(df).select(quoted(row_id), F.inline(per_clue)).dropna()
     is_delta = pick([isinstance(clue.criterion, Delta) for clue in clues], "boolean", "clue")
     is_exact = pick([isinstance(clue.criterion, Exact) for clue in clues], "boolean", "clue")
     needed = pick([clue.criterion.share if isinstance(clue.criterion, Soft) else 0 for clue in clues], "double", "clue")

@@ -1 +1 @@
-"""Building blocks that know nothing about sensors: grouping by many column sets, safe joins, graphs, percentiles."""
+"""Building blocks that know nothing about sensors: passes over many candidates, safe joins, graphs, percentiles."""

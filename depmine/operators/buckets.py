@@ -23,6 +23,7 @@ BUCKET_BYTES = 8 << 20
 
 # Rows cross the shuffle fastest in columnar parcels. With more buckets than this, a parcel would hold too few.
 MOST_PARCELS = 2_000
+PARCEL_SCHEMA = "bucket int, parcel binary"
 
 
 class Bucketing(NamedTuple):
@@ -67,7 +68,7 @@ def _packed(rows: DataFrame, bucketings: Sequence[Bucketing], n_buckets: int, me
 
     placed = filter_in_place(rows.select(*used, *aliased(numbers)), F.isnotnull(F.coalesce(*numbers)))
     if n_buckets <= MOST_PARCELS:
-        return placed.mapInArrow(lambda batches: as_parcels(combine(batches, needs, merge)), "bucket int, parcel binary")
+        return placed.mapInArrow(lambda batches: as_parcels(combine(batches, needs, merge)), PARCEL_SCHEMA)
 
     cells = [T.StructField(name, rows.schema[name].dataType) for name in used]
     schema = T.StructType([T.StructField("bucket", T.IntegerType()), *cells])

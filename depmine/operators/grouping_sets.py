@@ -80,8 +80,8 @@ def per_target(per_side: DataFrame, candidates: Sequence[Dependency], array: str
     members: dict[tuple[str, ...], list[dict]] = {side: [] for side in sides}
     for number, (lhs, rhs) in enumerate(candidates):
         members[lhs].append({"candidate": number, "target": targets.index(rhs)})
-    copies = per_side.select("*", F.inline(pick(members.values(), "array<struct<candidate: int, target: int>>", "side")))
-    return copies.withColumn(array, F.get(array, "target")).drop("side", "target")
+    own = pick(members.values(), "array<struct<candidate: int, target: int>>", "side")
+    return per_side.select("*", F.inline(own)).withColumn(array, F.get(array, "target")).drop("side", "target")
 
 
 def sides_and_targets(candidates: Sequence[Dependency]) -> tuple[list[tuple[str, ...]], list[str]]:

@@ -19,7 +19,7 @@ SAMPLE_FRACTION = 1 / 256
 HOT_BYTES = 32 << 20
 
 # The hot values listed per column. A column that has more counts as hot throughout.
-MOST_LISTED = 999
+MOST_LISTED = 1_000
 
 
 class ColumnSkew(NamedTuple):
@@ -52,9 +52,9 @@ def estimate_skew(df: DataFrame, columns: Sequence[str]) -> TableSkew:
     hot_hash = F.expr(f"if(size > {HOT_BYTES * SAMPLE_FRACTION}, hash, NULL) AS hot_hash")
     totals = ["count(*) AS n_values", "sum(n) AS n", "max(n) AS top", "sum(size) AS size"]
     classes = values.groupBy("position", hot_hash).agg(*map(F.expr, totals))
-    place = F.row_number().over(Window.partitionBy("position").orderBy(F.isnotnull("hot_hash"), F.desc("n")))
+    place = F.row_number().over(Window.partitionBy("position", F.isnull("hot_hash")).orderBy(F.desc("n")))
     found: list[list[Row]] = [[] for _ in range(len(columns) + 1)]
-    for row in classes.withColumn("place", place).where(f"place <= {MOST_LISTED + 1}").collect():
+    for row in classes.withColumn("place", place).where(f"place <= {MOST_LISTED}").collect():
         found[row.position].append(row)
 
     if not found[-1]:

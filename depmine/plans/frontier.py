@@ -54,7 +54,7 @@ class Frontier:
         return [candidate for candidate in self.narrowest(max_lhs) if candidate not in self.confirmed]
 
     def _narrowest_for(self, rhs: str, max_lhs: int) -> Iterator[Dependency]:
-        """Go level by level: prune the supersets of standing sides, and widen each failing one by what could save it."""
+        """Go level by level: prune supersets of standing sides, and widen each failing one by what could save it."""
         standing: list[frozenset[str]] = []
         wider: set[frozenset[str]] = set()
         for size in range(1, min(max_lhs, len(self.columns)) + 1):

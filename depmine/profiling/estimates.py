@@ -99,7 +99,8 @@ def probe_row_shares(df: DataFrame, candidates: Sequence[Dependency], fraction:
     hashes = [f"xxhash64({n}, {', '.join(f'codes[{names.index(x)}]' for x in side)})" for n, side in enumerate(sides)]
     in_groups = F.posexplode(F.expr(f"array({', '.join(hashes)})")).alias("side", "group")
 
-    probes = codes.sample(fraction=fraction, seed=seed).select(in_groups).groupBy("group").agg(F.count("*").alias("hits"))
+    drawn = codes.sample(fraction=fraction, seed=seed)
+    probes = drawn.select(in_groups).groupBy("group").agg(F.count("*").alias("hits"))
     sizes = materialise(codes.select(in_groups).join(F.broadcast(probes), "group").groupBy("group", "hits").count())
     members = codes.withColumn("lot", F.rand(seed + 1)).select("*", in_groups).join(F.broadcast(sizes), "group")
     thinned = members.where(F.col("lot") * F.col("count") < ROWS_PER_PROBE)

@@ -22,19 +22,19 @@ def flag_minorities(df: DataFrame, rules: Sequence[Dependency], share: float = D
 
     Null is a value on the right. Rows with a null on the left belong to no group.
     """
-    lookups = concurrently(df.sparkSession, [partial(_dominant_values, df, rule, share, True) for rule in rules])
-    flagged, flags = df, []
+    steps = [partial(_dominant_values, df, rule, share, only_disputed=True) for rule in rules]
+    lookups, flagged = concurrently(df.sparkSession, steps), df
     for number, (rule, lookup) in enumerate(zip(rules, lookups)):
-        contradicted = F.when(~named(rule.rhs).eqNullSafe(F.col("_dominant")), F.col("_share"))
-        flagged = lookup.join(flagged, "left").withColumn(f"_flag_{number}", contradicted).drop("_dominant", "_share")
-        flag = F.col(f"_flag_{number}")
-        names = F.lit(list(rule.lhs)).alias("lhs"), F.lit(rule.rhs).alias("rhs")
-        flags.append(F.when(flag.isNotNull(), F.array(F.struct(*names, flag.alias("dominant_share")))).otherwise(F.array()))
+        contradicted = F.expr(f"_share IS NOT NULL AND NOT {quoted(rule.rhs)} <=> _dominant")
+        violation = {"lhs": F.lit(list(rule.lhs)), "rhs": F.lit(rule.rhs), "dominant_share": F.col("_share")}
+        flag = F.when(contradicted, F.array(F.struct(*aliased(violation)))).otherwise(F.array())
+        flagged = lookup.join(flagged, "left").withColumn(f"_flag_{number}", flag).drop("_dominant", "_share")
+    flags = [f"_flag_{number}" for number in range(len(rules))]
     return flagged.select(*map(quoted, df.columns), F.concat(*flags).alias("violations"))
 
 
 def quarantine(df: DataFrame, rules: Sequence[Dependency], folder: str, share: float = DEFAULT_SHARE) -> DataFrame:
-    """Write each row to `folder`/quarantine if flag_minorities flags it, else to `folder`/accepted; return the former."""
+    """Write the flagged rows to `folder`/quarantine and all others to `folder`/accepted; return the former."""
     flagged, is_flagged = flag_minorities(df, rules, share), F.size("violations") > 0
     steps = [
         partial(write_table, flagged.where(is_flagged), f"{folder}/quarantine"),
@@ -53,13 +53,14 @@ def repair_by_majority(df: DataFrame, rule: Dependency, share: float = DEFAULT_S
     Adds the row's old_value and an outcome: 'unchanged', 'filled' or 'replaced'.
     """
     own = named(rule.rhs)
-    joined = _dominant_values(df.where(own.isNotNull()), rule, share, False).join(df, "left")
+    joined = _dominant_values(df.where(own.isNotNull()), rule, share).join(df, "left")
     repaired = F.coalesce("_dominant", own)
     outcome = F.when(own.eqNullSafe(repaired), "unchanged").when(own.isNull(), "filled").otherwise("replaced")
     return joined.withColumns({rule.rhs: repaired, "old_value": own, "outcome": outcome}).drop("_dominant", "_share")
 
 
-def _dominant_values(df: DataFrame, rule: Dependency, share: float, only_disputed: bool) -> Lookup:
+def _dominant_values(df: DataFrame, rule: Dependency, share: float, only_disputed: bool = False) -> Lookup:
     groups = leading_values(value_counts(df.where(present(rule.lhs)), *rule), rule.lhs)
     dominated = groups.where((F.col("top_share") >= share) & (F.col("n_values") >= (2 if only_disputed else 1)))
-    return Lookup(dominated.selectExpr(*map(quoted, rule.lhs), "top_value AS _dominant", "top_share AS _share"), rule.lhs)
+    entries = dominated.selectExpr(*map(quoted, rule.lhs), "top_value AS _dominant", "top_share AS _share")
+    return Lookup(entries, rule.lhs)

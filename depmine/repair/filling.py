@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,9 +30,7 @@ def fill_nulls(df: DataFrame, rules: Sequence[Dependency]) -> DataFrame:
         combinations = materialise(combinations)
         lookups = concurrently(df.sparkSession, [partial(_fillers, combinations, rule) for rule in due])
         effective = {rule: lookup for rule, lookup in zip(due, lookups) if not lookup.is_empty()}
-        for rule, lookup in effective.items():
-            filled = F.coalesce(named(rule.rhs), "_filler")
-            combinations = lookup.join(combinations, "left").withColumn(rule.rhs, filled).drop("_filler")
+        combinations = _filled(combinations, effective)
         due = [rule for rule in rules if any(other != rule and other.rhs in rule.columns for other in effective)]
 
     fills = [(F.col(original).isNull() & named(name).isNotNull()).cast("int") for name, original in originals.items()]
@@ -40,6 +38,16 @@ def fill_nulls(df: DataFrame, rules: Sequence[Dependency]) -> DataFrame:
     return joined.select(*map(quoted, df.columns), sum(fills).alias("n_filled"))
 
 
+def _filled(rows: DataFrame, lookups: Mapping[Dependency, Lookup]) -> DataFrame:
+    """All fillers are looked up before any is used, so that no rule sees what another does in the same sweep."""
+    columns = list(map(quoted, rows.columns))
+    for number, lookup in enumerate(lookups.values()):
+        rows = lookup.join(rows, "left").withColumnRenamed("_filler", f"_filler_{number}")
+    for number, rule in enumerate(lookups):
+        rows = rows.withColumn(rule.rhs, F.coalesce(named(rule.rhs), f"_filler_{number}"))
+    return rows.select(columns)
+
+
 def _fillers(rows: DataFrame, rule: Dependency) -> Lookup:
     """The one value of each group that has just that value and nulls."""
     value = named(rule.rhs)

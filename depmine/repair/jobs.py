@@ -84,11 +84,12 @@ def sensor_location_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_by_dependencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the flat inspection export into a main table and lookup tables, as far as that loses nothing."""
-    return normalize(load(spark, data_dir, "inspections"), INSPECTION_SPLITS, output_folder(spark, output, "normalized"))
+    folder = output_folder(spark, output, "normalized")
+    return normalize(load(spark, data_dir, "inspections"), INSPECTION_SPLITS, folder)
 
 
 def conflict_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the sensors and locations that are entangled with each other, so that each tangle can be sorted out alone."""
+    """Group the sensors and locations that are entangled, so that each tangle can be sorted out alone."""
     return cluster_conflicts(load(spark, data_dir, "readings"), "sensor_id", "location_id")
 
 

@@ -30,14 +30,14 @@ def normalize(df: DataFrame, splits: Sequence[Split], folder: str) -> DataFrame:
     """Apply the splits whose dependency holds, and return the VERDICTS on all of them.
 
     Writes `folder`/lookups/<name> per applied split and `folder`/main with the columns that remain, and then checks
-    that these tables give back exactly the rows of the input. A column that a lookup is keyed by stays in main.
+    that these tables give back exactly the rows of the input.
     """
     spark = df.sparkSession
     n_rows, *outcomes = concurrently(spark, [df.count, *[partial(_attempt, df, split, folder) for split in splits]])
     lookups = {split: lookup for split, (_, _, lookup) in zip(splits, outcomes) if lookup is not None}
-    moved = {name for split in lookups for name in split.determined} - {name for split in lookups for name in split.lhs}
+    moved, order = _restoring_order(list(lookups))
     main = write_table(df.drop(*moved), f"{folder}/main")
-    if not same_rows(df, denormalize(main, list(lookups.values()))):
+    if not same_rows(df, denormalize(main, [lookups[split] for split in order])):
         raise RuntimeError(f"the tables in {folder} do not give back the input")
 
     verdicts = []
@@ -48,7 +48,7 @@ def normalize(df: DataFrame, splits: Sequence[Split], folder: str) -> DataFrame:
 
 
 def denormalize(main: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Join the moved columns back; a null key finds the entry for null."""
+    """Join the moved columns back, lookup by lookup; a null key finds the entry for null."""
     for lookup in lookups:
         main = lookup.join(main.drop(*set(lookup.entries.columns).difference(lookup.keys)))
     return main
@@ -60,6 +60,21 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return signed.groupBy(*map(quoted, left.columns)).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").isEmpty()
 
 
+def _restoring_order(splits: Sequence[Split]) -> tuple[set[str], list[Split]]:
+    """The columns that can leave the main table, and an order of joins in which every key is back in time.
+
+    Splits that move each other's keys in a circle need one of those keys to stay.
+    """
+    moved = {name for split in splits for name in split.determined}
+    absent, order = set(moved), []
+    while waiting := [split for split in splits if split not in order]:
+        split = min(waiting, key=lambda each: len(absent.intersection(each.lhs)))
+        moved -= absent.intersection(split.lhs)
+        absent -= {*split.lhs, *split.determined}
+        order.append(split)
+    return moved, order
+
+
 def _attempt(df: DataFrame, split: Split, folder: str) -> tuple[int, int, Lookup | None]:
     """The groups of a split, the violating ones, and its lookup table as written if there are none."""
     entries = materialise(df.select(*map(quoted, split.lhs + split.determined)).distinct())

@@ -32,6 +32,7 @@ def fullest_ranges(df: DataFrame, lhs: Sequence[str], rhs: str, tolerance: float
         f"coalesce(max(if(_exact IS NULL, NULL, _value)) OVER ({reach}), _value) AS high",
         f"sum(_n) OVER ({reach}) - sum(_n) OVER ({up_to} CURRENT ROW) + _n AS n_kept",
     )
-    groups = ranges.groupBy(*keys).agg(F.expr("min(struct(-n_kept, low, high, n_kept)) AS best"), F.sum("_n").alias("n"))
+    best = F.expr("min(struct(-n_kept, low, high, n_kept))")
+    groups = ranges.groupBy(*keys).agg(best.alias("best"), F.sum("_n").alias("n"))
     fullest = groups.selectExpr(*keys, "best.low", "best.high", "best.n_kept", "n - best.n_kept AS n_dropped")
     return fullest.where("n_dropped > 0")

@@ -57,20 +57,25 @@ ranges AS (
         count(*) FILTER (inside) AS n_kept, count(*) FILTER (NOT inside) AS n_dropped
     FROM (
         SELECT *, exact BETWEEN start AND start + 0.1 AS inside
-        FROM usable JOIN (SELECT DISTINCT sensor_id, hour_start, exact AS start FROM usable) USING (sensor_id, hour_start)
+        FROM usable
+        JOIN (SELECT DISTINCT sensor_id, hour_start, exact AS start FROM usable) USING (sensor_id, hour_start)
     )
     GROUP BY sensor_id, hour_start, start
 )
-FROM ranges QUALIFY row_number() OVER (PARTITION BY sensor_id, hour_start ORDER BY n_kept DESC, low) = 1 AND n_dropped > 0
+FROM ranges
+QUALIFY row_number() OVER (PARTITION BY sensor_id, hour_start ORDER BY n_kept DESC, low) = 1 AND n_dropped > 0
 """
 
 SENSOR_LOCATION_PERIODS = """
 WITH marked AS (
-    SELECT *, location_id IS DISTINCT FROM lag(location_id) OVER history AS starts, row_number() OVER history AS position
+    SELECT *, location_id IS DISTINCT FROM lag(location_id) OVER history AS starts,
+        row_number() OVER history AS position
     FROM readings WHERE sensor_id IS NOT NULL AND location_id IS NOT NULL AND ts IS NOT NULL
     WINDOW history AS (PARTITION BY sensor_id ORDER BY ts, location_id, reading_id)
 ),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sensor_id ORDER BY position) AS period_no FROM marked)
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sensor_id ORDER BY position) AS period_no FROM marked
+)
 SELECT sensor_id, period_no, location_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_rows
 FROM numbered GROUP BY ALL
 """

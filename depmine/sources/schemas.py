@@ -18,6 +18,9 @@ MEASURES = ("pressure", "temperature", "humidity")
 # A line of a monthly file has an unnamed index before the attributes.
 FILE_TYPES = {"idx": "bigint", **ATTRIBUTE_TYPES}
 
+# The columns of a cleaned month, in order.
+CLEANED_COLUMNS = ("sensor_id", "location_id", "ts", *MEASURES, "file_month", *COORDINATES)
+
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, raw_line string"
 FEED_SCHEMA = "delivery_id bigint, received_at timestamp_ntz, " + ", ".join(map(" ".join, ATTRIBUTE_TYPES.items()))
 

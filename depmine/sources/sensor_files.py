@@ -5,6 +5,7 @@ Every reader takes either a folder of such files or a Parquet archive that keeps
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,7 +56,7 @@ def read_lines(spark: SparkSession, path: str, months: Sequence[str] | None = No
     """The lines (line_id, file_name, line_no, raw_line), with the headers and the blank ones that CSV readers skip."""
     if is_archive(path):
         lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-        return lines if months is None else lines.where(file_month().isin(*months))
+        return lines if months is None else lines.where(file_month().isin(_checked(months)))
     return number_lines(text_pieces(spark.read.text(path, lineSep="\n", pathGlobFilter=_file_pattern(months))))
 
 
@@ -90,8 +91,14 @@ def _named_fields(rows: DataFrame) -> DataFrame:
     return whole.selectExpr("file_name", *[f"fields[{number}] AS {name}" for number, name in enumerate(FILE_TYPES)])
 
 
+def _checked(months: Sequence[str]) -> list[str]:
+    if not months or not all(re.fullmatch("[0-9]{2}", month) for month in months):
+        raise ValueError(f"months must be listed as two digits each, such as ['01', '02'], not {months!r}")
+    return list(months)
+
+
 def _file_pattern(months: Sequence[str] | None) -> str:
-    return FILE_PATTERN if months is None else f"?????{{{','.join(months)}}}{FILE_PATTERN}"
+    return FILE_PATTERN if months is None else f"?????{{{','.join(_checked(months))}}}{FILE_PATTERN}"
 
 
 def _file_name() -> Column:

@@ -58,7 +58,7 @@ class StoredTable:
         self._write(df, "replace", label, partitions)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
-        """Rewrite the partitions that the changes fall into as `combine(stored, changes)`; a new table is the changes."""
+        """Rewrite the partitions that the changes touch as `combine(stored, changes)`; a new table is the changes."""
         if self.exists():
             touched = None
             if self.partition is not None:

@@ -39,7 +39,8 @@ def stream_violation_alerts(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_soft_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep track of the sensors that send at least 80% of their deliveries from one location."""
-    monitor = SoftMonitor(spark, output_folder(spark, output, "soft-monitor"), Dependency.of("sensor_id", "location_id"))
+    rule = Dependency.of("sensor_id", "location_id")
+    monitor = SoftMonitor(spark, output_folder(spark, output, "soft-monitor"), rule)
     return monitor.catch_up(_feed(spark, data_dir)).drop("n_values").withColumnRenamed("top_value", "top_location_id")
 
 

@@ -87,10 +87,10 @@ class ViolationAlerts(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         # A delivery that is read late may turn out to be a key's first, so alerts are derived anew and not appended.
-        origin = f"first_{self._value}"
-        keys = batch.groupBy(self._key).agg(F.min_by(self._value, "first").alias(origin), F.count("*").alias("n_values"))
-        further = attach(batch, keys.where("n_values > 1"), [self._key]).where(F.col(self._value) != F.col(origin))
-        self._alerts.replace(further.select(self._key, self._value, origin, "first.delivery_id", "first.received_at"), label)
+        key, value, origin = self._key, self._value, f"first_{self._value}"
+        keys = batch.groupBy(key).agg(F.min_by(value, "first").alias(origin), F.count("*").alias("n_values"))
+        further = attach(batch, keys.where("n_values > 1"), [key]).where(F.col(value) != F.col(origin))
+        self._alerts.replace(further.select(key, value, origin, "first.delivery_id", "first.received_at"), label)
 
     def results(self) -> DataFrame:
         """The alerts (<key>, <value>, first_<value>, delivery_id, received_at)."""
@@ -103,7 +103,12 @@ class SoftMonitor(StreamJob):
     output_mode = "complete"
 
     def __init__(
-        self, spark: SparkSession, folder: str, rule: Dependency, share: float = DEFAULT_SHARE, horizon: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: Dependency,
+        share: float = DEFAULT_SHARE,
+        horizon: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self._rule = rule

@@ -33,7 +33,8 @@ QUALIFY location_id != first_location_id
 
 STREAM_SOFT_MONITOR = f"""
 WITH {_DELIVERIES}, counts AS (SELECT sensor_id, location_id, count(*) AS n FROM deliveries GROUP BY ALL)
-SELECT sensor_id, sum(n)::BIGINT AS n_rows, first(location_id ORDER BY n DESC, location_id NULLS LAST) AS top_location_id,
+SELECT sensor_id, sum(n)::BIGINT AS n_rows,
+    first(location_id ORDER BY n DESC, location_id NULLS LAST) AS top_location_id,
     max(n) / sum(n) AS top_share, 5 * max(n) >= 4 * sum(n) AS passes
 FROM counts GROUP BY sensor_id
 """

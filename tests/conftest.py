@@ -1,3 +1,5 @@
+"""The Spark session and the data folders that the tests share."""
+
 from __future__ import annotations
 
 import os
@@ -8,43 +10,38 @@ import pytest
 from pyspark.sql import SparkSession
 
 from depmine import start_session
-from depmine.catalog import implication, subsets
-from depmine.discovery import testers
-from depmine.operators import buckets, conflicts, graphs, joins, passes, skew
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import shrink_limits
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "2g",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "1",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone with a half-hour offset and summer time exposes any step that shifts times.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.log.level": "ERROR",
     }
-    session = start_session("local[4]", settings)
+    session = start_session("local[*]", settings)
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root: Path) -> str:
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_data(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def medium_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,19 +51,19 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory, small_data: str) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory, small_data: str) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder, like=Path(small_data))
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Shrink every size limit, so that a few rows take the routes that are meant for large and skewed tables."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(skew, "HOT_BYTES", 2_000)
-    monkeypatch.setattr(skew, "MOST_LISTED", 2)
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1_000)
-    monkeypatch.setattr(buckets, "MOST_PARCELS", 0)
-    monkeypatch.setattr(passes, "SEARCHED_FOR_NEWS_BYTES", 0)
-    monkeypatch.setattr(conflicts, "SCREENED_HEAD", 20)
-    monkeypatch.setattr(testers, "DIRECT_WORK", 0)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(graphs, "TASK_EDGES", 6)
-    monkeypatch.setattr(subsets, "MOST_ENUMERATED", 2)
-    monkeypatch.setattr(implication, "CHUNK_RULES", 4)
-    monkeypatch.setattr(implication, "KEYS_PER_TASK", 3)
+    shrink_limits(monkeypatch)
+
+
+@pytest.fixture(params=["as it is", "as if large"])
+def either_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    if request.param == "as if large":
+        shrink_limits(monkeypatch)

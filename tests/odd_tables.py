@@ -17,11 +17,12 @@ import pyarrow.parquet as pq
 from depmine.sources.schemas import ATTRIBUTES
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, 0.0]
-ODD_TEXTS = [None, "", " ", "null", "a", "A", "a ", "a,b", "é", "é", "～", "\U0001f600", "x" * 300]
+ODD_TEXTS = [None, "", " ", "null", "a", "A", "a ", "a,b", "é", "e\u0301", "～", "\U0001f600", "x" * 300]
 ODD_FIELDS = [
     *["", "nan", "12abc", " 5", "5 ", "\t5", "5.", ".5", "1e3", "１２", "1234567890123456789"],
     *["+5.10", "5.100", "-0.0004", "-0", "1234567.0005", "123456789012345678.123456789012345678"],
-    *["2018-02-30T08:15:00", "2018-01-01T24:00:00", "2018-01-01 10:00:00", "2018-01-01T10:00:00Z", "2020-02-29T00:00:00"],
+    *["2018-02-30T08:15:00", "2018-01-01T24:00:00", "2018-01-01 10:00:00", "2018-01-01T10:00:00Z"],
+    "2020-02-29T00:00:00",
 ]
 
 # Around a change to summer time, around midnight at the end of training, and in the last month.
@@ -53,12 +54,24 @@ def write_odd_tables(folder: Path, like: Path, seed: int) -> None:
         pq.write_table(pa.Table.from_pylist(draw.sample(rows, len(rows)), schema), folder / f"{name}.parquet")
 
 
+def write_monthly_files(archive: str, folder: Path, months: list[str] | None = None) -> None:
+    """Turn a table of lines back into the CSV files of some months, or of all."""
+    folder.mkdir(exist_ok=True)
+    for line in pq.read_table(archive).sort_by("line_no").to_pylist():
+        if months is None or line["file_name"][5:7] in months:
+            with open(folder / line["file_name"], "a", encoding="utf-8", newline="") as file:
+                file.write(line["raw_line"] + "\n")
+
+
 def write_empty_tables(folder: Path, like: Path) -> None:
+    """Write the tables of `like` without their rows."""
     for path in like.glob("*.parquet"):
         pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
 
 
 class Draw(Random):
+    """Random choices that now and then replace a usual value by an odd one."""
+
     def odd(self, usual: object, others: list, chance: float = 0.05) -> object:
         return self.choice(others) if self.random() < chance else usual
 
@@ -96,7 +109,7 @@ def as_text(draw: Draw, row: dict) -> dict:
 def lines(draw: Draw) -> list[dict]:
     rows = []
     for name, n_rows in {"2018-01_a.csv": 50, "2018-01_b +%.csv": 30, "2018-02_a.csv": 50, "2018-03_a.csv": 0}.items():
-        end, texts = draw.choice(["", "\r"]), ["﻿" + HEADER]
+        end, texts = draw.choice(["", "\r"]), ["\ufeff" + HEADER]
         for index, row in enumerate(attribute_rows(draw, n_rows)):
             line = ",".join([str(index // 2), *[text or "" for text in as_text(draw, row).values()]])
             texts.append(draw.odd(line, ["", " ", HEADER, line + ",", line[:20], line + "\r", ",,,,,,,,"], 0.15))
@@ -164,7 +177,7 @@ def inspections(draw: Draw) -> list[dict]:
 
 
 def uploads(draw: Draw) -> list[dict]:
-    bodies = ["", "﻿", "a,b", "a,a\n1,2", "a\n1\n\n2\n", "\n1\n", ",b\r\n1,\r\n2,\r", "a,b\n1\n1,2,3\n"]
+    bodies = ["", "\ufeff", "a,b", "a,a\n1,2", "a\n1\n\n2\n", "\n1\n", ",b\r\n1,\r\n2,\r", "a,b\n1\n1,2,3\n"]
     pools = [
         ["1", "+1", "01", "2", "3", ""],
         ["1.5", "1.50", "2", "-0.0", "0", "9007199254740992", "9007199254740993"],
@@ -176,7 +189,7 @@ def uploads(draw: Draw) -> list[dict]:
         names = draw.sample(["a", "A", "b c", "d.e", "`", "é", "～", "\U0001f600", "10", "2"], width)
         columns = [draw.choice(pools) for _ in names]
         rows = [",".join(draw.odd(pool[0], pool, 0.4) for pool in columns) for _ in range(draw.choice([1, 12, 40]))]
-        bodies.append(draw.choice(["", "﻿"]) + draw.choice(["\n", "\r\n"]).join([",".join(names), *rows]))
+        bodies.append(draw.choice(["", "\ufeff"]) + draw.choice(["\n", "\r\n"]).join([",".join(names), *rows]))
     return [{"upload_id": n, "file_name": "same.csv", "body": body} for n, body in enumerate([*bodies, bodies[-3]])]
 
 

@@ -8,9 +8,37 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from depmine import Dependency
+from depmine.catalog import implication, subsets
+from depmine.discovery import testers
+from depmine.operators import buckets, conflicts, graphs, joins, partitions, passes, skew
+
+
+def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Shrink every size limit, so that a few rows take the routes that are meant for large and skewed tables."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(skew, "HOT_BYTES", 2_000)
+    monkeypatch.setattr(skew, "MOST_LISTED", 2)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2_000)
+    monkeypatch.setattr(buckets, "MOST_PARCELS", 0)
+    monkeypatch.setattr(passes, "SEARCHED_FOR_NEWS_BYTES", 0)
+    monkeypatch.setattr(conflicts, "SCREENED_HEAD", 20)
+    monkeypatch.setattr(testers, "DIRECT_WORK", 0)
+    monkeypatch.setattr(partitions, "BYTES_PER_CORE", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(graphs, "TASK_EDGES", 6)
+    monkeypatch.setattr(subsets, "MOST_ENUMERATED", 2)
+    monkeypatch.setattr(implication, "CHUNK_RULES", 4)
+    monkeypatch.setattr(implication, "KEYS_PER_TASK", 3)
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    """One table of a data folder, read without Spark."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -50,7 +78,8 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
 
 def dependencies(found: DataFrame) -> set[Dependency]:
     """The rows of a result with the columns lhs and rhs, none of which may be repeated."""
-    rows = [Dependency.of(row.lhs.split(",") if isinstance(row.lhs, str) else row.lhs, row.rhs) for row in found.collect()]
+    pairs = found.select("lhs", "rhs").collect()
+    rows = [Dependency.of(lhs.split(",") if isinstance(lhs, str) else lhs, rhs) for lhs, rhs in pairs]
     assert len(rows) == len(set(rows))
     return set(rows)
 
@@ -61,6 +90,7 @@ def parse_dependencies(text: str) -> set[Dependency]:
 
 
 def report_lines(folder: Path) -> list[str]:
+    """The lines of a text report."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
 
 

@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pathlib import Path
 
 import pytest
 
 from depmine.cli import JOBS
-from tests.odd_tables import write_empty_tables
-from tests.support import differences, duck
+from tests.support import differences, duck, shrink_limits
+
+# The data folder of each case, and whether to treat its tables as large.
+CASES = {
+    "sensor tables": ("small_data", False),
+    "odd rows": ("odd_data", False),
+    "odd rows as if large": ("odd_data", True),
+    "no rows": ("empty_data", False),
+}
 
 
 def sql_of(name: str) -> str | None:
     return getattr(import_module(JOBS[name].__module__.replace(".jobs", ".sql")), name.upper(), None)
 
 
-def assert_matches_sql(spark, name: str, folder: str) -> None:
-    actual = JOBS[name](spark, folder).toArrow()
-    assert differences(actual, duck(folder).sql(sql_of(name)).to_arrow_table()) == ""
-
-
-every_job = pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-
-
-@pytest.fixture(scope="module")
-def empty_data(tmp_path_factory, small_data):
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_tables(folder, like=Path(small_data))
-    return str(folder)
-
-
-@every_job
-def test_on_the_sensor_tables(spark, name, small_data):
-    assert_matches_sql(spark, name, small_data)
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """The selected jobs, started together: on so few rows each spends most of its time waiting."""
+    fixture, as_if_large = CASES[request.param]
+    folder = request.getfixturevalue(fixture)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(name: str) -> str:
+        return differences(JOBS[name](spark, folder).toArrow(), duck(folder).sql(sql_of(name)).to_arrow_table())
 
-@every_job
-def test_on_odd_rows_by_the_routes_for_large_tables(spark, name, odd_data, as_if_large):
-    assert_matches_sql(spark, name, odd_data)
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        if as_if_large:
+            shrink_limits(monkeypatch)
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_tables_without_rows(spark, name, empty_data):
-    assert_matches_sql(spark, name, empty_data)
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+def test_job_returns_what_its_sql_returns(comparisons, name):
+    assert comparisons[name].result() == ""
