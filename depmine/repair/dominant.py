@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depmine.checking.violations import leading_values, value_counts
 from depmine.criteria import DEFAULT_SHARE
-from depmine.functions.columns import named, present, quoted
+from depmine.functions.columns import aliased, named, present, quoted
 from depmine.operators.joins import Lookup
 from depmine.plans.candidates import Dependency
 from depmine.session import concurrently
