@@ -1,7 +1,7 @@
 """Reasoning with exact dependencies (dataset_id, lhs, rhs), each listed once: covers, closures, keys and designs.
 
-However many dependencies a data set has, no task gets more than a chunk of them. Each chunk is shrunk to a cover,
-and only the covers, whose size depends on the number of columns, are brought together.
+Data sets are worked on in parallel. One with many dependencies is first shrunk chunk by chunk to an equivalent list,
+whose length depends on its number of columns rather than on how much was reported about it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from depmine.functions.names import name_set
 from depmine.kernels import implication
 from depmine.operators.joins import attach
 from depmine.session import core_count, shuffle_width
@@ -29,8 +28,9 @@ RULES = "array<struct<lhs: array<string>, rhs: string>>"
 
 
 def covers(dependencies: DataFrame) -> DataFrame:
-    """A minimal cover per data set (dataset_id, n_used, names, cover): equivalent, with nothing to spare."""
-    return _merged(_chunks(dependencies))
+    """A minimal cover per data set (dataset_id, n_used, cover): equivalent, with nothing to spare."""
+    cover = _apply(implication.cover, RULES, "rules")
+    return _rule_sets(materialise(dependencies)).select("dataset_id", "n_used", cover.alias("cover"))
 
 
 def closures(dependencies: DataFrame) -> DataFrame:
@@ -38,19 +38,21 @@ def closures(dependencies: DataFrame) -> DataFrame:
 
     Columns: dataset_id, lhs, closure, is_superkey.
     """
-    chunks = materialise(_chunks(dependencies))
+    dependencies = materialise(dependencies)
+    sides = _chunks(dependencies).select("dataset_id", "chunk", F.array_distinct("rules.lhs").alias("sides"))
+    work = _dealt(sides.join(_rule_sets(dependencies).hint("merge"), "dataset_id"), "chunk")
+
     result = "array<struct<lhs: array<string>, closure: array<string>>>"
-    reached = _apply(implication.closures, result, "cover", F.array_distinct("rules.lhs"))
-    work = _dealt(chunks.join(_merged(chunks).hint("merge"), "dataset_id"), "chunk")
+    reached = _apply(implication.closures, result, "rules", "sides")
     found = work.select("dataset_id", F.size("names").alias("width"), F.inline(reached))
     return found.withColumn("is_superkey", F.expr("size(closure) = width")).drop("width")
 
 
 def candidate_keys(dependencies: DataFrame) -> DataFrame:
     """All minimal sets of names that determine every name of their data set (dataset_id, key)."""
-    rule_sets = materialise(covers(dependencies))
+    rule_sets = _rule_sets(materialise(dependencies))
     result = "array<struct<key: array<string>, explored: boolean>>"
-    explore = F.inline(_apply(implication.explore_keys, result, "cover", "names", "seeds", F.lit(KEYS_PER_TASK)))
+    explore = F.inline(_apply(implication.explore_keys, result, "rules", "names", "seeds", F.lit(KEYS_PER_TASK)))
 
     keys = materialise(rule_sets.withColumn("seeds", F.array("names")).select("dataset_id", explore))
     while n_open := keys.where("NOT explored").count():
@@ -64,34 +66,42 @@ def candidate_keys(dependencies: DataFrame) -> DataFrame:
 
 def third_normal_form(dependencies: DataFrame) -> DataFrame:
     """A lossless split into tables in third normal form that keeps all dependencies (dataset_id, tables)."""
-    tables = _apply(implication.synthesise, "array<array<string>>", "cover", "names")
-    return covers(dependencies).select("dataset_id", tables.alias("tables"))
+    tables = _apply(implication.synthesise, "array<array<string>>", "rules", "names")
+    return _rule_sets(materialise(dependencies)).select("dataset_id", tables.alias("tables"))
+
+
+def _rule_sets(dependencies: DataFrame) -> DataFrame:
+    """One row per data set (dataset_id, rules, n_used, names); the rules are equivalent to its n_used dependencies."""
+    mentions = dependencies.select("dataset_id", "rhs", F.explode(F.array_append("lhs", F.col("rhs"))).alias("name"))
+    facts = mentions.groupBy("dataset_id").agg(
+        F.expr("int(count_if(name = rhs)) AS n_used"), F.sort_array(F.collect_set("name")).alias("names")
+    )
+    return _listed(_shrunk(dependencies)).join(facts.hint("merge"), "dataset_id")
+
+
+def _shrunk(dependencies: DataFrame) -> DataFrame:
+    """Replace each chunk by its cover, for as long as some data set has several and that halves the largest."""
+    before = math.inf
+    while CHUNK_RULES < (largest := _largest(dependencies)) <= before / 2:
+        kept = _chunks(dependencies).select("dataset_id", F.inline(_apply(implication.cover, RULES, "rules")))
+        dependencies, before = materialise(kept.distinct()), largest
+    return dependencies
+
+
+def _largest(dependencies: DataFrame) -> int:
+    return dependencies.groupBy("dataset_id").count().agg(F.max("count")).collect()[0][0] or 0
 
 
 def _chunks(dependencies: DataFrame) -> DataFrame:
     """The dependencies in lists of about CHUNK_RULES at most (dataset_id, chunk, rules); a left side is in one."""
-    dependencies = materialise(dependencies)
     sizes = dependencies.groupBy("dataset_id").agg(F.ceil(F.count("*") / CHUNK_RULES).alias("n_chunks"))
     sized = attach(dependencies, sizes.where("n_chunks > 1"), ["dataset_id"], "left")
-    placed = sized.withColumn("chunk", F.pmod(F.xxhash64("lhs"), F.coalesce("n_chunks", F.lit(1))))
-    rules = F.collect_list(F.struct("lhs", "rhs"))
-    return _dealt(placed, "chunk").groupBy("dataset_id", "chunk").agg(rules.alias("rules"))
+    return _listed(sized.withColumn("chunk", F.expr("pmod(xxhash64(lhs), coalesce(n_chunks, 1))")), "chunk")
 
 
-def _merged(chunks: DataFrame) -> DataFrame:
-    shrunk = chunks.select(
-        "dataset_id",
-        F.size("rules").alias("n_used"),
-        F.array_union(F.flatten("rules.lhs"), "rules.rhs").alias("names"),
-        _apply(implication.cover, RULES, "rules").alias("cover"),
-    )
-    united = _dealt(shrunk).groupBy("dataset_id").agg(
-        F.sum("n_used").cast("int").alias("n_used"),
-        name_set(F.flatten(F.collect_list("names"))).alias("names"),
-        F.collect_list("cover").alias("parts"),
-    )
-    several = _apply(implication.cover, RULES, F.when(F.size("parts") > 1, F.flatten("parts")))
-    return united.withColumn("cover", F.coalesce(several, F.col("parts")[0])).drop("parts")
+def _listed(dependencies: DataFrame, *keys: str) -> DataFrame:
+    rules = F.collect_list(F.struct("lhs", "rhs"))
+    return _dealt(dependencies, *keys).groupBy("dataset_id", *keys).agg(rules.alias("rules"))
 
 
 def _dealt(rows: DataFrame, *keys: str) -> DataFrame:

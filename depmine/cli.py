@@ -1,4 +1,4 @@
-"""The command line: search or check any table, or run one of the ready-made jobs."""
+"""The command line: search or check any table, clean monthly files, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from depmine.discovery.scoped import discover_by
 from depmine.discovery.search import discover
 from depmine.functions.columns import quoted
 from depmine.functions.names import with_written_lhs
+from depmine.ingest.cleaning import clean_months
 from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency
 from depmine.profiling.columns import text_kinds
 from depmine.session import start_session
@@ -74,6 +75,10 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return with_written_lhs(measure(df, [Dependency.of(options.lhs, options.rhs)], options.share))
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return clean_months(spark, options.input, options.months, options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return JOBS[options.job](spark, options.data_dir, **({"output": options.output} if options.output else {}))
 
@@ -110,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--rhs", required=True, metavar="COLUMN")
     check.set_defaults(action=_check)
 
+    clean = commands.add_parser("clean", parents=[common], help="clean monthly sensor files into a table by month")
+    clean.add_argument("input", help="the folder with files such as 2018-03_air_000.csv")
+    clean.add_argument("output", help="the cleaned table; months that it has already are replaced")
+    clean.add_argument("--months", nargs="+", metavar="MM", help="default: all")
+    clean.set_defaults(action=_clean)
+
     run = commands.add_parser("run", parents=[common], help="run a ready-made job on the sensor network's tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'depmine jobs'")
     run.add_argument("data_dir", help="the folder with one <table>.parquet per table")

@@ -20,12 +20,14 @@ class Implications:
             self.add(frozenset(rule["lhs"]), rule["rhs"])
 
     def add(self, lhs: Names, rhs: str) -> None:
+        """Take in one more dependency."""
         if lhs not in self.targets:
             for name in lhs:
                 self._sides_with[name].append(lhs)
         self.targets.setdefault(lhs, set()).add(rhs)
 
     def rules(self) -> list[tuple[Names, str]]:
+        """All dependencies, as pairs."""
         return [(lhs, rhs) for lhs, targets in self.targets.items() for rhs in sorted(targets)]
 
     def closure(self, names: Iterable[str], enough: Names | None = None) -> set[str]:
@@ -40,6 +42,7 @@ class Implications:
         return reached
 
     def implies(self, lhs: Iterable[str], goal: Names) -> bool:
+        """Whether `lhs` determines every name of the goal."""
         return goal <= self.closure(lhs, goal)
 
     def narrowed(self, lhs: Names, goal: Names) -> Names:
@@ -66,6 +69,7 @@ def cover(rules: Sequence[dict]) -> list[dict]:
 
 
 def closures(rules: Sequence[dict], sides: Sequence[list[str]]) -> list[dict]:
+    """Each of the left sides with its closure."""
     known = Implications(rules)
     return [{"lhs": lhs, "closure": sorted(known.closure(lhs))} for lhs in sides]
 
@@ -75,7 +79,7 @@ def explore_keys(rules: Sequence[dict], names: list[str], seeds: Sequence[list[s
 
     All seeds are explored, and further keys while the budget lasts. Once every known key is, there is no other.
     """
-    known, everything = Implications(rules), frozenset(names)
+    known, everything = Implications(cover(rules)), frozenset(names)
     keys = [known.narrowed(frozenset(seed), everything) for seed in seeds]
     tried, n_explored = set(keys), 0
     while n_explored < min(len(keys), max(budget, len(seeds))):
@@ -88,9 +92,9 @@ def explore_keys(rules: Sequence[dict], names: list[str], seeds: Sequence[list[s
     return [{"key": sorted(key), "explored": number < n_explored} for number, key in enumerate(keys)]
 
 
-def synthesise(minimal_cover: Sequence[dict], names: list[str]) -> list[list[str]]:
+def synthesise(rules: Sequence[dict], names: list[str]) -> list[list[str]]:
     """Tables in third normal form: one per left side, and one for a key if none holds one (Bernstein, 1976)."""
-    known, everything = Implications(minimal_cover), frozenset(names)
+    known, everything = Implications(cover(rules)), frozenset(names)
     tables = {lhs | targets for lhs, targets in known.targets.items()}
     if not any(known.implies(table, everything) for table in tables):
         tables.add(known.narrowed(everything, everything))
@@ -98,10 +102,10 @@ def synthesise(minimal_cover: Sequence[dict], names: list[str]) -> list[list[str
 
 
 def row_wise(function: Callable, result: pa.DataType) -> Callable:
-    """The function applied to each row of Arrow columns; null where its first argument is."""
+    """The function applied to each row of Arrow columns."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         rows = zip(*[column.to_pylist() for column in columns])
-        return pa.array([None if row[0] is None else function(*row) for row in rows], result)
+        return pa.array([function(*row) for row in rows], result)
 
     return apply

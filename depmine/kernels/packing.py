@@ -17,14 +17,19 @@ def combine(batches: Iterable[pa.RecordBatch], needs: Mapping[str, Sequence[str]
 
     `needs` names the columns with bucket numbers, null for rows that stay out, and the columns that their buckets need.
     """
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for bucket, columns in needs.items():
+        alike.setdefault(tuple(columns), []).append(bucket)
+
     for chunk in _chunks(batches):
-        for bucket, columns in needs.items():
-            rows = chunk.select([bucket, *columns, TAG]).rename_columns({bucket: "bucket"})
-            if rows["bucket"].null_count:
-                rows = rows.filter(rows["bucket"].is_valid())
-            if len(rows):
-                distinct = rows.group_by(["bucket", *columns], use_threads=False).aggregate([(TAG, merge)])
-                yield distinct.rename_columns({f"{TAG}_{merge}": TAG})
+        for columns, buckets in alike.items():
+            distinct = chunk.group_by([*buckets, *columns], use_threads=False).aggregate([(TAG, merge)])
+            for bucket in buckets:
+                rows = distinct.select([bucket, *columns, f"{TAG}_{merge}"]).rename_columns(["bucket", *columns, TAG])
+                if not rows["bucket"].null_count:
+                    yield rows
+                elif len(selected := rows.filter(rows["bucket"].is_valid())):
+                    yield selected
 
 
 def as_rows(tables: Iterable[pa.Table], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depmine.functions.columns import NESTED_TYPES, quoted
+from depmine.functions.columns import quoted
 from depmine.session import core_count, shuffle_width
 
 # Spark reads files in pieces of 4 MB or more, so a table with less than this per core leaves most cores idle.
@@ -22,11 +22,7 @@ def is_small(df: DataFrame) -> bool:
 
 def spread(df: DataFrame) -> DataFrame:
     """A small table dealt out to all cores. A large one is left as it is."""
-    if not is_small(df):
-        return df
-    # Hashing is cheaper than dealing in turn, for which Spark sorts the rows first.
-    hashable = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NESTED_TYPES)]
-    return df.repartition(core_count(df.sparkSession), *hashable)
+    return df.repartition(core_count(df.sparkSession)) if is_small(df) else df
 
 
 def weighted_rows(df: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: tuple[str, Column] | None = None) -> None:
-        """`partition` gives the name of the partition folders and the text value by which rows go to them."""
+        """`partition` gives the name of the partition folders and the text value by which rows are written to them."""
         self.spark = spark
         self.partition = partition
         self._root = Folder(spark, path)
@@ -83,11 +83,9 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _places(self, partitions: Sequence[str] | None) -> list[str]:
-        if self.partition is None:
-            return ["."]
-        prefix = f"{self.partition[0]}="
-        places = [name for name in self._root.names() if name.startswith(prefix)]
-        return [name for name in places if partitions is None or unquote(name.removeprefix(prefix)) in partitions]
+        """The folders that hold writes: those of the partitions, or the table's own if it has none."""
+        places = [name for name in self._root.names() if "=" in name and not name.startswith("write=")]
+        return [name for name in places if partitions is None or unquote(name.split("=")[1]) in partitions] or ["."]
 
     def _commits(self) -> list[Commit]:
         return [Commit(*name.split(".", 3)) for name in self._markers.names() if name[0].isdigit()]

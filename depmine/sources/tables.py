@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from depmine.sources.store import StoredTable
+
 Source = DataFrame | str
 
 CATALOG_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}")
@@ -35,14 +37,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_source(spark: SparkSession, source: Source, infer: bool = False) -> DataFrame:
-    """A DataFrame, a CSV path, a table or view name, or a Parquet path. `infer` applies to CSV only."""
+    """A DataFrame, a CSV path, a table or view name, or the path of a stored or Parquet table. `infer` is for CSV."""
     if isinstance(source, DataFrame):
         return source
     if source.lower().endswith(CSV_SUFFIXES):
         return read_csv(spark, source, infer=infer)
     if CATALOG_NAME.fullmatch(source) and not source.endswith(".parquet") and spark.catalog.tableExists(source):
         return spark.table(source)
-    return spark.read.parquet(source)
+    stored = StoredTable(spark, source)
+    return stored.read() if stored.exists() else spark.read.parquet(source)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from depmine.cli import JOBS, main
+from tests.odd_tables import HEADER
 from tests.support import report_lines
 
 
@@ -32,6 +33,14 @@ def test_check_saves_its_measures(spark, export, tmp_path):
     assert (measures.lhs, measures.n_violating, measures.row_share) == ("site", 1, 0.75)
 
 
+def test_a_month_that_was_cleaned_twice_is_read_once(spark, tmp_path):
+    (tmp_path / "2018-01_a.csv").write_text(f"{HEADER}\n0,1,2,3,4,2018-01-01T00:00:00,5,6,7\n")
+    for _ in range(2):
+        main(["clean", str(tmp_path / "2018-01_a.csv"), str(tmp_path / "cleaned"), "--months", "01"])
+    main(["check", str(tmp_path / "cleaned"), "--lhs", "lat", "--rhs", "lon", "--save", str(tmp_path / "saved")])
+    assert spark.read.parquet(str(tmp_path / "saved")).first().n_rows == 1
+
+
 def test_run_prints_the_result_of_a_job(spark, small_data, capsys):
     main(["run", "single_dependency_check", small_data])
     assert "n_violating" in capsys.readouterr().out

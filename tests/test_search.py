@@ -8,8 +8,9 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from depmine import Delta, Dependency, Exact, Soft, discover, discover_by, discover_keys
+from depmine import Delta, Dependency, Exact, Soft, discover, discover_by, discover_keys, discover_where
 from depmine.criteria import NULL_POLICIES
 from depmine.sources.tables import read_csv, small_table
 from tests import brute_force
@@ -133,6 +134,15 @@ def test_all_column_types(spark):
     assert dependencies(discover(df, Delta())) == brute_force.discover(rows, df.columns, Delta(), df.columns[:5])
 
 
+def test_a_group_test_of_ones_own(example):
+    def one_value(rhs):
+        return F.min(rhs) == F.max(rhs)
+
+    assert dependencies(discover_where(example, one_value)) == parse_dependencies(EXACT)
+    steady = discover_where(example, lambda rhs: F.stddev(rhs) < 0.06, targets=["N1"], max_lhs=1)
+    assert dependencies(steady) == parse_dependencies("I1->N1 S1->N1 N2->N1")
+
+
 def test_keys_count_repeated_rows_once(spark):
     df = small_table(spark, [(1, 1, "x"), (1, 1, "x"), (1, 2, "x"), (2, 1, None)], "a int, b int, c string")
     assert sorted(row.key for row in discover_keys(df).collect()) == [["a", "b"], ["b", "c"]]
