@@ -16,7 +16,8 @@ from pyspark.sql.types import DataType
 
 from depmine.kernels import implication
 from depmine.operators.joins import attach
-from depmine.session import core_count, shuffle_width
+from depmine.operators.partitions import task_count
+from depmine.session import core_count
 from depmine.sources.workspace import materialise
 
 CHUNK_RULES = 2_000
@@ -105,8 +106,7 @@ def _listed(dependencies: DataFrame, *keys: str) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    """These rows are small but costly, so Spark must not merge their partitions by size."""
-    return rows.repartition(shuffle_width(rows.sparkSession), "dataset_id", *keys)
+    return rows.repartition(task_count(rows), "dataset_id", *keys)
 
 
 def _apply(function: Callable, result: str, *arguments: Column | str) -> Column:

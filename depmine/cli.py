@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the start of its result."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "jobs":

@@ -58,6 +58,7 @@ class Soft:
 
     @property
     def monotone(self) -> bool:
+        """Splitting a group that passes can leave a part that does not."""
         return self.weighted or self.share == 1
 
 

@@ -183,7 +183,9 @@ def per_column_delta_discovery(
 
 def unbounded_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the minimal exact dependencies among the inspections' categories, with left sides of any size."""
-    found = discover(load(spark, data_dir, "inspections").select(*INSPECTION_CATEGORIES), max_lhs=None)
+    # Categories have few combinations however many rows there are, so one scan leaves a small table to search.
+    combinations = materialise(load(spark, data_dir, "inspections").select(*INSPECTION_CATEGORIES).distinct())
+    found = discover(combinations, max_lhs=None)
     return with_written_lhs(found.withColumn("lhs_size", F.size("lhs")))
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.criteria import Criterion, Delta, Exact, Soft
-from depmine.discovery.search import checked_size, dependency_list, dependency_table, examined_columns
+from depmine.discovery.search import checked_size, dependency_list, dependency_table, examined_columns, search
 from depmine.discovery.testers import Tester, screen_fraction, tester_for
 from depmine.functions.columns import constant, named, pick
-from depmine.operators.conflicts import ConflictFinder
 from depmine.operators.passes import CheckPass
 from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates, columns_of
+from depmine.plans.frontier import Frontier
 from depmine.session import concurrently
 from depmine.sources.workspace import materialise
 
@@ -70,9 +70,9 @@ def drift(df: DataFrame, period: str, wanted: Sequence[Dependency]) -> DataFrame
     summary = materialise(periods.agg(F.count_if("holds").alias("n_held"), failed.alias("failed")).where("n_held > 0"))
 
     if steady := dependency_list(summary.where(F.size("failed") == 0)):
-        finder = ConflictFinder(df, columns_of(steady), Exact())
-        refuted = finder.refutations(CheckPass(finder.table, steady))
-        steady = [candidate for candidate in steady if candidate not in refuted]
+        columns, max_lhs = columns_of(steady), max(len(candidate.lhs) for candidate in steady)
+        minimal = search(tester_for(df, columns, Exact()), Frontier(columns, steady), max_lhs)
+        steady = [candidate for candidate in steady if candidate.follows_from(minimal)]
     marked = dependency_table(df.sparkSession, steady).withColumn("holds_overall", F.lit(True))
     return summary.join(marked, ["lhs", "rhs"], "left").fillna({"holds_overall": False})
 

@@ -30,6 +30,8 @@ def discover(
 
     Left sides have one to `max_lhs` columns, or any number if it is None. With `minimal`, a dependency is
     left out if it also holds for a part of its left side. In a table without rows everything holds.
+
+    The table is read a few times. Store or checkpoint one that is costly to compute or, like a bare limit, may change.
     """
     found = find_dependencies(df, criterion, exclude=exclude, max_lhs=max_lhs, minimal=minimal)
     return dependency_table(df.sparkSession, found)

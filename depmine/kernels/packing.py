@@ -9,11 +9,22 @@ import pyarrow as pa
 
 from depmine.kernels.buckets import TAG
 
-CHUNK_BYTES = 8 << 20
 
+def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables of about this size."""
+    chunk, n_bytes = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= chunk_bytes:
+            yield pa.Table.from_batches(chunk)
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield pa.Table.from_batches(chunk)
 
-def combine(batches: Iterable[pa.RecordBatch], needs: Mapping[str, Sequence[str]], merge: str) -> Iterator[pa.Table]:
-    """Per chunk of input and pivot, the distinct rows with their `bucket`; their tags are combined by `merge`.
+
+def combine(chunks: Iterable[pa.Table], needs: Mapping[str, Sequence[str]], merge: str) -> Iterator[pa.Table]:
+    """Per chunk and pivot, the distinct rows with their `bucket`; their tags are combined by `merge`.
 
     `needs` names the columns with bucket numbers, null for rows that stay out, and the columns that their buckets need.
     """
@@ -21,7 +32,7 @@ def combine(batches: Iterable[pa.RecordBatch], needs: Mapping[str, Sequence[str]
     for bucket, columns in needs.items():
         alike.setdefault(tuple(columns), []).append(bucket)
 
-    for chunk in _chunks(batches):
+    for chunk in chunks:
         for columns, buckets in alike.items():
             distinct = chunk.group_by([*buckets, *columns], use_threads=False).aggregate([(TAG, merge)])
             for bucket in buckets:
@@ -52,23 +63,14 @@ def unpack(packed: pa.Table) -> pa.Table:
     """The rows of one bucket, from either form."""
     if "parcel" not in packed.column_names:
         return packed
-    return pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in packed["parcel"])
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    chunk, n_bytes = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= CHUNK_BYTES:
-            yield pa.Table.from_batches(chunk)
-            chunk, n_bytes = [], 0
-    if chunk:
-        yield pa.Table.from_batches(chunk)
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    streams = (pa.ipc.open_stream(parcel.as_buffer(), options=options) for parcel in packed["parcel"])
+    return pa.concat_tables(stream.read_all() for stream in streams)
 
 
 def _serialised(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows)
     return sink.getvalue().to_pybytes()

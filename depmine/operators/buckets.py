@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,14 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from depmine.functions.columns import aliased
 from depmine.kernels.buckets import TAG, Bucket, Checks
 from depmine.kernels.checks import Kernel, tabulate
-from depmine.kernels.packing import as_parcels, as_rows, combine, unpack
+from depmine.kernels.packing import as_parcels, as_rows, combine, in_chunks, unpack
 from depmine.operators.filters import filter_in_place
 from depmine.session import core_count, shuffle_width
 
 BUCKET_BYTES = 8 << 20
 
-# Rows cross the shuffle fastest in columnar parcels. With more buckets than this, a parcel would hold too few.
-MOST_PARCELS = 2_000
+# Rows cross the shuffle fastest in columnar parcels, one per bucket, that a map task cuts from a chunk of its input.
+# With more buckets than MOST_PARCELS even the largest chunk would leave them nearly empty, and rows travel one by one.
+PARCEL_BYTES = 256 << 10
+CHUNK_BYTES = 32 << 20
+MOST_PARCELS = 4_000
 PARCEL_SCHEMA = "bucket int, parcel binary"
 
 
@@ -67,10 +71,11 @@ def _packed(rows: DataFrame, bucketings: Sequence[Bucketing], n_buckets: int, me
     used = [*sorted(set().union(*needs.values())), TAG]
 
     placed = filter_in_place(rows.select(*used, *aliased(numbers)), F.isnotnull(F.coalesce(*numbers)))
-    if n_buckets <= MOST_PARCELS:
-        return placed.mapInArrow(lambda batches: as_parcels(combine(batches, needs, merge)), PARCEL_SCHEMA)
 
-    cells = [T.StructField(name, rows.schema[name].dataType) for name in used]
-    schema = T.StructType([T.StructField("bucket", T.IntegerType()), *cells])
-    arrow_schema = to_arrow_schema(schema)
-    return placed.mapInArrow(lambda batches: as_rows(combine(batches, needs, merge), arrow_schema), schema)
+    schema, form = PARCEL_SCHEMA, as_parcels
+    if n_buckets > MOST_PARCELS:
+        cells = [T.StructField(name, rows.schema[name].dataType) for name in used]
+        schema = T.StructType([T.StructField("bucket", T.IntegerType()), *cells])
+        form = partial(as_rows, schema=to_arrow_schema(schema))
+    chunk_bytes = min(n_buckets * PARCEL_BYTES, CHUNK_BYTES)
+    return placed.mapInArrow(lambda batches: form(combine(in_chunks(batches, chunk_bytes), needs, merge)), schema)

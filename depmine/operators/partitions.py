@@ -25,7 +25,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(core_count(df.sparkSession)) if is_small(df) else df
 
 
+def task_count(df: DataFrame) -> int:
+    """How many tasks to give rows that are costly for their size, where Spark's own choice by size would be too few."""
+    return core_count(df.sparkSession) if is_small(df) else shuffle_width(df.sparkSession)
+
+
 def weighted_rows(df: DataFrame) -> DataFrame:
     """Each distinct row with its number of copies as WEIGHT, so that later work follows the distinct rows only."""
     counted = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(WEIGHT))
-    return counted.repartition(shuffle_width(df.sparkSession))
+    return counted.repartition(task_count(df))

@@ -34,8 +34,8 @@ LOPSIDED_SHARE = 0.2
 # Wider candidates multiply the hot rows, so a pivot looks ahead only if it has less than this share of them.
 LOOK_AHEAD_HOT_SHARE = 0.01
 
-# In a smaller table, checking all groups is faster than finding those with new rows.
-SEARCHED_FOR_NEWS_BYTES = 1 << 30
+# Up to this size, shuffling more rows or columns is faster than running any further job to avoid it.
+SMALL_TABLE_BYTES = 64 << 20
 
 # From distinct tagged rows and some candidates to a result, in which `candidate` is the position in that list.
 Aggregation = Callable[[DataFrame, Sequence[Dependency]], DataFrame]
@@ -67,8 +67,8 @@ class CheckPass:
         self._pivots: list[Pivot] = []
 
         assigned = assign_pivots(list(dict.fromkeys(wanted)), self._suitable_pivots)
-        cool = [name for name in assigned if self._hot_share(name) < LOOK_AHEAD_HOT_SHARE]
-        for name, candidates in look_ahead(assigned, self._finest_first(cool), widen_to).items():
+        affordable = {name: self._affordable_columns(name, assigned[name]) for name in self._finest_first(assigned)}
+        for name, candidates in look_ahead(assigned, affordable, widen_to).items():
             self._pivots.append(Pivot(name, list(map(table.plain, candidates)), len(self.candidates)))
             self.candidates += candidates
 
@@ -108,6 +108,13 @@ class CheckPass:
         fewest = min(map(drawbacks, names))
         return [name for name in names if drawbacks(name) == fewest]
 
+    def _affordable_columns(self, pivot: str, candidates: Sequence[Dependency]) -> list[str]:
+        """The columns that a pivot may look ahead with. One that needs few keeps to them, so that its rows combine."""
+        own, every = columns_of(candidates), list(self.table.left)
+        if self._hot_share(pivot) >= LOOK_AHEAD_HOT_SHARE:
+            return []
+        return every if self.table.skew.n_bytes <= SMALL_TABLE_BYTES or 2 * len(own) > len(every) else own
+
     def _finest_first(self, names: Iterable[str]) -> list[str]:
         return sorted(names, key=lambda name: (-self._skews[name].n_sampled_values, name))
 
@@ -119,7 +126,7 @@ class CheckPass:
     def _routes(self, rows: DataFrame, pivot: str) -> tuple[DataFrame, Column, Column]:
         """The rows with what it takes to tell which go to the pivot's buckets and which to the aggregation."""
         selected = in_hash_slice([pivot], self._fraction)
-        if self.table.news is not None and self.table.skew.n_bytes >= SEARCHED_FOR_NEWS_BYTES:
+        if self.table.news is not None and self.table.skew.n_bytes > SMALL_TABLE_BYTES:
             values = Lookup(self.table.news.selectExpr(pivot, f"true AS {pivot}_is_new").distinct(), [pivot])
             if values.is_small():
                 rows, selected = values.join(rows, "left"), selected & F.isnotnull(f"{pivot}_is_new")

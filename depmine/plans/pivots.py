@@ -7,9 +7,9 @@ serve all candidates.
 from __future__ import annotations
 
 from collections import Counter, deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from depmine.plans.candidates import Dependency, columns_of
+from depmine.plans.candidates import Dependency
 
 # The most candidates that a pass takes along beyond those that it was asked for.
 LOOK_AHEAD = 5_000
@@ -29,17 +29,16 @@ def assign_pivots(
 
 
 def look_ahead(
-    assigned: Mapping[str, Sequence[Dependency]], pivots: Iterable[str], max_lhs: int
+    assigned: Mapping[str, Sequence[Dependency]], columns: Mapping[str, Sequence[str]], max_lhs: int
 ) -> dict[str, list[Dependency]]:
-    """Give these pivots the wider candidates that need no further column, nearest first.
+    """Add the wider candidates that each pivot can form from its `columns`, nearest first.
 
     They are tested only in the groups where a narrower one fails. That costs little and often saves the next pass.
     """
     widened = {pivot: list(candidates) for pivot, candidates in assigned.items()}
-    columns = {pivot: columns_of(candidates) for pivot, candidates in assigned.items()}
     listed = {candidate for candidates in assigned.values() for candidate in candidates}
     most = len(listed) + LOOK_AHEAD
-    queue = deque((pivot, candidate) for pivot in pivots for candidate in assigned[pivot])
+    queue = deque((pivot, candidate) for pivot in columns for candidate in assigned[pivot])
     while queue and len(listed) < most:
         pivot, candidate = queue.popleft()
         if len(candidate.lhs) >= max_lhs:

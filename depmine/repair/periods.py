@@ -19,7 +19,7 @@ def value_periods(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
     to number them and to join the runs that continue past midnight.
     """
     rows = df.where(present([key, time, value])).select(*map(quoted, [key, time, value])).toDF("key", "time", "value")
-    runs = materialise(_daily_runs(rows))
+    runs = materialise(_daily_runs(rows.withColumn("day", F.col("time").cast("date"))))
     days = runs.groupBy("key", "day").agg(
         F.count("*").alias("n_runs"),
         F.min_by("value", "run").alias("first_value"),
@@ -30,14 +30,25 @@ def value_periods(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
     started = days.withColumn("n_started", F.col("n_runs") - continues)
     offsets = started.select("key", "day", (F.sum("n_started").over(history) - F.col("n_runs")).alias("offset"))
 
-    numbered = attach(runs, offsets.where("offset > 0"), ["key", "day"], "left")
-    periods = numbered.groupBy("key", F.expr("run + coalesce(offset, 0)"), "value")
+    # A day has no more runs than instants, so not even a hot key skews this join.
+    numbered = runs.join(offsets.hint("merge"), ["key", "day"])
+    periods = numbered.groupBy("key", F.expr("run + offset"), "value")
     summary = periods.agg(F.min("first_ts"), F.max("last_ts"), F.sum("n_rows"))
     return summary.toDF(key, "period_no", value, "first_ts", "last_ts", "n_rows")
 
 
 def _daily_runs(rows: DataFrame) -> DataFrame:
-    instants = rows.groupBy("key", "time", "value").count().withColumn("day", F.col("time").cast("date"))
+    """A day with one value is one run. Only the rows of the few other days are shuffled and sorted."""
+    summary = ["min(value) AS value", "min(time) AS first_ts", "max(time) AS last_ts", "count(*) AS n_rows"]
+    days = rows.groupBy("key", "day").agg(*map(F.expr, summary), F.expr("min(value) < max(value) AS changes"))
+    days = materialise(days)
+    steady = days.where("NOT changes").drop("changes").withColumn("run", F.lit(1))
+    changing = attach(rows, days.where("changes").select("key", "day"), ["key", "day"], "left_semi")
+    return steady.unionByName(_sorted_runs(changing))
+
+
+def _sorted_runs(rows: DataFrame) -> DataFrame:
+    instants = rows.groupBy("key", "day", "time", "value").count()
     day = Window.partitionBy("key", "day").orderBy("time", "value")
     marked = instants.withColumn("starts", ~F.col("value").eqNullSafe(F.lag("value").over(day)))
     numbered = marked.withColumn("run", F.count_if("starts").over(day.rowsBetween(Window.unboundedPreceding, 0)))

@@ -38,6 +38,7 @@ def half_even(number: str, decimals: int) -> str:
 
 
 def union(selects: Sequence[str]) -> str:
+    """All rows of the queries."""
     return "\nUNION ALL ".join(selects)
 
 

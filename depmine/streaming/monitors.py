@@ -71,7 +71,10 @@ class ExactMonitor(StreamJob):
 
 
 class ViolationAlerts(StreamJob):
-    """Raises one alert for each further value that a key shows after its first, in order of arrival and id."""
+    """Raises one alert for each further value that a key shows after its first, in order of arrival and id.
+
+    The state has one row per pair of key and value, however many deliveries there are; every batch gets all of it.
+    """
 
     output_mode = "complete"
 
@@ -98,7 +101,10 @@ class ViolationAlerts(StreamJob):
 
 
 class SoftMonitor(StreamJob):
-    """Keeps the commonest right value of each left-hand group, and whether it has the required share."""
+    """Keeps the commonest right value of each left-hand group, and whether it has the required share.
+
+    A new delivery changes the shares of all values in its group, so every batch gets all counts, one per pair.
+    """
 
     output_mode = "complete"
 

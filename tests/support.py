@@ -25,7 +25,7 @@ def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "MOST_LISTED", 2)
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 2_000)
     monkeypatch.setattr(buckets, "MOST_PARCELS", 0)
-    monkeypatch.setattr(passes, "SEARCHED_FOR_NEWS_BYTES", 0)
+    monkeypatch.setattr(passes, "SMALL_TABLE_BYTES", -1)
     monkeypatch.setattr(conflicts, "SCREENED_HEAD", 20)
     monkeypatch.setattr(testers, "DIRECT_WORK", 0)
     monkeypatch.setattr(partitions, "BYTES_PER_CORE", 0)

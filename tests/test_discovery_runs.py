@@ -70,7 +70,7 @@ def test_stored_findings_are_not_reused_for_other_rows_or_parameters(spark, tmp_
 
 
 def test_appended_batches_give_the_findings_of_all_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(passes, "SEARCHED_FOR_NEWS_BYTES", 0)
+    monkeypatch.setattr(passes, "SMALL_TABLE_BYTES", -1)
     seen, findings = list(ROWS), StoredFindings(spark, str(tmp_path))
     findings.start(small_table(spark, seen, SCHEMA))
     for name, batch in {"first": [(0, 7, 9, 1)], "second": [(3, 2, 9, None), (8, 8, 8, 8)]}.items():

@@ -80,7 +80,7 @@ def test_every_agreement_is_a_real_conflict(rows):
 def test_parcels_give_back_the_counted_rows_of_each_bucket(rows):
     batches = pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(rows[0], pa.int32()))).to_batches(3)
     received, expected = Counter(), Counter()
-    for parcels in packing.as_parcels(packing.combine(batches, {"a": ["b"]}, "sum")):
+    for parcels in packing.as_parcels(packing.combine(packing.in_chunks(batches, 100), {"a": ["b"]}, "sum")):
         for position, bucket in enumerate(parcels["bucket"].to_pylist()):
             for row in packing.unpack(pa.table(parcels.slice(position, 1))).to_pylist():
                 received[bucket, row["b"]] += row["tag"]

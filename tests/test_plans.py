@@ -37,8 +37,8 @@ def test_candidates_share_a_pivot_where_they_can():
     assert {pivot: len(served) for pivot, served in assigned.items()} == {"t": 3, "a": 1}
 
 
-def test_looking_ahead_needs_no_further_column_and_repeats_no_candidate():
+def test_looking_ahead_keeps_to_the_given_columns_and_repeats_no_candidate():
     assigned = {"a": sorted(parse_dependencies("a->b a->c")), "b": sorted(parse_dependencies("b->d a,b->c"))}
-    widened = look_ahead(assigned, ["a"], max_lhs=2)
+    widened = look_ahead(assigned, {"a": "abc"}, max_lhs=2)
     assert set(widened["a"]) == parse_dependencies("a->b a->c a,c->b")
     assert widened["b"] == assigned["b"]

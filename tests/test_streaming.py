@@ -34,7 +34,7 @@ def expected(folder: str, job):
 
 @pytest.mark.parametrize("job", FEED_JOBS)
 def test_a_feed_in_parts_with_a_crash_gives_the_result_of_the_whole(spark, odd_data, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(passes, "SEARCHED_FOR_NEWS_BYTES", 0)
+    monkeypatch.setattr(passes, "SMALL_TABLE_BYTES", -1)
     feed, inbox = pq.read_table(table_path(odd_data, "reading_feed")), tmp_path / "reading_feed.parquet"
     pq.write_table(pq.read_table(table_path(odd_data, "readings")), tmp_path / "readings.parquet")
     inbox.mkdir()
