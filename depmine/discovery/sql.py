@@ -23,6 +23,7 @@ from depmine.sql_parts import (
     decimal,
     failing_if,
     half_even,
+    is_nan,
     minimal,
     parsed,
     union,
@@ -292,7 +293,7 @@ CLEANING_EFFECT = f"""
 WITH versions AS (
     SELECT 'raw' AS version, * FROM readings
     UNION ALL SELECT 'clean', * REPLACE ({_rounded_coordinate("lat")}, {_rounded_coordinate("lon")}) FROM readings
-    WHERE {" AND ".join(f"readings.{name}::VARCHAR NOT LIKE '%nan'" for name in ATTRIBUTES)}
+    WHERE NOT ({" OR ".join(is_nan(f"readings.{name}") for name in ATTRIBUTES)})
 ),
 {candidate_cells("versions", ATTRIBUTES, scope="version")}, {FAILING_EXACT},
 {minimal("SELECT unnest(['raw', 'clean']) AS scope")}

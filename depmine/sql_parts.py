@@ -26,6 +26,11 @@ def decimal(number: str) -> str:
     return f"CASE WHEN isfinite({number}) THEN CAST(CAST({number} AS VARCHAR) AS DECIMAL(37, 18)) END"
 
 
+def is_nan(number: str) -> str:
+    """DuckDB may fold its own isnan to false, trusting Parquet statistics that leave NaN out."""
+    return f"({number}::VARCHAR LIKE '%nan')"
+
+
 def double(number: str) -> str:
     """The double nearest to a decimal."""
     return f"CAST(CAST({number} AS VARCHAR) AS DOUBLE)"

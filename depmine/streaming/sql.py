@@ -2,7 +2,7 @@
 
 from depmine.ingest.sql import RECORDS
 from depmine.sources.schemas import ATTRIBUTES
-from depmine.sql_parts import candidate_cells, decimal
+from depmine.sql_parts import candidate_cells, decimal, is_nan
 
 _DELIVERIES = "deliveries AS (SELECT DISTINCT ON (delivery_id) * FROM reading_feed)"
 
@@ -50,11 +50,11 @@ GROUP BY 1, 2
 STREAM_HISTORY_GATE = f"""
 WITH {_DELIVERIES},
 mapping AS (
-    SELECT location_id, min(lon) AS expected_lon FROM readings WHERE NOT isnan(lon)
+    SELECT location_id, min(lon) AS expected_lon FROM readings WHERE NOT {is_nan("lon")}
     GROUP BY location_id HAVING count(DISTINCT lon) = 1
 )
 SELECT delivery_id, expected_lon,
-    CASE WHEN location_id IS NULL OR lon IS NULL OR isnan(lon) THEN 'incomplete'
+    CASE WHEN location_id IS NULL OR lon IS NULL OR {is_nan("lon")} THEN 'incomplete'
         WHEN expected_lon IS NULL THEN 'unknown' WHEN lon = expected_lon THEN 'ok' ELSE 'conflict' END AS verdict
 FROM deliveries LEFT JOIN mapping USING (location_id)
 """
