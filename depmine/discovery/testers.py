@@ -91,15 +91,15 @@ class ShareTester:
 
     def examine(self, pending: Sequence[Dependency], max_lhs: int) -> None:
         """Screen the candidates that are new if that is worth a pass; else measure all."""
-        if unseen := [each for each in pending if each not in self.ceilings and not self._criterion.weighted]:
-            fraction = screen_fraction(self.table, len(CheckPass(self.table, unseen, widen_to=max_lhs).candidates))
-            if fraction < 1:
-                screen = CheckPass(self.table, unseen, widen_to=max_lhs, fraction=fraction)
-                self.ceilings = self._shares(screen) | self.ceilings
-                return
-        shares = self._shares(CheckPass(self.table, pending, widen_to=max_lhs))
-        self.ceilings |= shares
-        self.measured.update(shares)
+        full_pass = CheckPass(self.table, pending, widen_to=max_lhs)
+        unseen = [candidate for candidate in pending if candidate not in self.ceilings]
+        fraction = screen_fraction(self.table, len(full_pass.candidates))
+        if unseen and fraction < 1 and not self._criterion.weighted:
+            screen = CheckPass(self.table, unseen, widen_to=max_lhs, fraction=fraction)
+            self.ceilings = self._shares(screen) | self.ceilings
+        else:
+            self.ceilings |= self._shares(full_pass)
+            self.measured.update(full_pass.candidates)
 
     def judge(self, frontier: Frontier, share: float) -> None:
         """Tell a frontier what is known so far at its threshold."""

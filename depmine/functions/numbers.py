@@ -63,8 +63,10 @@ def rounded(value: Column, decimals: int) -> Column:
 
 
 def fixed_point_text(value: Column, decimals: int) -> Column:
-    """A decimal as text with thousands commas, rounded half-even, and without a sign on zero."""
-    return F.format_number(F.bround(value, decimals), decimals)
+    """A decimal as text with thousands commas, rounded half-even to at most six decimals, with no sign on zero."""
+    # format_number is slow, and needed only where there is a comma to place.
+    near = F.bround(value, decimals)
+    return F.when(F.abs(value) < 999, near.cast("string")).otherwise(F.format_number(near, decimals))
 
 
 def _millionths(value: Column) -> Column:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depmine.functions.columns import all_of, named
+from depmine.functions.columns import named
 from depmine.functions.numbers import fixed_point_text, rounded
-from depmine.functions.text import WRITTEN_DECIMAL, fits, parse
+from depmine.functions.text import PATTERNS, WRITTEN_DECIMAL, fits, matches, parse
 from depmine.operators.filters import filter_in_place
 from depmine.sources.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, COORDINATES, FILE_TYPES
 from depmine.sources.sensor_files import file_month, line_fields, read_records
@@ -39,7 +39,7 @@ def clean_records(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
     Coordinates become rounded text. Of the other columns, only those in `also` are kept.
     """
-    complete = filter_in_place(records, all_of(fits(named(name), kind) for name, kind in FILE_TYPES.items()))
+    complete = filter_in_place(records, _is_complete(F.array(*FILE_TYPES)))
     typed = [named(name).try_cast(kind) for name, kind in ATTRIBUTE_TYPES.items() if name not in COORDINATES]
     position = [
         fixed_point_text(named(name).try_cast(WRITTEN_DECIMAL), COORDINATE_DECIMALS).alias(name) for name in COORDINATES
@@ -60,22 +60,26 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 
 def explain_rejections(lines: DataFrame) -> DataFrame:
     """The lines past the header that cleaning drops, each with its reason and the first bad_column, if any."""
-    fields = {name: F.expr(f"fields[{number}]") for number, name in enumerate(FILE_TYPES)}
+    split = lines.where("line_no > 1").withColumn("fields", line_fields())
+    rejected = filter_in_place(split, ~_is_complete(F.col("fields")))
+
+    fields = {name: F.get("fields", number) for number, name in enumerate(FILE_TYPES)}
     malformed = [F.when((text != "") & ~fits(text, FILE_TYPES[name]), name) for name, text in fields.items()]
     missing = [F.when(text == "", name) for name, text in fields.items()]
-    shape = (
-        F.when(F.col("fields") == F.array(F.lit("")), "blank")
+    faults = rejected.withColumns({"malformed": F.coalesce(*malformed), "missing": F.coalesce(*missing)})
+    reason = (
+        F.when(F.expr("fields = array('')"), "blank")
         .when(F.size("fields") != len(fields), "field_count")
         .when(fields["sensor_id"] == "sensor_id", "header")
+        .when(F.isnotnull("malformed"), "malformed")
+        .otherwise("missing")
     )
-    split = lines.where("line_no > 1").withColumn("fields", line_fields()).withColumn("shape", shape)
-    faults = split.withColumns(
-        {
-            "malformed": F.when(F.col("shape").isNull(), F.coalesce(*malformed)),
-            "missing": F.when(F.col("shape").isNull(), F.coalesce(*missing)),
-        }
-    )
-    reason = F.coalesce("shape", *[F.when(F.col(fault).isNotNull(), fault) for fault in ("malformed", "missing")])
-    bad_column = F.coalesce("malformed", "missing")
-    judged = faults.select(*lines.columns, reason.alias("reason"), bad_column.alias("bad_column"))
-    return filter_in_place(judged, F.isnotnull("reason"))
+    bad_column = "CASE reason WHEN 'malformed' THEN malformed WHEN 'missing' THEN missing END AS bad_column"
+    return faults.withColumn("reason", reason).selectExpr(*lines.columns, "reason", bad_column)
+
+
+def _is_complete(fields: Column) -> Column:
+    """Whether all fields are there and fit. One pattern for the whole line is much faster than one per field."""
+    line = ",".join(PATTERNS[data_type] for data_type in FILE_TYPES.values())
+    time = F.get(fields, list(FILE_TYPES).index("ts")).try_cast("timestamp_ntz")
+    return matches(F.concat_ws(",", fields), line) & time.isNotNull()

@@ -5,10 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +17,7 @@ from depmine.kernels.buckets import TAG, Bucket, Checks
 from depmine.kernels.checks import Kernel, tabulate
 from depmine.kernels.packing import as_parcels, as_rows, combine, in_chunks, unpack
 from depmine.operators.filters import filter_in_place
+from depmine.operators.routes import Route
 from depmine.session import core_count, shuffle_width
 
 BUCKET_BYTES = 8 << 20
@@ -30,19 +30,15 @@ MOST_PARCELS = 4_000
 PARCEL_SCHEMA = "bucket int, parcel binary"
 
 
-class Bucketing(NamedTuple):
-    """Which rows and columns are hashed on a pivot, and what is checked in their buckets."""
-
-    pivot: str
-    selected: Column
-    columns: list[str]
-    checks: Checks
-
-
 def run_in_buckets(
-    rows: DataFrame, bucketings: Sequence[Bucketing], kernel: Kernel, schema: T.StructType, merge: str, n_bytes: float
+    rows: DataFrame,
+    work: Sequence[tuple[Route, Checks]],
+    kernel: Kernel,
+    schema: T.StructType,
+    merge: str,
+    n_bytes: float,
 ) -> DataFrame:
-    """The kernel's records for all buckets, from one scan of about `n_bytes` and one shuffle.
+    """The kernel's records for the checks of each route, from one scan of about `n_bytes` and one shuffle.
 
     No selected pivot value may be hot. Equal rows are combined ahead of the shuffle, their tags by `merge`.
     """
@@ -51,25 +47,24 @@ def run_in_buckets(
     n_tasks = min(needed, shuffle_width(spark))
     n_buckets = n_tasks * math.ceil(needed / n_tasks)
 
-    work, result = [(each.columns, each.checks) for each in bucketings], to_arrow_schema(schema)
+    by_pivot, result = [(route.columns, checks) for route, checks in work], to_arrow_schema(schema)
 
     def run(packed: pa.Table) -> pa.Table:
-        columns, checks = work[packed["bucket"][0].as_py() // n_buckets]
+        columns, checks = by_pivot[packed["bucket"][0].as_py() // n_buckets]
         bucket = Bucket(unpack(packed).select([*columns, TAG]))
         return tabulate(kernel(bucket, checks), bucket, result)
 
-    packed = _packed(rows, bucketings, n_buckets, merge)
+    packed = _packed(rows, [route for route, _ in work], n_buckets, merge)
     return packed.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
-def _packed(rows: DataFrame, bucketings: Sequence[Bucketing], n_buckets: int, merge: str) -> DataFrame:
+def _packed(rows: DataFrame, routes: Sequence[Route], n_buckets: int, merge: str) -> DataFrame:
     """Each pivot has its own range of bucket numbers."""
     numbers, needs = {}, {}
-    for position, (pivot, selected, columns, _) in enumerate(bucketings):
+    for position, (pivot, selected, columns) in enumerate(routes):
         number = F.expr(f"int(pmod(xxhash64({pivot}), {n_buckets})) + {position * n_buckets}")
         numbers[f"{pivot}_bucket"], needs[f"{pivot}_bucket"] = F.when(selected, number), columns
     used = [*sorted(set().union(*needs.values())), TAG]
-
     placed = filter_in_place(rows.select(*used, *aliased(numbers)), F.isnotnull(F.coalesce(*numbers)))
 
     schema, form = PARCEL_SCHEMA, as_parcels

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depmine.functions.columns import in_hash_slice
-from depmine.kernels.buckets import SCOPE, TAG, Check, Checks
+from depmine.kernels.buckets import SCOPE, Check, Checks
 from depmine.kernels.checks import Kernel
-from depmine.operators.buckets import Bucketing, run_in_buckets
+from depmine.operators.buckets import run_in_buckets
 from depmine.operators.joins import Lookup
 from depmine.operators.prepared import PreparedTable
+from depmine.operators.routes import Route, distinct_rows, divide
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.plans.pivots import assign_pivots, look_ahead
 from depmine.sources.tables import small_table
@@ -31,11 +32,12 @@ from depmine.sources.tables import small_table
 # A column whose commonest value has more than this share of the rows makes a lopsided pivot, even if it is not hot.
 LOPSIDED_SHARE = 0.2
 
-# Wider candidates multiply the hot rows, so a pivot looks ahead only if it has less than this share of them.
+# Wider candidates multiply the hot rows, so a pivot looks ahead only if it has less than this share of them,
+# or in a screen that skips them.
 LOOK_AHEAD_HOT_SHARE = 0.01
 
 # Up to this size, shuffling more rows or columns is faster than running any further job to avoid it.
-SMALL_TABLE_BYTES = 64 << 20
+SMALL_TABLE_BYTES = 32 << 20
 
 # From distinct tagged rows and some candidates to a result, in which `candidate` is the position in that list.
 Aggregation = Callable[[DataFrame, Sequence[Dependency]], DataFrame]
@@ -83,19 +85,23 @@ class CheckPass:
         ddl = ", ".join(filter(None, ["candidate int", *scopes, columns]))
         schema = StructType.fromDDL(ddl)
 
-        rows, bucketings, parts = table.rows, [], []
+        rows, bucketed, hot = table.rows, [], []
         for pivot in self._pivots:
-            rows, in_buckets, is_hot = self._routes(rows, pivot.name)
-            needed = [*table.scope_keys, *columns_of(pivot.candidates)]
-            if self._hot_share(pivot.name) < 1:
-                bucketings.append(Bucketing(pivot.name, in_buckets, needed, self._checks(pivot, nested)))
-            if self._hot_share(pivot.name) > 0:
-                distinct = rows.where(is_hot).groupBy(needed).agg(F.expr(f"{table.merge}({TAG}) AS {TAG}"))
-                result = aggregation(distinct, pivot.candidates)
-                parts.append(result.withColumn("candidate", F.expr(f"candidate + {pivot.first}")).select(schema.names))
-        if bucketings:
+            rows, selected = self._select(rows, pivot.name)
+            route = Route(pivot.name, selected, [*table.scope_keys, *columns_of(pivot.candidates)])
+            in_buckets, in_aggregation = divide(route, self._skews[pivot.name], skip_listed=self._is_screen)
+            if in_buckets:
+                bucketed.append((in_buckets, self._checks(pivot, nested)))
+            if in_aggregation:
+                hot.append((in_aggregation, pivot))
+
+        parts = []
+        for (_, pivot), distinct in zip(hot, distinct_rows(rows, [route for route, _ in hot], table.merge)):
+            result = aggregation(distinct, pivot.candidates)
+            parts.append(result.withColumn("candidate", F.expr(f"candidate + {pivot.first}")).select(schema.names))
+        if bucketed:
             n_bytes = table.skew.n_bytes * self._fraction
-            parts.append(run_in_buckets(rows, bucketings, kernel, schema, table.merge, n_bytes))
+            parts.append(run_in_buckets(rows, bucketed, kernel, schema, table.merge, n_bytes))
         return reduce(DataFrame.union, parts) if parts else small_table(rows.sparkSession, [], ddl)
 
     def _suitable_pivots(self, lhs: Sequence[str]) -> list[str]:
@@ -111,34 +117,21 @@ class CheckPass:
     def _affordable_columns(self, pivot: str, candidates: Sequence[Dependency]) -> list[str]:
         """The columns that a pivot may look ahead with. One that needs few keeps to them, so that its rows combine."""
         own, every = columns_of(candidates), list(self.table.left)
-        if self._hot_share(pivot) >= LOOK_AHEAD_HOT_SHARE:
+        if self._skews[pivot].hot_share >= (1 if self._is_screen else LOOK_AHEAD_HOT_SHARE):
             return []
         return every if self.table.skew.n_bytes <= SMALL_TABLE_BYTES or 2 * len(own) > len(every) else own
 
     def _finest_first(self, names: Iterable[str]) -> list[str]:
         return sorted(names, key=lambda name: (-self._skews[name].n_sampled_values, name))
 
-    def _hot_share(self, pivot: str) -> float:
-        """The share of this pass's rows that go to the aggregation. A screen does without the listed hot values."""
-        share = self._skews[pivot].hot_share
-        return 0.0 if self._is_screen and share < 1 else share
-
-    def _routes(self, rows: DataFrame, pivot: str) -> tuple[DataFrame, Column, Column]:
-        """The rows with what it takes to tell which go to the pivot's buckets and which to the aggregation."""
+    def _select(self, rows: DataFrame, pivot: str) -> tuple[DataFrame, Column]:
+        """The condition on the pivot values that this pass looks at, and the rows with any marker that it needs."""
         selected = in_hash_slice([pivot], self._fraction)
         if self.table.news is not None and self.table.skew.n_bytes > SMALL_TABLE_BYTES:
             values = Lookup(self.table.news.selectExpr(pivot, f"true AS {pivot}_is_new").distinct(), [pivot])
             if values.is_small():
-                rows, selected = values.join(rows, "left"), selected & F.isnotnull(f"{pivot}_is_new")
-
-        skew = self._skews[pivot]
-        if not skew.hot_hashes:
-            return rows, selected, F.lit(False)
-        is_listed = F.expr(f"xxhash64({pivot}) IN ({', '.join(f'{value}L' for value in skew.hot_hashes)})")
-        unlisted = selected & ~is_listed
-        if skew.hot_share < 1:
-            return rows, unlisted, selected & is_listed
-        return rows, F.lit(False), unlisted if self._is_screen else selected
+                return values.join(rows, "left"), selected & F.isnotnull(f"{pivot}_is_new")
+        return rows, selected
 
     def _checks(self, pivot: Pivot, nested: bool) -> Checks:
         """Fine columns come first, because they leave the fewest rows to look at again."""

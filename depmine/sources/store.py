@@ -59,7 +59,7 @@ class StoredTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
         """Rewrite the partitions that the changes touch as `combine(stored, changes)`; a new table is the changes."""
-        if self.exists():
+        if self.exists() and not self.has(label):
             touched = None
             if self.partition is not None:
                 changes = materialise(changes)

@@ -44,9 +44,9 @@ def test_equal_numbers_and_only_they_get_the_same_spelling(spark):
 
 
 def test_fixed_point_text(spark):
-    texts = ["44.1225", "44.1235", "-0.0004", "1234567.0005", "-7"]
+    texts = ["44.1225", "44.1235", "-0.0004", "1234567.0005", "-7", "-999.9995"]
     written = evaluate(spark, lambda x: fixed_point_text(x.cast(WRITTEN_DECIMAL), 3), texts)
-    assert written == ["44.122", "44.124", "0.000", "1,234,567.000", "-7.000"]
+    assert written == ["44.122", "44.124", "0.000", "1,234,567.000", "-7.000", "-1,000.000"]
 
 
 @pytest.mark.parametrize("decimals", [0, 3, 5])
