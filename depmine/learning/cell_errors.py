@@ -8,17 +8,13 @@ model fitted by expectation-maximisation (Dawid and Skene, 1979) finds out from
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depmine.criteria import Criterion, Delta, Exact, Soft
-from depmine.functions.columns import named, pick, quoted
-from depmine.operators.joins import attach
-from depmine.operators.partitions import spread
-from depmine.plans.candidates import Dependency
+from depmine.functions.columns import pick, quoted
+from depmine.learning.clues import Clue, broken_clues
 from depmine.session import concurrently
 from depmine.sources.workspace import materialise
 
@@ -33,29 +29,20 @@ ITERATIONS = 200
 MOST_CLUES_PER_COLUMN = 12
 
 
-class Clue(NamedTuple):
-    """A dependency whose violation speaks against a cell of its right column.
+def score_cells(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame:
+    """Per row, the probability that each right column of the clues is wrong (<row_id>, <column>_error, ...).
 
-    Under Exact, a cell breaks it unless it has the value of most of its group. Under Soft, if it differs from a value
-    that has the required share. Under Delta, if it is more than a tolerance from the group's fullest band.
+    A cell's pattern has one bit for each clue on its column that it breaks. Spark counts the cells of every pattern;
+    those few counts are all that fitting needs.
     """
-
-    dependency: Dependency
-    criterion: Criterion
-
-
-def score_cells(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame:
-    """Per row, the probability that each right column of the clues is wrong (<row_id>, <column>_error, ...)."""
     by_column: dict[str, list[int]] = {}
     for number, clue in enumerate(clues):
         by_column.setdefault(clue.dependency.rhs, []).append(number)
     if any(len(numbers) > MOST_CLUES_PER_COLUMN for numbers in by_column.values()):
         raise ValueError(f"a column can have at most {MOST_CLUES_PER_COLUMN} clues")
 
-    # A pattern has one bit for each of a column's clues.
-    bits = [" ".join(f"WHEN {number} THEN {1 << bit}" for bit, number in enumerate(own)) for own in by_column.values()]
-    masks = F.array(*[F.expr(f"bit_or(CASE clue {cases} ELSE 0 END)") for cases in bits])
-    suspects = materialise(_broken_clues(df, row_id, clues).groupBy(quoted(row_id)).agg(masks.alias("patterns")))
+    patterns = F.array(*map(_pattern, by_column.values())).alias("patterns")
+    suspects = materialise(broken_clues(df, row_id, clues).groupBy(quoted(row_id)).agg(patterns))
     tally = suspects.select(F.posexplode("patterns")).where("col > 0").groupBy("pos", "col").count()
     n_rows, seen = concurrently(df.sparkSession, [df.count, tally.collect])
 
@@ -65,17 +52,17 @@ def score_cells(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame:
     scores = []
     for position, name in enumerate(by_column):
         counts[position][0] = n_rows - counts[position].sum()
-        pattern = F.coalesce(F.col("patterns")[position], F.lit(0))
+        pattern = F.expr(f"coalesce(patterns[{position}], 0)")
         scores.append(pick(fit_error_model(counts[position]).tolist(), "double", pattern).alias(f"{name}_error"))
     return df.select(quoted(row_id)).join(suspects.hint("merge"), row_id, "left").select(quoted(row_id), *scores)
 
 
 def fit_error_model(counts: np.ndarray) -> np.ndarray:
     """From the number of cells with each pattern of broken clues to the probability that such a cell is wrong."""
-    patterns = np.arange(len(counts))
-    broken = (patterns[:, None] >> np.arange(len(counts).bit_length() - 1)) & 1
+    n_clues = len(counts).bit_length() - 1
+    broken = (np.arange(len(counts))[:, None] >> np.arange(n_clues)) & 1
     prior_mix, prior_rates = np.array([PRIOR_WRONG, 1 - PRIOR_WRONG]), np.array(PRIOR_BREAKS)[:, None]
-    mix, rates = prior_mix, np.tile(prior_rates, broken.shape[1])
+    mix, rates = prior_mix, np.tile(prior_rates, n_clues)
     for _ in range(ITERATIONS):
         joint = mix[:, None] * np.where(broken, rates[:, None], 1 - rates[:, None]).prod(axis=2)
         posterior = joint / joint.sum(axis=0)
@@ -87,39 +74,6 @@ def fit_error_model(counts: np.ndarray) -> np.ndarray:
     return posterior[0]
 
 
-def _broken_clues(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame:
-    """The clues that each row breaks (<row_id>, clue). Only groups with a dispute are joined back to the rows."""
-    # Groups are told apart by hash alone: a rare clash is one more noisy witness.
-    per_clue = F.array(*[_vote(df, number, clue) for number, clue in enumerate(clues)])
-    votes = spread(df).select(quoted(row_id), F.inline(per_clue)).dropna()
-    is_delta = pick([isinstance(clue.criterion, Delta) for clue in clues], "boolean", "clue")
-    is_exact = pick([isinstance(clue.criterion, Exact) for clue in clues], "boolean", "clue")
-    needed = pick([clue.criterion.share if isinstance(clue.criterion, Soft) else 0 for clue in clues], "double", "clue")
-
-    def differ(one: Column, other: Column) -> Column:
-        return F.when(is_delta, F.abs(one.cast("double") - other) > 1).otherwise(one != other)
-
-    groups = votes.groupBy("clue", "group", "band").count().groupBy("clue", "group").agg(
-        F.expr("min(struct(-count, band)).band AS top_band"),
-        F.expr("max(count) / sum(count) AS top_share"),
-        F.min("band").alias("lowest"),
-        F.max("band").alias("highest"),
-    )
-    disputed = groups.where(differ(F.col("lowest"), F.col("highest")) & (F.col("top_share") >= needed))
-    judged = attach(votes, disputed.select("group", "top_band", "top_share"), ["group"])
-    outvoted = differ(F.col("band"), F.col("top_band")) | (is_exact & (F.col("top_share") <= 0.5))
-    return judged.where(outvoted).select(quoted(row_id), "clue")
-
-
-def _vote(df: DataFrame, number: int, clue: Clue) -> Column:
-    """A row's group under a clue, and its right value or band of values. A null in either means no vote."""
-    (lhs, rhs), criterion = clue
-    names = list(map(quoted, lhs))
-    group = F.expr(f"if({' IS NULL OR '.join(names)} IS NULL, NULL, xxhash64({number}, {', '.join(names)}))")
-    if isinstance(criterion, Delta):
-        band = criterion.gauges(df.select(quoted(rhs)))[rhs].band()
-    elif criterion == Exact(nulls="ignore"):
-        band = F.when(named(rhs).isNotNull(), F.xxhash64(quoted(rhs)))
-    else:
-        band = F.xxhash64(quoted(rhs))
-    return F.struct(F.lit(number).alias("clue"), group.alias("group"), band.alias("band"))
+def _pattern(numbers: Sequence[int]) -> Column:
+    bits = " ".join(f"WHEN {number} THEN {1 << bit}" for bit, number in enumerate(numbers))
+    return F.expr(f"bit_or(CASE clue {bits} ELSE 0 END)")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from depmine.criteria import Delta, Exact, Soft
 from depmine.functions.names import with_written_lhs
 from depmine.functions.times import hour_start, wall_clock
-from depmine.learning.cell_errors import Clue, score_cells
+from depmine.learning.cell_errors import score_cells
+from depmine.learning.clues import Clue
 from depmine.learning.lookups import evaluate_lookups
 from depmine.learning.ranking import rank_entries
 from depmine.learning.thresholds import hourly_ranges, learn_thresholds

@@ -31,6 +31,8 @@ class Frontier:
         self.rejected: set[Dependency] = set()
         self._seeds: dict[str, set[frozenset[str]]] = defaultdict(set)
         self._refutations: dict[str, list[Refutation]] = defaultdict(list)
+        # Per right and left name, one bit for each of that right side's refutations that agrees on the left name.
+        self._agreeing: dict[tuple[str, str], int] = defaultdict(int)
         for seed in seeds:
             self._seeds[seed.rhs].add(frozenset(seed.lhs))
 
@@ -38,12 +40,18 @@ class Frontier:
         """Keep the refutations that rule out something new."""
         for refutation in sorted(refutations, key=lambda found: (-len(found.agree), found.witnesses)):
             if self.refutation_of(refutation.agree, refutation.rhs) is None:
-                self._refutations[refutation.rhs].append(refutation)
+                known = self._refutations[refutation.rhs]
+                for name in refutation.agree:
+                    self._agreeing[refutation.rhs, name] |= 1 << len(known)
+                known.append(refutation)
 
     def refutation_of(self, lhs: Iterable[str], rhs: str) -> Refutation | None:
         """A known refutation that rules out the candidate."""
-        names = frozenset(lhs)
-        return next((found for found in self._refutations[rhs] if names <= found.agree), None)
+        known = self._refutations[rhs]
+        matching = (1 << len(known)) - 1
+        for name in lhs:
+            matching &= self._agreeing[rhs, name]
+        return known[matching.bit_length() - 1] if matching else None
 
     def narrowest(self, max_lhs: int) -> list[Dependency]:
         """The candidates on the frontier."""

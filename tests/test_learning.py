@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from depmine import Delta, Dependency, Exact, Soft
 from depmine.learning import jobs
+from depmine.learning.clues import Clue, broken_clues
 from depmine.learning.ranking import score
-from depmine.sources.tables import load, table_path
+from depmine.sources.tables import load, small_table, table_path
 from tests.support import table_rows
 
 # How far each planted error is off. The errors are made up for the test.
@@ -56,6 +58,14 @@ def test_every_entry_and_cell_gets_a_score(spark, request, data):
     assert all(0 <= value <= 1 for row in entries + cells for value in row)
 
 
+def test_which_rows_each_kind_of_clue_blames(spark):
+    groups = {1: [5.0, 5.0, 5.0, 5.0, 5.5], 2: [5.0, 5.0, 9.0], 3: [5.0, 6.0], None: [1.0, 1.0, 9.0]}
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    df = small_table(spark, [(number, *row) for number, row in enumerate(rows)], "id int, key int, value double")
+    clues = [Clue(Dependency.of("key", "value"), criterion) for criterion in (Exact(), Soft(), Delta(1))]
+    assert sorted(broken_clues(df, "id", clues).collect()) == [(4, 0), (4, 1), (7, 0), (7, 2), (8, 0), (9, 0)]
+
+
 def test_planted_errors_score_above_untouched_cells(spark, medium_data, tmp_path):
     rows, random, planted = table_rows(medium_data, "readings"), Random(0), {}
     complete = [row for row in rows if all(value is not None and value == value for value in row.values())]
