@@ -100,7 +100,8 @@ class StoredTable:
             name, value = self.partition
             placed = df.withColumns({name: value, "write": F.lit(write)})
             if is_small(df):
-                placed = placed.repartition(name)
+                # Otherwise every task would write a tiny file into every partition.
+                placed = placed.hint("rebalance", name)
             placed.write.mode("append").partitionBy(name, "write").parquet(self._root.path)
             for partition in partitions:
                 self._root.make(f"{name}={partition}/write={write}")
