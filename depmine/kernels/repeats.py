@@ -1,0 +1,15 @@
+"""Thinning out repeated rows ahead of a shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def first_per_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row per value of an integer column that is never null."""
+    for batch in batches:
+        _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch.take(firsts)

@@ -14,6 +14,7 @@ from depmine.functions.numbers import finite
 from depmine.operators.grouping_sets import label_candidates
 from depmine.operators.partitions import spread
 from depmine.plans.candidates import Dependency, columns_of
+from depmine.sources.tables import small_table
 from depmine.sources.workspace import materialise
 
 # 2**14 registers give a standard error of 0.8%.
@@ -22,6 +23,8 @@ HLL_BITS = 14
 # A frequent-items sketch of this size is off by less than 0.1% of the rows.
 TRACKED_VALUES = 4_000
 
+SKETCHES_PER_MERGE = 256
+
 # Percentiles are off by at most 1 / RANK_ACCURACY of the ranks.
 RANK_ACCURACY = 2_000
 
@@ -37,9 +40,11 @@ def estimate_group_counts(df: DataFrame, sets: Sequence[Sequence[str]]) -> DataF
     codes = spread(df.selectExpr(*[f"xxhash64({quoted(name)}) AS {quoted(name)}" for name in names]))
     hashes = codes.selectExpr(*[f"xxhash64({', '.join(map(quoted, each))}) AS h{n}" for n, each in enumerate(sets)])
     sketches = ", ".join(f"hll_sketch_agg(h{number}, {HLL_BITS})" for number in range(len(sets)))
-    listed = hashes.selectExpr(f"array({sketches}) AS sketches").select(F.posexplode("sketches").alias("set", "sketch"))
-    estimate = F.hll_sketch_estimate("sketch")
-    return listed.select(pick(sets, "array<string>", "set").alias("columns"), estimate.alias("n_groups"))
+    partial = hashes.groupBy(_merger()).agg(F.expr(f"array({sketches}) AS sketches"))
+    merged = partial.select(F.posexplode("sketches").alias("set", "sketch")).groupBy("set")
+    counts = merged.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_groups"))
+    listed = small_table(df.sparkSession, enumerate(sets), "set int, columns array<string>")
+    return listed.join(F.broadcast(counts), "set", "left").drop("set").fillna(0)
 
 
 def estimate_frequent_values(df: DataFrame, share: float = 0.01) -> DataFrame:
@@ -51,12 +56,14 @@ def estimate_frequent_values(df: DataFrame, share: float = 0.01) -> DataFrame:
     texts = df.select(*[named(name).cast("string").alias(name) for name in df.columns])
     cells = spread(texts).unpivot([], list(map(quoted, df.columns)), "column_name", "text")
     n_listed = math.ceil(1 / cutoff) + 1
-    top = F.expr(f"approx_top_k(text, {n_listed}, {max(TRACKED_VALUES, 30 * n_listed)})")
-    nulls = F.struct(F.lit(None).cast("string").alias("item"), F.count_if(F.col("text").isNull()).alias("count"))
-    listed = F.array_append(F.filter(top, lambda entry: entry["item"].isNotNull()), nulls)
-    columns = cells.groupBy("column_name").agg(listed.alias("listed"), F.count("*").alias("total"))
-    values = columns.select("column_name", "total", F.inline("listed").alias("cell_value", "n_rows"))
-    return values.where(F.col("n_rows") >= F.col("total") * cutoff).drop("total")
+    tracked = max(TRACKED_VALUES, 30 * n_listed)
+    # In a sketch every value has a leading character, so that the empty text can stand for null.
+    sketch = F.expr(f"approx_top_k_accumulate(coalesce('=' || text, ''), {tracked}) AS sketch")
+    partial = cells.groupBy("column_name", _merger()).agg(sketch, F.count("*").alias("total"))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n_listed}) AS top")
+    values = partial.groupBy("column_name").agg(top, F.sum("total").alias("total")).select("*", F.inline("top"))
+    frequent = values.where(F.col("count") >= F.col("total") * cutoff)
+    return frequent.selectExpr("column_name", "substr(nullif(item, ''), 2) AS cell_value", "count AS n_rows")
 
 
 def estimate_range_percentiles(
@@ -112,3 +119,8 @@ def probe_row_shares(df: DataFrame, candidates: Sequence[Dependency], fraction:
     groups = values.groupBy("candidate", "group", "hits").agg(F.expr("max(n) / sum(n) AS top_share"))
     shares = groups.groupBy("candidate").agg(F.expr("sum(hits * top_share) / sum(hits) AS row_share"))
     return label_candidates(candidates, shares).fillna(1.0)
+
+
+def _merger() -> Column:
+    """Which task merges a partition's sketches first. Those of all partitions would be too many for one."""
+    return F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}")

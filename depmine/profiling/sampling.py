@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from depmine.functions.columns import in_hash_slice, quoted
+from depmine.functions.columns import in_hash_slice, named, quoted
+from depmine.operators.partitions import is_small
+from depmine.sources.workspace import materialise
 
 TRIAL_ROWS = 10_000
 
 
 def first_rows(df: DataFrame, index: str, n_rows: int = TRIAL_ROWS) -> DataFrame:
-    """The rows with the lowest values of a unique column. Unlike a bare limit, this does not depend on storage."""
+    """The rows with the lowest values of a unique, non-null column. Unlike a bare limit, this is repeatable."""
+    if not is_small(df) and (bound := _upper_bound(df, index, n_rows)) is not None:
+        df = df.where(named(index) <= bound)
     return df.orderBy(quoted(index)).limit(n_rows)
 
 
@@ -24,3 +29,16 @@ def sample_groups(df: DataFrame, keys: Sequence[str], fraction: float, seed: int
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must be between 0 and 1, not {fraction}")
     return df.where(in_hash_slice(keys, fraction, seed))
+
+
+def _upper_bound(df: DataFrame, index: str, n_rows: int) -> object:
+    """A value that at least `n_rows` rows do not exceed, from the index column alone; None if none is evident.
+
+    Without it, every partition would read all columns and send its own first rows to one task. In a table stored in
+    order, one partition's highest value is close; in a shuffled one, the lowest values of many partitions are.
+    """
+    ends = F.min(quoted(index)).alias("low"), F.max(quoted(index)).alias("high"), F.count("*").alias("n")
+    parts = materialise(df.groupBy(F.spark_partition_id()).agg(*ends))
+    of_one = parts.where(F.col("n") >= n_rows).select("high")
+    of_many = parts.select("low").orderBy("low").offset(n_rows - 1).limit(1)
+    return of_one.union(of_many).agg(F.min("high")).collect()[0][0]

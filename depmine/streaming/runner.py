@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from depmine.kernels.repeats import first_per_key
 from depmine.sources.schemas import FEED_SCHEMA, LINE_SCHEMA
 from depmine.sources.sensor_files import FILE_PATTERN, is_archive, text_pieces
 from depmine.sources.workspace import materialise
@@ -32,6 +34,8 @@ def each_delivery_once(feed: DataFrame, horizon: str | None = None) -> DataFrame
     By default every id is remembered, so nothing is ever dropped for being late. A `horizon` such as '7 days' bounds
     that state instead, by a watermark that discards deliveries read so much later than others received after them.
     """
+    # Streaming deduplication has no map-side step of its own, and would send all copies of a delivery to one task.
+    feed = feed.mapInArrow(partial(first_per_key, key="delivery_id"), feed.schema)
     if horizon is None:
         return feed.dropDuplicates(["delivery_id"])
     watched = feed.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", horizon)

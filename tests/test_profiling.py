@@ -9,7 +9,7 @@ import pytest
 
 from depmine import candidates, measure
 from depmine.profiling import estimates, jobs
-from depmine.profiling.sampling import sample_groups
+from depmine.profiling.sampling import first_rows, sample_groups
 from depmine.sources.schemas import ATTRIBUTES, MEASURES
 from depmine.sources.tables import load
 from tests import brute_force
@@ -17,7 +17,8 @@ from tests.support import bag, canonical, table_rows
 
 
 @pytest.fixture(params=["small_data", "odd_data", "empty_data"])
-def folder(request):
+def folder(request, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 1)
     return request.getfixturevalue(request.param)
 
 
@@ -67,6 +68,13 @@ def test_row_shares_from_probes(spark, medium_data):
     assert {(*lhs, rhs): share for lhs, rhs, share in probed} == pytest.approx(exact, abs=0.02)
 
 
+@pytest.mark.parametrize("index", ["id", "id * 389 % 1000"], ids=["in order", "shuffled"])
+@pytest.mark.parametrize("n_rows", [1, 15, 50, 51])
+def test_first_rows_do_not_depend_on_storage(spark, as_if_large, index, n_rows):
+    rows = spark.range(0, 1_000, 1, 20).selectExpr(f"{index} AS index")
+    assert [row[0] for row in first_rows(rows, "index", n_rows).collect()] == list(range(n_rows))
+
+
 def test_sampled_groups_are_whole_and_do_not_depend_on_other_rows(spark):
     rows = spark.range(6_000).selectExpr("nullif(id % 2000, 0) AS key")
     chosen = bag(sample_groups(rows, ["key"], 0.1, seed=3))
