@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from depmine.criteria import Delta, Exact
+from depmine.functions.columns import aliased
 from depmine.kernels import checks, neighbours
 from depmine.kernels.buckets import TAG
 from depmine.kernels.scales import Comparison
@@ -101,11 +102,12 @@ class ConflictFinder:
         groups = group_by_sets(rows, sides, self.table.scope_keys).agg(facts)
         if self._lone_nulls:
             groups = without_null_keys(groups, sides)
-        violating = per_target(groups, candidates, "facts").where("facts.violates")
-        return violating.selectExpr("candidate", *self.table.scope_keys, "'' AS agree", "facts.*")
+        described = groups.withColumn("agree", F.concat_ws(",", "facts.name_if_constant"))
+        violating = per_target(described, candidates, "facts").where("facts.violates")
+        return violating.select("candidate", *self.table.scope_keys, "agree", "facts.row_a", "facts.row_b")
 
     def _facts(self, rhs: str) -> Column:
-        """Whether a group has a conflict in a right column, and the rows at its two extremes."""
+        """Whether a group has a conflict in a right column or one value throughout, and its two extreme rows."""
         value = order = F.col(rhs)
         if gauge := self._gauges.get(rhs):
             value = order = gauge.usable(value)
@@ -116,4 +118,5 @@ class ConflictFinder:
             violates |= F.count(value).between(1, F.count("*") - 1)
             order = F.struct(value)
         low, high = (end(TAG, order) if self._has_ids else F.lit(0) for end in (F.min_by, F.max_by))
-        return F.struct(violates.alias("violates"), low.alias("row_a"), high.alias("row_b"))
+        name = F.when((F.min(value) == F.max(value)) & (F.count(value) == F.count("*")), rhs)
+        return F.struct(*aliased({"violates": violates, "name_if_constant": name, "row_a": low, "row_b": high}))
