@@ -67,7 +67,8 @@ def drift(df: DataFrame, period: str, wanted: Sequence[Dependency]) -> DataFrame
     """
     periods = verdicts_by(df, period, wanted).groupBy("lhs", "rhs")
     failed = F.sort_array(F.collect_list(F.when(~F.col("holds"), named(period))))
-    summary = materialise(periods.agg(F.count_if("holds").alias("n_held"), failed.alias("failed")).where("n_held > 0"))
+    n_held = F.count_if("holds").cast("int")
+    summary = materialise(periods.agg(n_held.alias("n_held"), failed.alias("failed")).where("n_held > 0"))
 
     if steady := dependency_list(summary.where(F.size("failed") == 0)):
         columns, max_lhs = columns_of(steady), max(len(candidate.lhs) for candidate in steady)
