@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from depmine.llm.decontamination import find_leaks
 from depmine.llm.embedding_dedup import link_embeddings
+from depmine.llm.extraction import extract_main_text, train_extractor
 from depmine.llm.frames import bytes_of
+from depmine.llm.html_layouts import compose_labelled_pages
 from depmine.llm.jaccard_join import jaccard_join
 from depmine.llm.kneser_ney import score_texts, train_language_model
 from depmine.llm.mixing import plan_mix
+from depmine.llm.quality import score_quality, train_quality_model
 from depmine.llm.suffix_dedup import remove_repeats
 from depmine.llm.token_counts import Vocabulary, count_tokens
+from depmine.llm.toxicity import score_toxicity, train_toxicity_model
 from depmine.operators.partitions import spread
 from depmine.sources.tables import load
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2_048
+LEAST_TOXICITY = 0.5
+LEAST_QUALITY = 0.3
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +34,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, with a model trained on layouts that are composed from the pages' words."""
+    pages = load(spark, data_dir, "pages")
+    extracted = extract_main_text(spread(pages), train_extractor(compose_labelled_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a Kneser-Ney model of six sevenths of them."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text", in_fold(2, of=7).alias("held_out"))
@@ -36,6 +49,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity, with a model that has not seen the labels of a fifth of them."""
+    docs = load(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(spread(docs), model), LEAST_TOXICITY)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality, with a model that has not seen the labels of a fifth of them."""
+    docs = load(spark, data_dir, "documents")
+    model = train_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(score_quality(spread(docs), model), LEAST_QUALITY)
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, cache: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -87,7 +114,17 @@ def in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the labels as (doc_id, label), without the fifth of the documents that is held out."""
+    return load(spark, data_dir, "labels").where(~in_fold(0, of=5)).select("doc_id", F.col(column).alias("label"))
+
+
 def alternating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in the order of their code points, with null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
     return docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+
+
+def _predictions(scored: DataFrame, least_score: float) -> DataFrame:
+    predicted = (F.col("score") >= least_score).cast("int")
+    return scored.select("doc_id", in_fold(0, of=5).alias("held_out"), "score", predicted.alias("predicted"))
