@@ -151,17 +151,17 @@ class _TreeBuilder(HTMLParser):
         self._n_linked, self._hints = 0, -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ROLE_OF_TAG and not self._stack[-1].unseen:
-            self.end_block()
         while tag in ROLE_OF_TAG and self._stack[self._stack[-1].block].tag in ("p", *ENDED_BY.get(tag, ())):
             self._close_from(self._stack[-1].block)
+        outer, (hints, hidden) = self._stack[-1], _read_attributes(attrs)
+        linked, unseen = outer.linked or tag == "a", outer.unseen or hidden or tag in UNSEEN
+        if tag in ROLE_OF_TAG and not unseen:
+            self.end_block()
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
             return
 
-        outer, (hints, hidden) = self._stack[-1], _read_attributes(attrs)
-        linked, unseen = outer.linked or tag == "a", outer.unseen or hidden or tag in UNSEEN
         if tag in ROLE_OF_TAG:
             self._stack.append(_Open(tag, len(self.page.nodes), len(self._stack), 0, linked, unseen))
             self._add_node(outer.node, ROLE_OF_TAG[tag], 0 if tag == "body" else hints)
@@ -175,8 +175,6 @@ class _TreeBuilder(HTMLParser):
         position = len(self._stack) - 1
         while self._stack[position].tag != tag:
             position -= 1
-        if position <= self._stack[-1].block and not self._stack[position].unseen:
-            self.end_block()
         self._close_from(position)
 
     def handle_data(self, data: str) -> None:
@@ -198,6 +196,8 @@ class _TreeBuilder(HTMLParser):
         self.page.nodes.append(Node(parent, self.page.nodes[parent].depth + 1, *fields))
 
     def _close_from(self, position: int) -> None:
+        if position <= self._stack[-1].block and not self._stack[position].unseen:
+            self.end_block()
         while len(self._stack) > position:
             self._n_open[self._stack.pop().tag] -= 1
 
