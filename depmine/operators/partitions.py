@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depmine.functions.columns import quoted
 from depmine.session import core_count, shuffle_width
+from depmine.sources.workspace import estimated_bytes
 
 # Spark reads files in pieces of 4 MB or more, so a table with less than this per core leaves most cores idle.
 BYTES_PER_CORE = 1 << 20
@@ -16,8 +17,7 @@ WEIGHT = "_weight"
 
 def is_small(df: DataFrame) -> bool:
     """Whether the optimizer's size estimate is too small to occupy the cluster. Only speed may depend on this."""
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate < core_count(df.sparkSession) * BYTES_PER_CORE
+    return estimated_bytes(df) < core_count(df.sparkSession) * BYTES_PER_CORE
 
 
 def spread(df: DataFrame) -> DataFrame:

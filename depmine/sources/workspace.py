@@ -7,8 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depmine.sources.tables import write_table
+
 SETTING = "spark.checkpoint.dir"
 
+# What the optimizer assumes of a table that it knows nothing about.
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may fall back to a temporary one."""
@@ -28,7 +33,23 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
     return given.rstrip("/") if given else f"{shared_folder(spark)}/depmine/{label}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a table's size."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    if estimated_bytes(kept) <= UNKNOWN_BYTES:
+        return kept
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their digits would double
+    # with every turn, until planning stalls. A new DataFrame on the same rows has no estimate.
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(kept._jdf.rdd(), kept._jdf.schema()), spark)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute a large table once, as Parquet in the shared folder, so that later scans read only their own columns."""
+    return write_table(df, output_folder(df.sparkSession, None, "staged"))
