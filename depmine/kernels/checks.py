@@ -35,6 +35,17 @@ def measures(bucket: Bucket, checks: Checks, thresholds: Sequence[float]) -> Ite
             }
 
 
+def value_numbers(bucket: Bucket, checks: Checks) -> Iterator[dict]:
+    """Per candidate, the most right values other than null in any group."""
+    is_filled = cache(lambda rhs: bucket.table[rhs].is_valid().to_numpy())
+    for side, groups in bucket.shared_groups(checks):
+        for check in checks[side]:
+            values, _ = _value_counts(bucket, groups.only(bucket.is_mixed(groups, check.rhs)), check.rhs)
+            filled = is_filled(check.rhs)
+            most = np.bincount(values.ids[filled[values.rows]]).max(initial=int(filled.any()))
+            yield {"candidate": check.number, "n_values": most}
+
+
 def shares(bucket: Bucket, checks: Checks) -> Iterator[dict]:
     """Per candidate and scope with mixed groups, the worst top share and the rows outside the commonest values."""
     for check, groups in bucket.faulty_groups(checks, bucket.is_mixed):

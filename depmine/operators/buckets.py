@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,22 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from depmine.functions.columns import aliased
 from depmine.kernels.buckets import TAG, Bucket, Checks
 from depmine.kernels.checks import Kernel, tabulate
-from depmine.kernels.packing import as_parcels, as_rows, combine, in_chunks, unpack
-from depmine.operators.filters import filter_in_place
-from depmine.operators.routes import Route
-from depmine.session import core_count, shuffle_width
+from depmine.operators.routes import Route, combined, copies
+from depmine.operators.skew import TableSkew
+from depmine.session import core_count
 
 BUCKET_BYTES = 8 << 20
-
-# Rows cross the shuffle fastest in columnar parcels, one per bucket, that a map task cuts from a chunk of its input.
-# With more buckets than MOST_PARCELS even the largest chunk would leave them nearly empty, and rows travel one by one.
-PARCEL_BYTES = 256 << 10
-CHUNK_BYTES = 32 << 20
-MOST_PARCELS = 4_000
-PARCEL_SCHEMA = "bucket int, parcel binary"
+BUCKETS_PER_TASK = 8
 
 
 def run_in_buckets(
@@ -36,41 +28,31 @@ def run_in_buckets(
     kernel: Kernel,
     schema: T.StructType,
     merge: str,
-    n_bytes: float,
+    skew: TableSkew,
+    fraction: float,
 ) -> DataFrame:
-    """The kernel's records for the checks of each route, from one scan of about `n_bytes` and one shuffle.
+    """The kernel's records for the checks of each route, which selects about this fraction of the rows.
 
-    No selected pivot value may be hot. Equal rows are combined ahead of the shuffle, their tags by `merge`.
+    No selected pivot value may be hot. Where a route has only columns with few values, an aggregation first combines
+    its equal rows, and their tags by `merge`.
     """
-    spark = rows.sparkSession
-    needed = max(core_count(spark), math.ceil(n_bytes / BUCKET_BYTES))
-    n_tasks = min(needed, shuffle_width(spark))
-    n_buckets = n_tasks * math.ceil(needed / n_tasks)
-
-    by_pivot, result = [(route.columns, checks) for route, checks in work], to_arrow_schema(schema)
-
-    def run(packed: pa.Table) -> pa.Table:
-        columns, checks = by_pivot[packed["bucket"][0].as_py() // n_buckets]
-        bucket = Bucket(unpack(packed).select([*columns, TAG]))
+    routes, cores = [route for route, _ in work], core_count(rows.sparkSession)
+    n_buckets = max(math.ceil(cores / len(work)), math.ceil(skew.n_bytes * fraction / BUCKET_BYTES))
+    n_tasks = max(cores, math.ceil(n_buckets * len(work) / BUCKETS_PER_TASK))
+    by_route, result = [(route.columns, checks) for route, checks in work], to_arrow_schema(schema)
+
+    def run(members: pa.Table) -> pa.Table:
+        columns, checks = by_route[members["bucket"][0].as_py() // n_buckets]
+        bucket = Bucket(members.select([*columns, TAG]))
         return tabulate(kernel(bucket, checks), bucket, result)
 
-    packed = _packed(rows, [route for route, _ in work], n_buckets, merge)
-    return packed.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(run, schema)
-
-
-def _packed(rows: DataFrame, routes: Sequence[Route], n_buckets: int, merge: str) -> DataFrame:
-    """Each pivot has its own range of bucket numbers."""
-    numbers, needs = {}, {}
-    for position, (pivot, selected, columns) in enumerate(routes):
-        number = F.expr(f"int(pmod(xxhash64({pivot}), {n_buckets})) + {position * n_buckets}")
-        numbers[f"{pivot}_bucket"], needs[f"{pivot}_bucket"] = F.when(selected, number), columns
-    used = [*sorted(set().union(*needs.values())), TAG]
-    placed = filter_in_place(rows.select(*used, *aliased(numbers)), F.isnotnull(F.coalesce(*numbers)))
+    repetitive = {number: route for number, route in enumerate(routes) if skew.is_repetitive(route.columns)}
+    varied = {number: route for number, route in enumerate(routes) if number not in repetitive}
+    parts = [copies(rows, varied)] if varied else []
+    parts += [combined(copies(rows, repetitive), merge)] if repetitive else []
+    routed = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
-    schema, form = PARCEL_SCHEMA, as_parcels
-    if n_buckets > MOST_PARCELS:
-        cells = [T.StructField(name, rows.schema[name].dataType) for name in used]
-        schema = T.StructType([T.StructField("bucket", T.IntegerType()), *cells])
-        form = partial(as_rows, schema=to_arrow_schema(schema))
-    chunk_bytes = min(n_buckets * PARCEL_BYTES, CHUNK_BYTES)
-    return placed.mapInArrow(lambda batches: form(combine(in_chunks(batches, chunk_bytes), needs, merge)), schema)
+    hashes = " ".join(f"WHEN {number} THEN xxhash64({route.pivot})" for number, route in enumerate(routes))
+    bucket = F.expr(f"route * {n_buckets} + int(pmod(CASE route {hashes} END, {n_buckets}))")
+    placed = routed.withColumn("bucket", bucket).drop("route")
+    return placed.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(run, schema)

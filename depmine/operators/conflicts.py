@@ -99,7 +99,7 @@ class ConflictFinder:
         """One aggregation per left side serves all its right columns: only their extremes matter."""
         sides, targets = sides_and_targets(candidates)
         facts = F.array(*map(self._facts, targets)).alias("facts")
-        groups = group_by_sets(rows, sides, self.table.scope_keys).agg(facts)
+        groups = group_by_sets(rows, sides, self.table.scope_keys).agg(facts, F.count("*").alias("n")).where("n > 1")
         if self._lone_nulls:
             groups = without_null_keys(groups, sides)
         described = groups.withColumn("agree", F.concat_ws(",", "facts.name_if_constant"))

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depmine.functions.columns import pick
 from depmine.kernels import checks
 from depmine.kernels.buckets import TAG
 from depmine.operators.grouping_sets import group_by_candidates, right_values
@@ -55,6 +56,19 @@ def share_parts(check_pass: CheckPass) -> DataFrame:
     return check_pass.run(checks.shares, aggregation, "min_share double, rows_to_remove bigint")
 
 
+def most_values(check_pass: CheckPass) -> DataFrame:
+    """Per candidate, the most right values other than null that any group has (candidate, n_values)."""
+
+    def aggregation(rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:
+        targets = sorted({rhs for _, rhs in candidates})
+        filled = F.array(*[F.count(rhs) > 0 for rhs in targets])
+        has_value = F.get("filled", pick([targets.index(rhs) for _, rhs in candidates], "int", "candidate"))
+        return group_by_candidates(rows, candidates, {"filled": filled}).agg(F.count_if(has_value).alias("n_values"))
+
+    parts = check_pass.run(checks.value_numbers, aggregation, "n_values bigint", nested=False)
+    return parts.groupBy("candidate").agg(F.max("n_values").alias("n_values"))
+
+
 def first_breaks(check_pass: CheckPass) -> DataFrame:
     """Per failing candidate, the lowest tag by which some group had shown two right values (candidate, time)."""
 

@@ -1,8 +1,8 @@
 """One pass over a table that checks many candidates at once.
 
 Grouping a table by every left side would shuffle it once per side. Instead each side gets one of its columns as a
-pivot, and the table is hashed into buckets of bounded size once per pivot: with only the columns that the pivot's
-candidates need, and with equal rows combined first. A task then groups its buckets by all the pivot's sides.
+pivot, and the table is hashed into buckets of bounded size once per pivot, with only the columns that the pivot's
+candidates need. A task then groups its buckets by all the pivot's sides.
 
 The rows of a hot pivot value would overflow their bucket. They go to Spark's own aggregation instead, which combines
 them before the shuffle and spreads them by the full key. Every group is whole on one of the two routes.
@@ -10,7 +10,7 @@ them before the shuffle and spreads them by the full key. Every group is whole o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depmine.functions.columns import in_hash_slice
+from depmine.functions.columns import in_hash_slice, pick
 from depmine.kernels.buckets import SCOPE, Check, Checks
 from depmine.kernels.checks import Kernel
 from depmine.operators.buckets import run_in_buckets
@@ -85,7 +85,7 @@ class CheckPass:
         ddl = ", ".join(filter(None, ["candidate int", *scopes, columns]))
         schema = StructType.fromDDL(ddl)
 
-        rows, bucketed, hot = table.rows, [], []
+        rows, bucketed, hot = table.rows, [], {}
         for pivot in self._pivots:
             rows, selected = self._select(rows, pivot.name)
             route = Route(pivot.name, selected, [*table.scope_keys, *columns_of(pivot.candidates)])
@@ -93,17 +93,24 @@ class CheckPass:
             if in_buckets:
                 bucketed.append((in_buckets, self._checks(pivot, nested)))
             if in_aggregation:
-                hot.append((in_aggregation, pivot))
+                takes_all = not in_buckets and not self._is_screen and table.news is None
+                hot.setdefault(None if takes_all else pivot.name, []).append((in_aggregation, pivot))
 
-        parts = []
-        for (_, pivot), distinct in zip(hot, distinct_rows(rows, [route for route, _ in hot], table.merge)):
-            result = aggregation(distinct, pivot.candidates)
-            parts.append(result.withColumn("candidate", F.expr(f"candidate + {pivot.first}")).select(schema.names))
+        parts = [part.select(schema.names) for part in self._aggregate(rows, list(hot.values()), aggregation)]
         if bucketed:
-            n_bytes = table.skew.n_bytes * self._fraction
-            parts.append(run_in_buckets(rows, bucketed, kernel, schema, table.merge, n_bytes))
+            parts.append(run_in_buckets(rows, bucketed, kernel, schema, table.merge, table.skew, self._fraction))
         return reduce(DataFrame.union, parts) if parts else small_table(rows.sparkSession, [], ddl)
 
+    def _aggregate(
+        self, rows: DataFrame, teams: Sequence[Sequence[tuple[Route, Pivot]]], aggregation: Aggregation
+    ) -> Iterator[DataFrame]:
+        """The results for hot rows. The pivots of a team select the same rows, and share one aggregation of them."""
+        needs = [sorted({name for route, _ in team for name in route.columns}) for team in teams]
+        routes = [route._replace(columns=columns) for [(route, _), *_], columns in zip(teams, needs)]
+        for team, distinct in zip(teams, distinct_rows(rows, routes, self.table.merge)):
+            numbers, candidates = zip(*[each for _, pivot in team for each in enumerate(pivot.candidates, pivot.first)])
+            yield aggregation(distinct, candidates).withColumn("candidate", pick(numbers, "int", "candidate"))
+
     def _suitable_pivots(self, lhs: Sequence[str]) -> list[str]:
         def drawbacks(name: str) -> tuple:
             # A screen has to see a part of every scope, not all of a few.

@@ -57,7 +57,7 @@ class PreparedTable:
     @cached_property
     def skew(self) -> TableSkew:
         """Estimates for choosing pivots and sizing buckets."""
-        return estimate_skew(self.rows, [*self.left.values(), *self.scope_keys])
+        return estimate_skew(self.rows, self.rows.drop(TAG).columns)
 
     def plain(self, candidate: Dependency) -> Dependency:
         """The candidate in terms of the columns of `rows`."""

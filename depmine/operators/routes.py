@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from depmine.kernels.buckets import TAG
 from depmine.operators.skew import ColumnSkew
+from depmine.session import shuffle_width
 from depmine.sources.workspace import materialise
 
 
@@ -35,17 +36,27 @@ def divide(route: Route, skew: ColumnSkew, skip_listed: bool) -> tuple[Route | N
     return None, route.where(~is_listed) if skip_listed else route
 
 
+def copies(rows: DataFrame, routes: Mapping[int, Route]) -> DataFrame:
+    """Each row once per numbered `route` that selects it, with null in the columns that the route does not need."""
+    taken = F.explode(F.array(*[F.when(route.selected, number) for number, route in routes.items()]))
+    cells = []
+    for name in sorted({name for route in routes.values() for name in route.columns}):
+        users = [str(number) for number, route in routes.items() if name in route.columns]
+        masked = f"if(route IN ({', '.join(users)}), {name}, NULL) AS {name}"
+        cells.append(name if len(users) == len(routes) else masked)
+    return rows.withColumn("route", taken).where("route IS NOT NULL").selectExpr("route", *cells, TAG)
+
+
+def combined(rows: DataFrame, merge: str) -> DataFrame:
+    """The distinct rows, with the tags of equal ones combined by `merge`."""
+    return rows.groupBy(rows.drop(TAG).columns).agg(F.expr(f"{merge}({TAG}) AS {TAG}"))
+
+
 def distinct_rows(rows: DataFrame, routes: Sequence[Route], merge: str) -> list[DataFrame]:
-    """The distinct rows of each route, from one scan. The tags of equal rows are combined by `merge`."""
+    """The distinct rows of each route, from one scan, dealt out for the grouping sets that will multiply them."""
     if not routes:
         return []
-    taken = F.explode(F.array(*[F.when(route.selected, number) for number, route in enumerate(routes)]))
-    cells = []
-    for name in sorted({name for route in routes for name in route.columns}):
-        users = ", ".join(str(number) for number, route in enumerate(routes) if name in route.columns)
-        cells.append(F.expr(f"if(route IN ({users}), {name}, NULL) AS {name}"))
-    copies = rows.withColumn("route", taken).where("route IS NOT NULL")
-    distinct = copies.groupBy("route", *cells).agg(F.expr(f"{merge}({TAG}) AS {TAG}"))
+    distinct = combined(copies(rows, dict(enumerate(routes))), merge).repartition(shuffle_width(rows.sparkSession))
     if len(routes) > 1:
         distinct = materialise(distinct)
     return [distinct.where(f"route = {number}").select(*route.columns, TAG) for number, route in enumerate(routes)]

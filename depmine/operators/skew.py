@@ -38,6 +38,10 @@ class TableSkew(NamedTuple):
     n_bytes: int
     columns: dict[str, ColumnSkew]
 
+    def is_repetitive(self, columns: Sequence[str]) -> bool:
+        """Whether even the sample repeats most values of all these columns, so that equal rows are likely."""
+        return all(2 * self.columns[name].n_sampled_values < self.n_rows * SAMPLE_FRACTION for name in columns)
+
 
 def estimate_skew(df: DataFrame, columns: Sequence[str]) -> TableSkew:
     """Count the values of all columns in one sample. Hot values are identified by their xxhash64."""

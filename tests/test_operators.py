@@ -64,6 +64,11 @@ def test_all_candidates_share_one_scan_of_their_own_columns(spark, small_data, c
         assert "ReadSchema: struct<lat:double,lon:double>" in plan
 
 
+def test_a_pass_runs_no_python_before_its_shuffle(spark, small_data, capsys):
+    plan = plan_of(measure(load(spark, small_data, "readings"), candidates(["lat", "lon", "ts"], 2)), capsys)
+    assert plan.count("Arrow") == 1 and plan.index("FlatMapGroupsInArrow") < plan.rindex("Exchange")
+
+
 def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
     session = spark.newSession()
