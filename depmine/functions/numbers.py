@@ -50,8 +50,9 @@ def range_exceeds(low: Column, high: Column, limit: float) -> Column:
     """Whether high - low, taken as decimals, is above the limit."""
     gap = high - low
     close = F.abs(gap - limit) <= (F.abs(low) + F.abs(high)) * DOUBLE_SLACK
-    exact = F.when(close, as_decimal(high) - as_decimal(low) > exact_literal(limit))
-    return F.coalesce(exact, gap > limit)
+    quick = _millionths(high) - _millionths(low) > _millionths(F.lit(float(limit)))
+    exact = F.coalesce(quick, _sum_is_positive(F.array(high, -low, F.lit(-float(limit)))))
+    return F.coalesce(F.when(close, exact), gap > limit)
 
 
 def rounded(value: Column, decimals: int) -> Column:
@@ -73,3 +74,30 @@ def _millionths(value: Column) -> Column:
     """The value as a whole number of millionths, if that is exactly what its shortest decimal form says."""
     scaled = F.rint(value * MILLION)
     return F.when((F.abs(value) < MODERATE) & (scaled / MILLION == value), scaled)
+
+
+def _sum_is_positive(terms: Column) -> Column:
+    """Whether three doubles of any size, taken as decimals, add up to more than 0; null if one is not finite.
+
+    They are scaled so that the largest has one digit before the point. A term that is then too small for 35 decimals
+    can matter only if the other two cancel, and so only by its sign.
+    """
+
+    def scientific(term: Column) -> Column:
+        texts = [F.format_string(f"%.{decimals}e", term) for decimals in (14, 15, 16)]
+        return F.split(F.coalesce(*[F.when(text.try_cast("double") == term, text) for text in texts]), "e")
+
+    def is_positive(parts: Column) -> Column:
+        top = F.array_max(F.transform(parts, lambda part: F.when(part[0].try_cast("double") != 0, exponent(part))))
+
+        def scaled(part: Column) -> Column:
+            shift = F.greatest(exponent(part) - top, F.lit(-35))
+            return F.concat_ws("e", part[0], F.least(shift, F.lit(0))).try_cast("decimal(36,35)")
+
+        return F.exists(F.array(F.transform(parts, scaled)), lambda each: F.signum(each[0] + each[1] + each[2]) > 0)
+
+    def exponent(part: Column) -> Column:
+        return F.get(part, 1).try_cast("int")
+
+    # An array of one binds a value to a variable, so that it is computed once.
+    return F.exists(F.array(F.transform(terms, scientific)), is_positive)

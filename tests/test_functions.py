@@ -13,6 +13,7 @@ from depmine.functions.numbers import decimal_range, fixed_point_text, range_exc
 from depmine.functions.text import WRITTEN_DECIMAL, parse, plain_number, text_class
 from depmine.functions.times import hour_start
 from depmine.sources.tables import small_table
+from tests.brute_force import too_wide
 
 # Text that is corrupted on purpose, made up for the test.
 NOT_NUMBERS = ["", " 5", "5\n", "5.", ".5", "1e3", "nan", "21,5", "12abc", "１２", "1+1", "1" * 19]
@@ -65,3 +66,11 @@ def test_ranges_are_subtracted_as_decimals(spark):
     assert evaluate(spark, lambda x: decimal_range(x[0], x[1]), pairs, "array<double>") == list(map(float, gaps))
     verdicts = evaluate(spark, lambda x: range_exceeds(x[0], x[1], 0.1), pairs, "array<double>")
     assert verdicts == [gap > Decimal("0.1") for gap in gaps]
+
+
+@pytest.mark.parametrize("limit", [0.0, 0.1, 1e-30, 2e23])
+def test_close_calls_are_exact_at_any_magnitude(spark, limit):
+    sizes = [0.0, 1e-300, 1e-30, 2e-30, 1e-17, 0.1, 0.10000000000000002, 1e17, 1e23, 2e23, 3e23, 1.7e308]
+    pairs = [[low, high] for low in [*sizes, *(-size for size in sizes)] for high in sizes if low <= high]
+    verdicts = evaluate(spark, lambda x: range_exceeds(x[0], x[1], limit), pairs, "array<double>")
+    assert verdicts == [too_wide(pair, limit, strict=False) for pair in pairs]
