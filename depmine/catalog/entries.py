@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depmine.functions.names import name_set, written
 from depmine.operators.joins import attach
-from depmine.sources.store import StoredTable
+from depmine.sources.store import StoredTable, shard_of
 
 RUN = ("dataset_id", "run_no")
 DEPENDENCY = ("kind", "lhs", "rhs")
@@ -47,8 +47,7 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, path: str, n_shards: int = 8) -> None:
-        shard = F.pmod(F.xxhash64("dataset_id"), F.lit(n_shards)).cast("string")
-        self._table = StoredTable(spark, path, ("shard", shard))
+        self._table = StoredTable(spark, path, shard_of("dataset_id", n_shards=n_shards))
 
     def merge(self, entries: DataFrame) -> None:
         """Take in usable entries of any runs."""

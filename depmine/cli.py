@@ -20,7 +20,7 @@ from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency
 from depmine.profiling.columns import text_kinds
 from depmine.session import start_session
 from depmine.sources.reports import write_report
-from depmine.sources.tables import UNNAMED_INDEX, read_source, write_table
+from depmine.sources.tables import FILE_FORMATS, UNNAMED_INDEX, read_source, write_table
 from depmine.sources.workspace import materialise
 
 AREAS = ("ingest", "profiling", "discovery", "checking", "catalog", "repair", "streaming", "learning")
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _discover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    df = read_source(spark, options.source, options.infer).drop(UNNAMED_INDEX)
+    df = read_source(spark, options.source, options.infer, options.format).drop(UNNAMED_INDEX)
     criterion, search = _criterion(df, options), {"max_lhs": options.max_lhs or None, "minimal": not options.all}
     if options.by:
         found = materialise(discover_by(df, options.by, criterion, exclude=[*options.exclude, options.by], **search))
@@ -72,7 +72,7 @@ def _criterion(df: DataFrame, options: argparse.Namespace) -> Criterion:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    df = read_source(spark, options.source, options.infer)
+    df = read_source(spark, options.source, options.infer, options.format)
     return with_written_lhs(measure(df, [Dependency.of(options.lhs, options.rhs)], options.share))
 
 
@@ -91,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", metavar="N", type=int, default=100, help="rows to print (default: %(default)s)")
 
     table = argparse.ArgumentParser(add_help=False, parents=[common])
-    table.add_argument("source", help="a table or view name, a Parquet path, or a CSV path with a header")
+    table.add_argument("source", help="a table or view name, or a file or folder of Parquet, or of CSV with headers")
+    table.add_argument("--format", choices=FILE_FORMATS, help="the format of a path whose file names do not tell it")
     table.add_argument("--infer", action="store_true", help="infer the types of a CSV file instead of reading text")
     table.add_argument("--share", type=float, default=DEFAULT_SHARE, help="soft: least share (default: %(default)s)")
 

@@ -15,9 +15,13 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._at(name))
+
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        if not self._files.exists(self._at(inside)):
+        if not self.has(inside):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(inside)))
 
@@ -25,6 +29,13 @@ class Folder:
         """Create a subfolder."""
         self._files.mkdirs(self._at(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. The new name must be free."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise OSError(f"could not create {self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))
@@ -35,14 +46,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._at(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.move(draft, name)
 
     def _at(self, name: str) -> object:
         return self._to_path(f"{self.path}/{name}")

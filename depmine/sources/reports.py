@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from depmine.functions.columns import named, quoted
 from depmine.functions.names import in_order, written_dependency
 
-TALLY = """
-    CASE size(_lines) WHEN 0 THEN 'No dependencies' WHEN 1 THEN '1 dependency' ELSE size(_lines) || ' dependencies' END
-    || ' found'"""
+TALLY = "CASE _n WHEN 0 THEN 'No dependencies' WHEN 1 THEN '1 dependency' ELSE _n || ' dependencies' END || ' found'"
 
 
 def write_report(
@@ -28,18 +26,16 @@ def write_report(
     gets its own heading, also when nothing was found for it, and with `folder_per_section` its own
     report. Left names follow `column_order` if it is given.
     """
-    keys = [] if sections is None else sections.columns
-    lhs = in_order("lhs", column_order) if column_order else "lhs"
-    entries = found.select(*map(quoted, keys), F.struct(F.size("lhs"), written_dependency(lhs, "rhs")).alias("_entry"))
-    if sections is not None:
-        entries = entries.unionByName(sections, allowMissingColumns=True)
-
-    # A section is about one table, so its length is bounded by the number of columns.
-    lines = F.expr("sort_array(collect_list(_entry)).col2 AS _lines")
-    title = [F.format_string("[%s %s] ", F.lit(key), named(key).cast("string")) for key in keys]
-    text = F.concat_ws("\n", F.concat(*title, F.expr(TALLY)), "_lines")
-    report = (entries if keys else entries.coalesce(1)).groupBy(*map(quoted, keys)).agg(lines)
+    names = [] if sections is None else sections.columns
+    keys, lhs = list(map(quoted, names)), in_order("lhs", column_order) if column_order else "lhs"
+    entries = found.select(*keys, F.size("lhs").alias("_width"), written_dependency(lhs, "rhs").alias("_line"))
+    listed = entries if sections is None else entries.unionByName(sections, allowMissingColumns=True)
+
+    title = [F.format_string("[%s %s] ", F.lit(name), named(name).cast("string")) for name in names]
+    tallies = listed.groupBy(*keys).agg(F.count("_line").alias("_n"))
+    lines = entries.union(tallies.select(*keys, F.lit(-1), F.concat(*title, F.expr(TALLY))))
+    ordered = (lines.repartition(*keys) if keys else lines.coalesce(1)).sortWithinPartitions(*keys, "_width", "_line")
     if folder_per_section:
-        report.select(*map(quoted, keys), text).write.partitionBy(*keys).text(path)
+        ordered.drop("_width").write.partitionBy(*names).text(path)
     else:
-        report.sortWithinPartitions(*map(quoted, keys), "_lines").select(text).write.text(path)
+        ordered.select("_line").write.text(path)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from depmine.operators.filters import filter_in_place
 from depmine.operators.joins import attach
 from depmine.operators.partitions import spread
 from depmine.sources.schemas import FILE_TYPES, LINE_SCHEMA
+from depmine.sources.tables import small_table
 from depmine.sources.workspace import materialise
 
 FILE_PATTERN = "*.csv"
@@ -34,6 +36,16 @@ def file_month() -> Column:
     return F.substring("file_name", 6, 2)
 
 
+def list_months(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The given months, or else those that have a file, whatever is in it (file_month)."""
+    if months is None and is_archive(path):
+        return read_lines(spark, path).select(file_month().alias("file_month")).distinct()
+    if months is None:
+        files = spark.read.text(path, pathGlobFilter=FILE_PATTERN).inputFiles()
+        months = sorted({unquote(file).rpartition("/")[2][5:7] for file in files})
+    return small_table(spark, [[month] for month in months], "file_month string")
+
+
 def read_records(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
     """The file_name and the text fields of all lines past the header that have the declared number of fields."""
     if is_archive(path):

@@ -1,37 +1,34 @@
-"""Parquet tables for jobs that are rerun, resumed or replayed."""
+"""Plain Parquet tables for jobs that are rerun, resumed or replayed."""
 
 from __future__ import annotations
 
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depmine.operators.partitions import is_small
 from depmine.sources.folders import Folder
 from depmine.sources.workspace import materialise
 
+SCHEMA_FILE = "_schema.json"
 
-class Commit(NamedTuple):
-    """One finished write; the fields, joined by dots, are the name of its marker file."""
 
-    number: str
-    write: str
-    mode: str
-    label: str
+def shard_of(*keys: Column | str, n_shards: int) -> tuple[str, Column]:
+    """A partitioning by the hash of some columns. The number of shards must stay the same for a table."""
+    return "shard", F.pmod(F.xxhash64(*keys), F.lit(n_shards)).cast("string")
 
 
 class StoredTable:
-    """A Parquet table in which each write becomes visible at once or never.
+    """A folder of Parquet files, optionally in `<name>=<value>` partitions, that any reader of Parquet can read.
 
-    A write goes to new folders, `[<partition>=<value>/]write=<id>`, and counts from the moment its marker is in
-    `_commits`. So a stopped job leaves the table as it was, a write that repeats a label is skipped, and a job may
-    read the table while it replaces it. Replaced files stay where they are. One job at a time may write.
+    Unlike Spark's overwrite mode, nothing is deleted and a job may read the table while it replaces it. A write is
+    finished in `_drafts`, waits in `_pending` while its files are moved into place, and ends up in `_done` with the
+    files that it has replaced. Readers skip these folders. So a stopped write either leaves no trace or is completed
+    on the next use, and one that repeats a label is skipped. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: tuple[str, Column] | None = None) -> None:
@@ -39,15 +36,16 @@ class StoredTable:
         self.spark = spark
         self.partition = partition
         self._root = Folder(spark, path)
-        self._markers = Folder(spark, f"{self._root.path}/_commits")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        self._finish_pending()
+        return self._root.has(SCHEMA_FILE)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(unquote(commit.label) == label for commit in self._commits())
+        self._finish_pending()
+        return self._root.has(f"_done/{_plain(label)}")
 
     def append(self, df: DataFrame, label: str = "") -> None:
         """Add rows."""
@@ -59,51 +57,63 @@ class StoredTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
         """Rewrite the partitions that the changes touch as `combine(stored, changes)`; a new table is the changes."""
-        if self.exists() and not self.has(label):
-            touched = None
-            if self.partition is not None:
-                changes = materialise(changes)
-                touched = [value for [value] in changes.select(self.partition[1]).distinct().collect()]
-            changes = combine(self.read(touched), changes)
+        if self.exists() and not (label and self.has(label)):
+            changes = changes if self.partition is None else materialise(changes)
+            changes = combine(self.read(self.partitions_of(changes)), changes)
         self.replace(changes, label)
 
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The partitions that these rows belong in; None if the table has none."""
+        return self.partition and [value for [value] in rows.select(self.partition[1]).distinct().collect()]
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        commits = self._commits()
-        if not commits:
+        """The rows of the given partitions, or of all. They can be read until those partitions are next replaced."""
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been written to {self._root.path}")
-        folders = []
-        for place in self._places(partitions):
-            written = set(self._root.names(place))
-            for commit in reversed([commit for commit in commits if f"write={commit.write}" in written]):
-                folders.append(f"{self._root.path}/{place}/write={commit.write}")
-                if commit.mode == "replace":
-                    break
-        schema = StructType.fromJson(json.loads(self._markers.read_text(".".join(commits[-1]))))
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _places(self, partitions: Sequence[str] | None) -> list[str]:
-        """The folders that hold writes: those of the partitions, or the table's own if it has none."""
-        places = [name for name in self._root.names() if "=" in name and not name.startswith("write=")]
-        return [name for name in places if partitions is None or unquote(name.split("=")[1]) in partitions] or ["."]
-
-    def _commits(self) -> list[Commit]:
-        return [Commit(*name.split(".", 3)) for name in self._markers.names() if name[0].isdigit()]
+        schema = StructType.fromJson(json.loads(self._root.read_text(SCHEMA_FILE)))
+        places = [""] if partitions is None else filter(self._root.has, map(self._place, partitions))
+        stored = self.spark.read.schema(schema).parquet(*[f"{self._root.path}/{place}" for place in places])
+        return stored.drop(*stored.columns[len(schema) :])
+
+    def _place(self, partition: str) -> str:
+        return f"{self.partition[0]}={partition}"
 
     def _write(self, df: DataFrame, mode: str, label: str, partitions: Sequence[str] = ()) -> None:
-        if label and self.has(label):
+        draft, label = f"_drafts/{uuid.uuid4().hex}", label or uuid.uuid4().hex
+        if self.has(label):
             return
-        write = uuid.uuid4().hex
-        if self.partition is None:
-            df.write.parquet(f"{self._root.path}/write={write}")
-        else:
+        writer = df.write
+        if self.partition is not None:
             name, value = self.partition
-            placed = df.withColumns({name: value, "write": F.lit(write)})
-            if is_small(df):
-                # Otherwise every task would write a tiny file into every partition.
-                placed = placed.hint("rebalance", name)
-            placed.write.mode("append").partitionBy(name, "write").parquet(self._root.path)
-            for partition in partitions:
-                self._root.make(f"{name}={partition}/write={write}")
-        commit = Commit(f"{len(self._commits()):010d}", write, mode, quote(label or write, safe=""))
-        self._markers.write_text(".".join(commit), df.schema.json())
+            writer = df.withColumn(name, value).hint("rebalance", name).write.partitionBy(name)
+        writer.parquet(f"{self._root.path}/{draft}")
+        for partition in partitions:
+            self._root.make(f"{draft}/{self._place(partition)}")
+        if not self._root.has(SCHEMA_FILE):
+            self._root.write_text(f"{draft}/{SCHEMA_FILE}", df.schema.json())
+        self._root.move(draft, f"_pending/{mode}.{_plain(label)}")
+        self._finish_pending()
+
+    def _finish_pending(self) -> None:
+        """A replacement first takes the old files in, and is then renamed to an append. Either step can be repeated."""
+        root = self._root
+        for name in root.names("_pending"):
+            mode, label = name.split(".")
+            places = ["", *[place for place in root.names(f"_pending/{name}") if "=" in place]]
+            if mode == "replace":
+                self._move_files(places, ".", f"_pending/{name}/_replaced")
+                root.move(f"_pending/{name}", f"_pending/append.{label}")
+            self._move_files(places, f"_pending/append.{label}", ".")
+            if not root.has(SCHEMA_FILE):
+                root.move(f"_pending/append.{label}/{SCHEMA_FILE}", SCHEMA_FILE)
+            root.move(f"_pending/append.{label}", f"_done/{label}")
+
+    def _move_files(self, places: Sequence[str], source: str, target: str) -> None:
+        for place in places:
+            for name in self._root.names(f"{source}/{place}"):
+                if name.startswith("part-"):
+                    self._root.move(f"{source}/{place}/{name}", f"{target}/{place}/{name}")
+
+
+def _plain(label: str) -> str:
+    return quote(label, safe="").replace(".", "%2E")

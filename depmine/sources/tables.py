@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from depmine.sources.store import StoredTable
+from depmine.sources.folders import Folder
 
 Source = DataFrame | str
 
 CATALOG_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}")
+FILE_FORMATS = ("csv", "parquet")
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
 # What Spark calls a first CSV column that has no name in the header.
@@ -36,16 +37,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.csv(path, schema=schema, header=True, encoding="UTF-8", inferSchema=infer)
 
 
-def read_source(spark: SparkSession, source: Source, infer: bool = False) -> DataFrame:
-    """A DataFrame, a CSV path, a table or view name, or the path of a stored or Parquet table. `infer` is for CSV."""
+def read_source(spark: SparkSession, source: Source, infer: bool = False, file_format: str | None = None) -> DataFrame:
+    """A DataFrame, a table or view name, or a CSV or Parquet file or folder. `infer` is for CSV.
+
+    Without one of FILE_FORMATS, a path is CSV if its name or that of a file in it says so.
+    """
     if isinstance(source, DataFrame):
         return source
-    if source.lower().endswith(CSV_SUFFIXES):
-        return read_csv(spark, source, infer=infer)
-    if CATALOG_NAME.fullmatch(source) and not source.endswith(".parquet") and spark.catalog.tableExists(source):
-        return spark.table(source)
-    stored = StoredTable(spark, source)
-    return stored.read() if stored.exists() else spark.read.parquet(source)
+    if file_format not in (None, *FILE_FORMATS):
+        raise ValueError(f"the format must be one of {FILE_FORMATS}, not {file_format!r}")
+    if file_format is None:
+        is_name = CATALOG_NAME.fullmatch(source) and not source.lower().endswith((".parquet", *CSV_SUFFIXES))
+        if is_name and spark.catalog.tableExists(source):
+            return spark.table(source)
+        names = [source, *Folder(spark, source).names()]
+        file_format = "csv" if any(name.lower().endswith(CSV_SUFFIXES) for name in names) else "parquet"
+    return read_csv(spark, source, infer=infer) if file_format == "csv" else spark.read.parquet(source)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

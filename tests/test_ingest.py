@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from depmine.ingest import jobs
 from depmine.ingest.cleaning import clean_months, clean_records, explain_rejections
+from depmine.ingest.csv_folders import load_csv_files
 from depmine.ingest.upsert import KeyedReadings
 from depmine.sources.sensor_files import read_lines, read_records
 from depmine.sources.tables import load, table_path
@@ -47,6 +50,16 @@ def test_cleaning_a_month_again_replaces_that_month_only(spark, archive, tmp_pat
     january = cleaned.where("file_month = '01'").select("lat", "lon", "temperature")
     assert january.collect() == [("44.122", "0.000", 4.5)]
     assert sorted(path.name for path in (tmp_path / "cleaned").glob("month=*")) == ["month=01", "month=02"]
+    assert bag(spark.read.parquet(output).drop("month")) == bag(cleaned)
+
+
+def test_loading_csv_files_keeps_ragged_and_dirty_lines(spark, tmp_path):
+    (tmp_path / "first").write_bytes("\ufeff,a,b\r\n0,nan\r\n  \r\n,a,b\r\n1,, x ,surplus\r\n\t\n".encode())
+    (tmp_path / "second.txt").write_text(",a,b\n")
+    expected = [("first", "nan", None), ("first", "a", "b"), ("first", None, " x "), ("first", None, None)]
+    for path in (tmp_path, tmp_path / "first"):
+        assert load_csv_files(spark, str(path), "loaded").columns == ["file_name", "a", "b"]
+        assert bag(spark.table("loaded")) == Counter(expected)
 
 
 @pytest.mark.parametrize("months", [[], "01", ["1"], ["../"]])

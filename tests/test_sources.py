@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from depmine.discovery.search import dependency_table
+from depmine.sources.folders import Folder
 from depmine.sources.reports import write_report
 from depmine.sources.store import StoredTable
 from depmine.sources.tables import read_source, small_table, write_table
-from depmine.sources.workspace import SETTING, materialise, shared_folder
+from depmine.sources.workspace import SETTING, UNKNOWN_BYTES, estimated_bytes, materialise, shared_folder
 from tests.support import parse_dependencies, report_lines
 
 
@@ -32,6 +34,14 @@ def test_a_source_is_a_csv_file_a_catalog_name_or_a_parquet_path(spark, tmp_path
         assert read_source(spark, source).collect() == [(0, 1, "x")]
 
 
+def test_a_folder_of_csv_files_is_a_source(spark, tmp_path):
+    for name in ("named/1.csv", "named/2.csv", "unnamed/1", "unnamed/2"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("a,b\n1,x\n")
+    assert read_source(spark, str(tmp_path / "named")).collect() == [("1", "x")] * 2
+    assert read_source(spark, str(tmp_path / "unnamed"), infer=True, file_format="csv").collect() == [(1, "x")] * 2
+
+
 def test_an_existing_path_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious").write_text("kept")
     with pytest.raises(AnalysisException):
@@ -64,6 +74,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(table) == [10, 11]
 
 
+@pytest.mark.parametrize("n_moves", range(1, 7))
+def test_a_write_that_is_stopped_between_moves_is_completed(spark, tmp_path, monkeypatch, n_moves):
+    table, move, allowed = StoredTable(spark, str(tmp_path), ("rest", F.expr("string(id % 3)"))), Folder.move, count()
+    table.append(spark.range(3))
+
+    def stopping_move(*arguments):
+        if next(allowed) == n_moves:
+            raise InterruptedError
+        move(*arguments)
+
+    monkeypatch.setattr(Folder, "move", stopping_move)
+    with pytest.raises(InterruptedError):
+        table.replace(spark.range(3, 5), "second")
+    assert table.has("second") and ids(table) == [2, 3, 4]
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [2, 3, 4]
+
+
 def test_report_lists_narrow_dependencies_first_under_their_count(spark, tmp_path):
     found = dependency_table(spark, parse_dependencies("a,b->c z->a"))
     write_report(found, str(tmp_path / "some"), column_order=["z", "b", "a", "c"])
@@ -86,6 +113,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert set(folder.glob("*/rdd-*")) - before and kept.count() == 3
 
 
+def test_size_estimates_do_not_snowball_in_a_loop(spark):
+    rows = spark.range(3)
+    for _ in range(6):
+        rows = materialise(rows.join(rows, "id"))
+    assert estimated_bytes(rows) <= UNKNOWN_BYTES and sorted(rows.collect()) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SETTING):
