@@ -1,34 +1,36 @@
 """Finding the dependencies of many small files at once, although each has its own columns.
 
-The files' rows form one table whose columns are known by position, and each upload is a scope in it.
+The open candidates of all uploads are the rows of one table, which is tested and pruned level by level. Columns are
+known by position. A wide or long file costs only its own candidates, and those are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
+from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depmine.criteria import DEFAULT_TOLERANCE, Criterion, Delta, Exact, Soft
-from depmine.discovery.scoped import discover_by
-from depmine.discovery.search import DEPENDENCY_SCHEMA
-from depmine.functions.columns import aliased
-from depmine.functions.text import plain_number
+from depmine.criteria import DEFAULT_TOLERANCE, Delta, Exact, Soft
+from depmine.discovery.search import checked_size
+from depmine.functions.gauges import TimeGauge
+from depmine.functions.text import WRITTEN_DECIMAL, plain_number
 from depmine.ingest.casting import infer_field_types
-from depmine.operators.joins import attach
+from depmine.kernels.scales import Comparison
+from depmine.kernels.uploads import verdicts
 from depmine.plans.candidates import DEFAULT_MAX_LHS
-from depmine.session import concurrently
-from depmine.sources.tables import small_table
+from depmine.session import concurrently, shuffle_width
 from depmine.sources.uploads import upload_headers, upload_rows
 from depmine.sources.workspace import materialise
 
-# Files are padded to a multiple of this many columns, and those of equal width are searched together.
-WIDTH_STEP = 8
+# A task tests about this many candidates times rows at a time.
+CHUNK_CELLS = 1_000_000
 
-# The inferred types of the columns that can be measured.
-TYPES_BY_KIND = {"number": ["bigint", "double"], "time": ["timestamp"]}
+# The kinds of columns that can be measured, with their inferred types and the type that they are measured in.
+MEASURED_KINDS = {"number": (["bigint", "double"], WRITTEN_DECIMAL), "time": (["timestamp"], "timestamp_ntz")}
 
 
 def discover_in_uploads(
@@ -38,11 +40,17 @@ def discover_in_uploads(
 
     Fields compare as text. With `infer_types`, those of a column that holds only numbers compare by value.
     """
-    rows = materialise(upload_rows(uploads))
-    widths, cell = _widths(rows), _text
+    rows = materialise(upload_rows(uploads)) if infer_types else upload_rows(uploads)
+    files = _files(rows)
     if infer_types:
-        rows, cell = attach(rows, _columns_of_kind(infer_field_types(rows), "number"), ["upload_id"], "left"), _value
-    return _with_names(_search(rows, widths, cell, criterion, max_lhs), upload_headers(uploads))
+        files = files.join(_columns_of_kind(infer_field_types(rows), "number"), "upload_id", "left")
+        files = files.withColumn("cells", _cells_by_kind(plain_number, lambda cell: cell))
+    files = materialise(files.withColumn("targets", F.expr("sequence(0, width - 1)")))
+    if isinstance(criterion, Soft):
+        test = partial(verdicts, test=criterion.share, weighted=criterion.weighted)
+    else:
+        test = partial(verdicts, test=Comparison(criterion.nulls != "value"), lone_nulls=criterion.nulls == "complete")
+    return _with_names(_search(files.withColumn("values", F.col("cells")), test, max_lhs), upload_headers(uploads))
 
 
 def discover_deltas_in_uploads(
@@ -52,56 +60,64 @@ def discover_deltas_in_uploads(
 
     Right sides are the columns that hold only numbers or only times. Left sides compare as text.
     """
+    limit = Decimal(repr(Delta(tolerance).tolerance))
+    if not limit:
+        raise ValueError("no range of times is below a tolerance of 0")
+    comparisons = {"number": Comparison(True, limit), "time": Comparison(True, limit * TimeGauge.unit, strict=True)}
     rows = materialise(upload_rows(uploads))
-    widths, types = _widths(rows), materialise(infer_field_types(rows))
+    types = materialise(infer_field_types(rows))
 
     def search(kind: str) -> DataFrame:
-        columns = _columns_of_kind(types, kind)
-        criterion = Delta(tolerance, text_kinds={str(position): kind for position in range(max(widths, default=0))})
-        found = _search(attach(rows, columns, ["upload_id"], "left_semi"), widths, _text, criterion, max_lhs)
-        measurable = found.join(columns.hint("merge"), "upload_id").where("array_contains(positions, rhs)")
-        return measurable.drop("positions").withColumn("kind", F.lit(kind))
+        values = _cells_by_kind(lambda cell: cell.try_cast(MEASURED_KINDS[kind][1]), lambda _: None)
+        files = materialise(_files(rows).join(_columns_of_kind(types, kind), "upload_id").withColumn("values", values))
+        return _search(files, partial(verdicts, test=comparisons[kind]), max_lhs).withColumn("kind", F.lit(kind))
 
-    searches = concurrently(uploads.sparkSession, [partial(search, kind) for kind in TYPES_BY_KIND])
+    searches = concurrently(uploads.sparkSession, [partial(search, kind) for kind in MEASURED_KINDS])
     return _with_names(reduce(DataFrame.union, searches), upload_headers(uploads))
 
 
-def _padded_width() -> Column:
-    return F.ceil(F.size("fields") / WIDTH_STEP) * WIDTH_STEP
-
-
-def _widths(rows: DataFrame) -> list[int]:
-    return [width for [width] in rows.select(_padded_width()).distinct().collect()]
+def _files(rows: DataFrame) -> DataFrame:
+    """Each upload, which came as one row, as one row again (upload_id, width, cells)."""
+    cells = F.expr("transform(flatten(collect_list(fields)), cell -> nullif(cell, '')) AS cells")
+    return rows.groupBy("upload_id").agg(F.max(F.size("fields")).alias("width"), cells)
 
 
 def _columns_of_kind(types: DataFrame, kind: str) -> DataFrame:
-    columns = types.where(F.col("inferred_type").isin(TYPES_BY_KIND[kind]))
-    return columns.groupBy("upload_id").agg(F.collect_list("position").alias("positions"))
+    columns = types.where(F.col("inferred_type").isin(MEASURED_KINDS[kind][0]))
+    return columns.groupBy("upload_id").agg(F.collect_list("position").alias("targets"))
 
 
-def _text(position: int) -> Column:
-    return F.expr(f"nullif(get(fields, {position}), '')")
+def _cells_by_kind(in_targets: Callable[[Column], Column], elsewhere: Callable[[Column], Column | None]) -> Column:
+    def converted(cell: Column, place: Column) -> Column:
+        return F.when(F.array_contains("targets", place % F.col("width")), in_targets(cell)).otherwise(elsewhere(cell))
 
+    return F.transform("cells", converted)
 
-def _value(position: int) -> Column:
-    """In the columns at `positions`, one spelling per value, so that 1.5 and +1.50 are equal."""
-    return F.when(F.array_contains("positions", position), plain_number(_text(position))).otherwise(_text(position))
 
+def _search(files: DataFrame, test: Callable, max_lhs: int) -> DataFrame:
+    """The minimal dependencies between the positions of each file, whose right sides are its `targets`.
 
-def _search(
-    rows: DataFrame, widths: Sequence[int], cell: Callable[[int], Column], criterion: Criterion, max_lhs: int
-) -> DataFrame:
-    """The minimal dependencies between the positions of each upload, those of its padding included."""
-    found = small_table(rows.sparkSession, [], f"upload_id bigint, {DEPENDENCY_SCHEMA}")
-    for width in widths:
-        cells = {str(position): cell(position) for position in range(width)}
-        table = rows.where(_padded_width() == width).select("upload_id", *aliased(cells))
-        found = found.union(discover_by(table, "upload_id", criterion, exclude=["upload_id"], max_lhs=max_lhs))
-    return found.selectExpr("upload_id", "cast(lhs AS array<int>) AS lhs", "int(rhs) AS rhs")
+    A candidate is open if every left side that lacks one of its columns was open and has failed.
+    """
+    shapes, found = files.selectExpr("upload_id", "width", "size(cells) AS n_cells"), []
+    failed = files.select("upload_id", F.array().cast("array<int>").alias("lhs"), F.explode("targets").alias("rhs"))
+    for size in range(1, checked_size(max_lhs, ()) + 1):
+        further = F.explode(F.expr("array_except(sequence(0, width - 1), array_append(lhs, rhs))"))
+        wider = failed.join(shapes, "upload_id").withColumn("further", further)
+        wider = wider.withColumn("lhs", F.expr("sort_array(array_append(lhs, further))"))
+        n_chunks = F.ceil(F.pow("width", size) / math.factorial(size) * F.col("n_cells") / CHUNK_CELLS)
+        proposed = wider.groupBy("upload_id", F.pmod(F.xxhash64("lhs", "rhs"), n_chunks).alias("chunk"), "lhs", "rhs")
+        chunks = proposed.count().where(F.col("count") == size).groupBy("upload_id", "chunk")
+        work = chunks.agg(F.collect_list(F.struct("lhs", "rhs")).alias("candidates")).join(files, "upload_id")
+
+        dealt = work.repartition(shuffle_width(files.sparkSession), "upload_id", "chunk")
+        tested = materialise(dealt.mapInArrow(test, "upload_id bigint, lhs array<int>, rhs int, holds boolean"))
+        found.append(tested.where("holds").drop("holds"))
+        failed = tested.where("NOT holds").drop("holds")
+    return reduce(DataFrame.union, found)
 
 
 def _with_names(found: DataFrame, headers: DataFrame) -> DataFrame:
-    """Turn positions into each file's own names, and drop what was found about its padding."""
-    real = found.join(headers.hint("merge"), "upload_id").where("greatest(array_max(lhs), rhs) < size(names)")
+    """Turn positions into each file's own names."""
     names = {"lhs": F.expr("sort_array(transform(lhs, position -> names[position]))"), "rhs": F.expr("names[rhs]")}
-    return real.withColumns(names).drop("names")
+    return found.join(headers.hint("merge"), "upload_id").withColumns(names).drop("names")
