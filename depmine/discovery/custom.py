@@ -1,46 +1,79 @@
-"""Searching for a notion of dependency of your own, given as a test that every left-hand group must pass."""
+"""Searching for a notion of dependency of your own: any check of candidates, or a test that every group must pass."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.discovery.search import checked_size, dependency_table, examined_columns
 from depmine.functions.columns import named
+from depmine.operators.counts import most_values
 from depmine.operators.grouping_sets import group_by_sets, per_target, sides_and_targets
-from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates
+from depmine.operators.passes import CheckPass
+from depmine.operators.prepared import PreparedTable
+from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates, columns_of
 from depmine.plans.frontier import Frontier
 
+# From a table and some candidates to those of them that hold.
+Check = Callable[[DataFrame, Sequence[Dependency]], Iterable[Dependency]]
+
 # From a right column to an aggregate that is false for a group that breaks the dependency.
 GroupTest = Callable[[Column], Column]
 
 
-def discover_where(
+def discover_with(
     df: DataFrame,
-    passes: GroupTest,
+    check: Check,
     *,
     targets: Sequence[str] | None = None,
     exclude: Sequence[str] = (),
     max_lhs: int | None = DEFAULT_MAX_LHS,
 ) -> DataFrame:
-    """The minimal dependencies (lhs, rhs) for which `passes` is false in no group; null counts as passing.
+    """The minimal dependencies (lhs, rhs) that `check` accepts.
 
-    For example, `discover_where(df, lambda rhs: F.stddev(rhs) < 0.5, targets=["temperature"])`. Nothing is assumed
-    about the test, so there is no screen: each level of left sides is one aggregation over the whole table.
+    It is called once per size of left side, and never asked about a candidate that a found one makes non-minimal.
     """
     columns = examined_columns(df, exclude)
     max_lhs = checked_size(max_lhs, columns)
     frontier = Frontier(columns, candidates(columns, 1, targets))
     while pending := frontier.untested(max_lhs):
-        frontier.rejected |= _failing(df, pending, passes)
-        frontier.confirmed |= set(pending) - frontier.rejected
+        frontier.confirmed |= set(check(df, pending))
+        frontier.rejected |= set(pending) - frontier.confirmed
     return dependency_table(df.sparkSession, frontier.narrowest(max_lhs))
 
 
-def _failing(df: DataFrame, pending: Sequence[Dependency], passes: GroupTest) -> set[Dependency]:
+def discover_where(
+    df: DataFrame,
+    passes: GroupTest,
+    *,
+    targets: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    max_lhs: int | None = DEFAULT_MAX_LHS,
+) -> DataFrame:
+    """The minimal dependencies (lhs, rhs) for which `passes` is false in no group; null counts as passing.
+
+    For example, `discover_where(df, lambda rhs: F.stddev(rhs) < 0.5, targets=["temperature"])`. Nothing is assumed
+    about the test, so there is no screen: each level of left sides is one aggregation over the whole table.
+    """
+    return discover_with(df, partial(_passing, passes=passes), targets=targets, exclude=exclude, max_lhs=max_lhs)
+
+
+def at_most_values(n_values: int) -> Check:
+    """The check that no left-hand group has more than so many right values other than null."""
+
+    def check(df: DataFrame, pending: Sequence[Dependency]) -> set[Dependency]:
+        check_pass = CheckPass(PreparedTable(df, columns_of(pending)), pending)
+        failing = most_values(check_pass).where(F.col("n_values") > n_values)
+        return set(pending) - {check_pass.candidates[row.candidate] for row in failing.collect()}
+
+    return check
+
+
+def _passing(df: DataFrame, pending: Sequence[Dependency], passes: GroupTest) -> set[Dependency]:
     sides, targets = sides_and_targets(pending)
     groups = group_by_sets(df, sides).agg(F.array(*[passes(named(rhs)) for rhs in targets]).alias("passes"))
     failing = per_target(groups, pending, "passes").where("NOT passes").select("candidate").distinct()
-    return {pending[number] for [number] in failing.collect()}
+    return set(pending) - {pending[number] for [number] in failing.collect()}

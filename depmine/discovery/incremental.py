@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depmine.criteria import Exact
-from depmine.discovery.search import DEPENDENCY_SCHEMA, dependency_list, find_dependencies, search
+from depmine.discovery.search import DEPENDENCY_SCHEMA, dependency_list, dependency_table, find_dependencies, search
 from depmine.discovery.testers import ConflictTester
+from depmine.functions.columns import quoted
 from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency
 from depmine.plans.frontier import Frontier
+from depmine.session import concurrently
+from depmine.sources.fingerprints import Fingerprint
 from depmine.sources.store import StoredTable
 from depmine.sources.tables import small_table
 
@@ -30,35 +34,40 @@ def update_dependencies(
 
 
 class StoredFindings:
-    """The minimal exact dependencies of one table, stored with what the last appended batch did to them."""
+    """The minimal exact dependencies of a growing table, stored with what the last appended batch did to them.
+
+    Findings are filed under the fingerprint of the rows that they are about. So they are never taken for those of
+    other rows, whether the table or a batch has changed, and a batch that is applied again is not searched again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, max_lhs: int = DEFAULT_MAX_LHS) -> None:
         self._spark = spark
-        self._table = StoredTable(spark, path)
+        self._path = path
+        self._changes = StoredTable(spark, f"{path}/changes")
         self._max_lhs = max_lhs
 
-    def start(self, existing: DataFrame) -> None:
-        """Search the whole table, unless findings are stored already."""
-        if not self._table.exists():
-            found = find_dependencies(existing, max_lhs=self._max_lhs)
-            self._store(found, found, "start")
-
-    def append(self, existing: DataFrame, batch: DataFrame, name: str) -> None:
-        """Take in a batch that is appended to the rows seen so far. A name that was applied before is skipped."""
-        label = f"batch-{name}"
-        if not self._table.has(label):
-            before = dependency_list(self.current())
-            self._store(before, update_dependencies(before, existing, batch, self._max_lhs), label)
+    def append(self, existing: DataFrame, batch: DataFrame) -> None:
+        """Take in a batch that is appended to the existing rows, which are searched first if they are unknown."""
+        batch = batch.select(*map(quoted, existing.columns))
+        old, added = concurrently(self._spark, [partial(Fingerprint.of, rows) for rows in (existing, batch)])
+        before = self._findings(old, lambda: find_dependencies(existing, max_lhs=self._max_lhs))
+        after = self._findings(old.plus(added), lambda: update_dependencies(before, existing, batch, self._max_lhs))
+        status = dict.fromkeys(before, "lost") | {found: "kept" if found in before else "new" for found in after}
+        rows = [(*dependency, status[dependency]) for dependency in sorted(status)]
+        self._changes.replace(small_table(self._spark, rows, f"{DEPENDENCY_SCHEMA}, status string").coalesce(1))
 
     def changes(self) -> DataFrame:
         """The dependencies (lhs, rhs, status) that the last batch 'kept', 'lost' or made 'new'."""
-        return self._table.read()
+        return self._changes.read()
 
     def current(self) -> DataFrame:
-        """The minimal dependencies (lhs, rhs) of all rows seen."""
+        """The minimal dependencies (lhs, rhs) after the last batch."""
         return self.changes().where("status != 'lost'").drop("status")
 
-    def _store(self, before: Sequence[Dependency], after: Sequence[Dependency], label: str) -> None:
-        status = dict.fromkeys(before, "lost") | {found: "kept" if found in before else "new" for found in after}
-        rows = [(*dependency, status[dependency]) for dependency in sorted(status)]
-        self._table.replace(small_table(self._spark, rows, f"{DEPENDENCY_SCHEMA}, status string").coalesce(1), label)
+    def _findings(self, rows: Fingerprint, find: Callable[[], list[Dependency]]) -> list[Dependency]:
+        table = StoredTable(self._spark, f"{self._path}/findings/{rows.digest(self._max_lhs)}")
+        if table.exists():
+            return dependency_list(table.read())
+        found = find()
+        table.replace(dependency_table(self._spark, found).coalesce(1))
+        return found

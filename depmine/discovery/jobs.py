@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Criterion, Delta, Exact, Soft
 from depmine.discovery.comparison import compare_versions, rank_by_redundancy, verify_sample
 from depmine.discovery.conditional import discover_conditional, mine_value_rules
+from depmine.discovery.custom import at_most_values, discover_with
 from depmine.discovery.inclusions import discover_inclusions
 from depmine.discovery.incremental import StoredFindings
 from depmine.discovery.reporting import (
@@ -101,6 +102,13 @@ def wide_table_discovery(spark: SparkSession, data_dir: str, output: str | None
     return with_written_lhs(report_table(spark, table, report, Exact(nulls="ignore"), exclude=["inspection_id"]))
 
 
+def custom_check_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Report the minimal dependencies of the readings under a check of one's own: at most two right values a group."""
+    found = discover_with(load(spark, data_dir, "readings"), at_most_values(2), exclude=LOAD_COLUMNS)
+    write_report(found, output_folder(spark, output, "report"))
+    return with_written_lhs(found)
+
+
 def monthly_all_dependencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean each month's files and report every exact dependency of the month, minimal or not."""
     files, reports = table_path(data_dir, "reading_lines"), output_folder(spark, output, "reports")
@@ -156,8 +164,7 @@ def incremental_discovery(spark: SparkSession, data_dir: str, output: str | None
     """Store the minimal exact dependencies of the readings, append the feed, and show what changed."""
     readings, feed = (load(spark, data_dir, name).select(*ATTRIBUTES) for name in ("readings", "reading_feed"))
     findings = StoredFindings(spark, output_folder(spark, output, "findings"))
-    findings.start(readings)
-    findings.append(readings, feed, "reading_feed")
+    findings.append(readings, feed)
     return with_written_lhs(findings.changes())
 
 

@@ -17,9 +17,9 @@ from depmine.operators.partitions import spread
 from depmine.plans.candidates import DEFAULT_MAX_LHS
 from depmine.profiling.columns import text_kinds
 from depmine.sources.reports import write_report
-from depmine.sources.sensor_files import read_records
-from depmine.sources.tables import UNNAMED_INDEX, Source, read_source, small_table
-from depmine.sources.workspace import materialise
+from depmine.sources.sensor_files import list_months, read_records
+from depmine.sources.tables import UNNAMED_INDEX, Source, read_source
+from depmine.sources.workspace import materialise, stage
 
 
 def report_table(
@@ -38,7 +38,7 @@ def report_table(
     """
     df = _attributes(spark, source, exclude)
     if types:
-        df = materialise(cast_columns(spread(df), types).drop("failed_columns"))
+        df = stage(cast_columns(spread(df), types).drop("failed_columns"))
     found = discover(df, criterion, max_lhs=max_lhs)
     write_report(found, report)
     return found
@@ -67,21 +67,21 @@ def report_each_month(
     minimal: bool = False,
 ) -> DataFrame:
     """The dependencies of each cleaned month (file_month, lhs, rhs), in a report per month. None means all months."""
-    cleaned = materialise(clean_records(read_records(spark, source, months)))
+    cleaned = stage(clean_records(read_records(spark, source, months)))
     found = materialise(discover_by(cleaned, "file_month", criterion, minimal=minimal))
-    listed = small_table(spark, [[month] for month in months or ()], "file_month string")
+    listed = list_months(spark, source, months)
     write_report(found, reports, listed, folder_per_section=True, column_order=cleaned.columns)
     return found
 
 
 def report_months_together(spark: SparkSession, source: str, months: Sequence[str] | None, report: str) -> DataFrame:
     """The minimal exact dependencies (lhs, rhs) of the cleaned months as one table."""
-    return report_table(spark, materialise(clean_records(read_records(spark, source, months))), report)
+    return report_table(spark, stage(clean_records(read_records(spark, source, months))), report)
 
 
 def report_each_file(spark: SparkSession, source: str, report: str, share: float = DEFAULT_SHARE) -> DataFrame:
     """The minimal soft dependencies (file_name, lhs, rhs) of each monthly file, uncleaned and with its index."""
-    records = materialise(type_records(read_records(spark, source)))
+    records = stage(type_records(read_records(spark, source)))
     found = materialise(discover_by(records, "file_name", Soft(share), exclude=["file_name"]))
     write_report(found, report, records.select("file_name").distinct())
     return found

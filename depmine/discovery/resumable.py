@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -16,6 +15,7 @@ from depmine.functions.columns import quoted
 from depmine.plans.candidates import DEFAULT_MAX_LHS, candidates
 from depmine.plans.frontier import Frontier
 from depmine.session import concurrently
+from depmine.sources.fingerprints import Fingerprint
 from depmine.sources.folders import Folder
 from depmine.sources.reports import write_report
 from depmine.sources.store import StoredTable
@@ -42,12 +42,11 @@ def discover_resumably(
     criteria = [criterion_for(kind, share, delta) for kind in dict.fromkeys(kinds)]
     source = read_source(spark, table, infer=True)
     df = source.select(*map(quoted, examined_columns(source, exclude)))
-    content, max_lhs = _content(df), checked_size(max_lhs, df.columns)
+    content, max_lhs = Fingerprint.of(df), checked_size(max_lhs, df.columns)
 
     steps = []
     for criterion in criteria:
-        digest = hashlib.sha256(f"{content} {criterion}".encode()).hexdigest()
-        findings = StoredTable(spark, f"{folder}/findings/{criterion.kind}-{digest}")
+        findings = StoredTable(spark, f"{folder}/findings/{criterion.kind}-{content.digest(criterion)}")
         steps.append(partial(_finish, df, criterion, max_lhs, findings))
     found = reduce(DataFrame.union, concurrently(spark, steps))
     report = f"{folder}/reports/{len(Folder(spark, folder).names('reports')) + 1:04d}"
@@ -55,13 +54,6 @@ def discover_resumably(
     return found
 
 
-def _content(df: DataFrame) -> str:
-    """Text that changes with the schema or the rows of a table, but not with their order."""
-    cells = ", ".join(f"xxhash64({name}, {name} IS NULL)" for name in map(quoted, df.columns))
-    totals = df.selectExpr("count(*)", f"sum(cast(xxhash64({cells}) AS decimal(20)))").first()
-    return f"{df.schema.simpleString()} {tuple(totals)}"
-
-
 def _finish(df: DataFrame, criterion: Criterion, max_lhs: int, findings: StoredTable) -> DataFrame:
     """Search and store the left sizes that are still missing, and return the findings of all."""
     columns = df.columns
@@ -73,7 +65,7 @@ def _finish(df: DataFrame, criterion: Criterion, max_lhs: int, findings: StoredT
         for size in sizes:
             # A pass that is needed for this size takes the open candidates of the larger ones along.
             while frontier.untested(size):
-                tester.advance(frontier, frontier.untested(max_lhs), max_lhs)
+                tester.advance([frontier], frontier.untested(max_lhs), max_lhs)
             level = [found for found in frontier.narrowest(size) if len(found.lhs) == size]
             findings.append(dependency_table(df.sparkSession, level).coalesce(1), f"size-{size}")
     return findings.read().where(F.size("lhs") <= max_lhs).select(F.lit(criterion.kind).alias("kind"), "lhs", "rhs")

@@ -58,14 +58,14 @@ def find_dependencies(
     if criterion.monotone:
         return wider
     while pending := [each for each in wider if each not in frontier.confirmed and each not in frontier.rejected]:
-        tester.advance(frontier, pending, max_lhs)
+        tester.advance([frontier], pending, max_lhs)
     return [candidate for candidate in wider if candidate in frontier.confirmed]
 
 
 def search(tester: Tester, frontier: Frontier, max_lhs: int) -> list[Dependency]:
     """Test the narrowest open candidates until all of them hold, and return them."""
     while pending := frontier.untested(max_lhs):
-        tester.advance(frontier, pending, max_lhs)
+        tester.advance([frontier], pending, max_lhs)
     return frontier.narrowest(max_lhs)
 
 

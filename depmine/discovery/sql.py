@@ -51,6 +51,10 @@ CATALOG_SOFT_DISCOVERY = _found(candidate_cells("readings", ATTRIBUTES), FAILING
 
 TEXT_EXACT_DISCOVERY = _found(candidate_cells("readings_text", ATTRIBUTES, values=_unless_null(ATTRIBUTES)))
 
+CUSTOM_CHECK_DISCOVERY = _found(
+    candidate_cells("readings", ATTRIBUTES, values=_unless_null(ATTRIBUTES)), failing_if("count(DISTINCT value) > 2")
+)
+
 TYPED_EXACT_DISCOVERY = _found(f"{TYPED_EXPORT}, {candidate_cells('typed', ATTRIBUTES)}")
 
 # Integers are less than 0.1 apart exactly if their ranks are. Times are in seconds.

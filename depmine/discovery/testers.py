@@ -31,8 +31,8 @@ class Tester(Protocol):
     table: PreparedTable
     targets: list[str]
 
-    def advance(self, frontier: Frontier, pending: Sequence[Dependency], max_lhs: int) -> None:
-        """Tell the frontier more about its pending candidates. Repeated calls must decide them all."""
+    def advance(self, frontiers: Sequence[Frontier], pending: Sequence[Dependency], max_lhs: int) -> None:
+        """Tell the frontiers more about their pending candidates. Repeated calls must decide them all."""
 
     def failures(self, check_pass: CheckPass) -> DataFrame:
         """In a scoped table, the scopes in which each candidate of the pass fails (candidate, scope), with repeats."""
@@ -56,10 +56,11 @@ class ConflictTester(ConflictFinder):
 
     _screened = False
 
-    def advance(self, frontier: Frontier, pending: Sequence[Dependency], max_lhs: int) -> None:
+    def advance(self, frontiers: Sequence[Frontier], pending: Sequence[Dependency], max_lhs: int) -> None:
         refutations, confirmed = self.examine(pending, max_lhs)
-        frontier.refute(refutations)
-        frontier.confirmed.update(confirmed)
+        for frontier in frontiers:
+            frontier.refute(refutations)
+            frontier.confirmed.update(confirmed)
 
     def examine(self, pending: Sequence[Dependency], max_lhs: int) -> tuple[list[Refutation], set[Dependency]]:
         """The conflicts found and the candidates confirmed: by the screen on the first call, later by a full pass."""
@@ -85,9 +86,10 @@ class ShareTester:
         self.measured: set[Dependency] = set()
         self._criterion = criterion
 
-    def advance(self, frontier: Frontier, pending: Sequence[Dependency], max_lhs: int) -> None:
+    def advance(self, frontiers: Sequence[Frontier], pending: Sequence[Dependency], max_lhs: int) -> None:
         self.examine(pending, max_lhs)
-        self.judge(frontier, self._criterion.share)
+        for frontier in frontiers:
+            self.judge(frontier, self._criterion.share)
 
     def examine(self, pending: Sequence[Dependency], max_lhs: int) -> None:
         """Screen the candidates that are new if that is worth a pass; else measure all."""

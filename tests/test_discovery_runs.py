@@ -29,9 +29,10 @@ def test_report_on_an_untyped_csv_file_leaves_out_its_index(spark, tmp_path):
     assert report_lines(tmp_path / "exact") == ["1 dependency found", "size -> name"]
 
 
-def test_each_month_gets_a_report_even_without_findings(spark, odd_data, tmp_path):
-    write_monthly_files(table_path(odd_data, "reading_lines"), tmp_path / "files")
-    found = report_each_month(spark, str(tmp_path / "files"), ["02", "03"], str(tmp_path / "reports")).collect()
+@pytest.mark.parametrize("months", [["02", "03"], None])
+def test_each_month_gets_a_report_even_without_findings(spark, odd_data, tmp_path, months):
+    write_monthly_files(table_path(odd_data, "reading_lines"), tmp_path / "files", None if months else ["02", "03"])
+    found = report_each_month(spark, str(tmp_path / "files"), months, str(tmp_path / "reports")).collect()
     heading, *lines = report_lines(tmp_path / "reports" / "file_month=02")
     assert heading == f"[file_month 02] {len(found)} dependencies found"
     assert parse_dependencies(" ".join(lines).replace(" -> ", "->")) == {Dependency.of(*row[1:]) for row in found}
@@ -72,10 +73,9 @@ def test_stored_findings_are_not_reused_for_other_rows_or_parameters(spark, tmp_
 def test_appended_batches_give_the_findings_of_all_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(passes, "SMALL_TABLE_BYTES", -1)
     seen, findings = list(ROWS), StoredFindings(spark, str(tmp_path))
-    findings.start(small_table(spark, seen, SCHEMA))
-    for name, batch in {"first": [(0, 7, 9, 1)], "second": [(3, 2, 9, None), (8, 8, 8, 8)]}.items():
+    for batch in [(0, 7, 9, 1)], [(3, 2, 9, None), (8, 8, 8, 8)]:
         for _ in range(2):
-            findings.append(small_table(spark, seen, SCHEMA), small_table(spark, batch, SCHEMA), name)
+            findings.append(small_table(spark, seen, SCHEMA), small_table(spark, batch, SCHEMA))
         seen += batch
         expected = brute_force.discover([dict(zip("abcd", row)) for row in seen], "abcd")
         assert dependencies(findings.current()) == expected

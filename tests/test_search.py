@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from depmine import Delta, Dependency, Exact, Soft, discover, discover_by, discover_keys, discover_where
+from depmine import Delta, Dependency, Exact, Soft, discover, discover_by, discover_keys, discover_where, discover_with
 from depmine.criteria import NULL_POLICIES
 from depmine.sources.tables import read_csv, small_table
 from tests import brute_force
@@ -119,6 +119,22 @@ def test_a_wider_soft_dependency_can_fail_where_a_narrower_one_holds(spark):
     assert Dependency.of("a", "c") in found and Dependency.of(["a", "b"], "c") not in found
 
 
+def test_hot_and_other_groups_settle_a_close_call_alike(spark, either_size):
+    df = small_table(spark, [(1, -1e-30), (1, 0.1)] * 200, "k int, x double")
+    assert dependencies(discover(df, Delta({"x": 0.1}))) == set()
+
+
+def test_a_check_of_ones_own_is_not_asked_about_wider_candidates(example):
+    asked = []
+
+    def check(df, pending):
+        asked.extend(pending)
+        return [candidate for candidate in pending if "S1" in candidate.lhs]
+
+    assert dependencies(discover_with(example, check, targets=["N1"])) == parse_dependencies("S1->N1")
+    assert [lhs for lhs, _ in asked if "S1" in lhs] == [("S1",)] and len(asked) == len(set(asked))
+
+
 def test_all_column_types(spark):
     instant, day = datetime(2018, 11, 4, 4, 29, 58, tzinfo=UTC), date(2018, 1, 1)
     schema = "k tinyint, f float, d decimal(30,20), day date, at timestamp, raw binary, flag boolean, list array<int>"
