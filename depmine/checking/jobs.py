@@ -8,9 +8,10 @@ from depmine.checking import violations
 from depmine.checking.frequencies import value_pair_shares
 from depmine.checking.information import information_scores, strongest_tree
 from depmine.checking.measures import compare_null_policies, measure, measure_ranges
+from depmine.checking.refinement import refine_rules
 from depmine.checking.rules import check_rules
 from depmine.checking.witnesses import refute, witness_rows
-from depmine.functions.names import with_written_lhs
+from depmine.functions.names import with_written_lhs, written
 from depmine.plans.candidates import candidates
 from depmine.sources.schemas import ATTRIBUTES, INSPECTION_CATEGORIES, MEASURES, SAMPLE_ATTRIBUTES
 from depmine.sources.tables import load, write_table
@@ -122,4 +123,11 @@ def declared_rules_check(spark: SparkSession, data_dir: str, output: str | None
     """Validate the declared rules, test each against its table, and store the verdicts."""
     tables = {name: load(spark, data_dir, name) for name in RULED_TABLES}
     verdicts = check_rules(load(spark, data_dir, "declared_rules"), tables)
-    return write_table(verdicts.coalesce(1), output_folder(spark, output, "rule-verdicts"))
+    return write_table(verdicts, output_folder(spark, output, "rule-verdicts"))
+
+
+def declared_rules_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for each declared rule that fails, the smallest sets of further left columns that would make it hold."""
+    tables = {name: load(spark, data_dir, name) for name in RULED_TABLES}
+    mends = refine_rules(load(spark, data_dir, "declared_rules"), tables)
+    return mends.select("rule_id", written("added").alias("added_columns"))

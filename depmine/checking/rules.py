@@ -1,119 +1,136 @@
-"""Testing a hand-written list of rules (rule_id, table_name, kind, lhs, rhs, threshold) against their tables."""
+"""Testing a hand-written list of rules (rule_id, table_name, kind, lhs, rhs, threshold) against their tables.
+
+The list is validated as a table and may be of any length. Its distinct rules shape the queries, a batch at a time.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import ChainMap
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Delta, Exact, Soft
-from depmine.functions.gauges import Gauge, gauge_for
-from depmine.operators.counts import count_measures
-from depmine.operators.passes import CheckPass
+from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, KINDS, Delta, Exact, Soft
+from depmine.functions.columns import constant, pick
+from depmine.functions.gauges import gauge_for
+from depmine.functions.names import is_subset, name_set
+from depmine.kernels.buckets import TAG
+from depmine.operators.grouping_sets import group_by_candidates, group_by_sets
+from depmine.operators.partitions import spread
 from depmine.operators.prepared import PreparedTable
-from depmine.operators.ranges import range_measures
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.session import concurrently
 from depmine.sources.tables import small_table
+from depmine.sources.workspace import materialise
 
-# Rules are settings that shape the query, so they must fit into it.
-MOST_RULES = 10_000
+RULES_PER_BATCH = 500
 
-DEFAULT_THRESHOLDS = {Exact.kind: None, Soft.kind: DEFAULT_SHARE, Delta.kind: DEFAULT_TOLERANCE}
+NAMES_BY_TABLE = "map<string, array<string>>"
+RULE_SCHEMA = "table_name string, kind string, lhs array<string>, rhs string, threshold double"
+RULE = [field.split()[0] for field in RULE_SCHEMA.split(", ")]
 
 
 class Rule(NamedTuple):
-    """A rule that makes sense for its table. The threshold is a soft rule's share or a delta rule's tolerance."""
+    """A rule that makes sense for its table. The threshold is a tolerance, or a share, which is 1 for an exact rule."""
 
     table: str
     kind: str
     dependency: Dependency
-    threshold: float | None
+    threshold: float
+
+
+# From a table and some of its rules, all delta or none, to any number of findings about each rule.
+Examiner = Callable[[DataFrame, Sequence[Rule]], list[tuple[Rule, tuple]]]
+
+
+def validate_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each rule in standard form, and whether it `is_valid`: of a known kind, on suitable columns of a known table."""
+    columns = {name: df.columns for name, df in tables.items()}
+    measurable = {name: list(Delta().gauges(df)) for name, df in tables.items()}
+    kind, threshold = F.col("kind"), F.col("threshold")
+    known, ranged = (constant(names, NAMES_BY_TABLE)[F.col("table_name")] for names in (columns, measurable))
+    suits_rhs = F.array_contains(F.when(kind == Delta.kind, ranged).otherwise(known), F.col("rhs"))
+    is_valid = kind.isin(*KINDS) & (F.size("lhs") > 0) & is_subset("lhs", known) & suits_rhs
 
+    # As in SQL, NaN is above every number.
+    default = F.when(kind == Soft.kind, DEFAULT_SHARE).otherwise(DEFAULT_TOLERANCE)
+    given = F.coalesce(F.nanvl(threshold, F.lit(math.inf)), default)
+    standard = {"lhs": name_set("lhs"), "threshold": F.when(kind == Exact.kind, 1.0).otherwise(given)}
+    return declared.select("rule_id", *RULE).withColumns(standard | {"is_valid": is_valid.eqNullSafe(True)})
 
-class Counts(NamedTuple):
-    """The left-hand groups of a rule, and those that break it."""
 
-    n_groups: int
-    n_violating: int
+def distinct_rules(validated: DataFrame) -> Iterator[Rule]:
+    """The different valid rules, fetched a partition at a time, with those on the same left side together."""
+    for row in validated.where("is_valid").select(RULE).distinct().orderBy("table_name", "lhs").toLocalIterator():
+        yield Rule(row.table_name, row.kind, Dependency.of(row.lhs, row.rhs), row.threshold)
 
 
-def read_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> dict[int, Rule | None]:
-    """Each rule by its id, or None if its table, its kind or one of its columns is unknown or unsuitable."""
-    rows = declared.limit(MOST_RULES + 1).collect()
-    if len(rows) > MOST_RULES:
-        raise ValueError(f"more than {MOST_RULES} rules; check them in several runs")
-    return {row.rule_id: _validated(row, tables.get(row.table_name)) for row in rows}
+def examine_rules(validated: DataFrame, tables: Mapping[str, DataFrame], examine: Examiner, ddl: str) -> DataFrame:
+    """The findings about all distinct valid rules, with the columns RULE and those of `ddl`."""
+    spark, schema = validated.sparkSession, f"{RULE_SCHEMA}, {ddl}"
+    parts = [small_table(spark, [], schema)]
+    for batch in batched(distinct_rules(validated), RULES_PER_BATCH):
+        alike: dict[tuple[str, bool], list[Rule]] = {}
+        for rule in batch:
+            alike.setdefault((rule.table, rule.kind == Delta.kind), []).append(rule)
+        found = concurrently(spark, [partial(examine, tables[table], rules) for (table, _), rules in alike.items()])
+        rows = [(*rule[:2], *rule.dependency, rule.threshold, *finding) for some in found for rule, finding in some]
+        parts.append(materialise(small_table(spark, rows, schema).coalesce(1)))
+    return reduce(DataFrame.union, parts)
 
 
 def check_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The verdict on each rule (rule_id, status, n_groups, n_violating).
 
-    The status is 'holds', 'fails' or, without counts, 'invalid'. All exact and soft rules of a table share one pass,
-    and all its delta rules another.
+    The status is 'holds', 'fails' or, without counts, 'invalid'. In a batch, the exact and soft rules of a table share
+    one aggregation, and its delta rules another.
     """
-    rules = read_rules(declared, tables)
-    by_table: dict[str, list[Rule]] = {}
-    for rule in dict.fromkeys(filter(None, rules.values())):
-        by_table.setdefault(rule.table, []).append(rule)
-
-    spark = declared.sparkSession
-    counts = ChainMap(*concurrently(spark, [partial(_judge, tables[name], by_table[name]) for name in by_table]))
-    verdicts = {rule: ("fails" if found.n_violating else "holds", *found) for rule, found in counts.items()}
-    rows = [(rule_id, *verdicts.get(rule, ("invalid", None, None))) for rule_id, rule in rules.items()]
-    return small_table(spark, rows, "rule_id bigint, status string, n_groups bigint, n_violating bigint")
-
-
-def _validated(row: Row, table: DataFrame | None) -> Rule | None:
-    if table is None or row.kind not in DEFAULT_THRESHOLDS:
-        return None
-    if not row.lhs or not {*row.lhs, row.rhs} <= set(table.columns):
-        return None
-    threshold = DEFAULT_THRESHOLDS[row.kind] if row.threshold is None else row.threshold
-    if threshold is not None and math.isnan(threshold):
-        # As in SQL, NaN is above every number.
-        threshold = math.inf
-    if row.kind == Delta.kind and gauge_for(table.schema[row.rhs], threshold) is None:
-        return None
-    return Rule(row.table_name, row.kind, Dependency.of(row.lhs, row.rhs), threshold)
-
-
-def _judge(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, Counts]:
-    deltas = [rule for rule in rules if rule.kind == Delta.kind]
-    others = [rule for rule in rules if rule.kind != Delta.kind]
-    gauges = {
-        tolerance: {rule.dependency.rhs: gauge_for(df.schema[rule.dependency.rhs], tolerance) for rule in deltas}
-        for tolerance in {rule.threshold for rule in deltas}
-    }
-    table = PreparedTable(df, columns_of(rule.dependency for rule in rules), gauges=next(iter(gauges.values()), None))
-    steps = [partial(_count, CheckPass(table, [rule.dependency for rule in others]), others)] if others else []
-    if deltas:
-        steps.append(partial(_gauge, CheckPass(table, [rule.dependency for rule in deltas]), deltas, gauges))
-    return dict(ChainMap(*concurrently(df.sparkSession, steps)))
-
-
-def _count(check_pass: CheckPass, rules: Sequence[Rule]) -> dict[Rule, Counts]:
-    """An exact rule is a soft one with a share of 1. No group reaches a share above that."""
-    shares = {rule: 1.0 if rule.kind == Exact.kind else rule.threshold for rule in rules}
-    reachable = sorted({share for share in shares.values() if share <= 1})
-    columns = {rule: f"n_weak_{reachable.index(share)}" if share <= 1 else "n_groups" for rule, share in shares.items()}
-    return _counts(check_pass, count_measures(check_pass, reachable), columns)
-
-
-def _gauge(check_pass: CheckPass, rules: Sequence[Rule], gauges: dict[float, dict[str, Gauge]]) -> dict[Rule, Counts]:
-    columns = {rule: f"n_over_{list(gauges).index(rule.threshold)}" for rule in rules}
-    return _counts(check_pass, range_measures(check_pass, list(gauges.values())), columns)
-
-
-def _counts(check_pass: CheckPass, measures: DataFrame, violations: Mapping[Rule, str]) -> dict[Rule, Counts]:
-    """`violations` names the measure that counts each rule's violating groups."""
-    rows = {check_pass.candidates[row.candidate]: row for row in measures.collect()}
-    counts = dict.fromkeys(violations, Counts(0, 0))
-    for rule, measure in violations.items():
-        if row := rows.get(rule.dependency):
-            counts[rule] = Counts(row.n_groups, row[measure])
-    return counts
+    validated = validate_rules(declared, tables)
+    counts = examine_rules(validated, tables, count_violations, "n_groups bigint, n_violating bigint")
+    status = "CASE WHEN NOT is_valid THEN 'invalid' WHEN n_violating > 0 THEN 'fails' ELSE 'holds' END AS status"
+    return validated.join(counts, RULE, "left").selectExpr("rule_id", status, "n_groups", "n_violating")
+
+
+def count_violations(df: DataFrame, rules: Sequence[Rule]) -> list[tuple[Rule, tuple[int, int]]]:
+    """The Examiner that counts the left-hand groups of each rule, and those that break it."""
+    verdicts = (_range_verdicts if rules[0].kind == Delta.kind else _share_verdicts)(df, rules)
+    totals = verdicts.groupBy("rule").agg(F.count("*"), F.count_if("violates"))
+    counts = {number: (n_groups, n_violating) for number, n_groups, n_violating in totals.collect()}
+    return [(rule, counts.get(number, (0, 0))) for number, rule in enumerate(rules)]
+
+
+def _share_verdicts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For each group of each rule, whether its commonest right value falls short (rule, violates)."""
+    numbers: dict[Dependency, list[int]] = {}
+    for number, rule in enumerate(rules):
+        numbers.setdefault(rule.dependency, []).append(number)
+    table = PreparedTable(df, columns_of(numbers))
+    groups = group_by_candidates(spread(table.rows), list(map(table.plain, numbers)), {"n": F.sum(TAG)})
+    shares = groups.agg(F.expr("max(n) / sum(n) AS share"))
+    by_rule = shares.withColumn("rule", F.explode(pick(numbers.values(), "array<int>", "candidate")))
+    needed = pick([min(max(rule.threshold, 0), 2) for rule in rules], "double", "rule")
+    return by_rule.select("rule", (F.col("share") < needed).alias("violates"))
+
+
+def _range_verdicts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For each group of each rule, whether its right values lie too far apart (rule, violates)."""
+    gauges = [gauge_for(df.schema[rule.dependency.rhs], rule.threshold) for rule in rules]
+    by_column = {gauge.name: gauge for gauge in gauges}
+    table = PreparedTable(df, columns_of(rule.dependency for rule in rules), gauges=by_column)
+    plain = [table.plain(rule.dependency) for rule in rules]
+    sides, extremes = sorted({lhs for lhs, _ in plain}), []
+    for name, gauge in by_column.items():
+        rhs = table.right[name]
+        value = gauge.usable(F.col(rhs))
+        extremes += [F.min(value).alias(f"low_{rhs}"), F.max(value).alias(f"high_{rhs}")]
+    groups = group_by_sets(spread(table.rows), sides).agg(*extremes)
+
+    numbers = [[number for number, (lhs, _) in enumerate(plain) if lhs == side] for side in sides]
+    violates = F.when(F.lit(False), False)
+    for number, (gauge, (_, rhs)) in enumerate(zip(gauges, plain)):
+        violates = violates.when(F.col("rule") == number, gauge.violates(F.col(f"low_{rhs}"), F.col(f"high_{rhs}")))
+    return groups.withColumn("rule", F.explode(pick(numbers, "array<int>", "side"))).withColumn("violates", violates)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depmine.checking.rules import read_rules
+from depmine.checking.rules import distinct_rules, validate_rules
 from depmine.criteria import Exact
 from depmine.functions.columns import present
 from depmine.functions.names import with_written_lhs
@@ -59,8 +59,8 @@ def majority_repair(spark: SparkSession, data_dir: str, output: str | None = Non
 def minimum_change_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Change few cells of the inspections so that all their declared exact rules hold; returns the changes."""
     inspections = load(spark, data_dir, "inspections")
-    declared = read_rules(load(spark, data_dir, "declared_rules"), {"inspections": inspections})
-    rules = [rule.dependency for rule in declared.values() if rule and rule.kind == Exact.kind]
+    declared = validate_rules(load(spark, data_dir, "declared_rules"), {"inspections": inspections})
+    rules = [rule.dependency for rule in distinct_rules(declared) if rule.kind == Exact.kind]
     return _write_repair(*repair_cells(inspections, rules, "inspection_id"), output)
 
 

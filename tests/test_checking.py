@@ -8,14 +8,17 @@ from itertools import combinations
 
 import pytest
 
-from depmine import Dependency, Exact, candidates, check
+from depmine import Delta, Dependency, Exact, Soft, candidates, check
 from depmine.checking import jobs
+from depmine.checking.refinement import refine_rules
 from depmine.checking.rules import check_rules
 from depmine.sources.schemas import INSPECTION_CATEGORIES, SAMPLE_ATTRIBUTES
-from depmine.sources.tables import small_table
+from depmine.sources.tables import load, small_table
 from tests import brute_force
 from tests.support import canonical, table_rows
 
+RULES = "rule_id bigint, table_name string, kind string, lhs array<string>, rhs string, threshold double"
+
 
 def failing(rows: list[dict]) -> set[Dependency]:
     return {each for each in candidates(SAMPLE_ATTRIBUTES, 3) if not brute_force.holds(rows, *each)}
@@ -77,6 +80,35 @@ def test_rules_with_extreme_thresholds(spark):
     expected = {("soft", 0.0): 0, ("soft", 0.5): 0, ("soft", 1.0): 1, ("soft", 1.5): 3, ("delta", -1.0): 2}
     expected |= {("delta", 0.0): 1, ("delta", 1.0): 0, ("delta", math.inf): 0, ("delta", math.nan): 0}
     rules = [(number, "t", kind, ["a"], "b", threshold) for number, (kind, threshold) in enumerate(expected)]
-    schema = "rule_id bigint, table_name string, kind string, lhs array<string>, rhs string, threshold double"
-    verdicts = sorted(check_rules(small_table(spark, rules, schema), {"t": df}).collect())
+    verdicts = sorted(check_rules(small_table(spark, rules, RULES), {"t": df}).collect())
     assert [row.n_violating for row in verdicts] == list(expected.values())
+
+
+def test_any_number_of_rules_is_checked(spark):
+    df = small_table(spark, [(1, 1), (1, 2)], "a int, b int")
+    rules = [(number, "t", "soft", ["a"], "b", number % 1_200 / 1_200) for number in range(10_001)]
+    verdicts = sorted(check_rules(small_table(spark, rules, RULES), {"t": df}).collect())
+    assert [row.status for row in verdicts] == ["holds" if rule[-1] <= 0.5 else "fails" for rule in rules]
+
+
+def test_refinements_equal_brute_force(spark, odd_data):
+    rows, criteria = table_rows(odd_data, "mixed_samples"), {None: Exact(), 0.7: Soft(0.7), 0.05: Delta(0.05)}
+    stated = [(threshold, *each) for threshold in criteria for each in candidates(["i1", "i2", "n1", "n2"], 1)]
+    rules = [(n, "t", criteria[threshold].kind, lhs, rhs, threshold) for n, (threshold, lhs, rhs) in enumerate(stated)]
+    rules += [(-1, "t", "soft", ["i1"], "s1", 2.0), (-2, "t", "exact", ["unknown"], "s1", None)]
+    expected = [(-1, [])]
+    for number, (threshold, lhs, rhs) in enumerate(stated):
+        further = [(), *brute_force.subsets(set(SAMPLE_ATTRIBUTES) - {*lhs, rhs}, 3)]
+        mends = [set(added) for added in further if brute_force.holds(rows, [*lhs, *added], rhs, criteria[threshold])]
+        if set() not in mends:
+            minimal = [sorted(added) for added in mends if not any(other < added for other in mends)]
+            expected += [(number, added) for added in minimal or [[]]]
+    found = refine_rules(small_table(spark, rules, RULES), {"t": load(spark, odd_data, "mixed_samples")})
+    assert sorted(found.collect()) == sorted(expected) and any(added for _, added in expected)
+
+
+@pytest.mark.parametrize("data", ["odd_data", "empty_data"])
+def test_just_the_failing_rules_are_refined(spark, request, data):
+    folder = request.getfixturevalue(data)
+    failed = {row.rule_id for row in jobs.declared_rules_check(spark, folder).where("status = 'fails'").collect()}
+    assert {row.rule_id for row in jobs.declared_rules_refinement(spark, folder).collect()} == failed
