@@ -1,37 +1,21 @@
-"""Reasoning with exact dependencies (dataset_id, lhs, rhs), each listed once: covers, closures, keys and designs.
+"""Reasoning with exact dependencies (dataset_id, lhs, rhs), each listed once: closures, covers, keys and designs.
 
-Data sets are worked on in parallel. One with many dependencies is first shrunk chunk by chunk to an equivalent list,
-whose length depends on its number of columns rather than on how much was reported about it.
+Dependencies, keys and tables are rows throughout, and all reasoning comes down to the closures of catalog.closure.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from depmine.kernels import implication
-from depmine.operators.joins import attach
-from depmine.operators.partitions import task_count
-from depmine.session import core_count
+from depmine.catalog.closure import RuleChunks, closure_under
+from depmine.functions.names import is_subset, name_set
 from depmine.sources.workspace import materialise
 
-CHUNK_RULES = 2_000
-
-# How many keys of one data set a task explores before the rest are spread over the cluster.
-KEYS_PER_TASK = 2_000
-
-RULES = "array<struct<lhs: array<string>, rhs: string>>"
-
-
-def covers(dependencies: DataFrame) -> DataFrame:
-    """A minimal cover per data set (dataset_id, n_used, cover): equivalent, with nothing to spare."""
-    cover = _apply(implication.cover, RULES, "rules")
-    return _rule_sets(materialise(dependencies)).select("dataset_id", "n_used", cover.alias("cover"))
+RULE = ("dataset_id", "lhs", "rhs")
 
 
 def closures(dependencies: DataFrame) -> DataFrame:
@@ -40,75 +24,105 @@ def closures(dependencies: DataFrame) -> DataFrame:
     Columns: dataset_id, lhs, closure, is_superkey.
     """
     dependencies = materialise(dependencies)
-    sides = _chunks(dependencies).select("dataset_id", "chunk", F.array_distinct("rules.lhs").alias("sides"))
-    work = _dealt(sides.join(_rule_sets(dependencies).hint("merge"), "dataset_id"), "chunk")
+    found = RuleChunks(dependencies).closures(dependencies.selectExpr("dataset_id", "lhs AS names").distinct())
+    return found.join(_all_names(dependencies), "dataset_id").selectExpr(
+        "dataset_id", "names AS lhs", "sort_array(reached) AS closure", "size(reached) = size(goal) AS is_superkey"
+    )
+
 
-    result = "array<struct<lhs: array<string>, closure: array<string>>>"
-    reached = _apply(implication.closures, result, "rules", "sides")
-    found = work.select("dataset_id", F.size("names").alias("width"), F.inline(reached))
-    return found.withColumn("is_superkey", F.expr("size(closure) = width")).drop("width")
+def minimal_cover(dependencies: DataFrame) -> DataFrame:
+    """Equivalent dependencies (dataset_id, lhs, rhs), of which none and no left name can be left out."""
+    thinned = materialise(_without_implied(RuleChunks(materialise(dependencies))))
+    reduced = RuleChunks(thinned).narrowed(thinned.selectExpr("dataset_id", "lhs AS names", "array(rhs) AS goal"))
+    chunks = RuleChunks(materialise(reduced.selectExpr("dataset_id", "names AS lhs", "goal[0] AS rhs").distinct()))
+    cover = materialise(_without_implied(chunks))
+    if not chunks.any_divided:
+        return cover
+    whole, divided = (cover.join(chunks.divided, "dataset_id", how) for how in ("left_anti", "left_semi"))
+    return materialise(whole.unionByName(_without_implied_across_chunks(divided)))
 
 
 def candidate_keys(dependencies: DataFrame) -> DataFrame:
-    """All minimal sets of names that determine every name of their data set (dataset_id, key)."""
-    rule_sets = _rule_sets(materialise(dependencies))
-    result = "array<struct<key: array<string>, explored: boolean>>"
-    explore = F.inline(_apply(implication.explore_keys, result, "rules", "names", "seeds", F.lit(KEYS_PER_TASK)))
+    """All minimal sets of names that determine every name of their data set (dataset_id, key).
 
-    keys = materialise(rule_sets.withColumn("seeds", F.array("names")).select("dataset_id", explore))
-    while n_open := keys.where("NOT explored").count():
-        n_batches = max(core_count(keys.sparkSession), math.ceil(n_open / KEYS_PER_TASK))
-        unexplored = keys.where("NOT explored").withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(n_batches)))
-        batches = unexplored.groupBy("dataset_id", "batch").agg(F.collect_list("key").alias("seeds"))
-        found = _dealt(batches.join(rule_sets.hint("merge"), "dataset_id"), "batch").select("dataset_id", explore)
-        keys = materialise(found.union(keys).groupBy("dataset_id", "key").agg(F.bool_or("explored").alias("explored")))
-    return keys.drop("explored")
+    Further keys come from trading a name of a known one for a left side that determines it, and narrowing the result.
+    Once that gives no new key, there is none (Lucchesi and Osborn, 1978).
+    """
+    dependencies = materialise(dependencies)
+    rules, goals = materialise(_without_implied(RuleChunks(dependencies))), materialise(_all_names(dependencies))
+    chunks = RuleChunks(rules)
+    keys = newest = materialise(chunks.narrowed(goals.withColumn("names", F.col("goal"))).drop("goal"))
+    while not newest.isEmpty():
+        trades = newest.withColumn("rhs", F.explode("names")).join(rules, ["dataset_id", "rhs"])
+        traded = trades.select("dataset_id", name_set(F.expr("array_remove(names, rhs) || lhs")).alias("names"))
+        narrowed = chunks.narrowed(traded.subtract(keys).join(goals, "dataset_id")).drop("goal")
+        marked = narrowed.withColumn("is_new", F.lit(True)).unionByName(keys.withColumn("is_new", F.lit(False)))
+        known = materialise(marked.groupBy("dataset_id", "names").agg(F.bool_and("is_new").alias("is_new")))
+        keys, newest = known.drop("is_new"), known.where("is_new").drop("is_new")
+    return keys.withColumnRenamed("names", "key")
 
 
 def third_normal_form(dependencies: DataFrame) -> DataFrame:
-    """A lossless split into tables in third normal form that keeps all dependencies (dataset_id, tables)."""
-    tables = _apply(implication.synthesise, "array<array<string>>", "rules", "names")
-    return _rule_sets(materialise(dependencies)).select("dataset_id", tables.alias("tables"))
-
+    """The tables (dataset_id, names) of a lossless split into third normal form that keeps all dependencies.
 
-def _rule_sets(dependencies: DataFrame) -> DataFrame:
-    """One row per data set (dataset_id, rules, n_used, names); the rules are equivalent to its n_used dependencies."""
-    mentions = dependencies.select("dataset_id", "rhs", F.explode(F.array_append("lhs", F.col("rhs"))).alias("name"))
-    facts = mentions.groupBy("dataset_id").agg(
-        F.expr("int(count_if(name = rhs)) AS n_used"), F.sort_array(F.collect_set("name")).alias("names")
-    )
-    return _listed(_shrunk(dependencies)).join(facts.hint("merge"), "dataset_id")
+    Each left side of a cover gives a table, and a key gives one if no other holds a key (Bernstein, 1976).
+    """
+    dependencies = materialise(dependencies)
+    cover, goals = minimal_cover(dependencies), materialise(_all_names(dependencies))
+    chunks = RuleChunks(cover)
+    sides = cover.groupBy("dataset_id", "lhs").agg(name_set(F.concat("lhs", F.collect_list("rhs"))).alias("names"))
+    tables = sides.select("dataset_id", "names")
+    reach = chunks.closures(tables).groupBy("dataset_id").agg(F.max(F.size("reached")).alias("n_reached"))
+    keyless = goals.join(reach, "dataset_id").where("n_reached < size(goal)").withColumn("names", F.col("goal"))
+    tables = materialise(tables.union(chunks.narrowed(keyless).select(tables.columns)).distinct())
 
+    # Any table that holds another also holds the other's rarest name.
+    members = tables.withColumn("name", F.explode("names"))
+    counted = members.join(members.groupBy("dataset_id", "name").count(), ["dataset_id", "name"])
+    rarest = counted.groupBy("dataset_id", "names").agg(F.min_by("name", "count").alias("name"))
+    pairs = rarest.join(members.withColumnRenamed("names", "wider"), ["dataset_id", "name"])
+    return tables.subtract(pairs.where(is_subset("names", "wider") & F.expr("names != wider")).select(tables.columns))
 
-def _shrunk(dependencies: DataFrame) -> DataFrame:
-    """Replace each chunk by its cover, for as long as some data set has several and that halves the largest."""
-    before = math.inf
-    while CHUNK_RULES < (largest := _largest(dependencies)) <= before / 2:
-        kept = _chunks(dependencies).select("dataset_id", F.inline(_apply(implication.cover, RULES, "rules")))
-        dependencies, before = materialise(kept.distinct()), largest
-    return dependencies
 
+def _all_names(dependencies: DataFrame) -> DataFrame:
+    """The names of each data set, as its `goal`."""
+    mentions = dependencies.select("dataset_id", F.explode(F.array_append("lhs", F.col("rhs"))).alias("name"))
+    return mentions.groupBy("dataset_id").agg(F.sort_array(F.collect_set("name")).alias("goal"))
 
-def _largest(dependencies: DataFrame) -> int:
-    return dependencies.groupBy("dataset_id").count().agg(F.max("count")).collect()[0][0] or 0
 
+def _without_implied(chunks: RuleChunks) -> DataFrame:
+    """The rules, less those that the rest of their own chunk implies. Wide rules are the first to go."""
 
-def _chunks(dependencies: DataFrame) -> DataFrame:
-    """The dependencies in lists of about CHUNK_RULES at most (dataset_id, chunk, rules); a left side is in one."""
-    sizes = dependencies.groupBy("dataset_id").agg(F.ceil(F.count("*") / CHUNK_RULES).alias("n_chunks"))
-    sized = attach(dependencies, sizes.where("n_chunks > 1"), ["dataset_id"], "left")
-    return _listed(sized.withColumn("chunk", F.expr("pmod(xxhash64(lhs), coalesce(n_chunks, 1))")), "chunk")
+    def weed(kept: Column, rule: Column) -> Column:
+        def if_implied(others: Column) -> Column:
+            return F.when(F.array_contains(closure_under(others, rule["lhs"]), rule["rhs"]), others).otherwise(kept)
 
+        # Passing the others through an array of one binds them to a variable, so that they are computed once.
+        return F.transform(F.array(F.array_remove(kept, rule)), if_implied)[0]
 
-def _listed(dependencies: DataFrame, *keys: str) -> DataFrame:
-    rules = F.collect_list(F.struct("lhs", "rhs"))
-    return _dealt(dependencies, *keys).groupBy("dataset_id", *keys).agg(rules.alias("rules"))
+    return chunks.rows.select("dataset_id", F.inline(F.aggregate(F.reverse("rules"), "rules", weed))).select(*RULE)
 
 
-def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.repartition(task_count(rows), "dataset_id", *keys)
+def _without_implied_across_chunks(rules: DataFrame) -> DataFrame:
+    """The rules, less all that the others imply.
 
+    A rule that the others do not imply is needed for good. The rest draw lots, and all those go at once that the needed
+    ones and those with lower lots imply. That takes the highest lot at least, and never two rules that back each other.
+    """
 
-def _apply(function: Callable, result: str, *arguments: Column | str) -> Column:
-    data_type = DataType.fromDDL(result)
-    return F.arrow_udf(implication.row_wise(function, to_arrow_type(data_type)), data_type)(*arguments)
+    def with_verdict(rules: DataFrame, is_usable: Callable[[Column], Column]) -> DataFrame:
+        doubtful = rules.where("lot IS NOT NULL").withColumn("names", F.col("lhs"))
+        tested = RuleChunks(rules).closures(doubtful, is_usable)
+        judged = tested.select(*rules.columns, F.array_contains("reached", F.col("rhs")).alias("is_implied"))
+        return materialise(judged.union(rules.where("lot IS NULL").withColumn("is_implied", F.lit(False))))
+
+    rules = rules.withColumn("lot", F.struct(F.xxhash64("lhs", "rhs").alias("draw"), "lhs", "rhs"))
+    for turn in count():
+        judged = with_verdict(rules, lambda other: ~other["lot"].eqNullSafe(F.col("lot")))
+        if judged.where("is_implied").isEmpty():
+            return judged.select(*RULE)
+        lot = F.when(F.col("is_implied"), F.col("lot").withField("draw", F.xxhash64(F.lit(turn), "lhs", "rhs")))
+        judged = with_verdict(
+            judged.select(*RULE, lot.alias("lot")), lambda other: other["lot"].isNull() | (other["lot"] < F.col("lot"))
+        )
+        rules = judged.where("NOT is_implied").drop("is_implied")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depmine.catalog.entries import Catalog, group_by_rhs, latest_exact, usable_entries
-from depmine.catalog.implication import candidate_keys, closures, covers, third_normal_form
+from depmine.catalog.implication import candidate_keys, closures, minimal_cover, third_normal_form
 from depmine.catalog.subsets import compare_runs, minimal_entries, untested_candidates
 from depmine.functions.names import with_written_lhs, written, written_dependency
 from depmine.sources.tables import load
-from depmine.sources.workspace import output_folder
+from depmine.sources.workspace import materialise, output_folder
 
 
 def dependencies_by_rhs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,10 @@ def attribute_closures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink each data set's exact dependencies to an equivalent list with no spare dependency or column."""
-    members = F.transform("cover", lambda member: written_dependency(member["lhs"], member["rhs"]))
-    return covers(latest_exact(_entries(spark, data_dir))).select("dataset_id", "n_used", members.alias("cover"))
+    used = materialise(latest_exact(_entries(spark, data_dir)))
+    members = F.collect_list(written_dependency("lhs", "rhs")).alias("cover")
+    counts = used.groupBy("dataset_id").agg(F.count("*").cast("int").alias("n_used"))
+    return counts.join(minimal_cover(used).groupBy("dataset_id").agg(members), "dataset_id")
 
 
 def keys_from_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def keys_from_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def third_normal_form_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose for each data set a lossless split into tables in third normal form that keeps all its dependencies."""
-    designs = third_normal_form(latest_exact(_entries(spark, data_dir)))
-    return designs.select("dataset_id", F.transform("tables", written).alias("table_sets"))
+    tables = third_normal_form(latest_exact(_entries(spark, data_dir)))
+    return tables.groupBy("dataset_id").agg(F.sort_array(F.collect_list(written("names"))).alias("table_sets"))
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from depmine import Dependency
-from depmine.catalog import implication, subsets
-from depmine.discovery import testers
+from depmine.catalog import closure, subsets
+from depmine.checking import rules
+from depmine.discovery import testers, uploads
 from depmine.operators import buckets, conflicts, graphs, joins, partitions, passes, skew
 
 
@@ -24,7 +25,6 @@ def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "HOT_BYTES", 2_000)
     monkeypatch.setattr(skew, "MOST_LISTED", 2)
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 2_000)
-    monkeypatch.setattr(buckets, "MOST_PARCELS", 0)
     monkeypatch.setattr(passes, "SMALL_TABLE_BYTES", -1)
     monkeypatch.setattr(conflicts, "SCREENED_HEAD", 20)
     monkeypatch.setattr(testers, "DIRECT_WORK", 0)
@@ -32,8 +32,9 @@ def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(graphs, "TASK_EDGES", 6)
     monkeypatch.setattr(subsets, "MOST_ENUMERATED", 2)
-    monkeypatch.setattr(implication, "CHUNK_RULES", 4)
-    monkeypatch.setattr(implication, "KEYS_PER_TASK", 3)
+    monkeypatch.setattr(closure, "CHUNK_RULES", 12)
+    monkeypatch.setattr(rules, "RULES_PER_BATCH", 20)
+    monkeypatch.setattr(uploads, "CHUNK_CELLS", 500)
 
 
 def table_rows(folder: str, name: str) -> list[dict]:

@@ -8,8 +8,9 @@ import pytest
 
 from depmine import Dependency
 from depmine.catalog import jobs
+from depmine.catalog.closure import RuleChunks
 from depmine.catalog.entries import Catalog, usable_entries
-from depmine.catalog.implication import candidate_keys
+from depmine.catalog.implication import candidate_keys, closures, minimal_cover
 from depmine.sources.tables import load, small_table
 from tests.brute_force import closure, keys, subsets
 from tests.support import bag, table_rows
@@ -52,12 +53,22 @@ def test_keys_equal_brute_force(spark, odd_data, rule_sets, either_size):
     assert sorted(jobs.keys_from_dependencies(spark, odd_data).collect()) == sorted(expected)
 
 
-def test_more_keys_than_one_task_explores(spark, as_if_large):
+def test_keys_that_are_many_trades_apart(spark):
     twins = [(1, [f"{one}{number}"], f"{other}{number}") for number in range(5) for one, other in ("ab", "ba")]
     found = bag(candidate_keys(small_table(spark, twins, "dataset_id bigint, lhs array<string>, rhs string")))
     assert len(found) == found.total() == 2**5
 
 
+def test_a_large_irreducible_data_set_is_never_put_into_one_row(spark, monkeypatch):
+    monkeypatch.setattr("depmine.catalog.closure.CHUNK_RULES", 100)
+    rules = [(1, [f"{lhs}{number}"], f"{rhs}{number}") for number in range(300) for lhs, rhs in ("ab", "bc")]
+    implied = [(1, ["a0"], "c0"), (1, ["a1", "b1"], "c1")]
+    table = small_table(spark, rules + implied, "dataset_id bigint, lhs array<string>, rhs string")
+    assert max(len(row.rules) for row in RuleChunks(table).rows.collect()) < 150
+    assert sorted(minimal_cover(table).collect()) == sorted(rules)
+    assert {len(row.closure) for row in closures(table).collect() if row.lhs[0].startswith("a")} == {3}
+
+
 def test_design_is_lossless_keeps_dependencies_and_is_in_third_normal_form(spark, odd_data, rule_sets):
     found = jobs.third_normal_form_design(spark, odd_data).collect()
     assert sorted(row.dataset_id for row in found) == sorted(rule_sets)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import subprocess
 import sys
-from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -14,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from depmine.kernels import checks, implication, neighbours, packing
+from depmine.kernels import checks, neighbours, uploads
 from depmine.kernels.buckets import Bucket, Check, Groups
 from depmine.kernels.scales import Comparison, Scale
 from tests import brute_force
@@ -69,22 +68,8 @@ def test_every_agreement_is_a_real_conflict(rows):
             assert pair["agree"] == ",".join(name for name in "abc" if a[name] == b[name])
 
 
-@given(tables)
-def test_parcels_give_back_the_counted_rows_of_each_bucket(rows):
-    batches = pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(rows[0], pa.int32()))).to_batches(3)
-    received, expected = Counter(), Counter()
-    for parcels in packing.as_parcels(packing.combine(packing.in_chunks(batches, 100), {"a": ["b"]}, "sum")):
-        for position, bucket in enumerate(parcels["bucket"].to_pylist()):
-            for row in packing.unpack(pa.table(parcels.slice(position, 1))).to_pylist():
-                received[bucket, row["b"]] += row["tag"]
-    for row in rows:
-        if row["a"] is not None:
-            expected[row["a"], row["b"]] += row["tag"]
-    assert received == expected
-
-
 def test_kernels_load_where_the_package_is_not_installed(tmp_path):
-    kernels = [checks.refutations, checks.ranges, checks.tabulate, neighbours.agreements, packing.combine]
+    kernels = [checks.refutations, checks.ranges, checks.tabulate, neighbours.agreements, uploads.verdicts]
     script = "import pickle, sys; sys.modules['depmine'] = None; pickle.loads(sys.stdin.buffer.read())"
-    pickled = cloudpickle.dumps([*kernels, implication.cover])
+    pickled = cloudpickle.dumps(kernels)
     subprocess.run([sys.executable, "-c", script], input=pickled, cwd=tmp_path, check=True, timeout=120)
