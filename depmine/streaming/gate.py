@@ -20,14 +20,11 @@ class HistoryGate(StreamJob):
     that a resumed job judges by the same one even if the history has grown.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, history: DataFrame, key: str, value: str, horizon: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, key: str, value: str) -> None:
         super().__init__(spark, folder)
         self._key = key
         self._value = value
         self._expected = f"expected_{value}"
-        self._horizon = horizon
         self.accepted = StoredTable(spark, f"{folder}/accepted")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
@@ -38,7 +35,7 @@ class HistoryGate(StreamJob):
         self._mapping = Lookup(mapping.read(), [key])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return each_delivery_once(stream, self._horizon)
+        return each_delivery_once(stream)
 
     def store(self, batch: DataFrame, label: str) -> None:
         value, expected = F.col(self._value), F.col(self._expected)

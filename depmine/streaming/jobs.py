@@ -13,9 +13,10 @@ from depmine.plans.candidates import Dependency, candidates
 from depmine.sources.schemas import ATTRIBUTES
 from depmine.sources.tables import load, table_path
 from depmine.sources.workspace import output_folder
+from depmine.streaming.breaks import ExactMonitor
 from depmine.streaming.files import FileCleaner
 from depmine.streaming.gate import HistoryGate
-from depmine.streaming.monitors import DeltaWindows, ExactMonitor, SoftMonitor, ViolationAlerts
+from depmine.streaming.monitors import DeltaWindows, SoftMonitor, ViolationAlerts
 from depmine.streaming.runner import feed_stream, line_stream
 
 

@@ -1,12 +1,13 @@
-"""Watching exact, soft and delta dependencies on the live feed.
+"""Watching single dependencies on the live feed.
 
 No result depends on how the feed is cut into batches, on the order in which it is read, or on repeated deliveries.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,122 +17,90 @@ from depmine.checking.violations import leading_values, value_counts
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE
 from depmine.functions.columns import present
 from depmine.functions.numbers import finite, range_exceeds
-from depmine.operators.counts import first_breaks
 from depmine.operators.joins import attach
-from depmine.operators.passes import CheckPass
-from depmine.operators.prepared import PreparedTable
-from depmine.plans.candidates import Dependency, columns_of
+from depmine.plans.candidates import Dependency
 from depmine.session import concurrently
-from depmine.sources.store import StoredTable
-from depmine.sources.tables import small_table
-from depmine.streaming.runner import StreamJob, each_delivery_once
+from depmine.sources.store import StoredTable, shard_of
+from depmine.streaming.runner import DEFAULT_SHARDS, StreamJob, each_delivery_once
 
 
-class ExactMonitor(StreamJob):
-    """Records when each exact candidate broke: the first received_at by which two deliveries contradicted it.
+class PairMonitor(StreamJob):
+    """Keeps a streaming aggregate for each pair of key and value, and a table of what follows from them for each key.
 
-    Keyed state would hold an entry per delivery and candidate. Instead each delivery is stored once, and a batch is
-    tested against the stored groups that it touches, and only for the candidates whose verdict it can still change.
+    A batch brings only the pairs that it has changed. Both tables are hashed by key into `n_shards` folders, which must
+    stay the same for a job's folder, and a batch reads and rewrites only the shards of its own keys.
     """
 
-    stateful = False
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, watched: Sequence[Dependency]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, table: str, keys: Sequence[str], n_shards: int) -> None:
         super().__init__(spark, folder)
-        self._watched = list(watched)
-        self._seen = StoredTable(spark, f"{folder}/deliveries")
-        self._verdicts = StoredTable(spark, f"{folder}/verdicts")
+        self._pairs = StoredTable(spark, f"{folder}/pairs", shard_of(*keys, n_shards=n_shards))
+        self._results = StoredTable(spark, f"{folder}/{table}", self._pairs.partition)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("received_at", *columns_of(self._watched))
+    @abstractmethod
+    def conclude(self, pairs: DataFrame) -> DataFrame:
+        """The results of some keys, from all their pairs. The aggregate is the last column."""
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._seen.append(batch, label)
-        broken: dict[Dependency, datetime] = {}
-        open_ones = self._watched
-        if self._verdicts.exists():
-            known = self.results().where("NOT holds").collect()
-            broken = {Dependency.of(row.lhs, row.rhs): row.broken_at for row in known}
-            earliest = batch.agg(F.min("received_at")).first()[0] or datetime.max
-            open_ones = [candidate for candidate in self._watched if earliest < broken.get(candidate, datetime.max)]
-        if open_ones:
-            table = PreparedTable(self._seen.read(), columns_of(open_ones), tag="received_at", news=batch)
-            check_pass = CheckPass(table, open_ones)
-            for number, time in first_breaks(check_pass).collect():
-                candidate = check_pass.candidates[number]
-                broken[candidate] = min(time, broken.get(candidate, time))
-
-        verdicts = [(*candidate, candidate not in broken, broken.get(candidate)) for candidate in self._watched]
-        schema = "lhs array<string>, rhs string, holds boolean, broken_at timestamp_ntz"
-        self._verdicts.replace(small_table(self.spark, verdicts, schema).coalesce(1), label)
+        def updated(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            same = [stored[name].eqNullSafe(changes[name]) for name in changes.columns[:-1]]
+            return stored.join(changes, same, "left_anti").unionByName(changes)
+
+        self._pairs.merge(batch, updated, label)
+        touched = self._pairs.partitions_of(batch)
+        self._results.replace(self.conclude(self._pairs.read(touched)), label, touched)
 
     def results(self) -> DataFrame:
-        """One row per candidate (lhs, rhs, holds, broken_at)."""
-        return self._verdicts.read()
+        return self._results.read()
 
 
-class ViolationAlerts(StreamJob):
+class ViolationAlerts(PairMonitor):
     """Raises one alert for each further value that a key shows after its first, in order of arrival and id.
 
-    The state has one row per pair of key and value, however many deliveries there are; every batch gets all of it.
+    Alerts have the columns <key>, <value>, first_<value>, delivery_id and received_at.
     """
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, folder: str, key: str, value: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, key: str, value: str, n_shards: int = DEFAULT_SHARDS) -> None:
+        super().__init__(spark, folder, "alerts", [key], n_shards)
         self._key = key
         self._value = value
-        self._alerts = StoredTable(spark, f"{folder}/alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         pairs = stream.where(present([self._key, self._value])).groupBy(self._key, self._value)
         return pairs.agg(F.min(F.struct("received_at", "delivery_id")).alias("first"))
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def conclude(self, pairs: DataFrame) -> DataFrame:
         # A delivery that is read late may turn out to be a key's first, so alerts are derived anew and not appended.
         key, value, origin = self._key, self._value, f"first_{self._value}"
-        keys = batch.groupBy(key).agg(F.min_by(value, "first").alias(origin), F.count("*").alias("n_values"))
-        further = attach(batch, keys.where("n_values > 1"), [key]).where(F.col(value) != F.col(origin))
-        self._alerts.replace(further.select(key, value, origin, "first.delivery_id", "first.received_at"), label)
+        keys = pairs.groupBy(key).agg(F.min_by(value, "first").alias(origin), F.count("*").alias("n_values"))
+        further = attach(pairs, keys.where("n_values > 1"), [key]).where(F.col(value) != F.col(origin))
+        return further.select(key, value, origin, "first.delivery_id", "first.received_at")
 
-    def results(self) -> DataFrame:
-        """The alerts (<key>, <value>, first_<value>, delivery_id, received_at)."""
-        return self._alerts.read()
 
-
-class SoftMonitor(StreamJob):
+class SoftMonitor(PairMonitor):
     """Keeps the commonest right value of each left-hand group, and whether it has the required share.
 
-    A new delivery changes the shares of all values in its group, so every batch gets all counts, one per pair.
+    A group has the columns <lhs>, n_rows, n_values, top_value, top_share and passes.
     """
 
-    output_mode = "complete"
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         rule: Dependency,
         share: float = DEFAULT_SHARE,
-        horizon: str | None = None,
+        n_shards: int = DEFAULT_SHARDS,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "shares", rule.lhs, n_shards)
         self._rule = rule
         self._share = share
-        self._horizon = horizon
-        self._shares = StoredTable(spark, f"{folder}/shares")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return value_counts(each_delivery_once(stream, self._horizon), *self._rule)
+        return value_counts(each_delivery_once(stream), *self._rule)
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        groups = leading_values(batch, self._rule.lhs)
-        self._shares.replace(groups.withColumn("passes", F.col("top_share") >= self._share), label)
-
-    def results(self) -> DataFrame:
-        """One row per group (<lhs>, n_rows, n_values, top_value, top_share, passes)."""
-        return self._shares.read()
+    def conclude(self, pairs: DataFrame) -> DataFrame:
+        return leading_values(pairs, self._rule.lhs).withColumn("passes", F.col("top_share") >= self._share)
 
 
 class DeltaWindows(StreamJob):
@@ -149,20 +118,18 @@ class DeltaWindows(StreamJob):
         tolerance: float = DEFAULT_TOLERANCE,
         window: str = "10 minutes",
         lateness: timedelta = timedelta(hours=24),
-        horizon: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self._measure = F.col(measure)
         self._tolerance = tolerance
         self._window = window
         self._lateness = lateness
-        self._horizon = horizon
         self._verdicts = StoredTable(spark, f"{folder}/verdicts", ("day", F.expr("string(date(window_start))")))
         self.late = StoredTable(spark, f"{folder}/late")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(present(["sensor_id", "ts"]) & finite(self._measure).isNotNull())
-        return each_delivery_once(usable, self._horizon)
+        return each_delivery_once(usable)
 
     def store(self, batch: DataFrame, label: str) -> None:
         is_late = F.col("received_at") - F.col("ts") > F.lit(self._lateness)

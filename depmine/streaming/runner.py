@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from depmine.kernels.repeats import first_per_key
+from depmine.session import setting
 from depmine.sources.schemas import FEED_SCHEMA, LINE_SCHEMA
 from depmine.sources.sensor_files import FILE_PATTERN, is_archive, text_pieces
 from depmine.sources.workspace import materialise
 
+# Nothing may be dropped for being late, so state has no bound and must not live on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Keyed tables are hashed into this many folders. Use more than a batch has keys, where there are that many.
+DEFAULT_SHARDS = 16
+
+# A query copies its session's settings as it starts. Jobs take turns to change them for that moment.
+_STARTING = Lock()
+
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in a Parquet file, or in the Parquet files that land in a folder."""
@@ -28,18 +37,9 @@ def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return text_pieces(reader.text(path, lineSep="\n", pathGlobFilter=FILE_PATTERN))
 
 
-def each_delivery_once(feed: DataFrame, horizon: str | None = None) -> DataFrame:
-    """The feed without repeated deliveries.
-
-    By default every id is remembered, so nothing is ever dropped for being late. A `horizon` such as '7 days' bounds
-    that state instead, by a watermark that discards deliveries read so much later than others received after them.
-    """
-    # Streaming deduplication has no map-side step of its own, and would send all copies of a delivery to one task.
-    feed = feed.mapInArrow(partial(first_per_key, key="delivery_id"), feed.schema)
-    if horizon is None:
-        return feed.dropDuplicates(["delivery_id"])
-    watched = feed.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", horizon)
-    return watched.dropDuplicates(["delivery_id", "_arrival"]).drop("_arrival")
+def each_delivery_once(feed: DataFrame) -> DataFrame:
+    """The feed without repeated deliveries. Every id is remembered, however late its copy comes."""
+    return feed.dropDuplicates(["delivery_id"])
 
 
 class StreamJob(ABC):
@@ -68,7 +68,8 @@ class StreamJob(ABC):
         """Run a batch every `interval`, such as '1 minute', or else until the input that is there now is used up."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _STARTING, setting(stream.sparkSession, STATE_STORE, ROCKSDB):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process the input that has not been processed yet, and return the results."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -78,7 +79,30 @@ def test_only_conflicts_are_quarantined(spark, odd_data, tmp_path):
     assert {row.verdict for row in accepted.collect()} <= {"incomplete", "unknown", "ok"}
 
 
-def test_a_horizon_that_covers_the_feed_changes_nothing(spark, odd_data, tmp_path):
-    monitor = SoftMonitor(spark, str(tmp_path), Dependency.of("sensor_id", "location_id"), horizon="400 days")
-    shares = monitor.catch_up(feed_stream(spark, table_path(odd_data, "reading_feed")))
-    assert bag(shares.drop("n_values")) == bag(expected(odd_data, jobs.stream_soft_monitor))
+@pytest.mark.parametrize("job", FEED_JOBS[:3])
+def test_a_small_batch_reads_and_rewrites_only_the_shards_of_its_keys(spark, odd_data, tmp_path, monkeypatch, job):
+    feed, inbox = pq.read_table(table_path(odd_data, "reading_feed")), tmp_path / "reading_feed.parquet"
+    earliest = feed.drop_null().sort_by("received_at")["delivery_id"][0]
+    inbox.mkdir()
+    pq.write_table(feed.filter(pc.field("delivery_id") != earliest), inbox / "first.parquet")
+    output, read, asked = tmp_path / "output", StoredTable.read, []
+    job(spark, str(tmp_path), str(output))
+    before = set(output.glob("*/shard=*/part-*"))
+
+    def recorded_read(table, partitions=None):
+        asked.append(partitions if table.partition else [])
+        return read(table, partitions)
+
+    pq.write_table(feed.filter(pc.field("delivery_id") == earliest), inbox / "second.parquet")
+    monkeypatch.setattr(StoredTable, "read", recorded_read)
+    assert differences(job(spark, str(tmp_path), str(output)).toArrow(), expected(odd_data, job)) == ""
+    own = {f"shard={shard}" for partitions in asked[:-1] for shard in partitions}
+    assert {file.parent.name for file in before ^ set(output.glob("*/shard=*/part-*"))} <= own
+    assert 0 < len(own) <= (7 if job is jobs.stream_exact_monitor else 1) < len({file.parent.name for file in before})
+
+
+def test_state_is_kept_in_rocksdb(spark, odd_data, tmp_path):
+    monitor = SoftMonitor(spark, str(tmp_path), Dependency.of("sensor_id", "location_id"))
+    query = monitor.start(feed_stream(spark, table_path(odd_data, "reading_feed")))
+    query.awaitTermination()
+    assert ["rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators] == [True, True]
