@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depmine.checking.measures import measure
 from depmine.functions.columns import named, pick, quoted
 from depmine.functions.numbers import finite
 from depmine.operators.grouping_sets import label_candidates
@@ -90,19 +89,12 @@ def estimate_row_shares(df: DataFrame, candidates: Sequence[Dependency], seed: i
 
     That is the mean, over all rows, of the top share in the row's group. So it is enough to draw PROBES rows and to
     measure only their groups, each on about ROWS_PER_PROBE rows. Unlike a plain sample of rows this keeps small
-    groups whole, and the work after the scans does not grow with the table. A table with no more rows than the
-    probes may use is simply measured.
+    groups whole, and the work after the scans does not grow with the table. A table of up to PROBES rows
+    is drawn whole.
     """
-    n_rows = df.count()
-    if n_rows <= PROBES * ROWS_PER_PROBE:
-        return measure(df, candidates).select("lhs", "rhs", "row_share")
-    return probe_row_shares(df, candidates, PROBES / n_rows, seed)
-
-
-def probe_row_shares(df: DataFrame, candidates: Sequence[Dependency], fraction: float, seed: int = 0) -> DataFrame:
-    """Estimate row shares from the groups of this fraction of the rows, which must be few enough to broadcast."""
+    fraction = min(1.0, PROBES / max(df.count(), 1))
     names, sides = columns_of(candidates), sorted({candidate.lhs for candidate in candidates})
-    codes = df.select(F.array(*[F.xxhash64(quoted(name)) for name in names]).alias("codes"))
+    codes = spread(df.select(F.array(*[F.xxhash64(quoted(name)) for name in names]).alias("codes")))
     hashes = [f"xxhash64({n}, {', '.join(f'codes[{names.index(x)}]' for x in side)})" for n, side in enumerate(sides)]
     in_groups = F.posexplode(F.expr(f"array({', '.join(hashes)})")).alias("side", "group")
 
@@ -116,8 +108,8 @@ def probe_row_shares(df: DataFrame, candidates: Sequence[Dependency], fraction:
     cells = thinned.withColumn("candidate", F.explode(pick(numbers, "array<int>", "side")))
     value = F.get("codes", pick([names.index(candidate.rhs) for candidate in candidates], "int", "candidate"))
     values = cells.groupBy("candidate", "group", "hits", value).agg(F.count("*").alias("n"))
-    groups = values.groupBy("candidate", "group", "hits").agg(F.expr("max(n) / sum(n) AS top_share"))
-    shares = groups.groupBy("candidate").agg(F.expr("sum(hits * top_share) / sum(hits) AS row_share"))
+    groups = values.groupBy("candidate", "group", "hits").agg(F.expr("hits * max(n) / sum(n) AS top_hits"))
+    shares = groups.groupBy("candidate").agg(F.expr("sum(top_hits) / sum(hits) AS row_share"))
     return label_candidates(candidates, shares).fillna(1.0)
 
 

@@ -61,11 +61,13 @@ def test_row_shares_of_a_small_table_are_exact(spark, odd_data):
         assert share == sum(map(max, brute_force.value_counts(rows, lhs.split(","), rhs))) / len(rows)
 
 
-def test_row_shares_from_probes(spark, medium_data):
-    readings, wanted = load(spark, medium_data, "readings"), list(candidates(["sensor_id", "lon", "ts", "humidity"], 2))
-    exact = {(*row.lhs, row.rhs): row.row_share for row in measure(readings, wanted).collect()}
-    probed = estimates.probe_row_shares(readings, wanted, estimates.PROBES / readings.count()).collect()
-    assert {(*lhs, rhs): share for lhs, rhs, share in probed} == pytest.approx(exact, abs=0.02)
+def test_row_shares_of_a_table_with_more_rows_than_probes(spark, medium_data):
+    readings = load(spark, medium_data, "readings")
+    measured = measure(readings, candidates(ATTRIBUTES, 2)).collect()
+    exact = {(",".join(row.lhs), row.rhs): row.row_share for row in measured}
+    probed = {(lhs, rhs): share for lhs, rhs, share in jobs.approx_row_shares(spark, medium_data).collect()}
+    assert readings.count() > 2 * estimates.PROBES and probed == pytest.approx(exact, abs=0.02)
+    assert {probed[candidate] for candidate, share in exact.items() if share == 1} == {1}
 
 
 @pytest.mark.parametrize("index", ["id", "id * 389 % 1000"], ids=["in order", "shuffled"])
