@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depmine.functions.columns import pick, quoted
+from depmine.functions.columns import quoted
 from depmine.learning.clues import Clue, broken_clues
 from depmine.session import concurrently
 from depmine.sources.workspace import materialise
@@ -25,55 +25,46 @@ PRIOR_BREAKS = (0.8, 0.01)
 PRIOR_CELLS = 20
 ITERATIONS = 200
 
-# A model has a table entry for each combination of broken dependencies.
-MOST_CLUES_PER_COLUMN = 12
-
 
 def score_cells(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame:
     """Per row, the probability that each right column of the clues is wrong (<row_id>, <column>_error, ...).
 
-    A cell's pattern has one bit for each clue on its column that it breaks. Spark counts the cells of every pattern;
-    those few counts are all that fitting needs.
+    A cell's pattern is the set of clues on its column that it breaks. Spark counts the cells of every pattern that
+    occurs; those few counts are all that fitting needs.
     """
     by_column: dict[str, list[int]] = {}
     for number, clue in enumerate(clues):
         by_column.setdefault(clue.dependency.rhs, []).append(number)
-    if any(len(numbers) > MOST_CLUES_PER_COLUMN for numbers in by_column.values()):
-        raise ValueError(f"a column can have at most {MOST_CLUES_PER_COLUMN} clues")
-
-    patterns = F.array(*map(_pattern, by_column.values())).alias("patterns")
-    suspects = materialise(broken_clues(df, row_id, clues).groupBy(quoted(row_id)).agg(patterns))
-    tally = suspects.select(F.posexplode("patterns")).where("col > 0").groupBy("pos", "col").count()
+    broken = F.collect_set("clue").alias("broken")
+    suspects = materialise(broken_clues(df, row_id, clues).groupBy(quoted(row_id)).agg(broken))
+    patterns = F.array(*[F.array_intersect(F.lit(numbers), "broken") for numbers in by_column.values()])
+    tally = suspects.select(F.posexplode(patterns)).where("size(col) > 0").groupBy("pos", "col").count()
     n_rows, seen = concurrently(df.sparkSession, [df.count, tally.collect])
 
-    counts = [np.zeros(1 << len(numbers)) for numbers in by_column.values()]
-    for position, pattern, count in seen:
-        counts[position][pattern] = count
     scores = []
-    for position, name in enumerate(by_column):
-        counts[position][0] = n_rows - counts[position].sum()
-        pattern = F.expr(f"coalesce(patterns[{position}], 0)")
-        scores.append(pick(fit_error_model(counts[position]).tolist(), "double", pattern).alias(f"{name}_error"))
+    for position, (name, numbers) in enumerate(by_column.items()):
+        counts = {tuple(pattern): count for column, pattern, count in sorted(seen) if column == position}
+        counts[()] = n_rows - sum(counts.values())
+        breaks = np.array([np.isin(numbers, pattern) for pattern in counts])
+        base, weights = fit_error_model(breaks, np.array(list(counts.values())))
+        evidence = [F.when(F.array_contains("broken", n), weight).otherwise(0.0) for n, weight in zip(numbers, weights)]
+        scores.append((1 / (1 + F.exp(-sum(evidence, F.lit(base))))).alias(f"{name}_error"))
     return df.select(quoted(row_id)).join(suspects.hint("merge"), row_id, "left").select(quoted(row_id), *scores)
 
 
-def fit_error_model(counts: np.ndarray) -> np.ndarray:
-    """From the number of cells with each pattern of broken clues to the probability that such a cell is wrong."""
-    n_clues = len(counts).bit_length() - 1
-    broken = (np.arange(len(counts))[:, None] >> np.arange(n_clues)) & 1
+def fit_error_model(broken: np.ndarray, counts: np.ndarray) -> tuple[float, list[float]]:
+    """From patterns of broken clues and their numbers of cells, to the log odds that a cell is wrong.
+
+    These are the odds of a cell that breaks nothing, and what breaking each clue adds to them.
+    """
     prior_mix, prior_rates = np.array([PRIOR_WRONG, 1 - PRIOR_WRONG]), np.array(PRIOR_BREAKS)[:, None]
-    mix, rates = prior_mix, np.tile(prior_rates, n_clues)
+    mix, rates = prior_mix, np.tile(prior_rates, broken.shape[1])
     for _ in range(ITERATIONS):
-        joint = mix[:, None] * np.where(broken, rates[:, None], 1 - rates[:, None]).prod(axis=2)
-        posterior = joint / joint.sum(axis=0)
-        cells = posterior * counts
+        bases, weights = np.log(mix) + np.log1p(-rates).sum(axis=1), np.log(rates) - np.log1p(-rates)
+        joint = bases[:, None] + weights @ broken.T
+        cells = np.exp(joint - np.logaddexp(*joint)) * counts
         mix = (cells.sum(axis=1) + PRIOR_CELLS * prior_mix) / (counts.sum() + PRIOR_CELLS)
         rates = (cells @ broken + PRIOR_CELLS * prior_rates) / (cells.sum(axis=1, keepdims=True) + PRIOR_CELLS)
         # Breaking a dependency never speaks for a cell.
         rates[0] = rates.max(axis=0)
-    return posterior[0]
-
-
-def _pattern(numbers: Sequence[int]) -> Column:
-    bits = " ".join(f"WHEN {number} THEN {1 << bit}" for bit, number in enumerate(numbers))
-    return F.expr(f"bit_or(CASE clue {bits} ELSE 0 END)")
+    return float(bases[0] - bases[1]), (weights[0] - weights[1]).tolist()

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.criteria import Criterion, Delta, Exact, Soft
-from depmine.functions.columns import aliased, pick, present, quoted
+from depmine.functions.columns import aliased, named, pick, present, quoted
 from depmine.operators.joins import attach
-from depmine.operators.partitions import spread
 from depmine.plans.candidates import Dependency
+from depmine.session import concurrently
 
 
 class Clue(NamedTuple):
@@ -30,40 +31,47 @@ class Clue(NamedTuple):
 def broken_clues(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame:
     """The positions of the clues that each row breaks (<row_id>, clue).
 
-    Only groups with a dispute are joined back to the rows.
+    The clues of one left side share a vote, and only its groups with a dispute are joined back to the rows.
     """
-    per_clue = F.array(*[_vote(df, number, clue) for number, clue in enumerate(clues)])
-    votes = spread(df).select(quoted(row_id), F.inline(per_clue)).dropna()
+    by_side: dict[tuple[str, ...], dict[int, Clue]] = {}
+    for number, clue in enumerate(clues):
+        by_side.setdefault(clue.dependency.lhs, {})[number] = clue
+    steps = [partial(_broken_on_side, df, row_id, lhs, own) for lhs, own in by_side.items()]
+    return reduce(DataFrame.union, concurrently(df.sparkSession, steps))
 
-    criteria = [clue.criterion for clue in clues]
-    is_delta = pick([isinstance(each, Delta) for each in criteria], "boolean", "clue")
-    is_exact = pick([isinstance(each, Exact) for each in criteria], "boolean", "clue")
-    needed = pick([each.share if isinstance(each, Soft) else 0 for each in criteria], "double", "clue")
+
+def _broken_on_side(df: DataFrame, row_id: str, lhs: Sequence[str], clues: Mapping[int, Clue]) -> DataFrame:
+    keys = {f"left_{place}": named(name) for place, name in enumerate(lhs)}
+    bands = F.array(*[_band(df, clue) for clue in clues.values()]).alias("bands")
+    rows = df.where(present(lhs)).select(named(row_id).alias("row"), *aliased(keys), bands)
+
+    criteria = [clue.criterion for clue in clues.values()]
+    is_delta = pick([isinstance(each, Delta) for each in criteria], "boolean", "place")
+    is_exact = pick([isinstance(each, Exact) for each in criteria], "boolean", "place")
+    needed = pick([each.share if isinstance(each, Soft) else 0 for each in criteria], "double", "place")
 
     def differ(one: str, other: str) -> Column:
         return F.when(is_delta, F.expr(f"abs(double({one}) - {other}) > 1")).otherwise(F.expr(f"{one} != {other}"))
 
-    bands = votes.groupBy("group", "clue", "band").count()
-    groups = bands.groupBy("group", "clue").agg(
+    votes = rows.select(*keys, F.posexplode("bands").alias("place", "band")).where("band IS NOT NULL")
+    tallies = votes.groupBy(*keys, "place", "band").count().groupBy(*keys, "place")
+    groups = tallies.agg(
         F.expr("min(struct(-count, band)).band AS top_band"),
         F.expr("max(count) / sum(count) AS top_share"),
         F.min("band").alias("lowest"),
         F.max("band").alias("highest"),
     )
-    disputed = groups.where(differ("lowest", "highest") & (F.col("top_share") >= needed))
-    contested = attach(votes, disputed.select("group", "top_band", "top_share"), ["group"])
-    outvoted = differ("band", "top_band") | (is_exact & F.expr("top_share <= 0.5"))
-    return contested.where(outvoted).select(quoted(row_id), "clue")
-
-
-def _vote(df: DataFrame, number: int, clue: Clue) -> Column:
-    """A row's group under a clue, and its right value or band of values. A null in either means no vote."""
-    (lhs, rhs), criterion = clue
-    # Groups and values are told apart by hash alone: a rare clash is one more noisy witness.
-    group = F.when(present(lhs), F.xxhash64(F.lit(number), *map(quoted, lhs)))
-    band = F.xxhash64(quoted(rhs))
+    disputed = groups.where(differ("lowest", "highest") & (F.col("top_share") >= needed)).groupBy(*keys)
+    disputes = disputed.agg(F.collect_list(F.struct("place", "top_band", "top_share")).alias("disputes"))
+    contested = attach(rows, disputes, list(keys)).select("row", "bands", F.inline("disputes"))
+    outvoted = differ("bands[place]", "top_band") | (is_exact & F.expr("top_share <= 0.5 AND bands[place] IS NOT NULL"))
+    return contested.where(outvoted).select(F.col("row").alias(row_id), pick(clues, "int", "place").alias("clue"))
+
+
+def _band(df: DataFrame, clue: Clue) -> Column:
+    """A row's right value as a number that tells it from the others of its group, or its band; null for no vote."""
+    (_, rhs), criterion = clue
     if isinstance(criterion, Delta):
-        band = criterion.gauges(df)[rhs].band()
-    elif isinstance(criterion, Exact) and criterion.nulls != "value":
-        band = F.when(present([rhs]), band)
-    return F.struct(*aliased({"clue": F.lit(number), "group": group, "band": band}))
+        return criterion.gauges(df)[rhs].band()
+    ignores_null = isinstance(criterion, Exact) and criterion.nulls != "value"
+    return F.when(present([rhs] if ignores_null else []), F.xxhash64(quoted(rhs)))

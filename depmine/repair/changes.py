@@ -1,8 +1,8 @@
 """Changing few cells so that a set of exact dependencies holds together.
 
 The fewest changes are NP-hard to find. This is the equivalence-class heuristic of Bohannon, Fan, Flaster and Rastogi
-(2005): rows that the rules force to agree on a column form a class, and the class takes its commonest value. Only
-right columns change. Where no changed column is also a left column, no such repair needs fewer changes.
+(2005): rows that the rules force to agree on a column form a class, and the class takes its commonest value. Where a
+few rows would tie two larger classes together, their left cells change instead. No value is ever replaced by null.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depmine.checking.violations import leading_values, value_counts
 from depmine.functions.columns import named, quoted
 from depmine.operators.graphs import connected_components
 from depmine.operators.joins import Lookup, attach
 from depmine.plans.candidates import Dependency
+from depmine.repair.bridges import cut_bridges, leaders
 from depmine.session import concurrently
 from depmine.sources.workspace import materialise
 
@@ -33,7 +33,8 @@ JOINS_PER_CHECKPOINT = 8
 def repair_cells(df: DataFrame, rules: Sequence[Dependency], row_id: str) -> tuple[DataFrame, DataFrame]:
     """The repaired table, and its changes as text (<row_id>, column_name, old_value, new_value). Null is a value."""
     sides = _sides_by_target(rules)
-    originals = {name: f"_original_{number}" for number, name in enumerate(sides)}
+    movable = [column for own in sides.values() if len(own) > 1 for side in own for column in side]
+    originals = {name: f"_original_{number}" for number, name in enumerate(dict.fromkeys([*sides, *movable]))}
     table = df.withColumns({original: named(name) for name, original in originals.items()})
 
     due, repairs, n_joins = set(sides), Counter(), 0
@@ -43,8 +44,14 @@ def repair_cells(df: DataFrame, rules: Sequence[Dependency], row_id: str) -> tup
         ready = ready or [min(due, key=lambda name: (repairs[name], name))]
         repairs.update(ready)
         links = {name: sides[name] + ([(name,)] if repairs[name] > FREE_REPAIRS else []) for name in ready}
+        moved: set[str] = set()
+        for name in ready:
+            if len(sides[name]) > 1 and repairs[name] <= FREE_REPAIRS:
+                table, left = cut_bridges(table, sides[name], name)
+                moved |= left
         table, changed = _settle(table, links)
-        due = (due - set(ready)) | {name for name in sides if changed.intersection(set().union(*sides[name]))}
+        shaken = {name for name in sides if (changed | moved).intersection(set().union(*sides[name]))}
+        due = (due - set(ready)) | shaken | moved.intersection(sides)
         n_joins += len(ready)
         if due and n_joins >= JOINS_PER_CHECKPOINT:
             table, n_joins = materialise(table), 0
@@ -78,16 +85,21 @@ def _settle(table: DataFrame, links: dict[str, list[tuple[str, ...]]]) -> tuple[
 
 
 def _with_class(table: DataFrame, sides: Sequence[tuple[str, ...]], name: str) -> DataFrame:
-    """Label the rows that are linked through groups of any of the sides. A hash clash merely unites two classes."""
-    groups = [F.xxhash64(F.lit(n), *[F.xxhash64(quoted(column)) for column in side]) for n, side in enumerate(sides)]
-    edges = table.select(groups[0].alias("a"), F.explode(F.array(*groups[1:])).alias("b")).distinct()
-    classes = connected_components(edges).toDF("_group", name)
-    return attach(table.withColumn("_group", groups[0]), classes, ["_group"]).drop("_group")
+    """Label the rows that are linked through groups of any of the sides."""
+    numbered, groups = table, []
+    for place, side in enumerate(sides):
+        number = F.monotonically_increasing_id() * len(sides) + place
+        groups.append(Lookup(table.select(*map(quoted, side)).distinct().withColumn(f"_group_{place}", number), side))
+        numbered = groups[-1].join(numbered)
+    others = F.explode(F.array(*[f"_group_{place}" for place in range(1, len(sides))]))
+    edges = numbered.select(F.col("_group_0").alias("a"), others.alias("b")).distinct()
+    classes = connected_components(edges).toDF("_group_0", name)
+    return attach(groups[0].join(table), classes, ["_group_0"]).drop("_group_0")
 
 
 def _winners(table: DataFrame, keys: Sequence[str], name: str) -> Lookup:
-    disputed = leading_values(value_counts(table, keys, name), keys).where("n_values > 1")
-    return Lookup(disputed.selectExpr(*map(quoted, keys), "top_value AS _winner", "true AS _disputed"), keys)
+    disputed = leaders(table, keys, name).where("_n_values > 1")
+    return Lookup(disputed.selectExpr(*map(quoted, keys), "_leader AS _winner", "true AS _disputed"), keys)
 
 
 def _change_log(table: DataFrame, originals: dict[str, str], row_id: str) -> DataFrame:

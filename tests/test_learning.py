@@ -12,6 +12,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from depmine import Delta, Dependency, Exact, Soft
 from depmine.learning import jobs
+from depmine.learning.cell_errors import score_cells
 from depmine.learning.clues import Clue, broken_clues
 from depmine.learning.ranking import score
 from depmine.sources.tables import load, small_table, table_path
@@ -66,6 +67,12 @@ def test_which_rows_each_kind_of_clue_blames(spark):
     assert sorted(broken_clues(df, "id", clues).collect()) == [(4, 0), (4, 1), (7, 0), (7, 2), (8, 0), (9, 0)]
 
 
+def test_a_column_can_have_any_number_of_clues(spark):
+    df = spark.range(300).selectExpr("id", "id % 3 AS key", "if(id = 7, 1000, id % 3) AS value")
+    clues = [Clue(Dependency.of("key", "value"), Delta(tolerance)) for tolerance in range(1, 71)]
+    assert [row.id for row in score_cells(df, "id", clues).collect() if row.value_error > 0.5] == [7]
+
+
 def test_planted_errors_score_above_untouched_cells(spark, medium_data, tmp_path):
     rows, random, planted = table_rows(medium_data, "readings"), Random(0), {}
     complete = [row for row in rows if all(value is not None and value == value for value in row.values())]

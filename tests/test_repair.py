@@ -56,6 +56,26 @@ def test_one_wrong_cell_takes_one_change(spark, rules):
     assert changes.collect() == [(12, "c", None, "0")]
 
 
+def test_a_row_that_bridges_two_groups_is_moved_and_no_group_gives_way(spark):
+    rows = [(number, *[number % 2] * 3) for number in range(200)] + [(200, 0, 1, 0)]
+    df = small_table(spark, rows, "id int, a int, b int, c int")
+    _, changes = repair_cells(df, sorted(parse_dependencies("a->c b->c")), "id")
+    assert changes.collect() == [(200, "b", "1", "0")]
+
+
+def test_groups_merge_where_that_takes_fewer_changes_than_moving_their_bridges(spark):
+    rows = [(0, 0, 0)] * 9 + [(0, 1, 0)] * 3 + [(1, 1, 1)] * 2
+    df = small_table(spark, [(number, *row) for number, row in enumerate(rows)], "id int, a int, b int, c int")
+    _, changes = repair_cells(df, sorted(parse_dependencies("a->c b->c")), "id")
+    assert sorted(changes.collect()) == [(12, "c", "1", "0"), (13, "c", "1", "0")]
+
+
+def test_no_value_is_replaced_by_null(spark):
+    df = small_table(spark, [(0, 1, None), (1, 1, None), (2, 1, "acme")], "id int, model int, maker string")
+    repaired, _ = repair_cells(df, [Dependency.of("model", "maker")], "id")
+    assert {row.maker for row in repaired.collect()} == {"acme"}
+
+
 def test_cyclic_rules_settle_on_rows_that_contradict_each_other(spark):
     rows = [(number, number // 2, (number + 1) // 2) for number in range(8)]
     rules = [Dependency.of("a", "b"), Dependency.of("b", "a")]
