@@ -49,7 +49,8 @@ class CosineSimilarity(NamedTuple):
             tables = scramble(salts[rows, None] + scramble(np.arange(self.n_tables) + (length << 32)))
             for row, buckets in zip(rows, tables ^ scramble(signs @ (1 << np.arange(self.n_bits)))):
                 signatures[row] = buckets
-        return {"size": flattened(vectors)[1], "n_spare": [0] * len(vectors), "signatures": as_lists(signatures, np.int64)}
+        _, lengths = flattened(vectors)
+        return {"size": lengths, "n_spare": [0] * len(vectors), "signatures": as_lists(signatures, np.int64)}
 
     def features(self, vectors: pa.Array, scopes: pa.Array) -> pa.Array:
         """Each vector at length 1, with its scope."""

@@ -36,7 +36,7 @@ class HashArrays(NamedTuple):
 
 
 def store_arrays(rows: DataFrame, n_rows: int, folder: str, name: str) -> HashArrays:
-    """Write about `n_rows` rows of numbers with a unique, evenly spread bigint `key`. Each task writes its own files."""
+    """Write about `n_rows` rows of numbers with a unique, evenly spread bigint `key`. Each task writes one file."""
     bits = max(1, (n_rows // FILE_ROWS).bit_length())
     stored = HashArrays(folder, name, bits, tuple(column for column in rows.columns if column != "key"))
 
@@ -55,7 +55,7 @@ def store_arrays(rows: DataFrame, n_rows: int, folder: str, name: str) -> HashAr
 
 
 def distribute(spark: SparkSession, folder: str) -> None:
-    """Let workers map the files of a folder. A mounted one is mapped in place; Spark copies any other to each machine."""
+    """Let workers map a folder's files. A mounted one is mapped in place; Spark copies any other to each machine."""
     if not _is_mounted(folder):
         spark.sparkContext.addFile(folder, recursive=True)
 

@@ -25,7 +25,7 @@ NEUTRAL_NAMES = ["box", "col", "container", "inner", "row", "wrapper"]
 
 
 def compose_labelled_pages(pages: DataFrame, n_pages: int = 1_200) -> DataFrame:
-    """About `n_pages` rows (html, main_text), worded from a repeatable sample of the `html` of at most as many pages."""
+    """About `n_pages` rows (html, main_text), worded from a repeatable sample of at most as many pages' `html`."""
     sample = materialise(draw_rows(pages.select(text_of("html").alias("html")), n_pages))
     n_layouts = math.ceil(n_pages / max(sample.count(), 1))
 

@@ -46,7 +46,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text", in_fold(2, of=7).alias("held_out"))
     model = train_language_model(docs.where("NOT held_out"))
     scored = score_texts(spread(docs), model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,8 +142,8 @@ def _block_counts(members: DataFrame) -> DataFrame:
 
 def _tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
     """A copy of each member for every tile of its block, with the rows of a tile next to each other."""
-    placed = members.select("node", "weight", "hubs", "features", F.explode("hubs").alias("hub")).join(block_counts, "hub")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+    placed = members.select("node", "weight", "hubs", "features", F.explode("hubs").alias("hub"))
+    placed = placed.join(block_counts, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
     copies = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     tiles = copies.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return tiles.drop("other", "n_blocks").repartition(*TILE).sortWithinPartitions(*TILE, "block")
@@ -181,7 +181,7 @@ def _met_before(left: pa.Array, right: pa.Array, hub: int) -> np.ndarray:
 
 
 def _findings(tile: pa.RecordBatch, ours: np.ndarray, theirs: np.ndarray) -> pa.RecordBatch:
-    """Sum up the links between these rows of a tile. Each row passes the lowest root that it sees on to its own root."""
+    """Sum up the links between these rows of a tile. Trees are hooked under lower roots until no link joins two."""
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
     ends, others = np.concatenate([ours, theirs]), np.concatenate([theirs, ours])
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))

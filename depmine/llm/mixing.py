@@ -102,7 +102,8 @@ def apportion(parties: DataFrame, name: str, within: Sequence[str] = ()) -> Data
     lies between those for seats - n/2 and seats + n/2 in exact proportion, so only about 4 n quotients need ranking.
     """
     group = Window.partitionBy(*within)
-    part, margin = F.coalesce(F.try_divide("votes", F.sum("votes").over(group)), F.lit(0.0)), F.count("*").over(group) / 2
+    part = F.coalesce(F.try_divide("votes", F.sum("votes").over(group)), F.lit(0.0))
+    margin = F.count("*").over(group) / 2
     sure = F.greatest(F.floor(part * (F.col("seats") - margin) - 0.5), F.lit(0))
     bounded = parties.withColumns({"sure": sure, "possible": F.ceil(part * (F.col("seats") + margin) + 0.5)})
     bounded = bounded.withColumn("vacant", F.col("seats") - F.sum("sure").over(group))
@@ -119,7 +120,8 @@ def _shard_quotas(shards: DataFrame, sources: DataFrame, max_repeats: int, block
     n_blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
     by_source = apportion(sources.withColumns({"votes": F.col("target"), "seats": n_blocks}), "source")
     seats = by_source.select("source", "source_size", "target", F.col("quota").alias("seats"))
-    by_shard = apportion(attach(shards, seats, ["source"]).withColumn("votes", F.col("shard_size")), "shard", ["source"])
+    contenders = attach(shards, seats, ["source"]).withColumn("votes", F.col("shard_size"))
+    by_shard = apportion(contenders, "shard", within=["source"])
 
     own_blocks = F.greatest(F.ceil(F.col("shard_size") / block_words), F.lit(1))
     first = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), own_blocks) * block_words

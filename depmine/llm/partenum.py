@@ -48,7 +48,7 @@ def spare_signatures(size: int, threshold: Fraction) -> int:
 
 
 def _overlap(size: int) -> int:
-    """How many signatures similar sets of at least this size are made to share, so that chance matches can be ignored."""
+    """How many signatures similar sets of at least this size must share. Fewer can then be put down to chance."""
     return 1 + math.isqrt(size) // 3
 
 

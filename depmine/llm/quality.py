@@ -30,7 +30,7 @@ CHARACTER_KINDS = (
     b".,;:?'\"()-",
     b"!",
 )
-KIND_OF_BYTE = bytes(sum(kind * (code in codes) for kind, codes in enumerate(CHARACTER_KINDS, 1)) for code in range(256))
+KIND_OF_BYTE = bytes(max(kind * (code in own) for kind, own in enumerate(CHARACTER_KINDS, 1)) for code in range(256))
 N_KINDS = len(CHARACTER_KINDS) + 1
 SENTENCE_ENDS = (b".", b"?", b'"')
 
@@ -85,7 +85,7 @@ def drop_low_quality(docs: DataFrame, model: Field, least_score: float) -> DataF
 
 def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features and the bytes of every line that is not blank, and the number of such lines in each text."""
-    by_text = [[line for line in map(bytes.strip, text.splitlines()) if line] for text in texts.cast("binary").to_pylist()]
+    by_text = [list(filter(None, map(bytes.strip, text.splitlines()))) for text in texts.cast("binary").to_pylist()]
     lines, n_lines = [line for own in by_text for line in own], np.array(list(map(len, by_text)), np.int64)
     n_bytes, words = np.array(list(map(len, lines)), np.int64), hash_words(lines)
     n_words = np.diff(words.bounds)

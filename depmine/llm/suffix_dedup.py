@@ -168,7 +168,7 @@ def _keys(suffixes: Suffixes, shape: Shape) -> np.ndarray:
 
 
 def _deal(batches: Iterable[pa.RecordBatch], bounds: Broadcast, shape: Shape) -> Iterator[pa.RecordBatch]:
-    """One row for the suffixes that a bucket gets at a time. Contexts are four times the text, so they are compressed."""
+    """A row for the suffixes that a bucket gets at a time. Contexts are four times the text, so they are compressed."""
     for suffixes in _suffixes(batches, shape):
         buckets = np.searchsorted(bounds.value, _keys(suffixes, shape), "right") - 1
         order = np.argsort(buckets, kind="stable")

@@ -70,7 +70,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """The most probable model given these examples, and the empty text as a harmless one. The classes weigh the same."""
+    """The most probable model given these examples and the empty text as a harmless one. Both classes weigh alike."""
     texts, labels = pa.concat_arrays([texts, pa.array([""], texts.type)]), np.append(labels, HARMLESS)
     spreads = _prior_spreads(texts, labels)
     buckets = np.flatnonzero(spreads)
@@ -142,7 +142,7 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _prior_spreads(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """By bucket, how far its vector may stray from zero: by a lower bound on the log ratio of its rates in the classes."""
+    """How far each bucket's vector may stray from zero: a lower bound on the log ratio of its rates in the classes."""
     n_texts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for owners, buckets, _ in _bags(texts):
         np.add.at(n_texts.ravel(), (labels[owners] << BUCKET_BITS) + buckets, np.float32(1))

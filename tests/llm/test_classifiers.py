@@ -69,7 +69,8 @@ def test_toxicity_of_unseen_texts_and_misspellings(spark, toxicity_model):
     random, sizes = Random(1), [*range(10, 200, 10), 40_000]
     toxic = [insulting(random, size, INSULTS) for size in sizes] + [insulting(random, 20, [word]) for word in MISSPELT]
     late = prose(random, 25_000) + " scoundrel" * 1_500
-    scores = in_order(score_toxicity(documents(spark, [*toxic, late, *[prose(random, n) for n in sizes]]), toxicity_model), "score")
+    docs = documents(spark, [*toxic, late, *[prose(random, size) for size in sizes]])
+    scores = in_order(score_toxicity(docs, toxicity_model), "score")
     assert [score >= 0.5 for score in scores] == [True] * (len(toxic) + 1) + [False] * len(sizes)
 
 

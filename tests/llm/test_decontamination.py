@@ -61,6 +61,8 @@ def test_case_punctuation_and_odd_rows(spark):
     items = [(1, item), (1, item), (1, item + " Weit."), (None, unspaced), (3, None), (4, ""), (5, "x")]
     leaky = [item.upper().replace(" ", " — "), f"{prose(Random(0), 30_000)}\n“{item}”", f"問題：{unspaced}。"]
     docs = documents(spark, [*leaky, *ODD_TEXTS], [None] * (3 + len(ODD_TEXTS))).withColumn("leaks", F.lit("own"))
-    assert leaks_of(find_leaks(docs, benchmark(spark, items))) == [[(1, 0)], [(1, 0)], [(None, 0)]] + [[]] * len(ODD_TEXTS)
-    assert in_order(drop_contaminated(docs, benchmark(spark, items)), "text", "leaks") == [(x, "own") for x in ODD_TEXTS]
+    found = leaks_of(find_leaks(docs, benchmark(spark, items)))
+    assert found == [[(1, 0)], [(1, 0)], [(None, 0)]] + [[]] * len(ODD_TEXTS)
+    clean = drop_contaminated(docs, benchmark(spark, items))
+    assert in_order(clean, "text", "leaks") == [(text, "own") for text in ODD_TEXTS]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()

@@ -32,7 +32,7 @@ LAYOUTS = {
         <div><a>Legal</a> <a>Help</a></div>""",
     "no telling markup": f"""<div class="x1"><a>a</a> <a>b</a></div><div class="x2"><h2>K</h2><div>K{LONG}</div>
         <div>K{LONG}</div></div><div class="x3">Copyright 2020 someone</div>""",
-    "a page inside a form": f'<form><div class="menu"><a>a</a></div><div id="content"><h1>K</h1><p>K{LONG}</div></form>',
+    "inside a form": f'<form><div class="menu"><a>a</a></div><div id="content"><h1>K</h1><p>K{LONG}</div></form>',
     "paragraphs only": "<html><body><p>K a</p><p>K b</p>",
     "a short article": "<article><p>K</p></article><footer>x</footer>",
     "no article": f'<nav><a>Home</a></nav><div class="ad">{LONG}</div><article></article><footer>c</footer>',
@@ -69,7 +69,7 @@ def test_blocks_of_a_page(html, blocks):
     assert parse_page(html).texts == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;!-[?=\" x", "<p>", "</p>", "<li>", "<a>", "</a>", "<td", "<svg>"])).map("".join))
+@given(st.lists(st.sampled_from([*'<>/&#;!-[?=" x', *"<p> </p> <li> <a> </a> <td <svg>".split()])).map("".join))
 def test_any_markup_can_be_read(model, html):
     assert len(main_texts(pa.array([html]), model)) == 1
 

@@ -38,7 +38,8 @@ def test_sets_right_at_the_threshold_share_more_signatures_than_either_may_spare
     features = np.random.default_rng(n_shared).integers(0, 2**64, n_shared + n_different, np.uint64)
     # Crowding the shared features into a few partitions, while the differences spread, is the worst case.
     features[:n_shared] >>= crowding % 8
-    ours, theirs = (np.append(features[:n_shared], own) for own in np.split(features[n_shared:], [int(split * n_different)]))
+    differences = np.split(features[n_shared:], [int(split * n_different)])
+    ours, theirs = (np.append(features[:n_shared], own) for own in differences)
     common = np.intersect1d(partenum.signatures(ours, threshold), partenum.signatures(theirs, threshold))
     assert len(common) > max(partenum.spare_signatures(len(own), threshold) for own in (ours, theirs))
 
@@ -83,4 +84,5 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted((row.text.lower(), row.doc_id) for row in left.collect()) == [("", 7), ("", 8), ("a b", 7), ("c d", None)]
+    found = sorted((row.text.lower(), row.doc_id) for row in left.collect())
+    assert found == [("", 7), ("", 8), ("a b", 7), ("c d", None)]

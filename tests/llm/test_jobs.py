@@ -139,7 +139,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_data, docs, tmp_p
 
     mix = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).collect()
     *stages, _ = [pq.read_table(folder) for folder in sorted((tmp_path / "stages").iterdir())]
-    assert all(stage.column_names == table.column_names and set(stage["kept"].to_pylist()) == {"own"} for stage in stages)
+    for stage in stages:
+        assert stage.column_names == table.column_names and set(stage["kept"].to_pylist()) == {"own"}
     left = [Counter(doc_id for doc_id in stage["doc_id"].to_pylist() if doc_id in planted) for stage in stages]
     assert left[0] == Counter([-9, -6, -5, -4, -3, None] * 2)
     assert left[1] == left[2] == Counter([-9, -4, -3, None]) and left[3] == Counter([-9, -4, None])

@@ -52,7 +52,8 @@ def test_the_mix_meets_its_targets_and_has_the_words_of_its_plan(spark, monkeypa
     random = Random(0)
     sources = ["hot"] * 100 + ["a", "B", "é", None] * 35 + ["\U0001f600", "～"]
     rows = [(number, source, prose(random, random.randrange(200))) for number, source in enumerate(sources)]
-    rows += [(None, "a", text) for text in ODD_TEXTS] + rows[:5] + [(-1, "empty", None), (-2, "B", prose(random, 20_000))]
+    rows += [(None, "a", text) for text in ODD_TEXTS] + rows[:5]
+    rows += [(-1, "empty", None), (-2, "B", prose(random, 20_000))]
     docs = small_table(spark, rows, SCHEMA).withColumns({"shard": F.lit("own"), "size": F.lit("old")})
     plan = materialise(plan_mix(docs, alternating_weights(docs), block_words=16))
 

@@ -20,7 +20,7 @@ WORD_BPE, BYTE_BPE, PIECES = (
     os.path.join(os.environ["TOKENIZER_DIR"], name)
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")
 )
-TRICKY = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "\u0301", "'", "s", "'ll", "İ", "Σ", "12", "!", "<|endoftext|>", "<s>"]
+TRICKY = [*" \n\x0b\x1c\x85\xa0́'sİΣ!", "'ll", "12", "<|endoftext|>", "<s>"]
 
 
 def by_library(path: str, texts: list) -> list[int]:
