@@ -52,7 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A mix of as many words, in which the sources weigh 1, 2 and 3 in turn: a row for every time a document is taken."""
+    """A mix of as many words, in which the sources weigh 1, 2 and 3 in turn: a row each time a document is taken."""
     plan = plan_mix(_wrapped(docs, "doc_id", "source", "text"), alternating_weights(docs), share=1.0, max_repeats=3)
     return _unwrapped(mixed_texts(plan), "copy")
 
