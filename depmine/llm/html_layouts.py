@@ -46,7 +46,7 @@ class Layout:
         self._style = self._random.choice(["elements", "elements", "names", "names", "unmarked"])
         self._paragraph_tag = self._random.choice(["p", "p", "p", "p", "div", "span"])
         self._main_blocks: list[str] = []
-        self._n_said = 0
+        self._n_said, self._in_article = 0, False
 
     def page(self) -> dict[str, str]:
         """The html and its main_text."""
@@ -61,6 +61,7 @@ class Layout:
         return {"html": html, "main_text": "\n\n".join(self._main_blocks)}
 
     def _article(self, bare: bool) -> str:
+        self._in_article = True
         html = self._main("h1" if self._chance(0.8) else "h2", 1, 12) if self._chance(0.4 if bare else 0.8) else ""
         if html and self._style != "unmarked" and not bare and self._chance(0.25):
             html = self._marked(html, "header", "header")
@@ -68,7 +69,10 @@ class Layout:
         html += self._marked(body, "section", "content") if self._chance(0.25) else body
         if self._style != "unmarked":
             html += self._some(0.12, self._footer, self._form, self._comments)
-        return html if bare and self._chance(0.6) else self._marked(html, "article article main", "content")
+        if self._chance(0.4 if bare else 0.85):
+            html = self._marked(html, "article article main", "content")
+        self._in_article = False
+        return html
 
     def _section(self) -> str:
         kinds = [
@@ -147,7 +151,9 @@ class Layout:
         if self._style == "elements" and tags and self._chance(0.9):
             tag = self._random.choice(tags.split())
             return f"<{tag}>{html}</{tag}>"
-        names = NEUTRAL_NAMES if self._style == "unmarked" else HINTS[hint].split()
+        # Inside the article, nothing but its name could tell a part from the text around it.
+        is_neutral = self._style == "unmarked" or (not self._in_article and self._chance(0.25))
+        names = NEUTRAL_NAMES if is_neutral else HINTS[hint].split()
         return f"<div class='{self._random.choice(names)}'>{html}</div>"
 
     def _wrapped(self, html: str) -> str:

@@ -17,7 +17,8 @@ from depmine.llm.crf import Forest
 ROLES = {
     "page": "",
     "text": "",
-    "article": "article main",
+    "article": "article",
+    "main": "main",
     "section": "body center details div hgroup hr section summary",
     "paragraph": "blockquote p pre",
     "title": "h1",
@@ -54,8 +55,10 @@ ROLE_OF_TAG = {tag: number for number, tags in enumerate(ROLES.values()) for tag
 HINT_OF_WORD = {word: 1 << number for number, words in enumerate(HINTS.values()) for word in words.split()}
 PAGE, TEXT = 0, 1
 MARKS = [*ROLES, *[f"{name} hint" for name in HINTS]]
-CONTENT_MARKS = [MARKS.index(name) for name in ("article", "content hint")]
+CONTENT_MARKS = [MARKS.index(name) for name in ("article", "main", "content hint")]
 OTHER_MARKS = [MARKS.index(name) for name in ("header", "form", "margin", *MARKS[len(ROLES) + 1 :])]
+ASIDE_MARKS = [MARKS.index(name) for name in ("margin", "margin hint", "comments hint")]
+TITLE_MARK = MARKS.index("title")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -100,34 +103,38 @@ def describe_pages(pages: Sequence[Page]) -> tuple[Forest, np.ndarray]:
     marks = np.hstack([np.eye(len(ROLES), dtype=bool)[roles], hints[:, None] >> np.arange(len(HINTS)) & 1 > 0])
     # 1 where the nearest telling mark, of the node or above it, speaks for content, and -1 where it speaks against.
     leaning = np.where(marks[:, OTHER_MARKS].any(axis=1), -1, marks[:, CONTENT_MARKS].any(axis=1))
-    inherited = marks[:, CONTENT_MARKS + OTHER_MARKS]
+    inherited = marks.copy()
     for nodes in levels:
         inherited[nodes] |= inherited[parents[nodes]]
         leaning[nodes] = np.where(leaning[nodes], leaning[nodes], leaning[parents[nodes]])
 
-    held = np.column_stack([n_chars, n_linked, marks[:, [TEXT, MARKS.index("title"), MARKS.index("article")]]])
-    for nodes in reversed(levels):
-        np.add.at(held, parents[nodes], held[nodes])
-    chars, linked, blocks, titles, articles = held.T
-    earlier_titles = np.cumsum(marks[:, MARKS.index("title")])
+    # Landmarks are the elements that may be the article: those marked as content, and the parents of titles.
+    has_title = np.bincount(parents[marks[:, TITLE_MARK] & (leaning >= 0)], minlength=len(parents)) > 0
+    landmarks = np.column_stack([marks[:, CONTENT_MARKS], has_title]) & ~inherited[:, ASIDE_MARKS].any(axis=1)[:, None]
+    held = np.column_stack([n_chars, n_linked, roles == TEXT, landmarks])
+    for upper, lower in zip(levels, reversed(levels)):
+        landmarks[upper] |= landmarks[parents[upper]]
+        np.add.at(held, parents[lower], held[lower])
+    (chars, linked, blocks), holds_landmark = held.T[:3], held[:, 3:] > 0
+    earlier_titles = np.cumsum(marks[:, TITLE_MARK])
 
     own = [
         np.log1p(chars / np.maximum(blocks, 1)).clip(0, 6) / 3,
         np.log1p(blocks).clip(0, 3) / 2,
         linked / np.maximum(chars, 1),
         (chars - linked) / np.maximum((chars - linked)[roots], 1),
-        titles > 0,
+        holds_landmark,
     ]
     around = [
+        inherited[:, OTHER_MARKS],
         leaning > 0,
         leaning < 0,
-        articles > 0,
-        (articles[roots] > 0) & (articles == 0) & ~inherited[:, 0],
+        landmarks,
+        holds_landmark[roots] & ~holds_landmark & ~landmarks,
         earlier_titles > earlier_titles[roots],
-        titles[roots] > 0,
         blocks == 0,
     ]
-    features = np.column_stack([marks, inherited, *own, *[column[parents] for column in own], *around])
+    features = np.column_stack([marks, *own, *[column[parents] for column in own], *around])
     return Forest(features, parents, depths), np.flatnonzero(roles == TEXT)
 
 

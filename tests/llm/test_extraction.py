@@ -33,6 +33,8 @@ LAYOUTS = {
     "no telling markup": f"""<div class="x1"><a>a</a> <a>b</a></div><div class="x2"><h2>K</h2><div>K{LONG}</div>
         <div>K{LONG}</div></div><div class="x3">Copyright 2020 someone</div>""",
     "inside a form": f'<form><div class="menu"><a>a</a></div><div id="content"><h1>K</h1><p>K{LONG}</div></form>',
+    "unknown names": f'<div class="q1">{LONG}</div><article><h1>K</h1><p>K{LONG}</article><div class="q2"><p>{LONG}',
+    "no article element": f'<nav><a>a</a></nav><h1>K</h1><p>K{LONG}<div class="ad">{LONG}</div><p>K{LONG}<footer>c',
     "paragraphs only": "<html><body><p>K a</p><p>K b</p>",
     "a short article": "<article><p>K</p></article><footer>x</footer>",
     "no article": f'<nav><a>Home</a></nav><div class="ad">{LONG}</div><article></article><footer>c</footer>',
