@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.llm.frames import text_of
+from depmine.session import core_count
 from depmine.sources.tables import small_table
+from depmine.sources.workspace import materialise
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -43,12 +46,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int, most_byte
     """Distinct texts of `docs` (doc_id, text) and their `labels` (doc_id, label), shuffled.
 
     The labels 0 and 1 each get half of both bounds, and any other is ignored. A text with both labels counts for both.
+    The documents are scanned once.
     """
-    samples = []
+    drawn = [
+        draw_rows(labels.where(F.col("label").cast("int") == label).select("doc_id", F.lit(label)), most_rows // 2)
+        for label in (0, 1)
+    ]
+    ids = F.broadcast(reduce(DataFrame.union, drawn).toDF("doc_id", "label", "lot"))
+    examples = docs.select("doc_id", text_of("text").alias("text")).join(ids, "doc_id").select("text", "label")
+    examples, samples = materialise(examples.distinct().repartition(core_count(docs.sparkSession))), []
     for label in (0, 1):
-        ids = draw_rows(labels.where(F.col("label").cast("int") == label).select("doc_id"), most_rows // 2)
-        texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(text_of("text").alias("text"))
-        sample = collect_sample(texts, most_rows // 2, most_bytes // 2)
+        sample = collect_sample(examples.where(F.col("label") == label).drop("label"), most_rows // 2, most_bytes // 2)
         samples.append(sample.append_column("label", pa.array(np.full(len(sample), label))))
     both = pa.concat_tables(samples).sort_by("lot")
     return both["text"].combine_chunks(), both["label"].to_numpy()
