@@ -137,7 +137,7 @@ def _block_counts(members: DataFrame) -> DataFrame:
     by_hub = members.select(F.explode("hubs").alias("hub"), "size").groupBy("hub")
     sizes = by_hub.agg(F.count("*").alias("n_nodes"), F.sum("size").alias("size")).where("n_nodes > 1")
     n_blocks = F.ceil(F.greatest(F.col("n_nodes") / BLOCK_NODES, F.col("size") / BLOCK_FEATURES))
-    return sizes.select("hub", n_blocks.alias("n_blocks"))
+    return sizes.select("hub", F.least(n_blocks, "n_nodes").alias("n_blocks"))
 
 
 def _tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
