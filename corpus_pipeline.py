@@ -72,9 +72,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The tables go to the new folder `output`, by default one under spark.checkpoint.dir.
     """
     docs, folder = load(spark, sf_dir, "documents"), output_folder(spark, output, "corpus")
-    with releasing_shuffles(spark):
-        for number, (name, stage) in enumerate(STAGES, 1):
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{number}_{name}")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        kept = stage(spark, docs, sf_dir)
+        with releasing_shuffles(spark):
+            docs = write_table(kept, f"{folder}/{number}_{name}")
     return docs
 
 
