@@ -13,11 +13,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import batched, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import ArrayLike
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ from depmine.llm.suffix_sort import (
     multikey_quicksort,
     repeated_windows,
 )
-from depmine.operators.joins import attach
+from depmine.operators.joins import Lookup
 from depmine.operators.partitions import spread
-from depmine.session import core_count
 
-# A bucket gets the suffixes of about this much text, as judged from this many sampled suffixes.
-BUCKET_BYTES = 3 << 20
-SAMPLED_PER_BUCKET = 128
+# A bucket gets about this many suffixes. That is judged from one excerpt with this many windows per stride of text.
+BUCKET_SUFFIXES = 150_000
+EXCERPT_WINDOWS = 128
+SAMPLE_STRIDE = 32_768
 
 # No more splitters than this are broadcast at once. A corpus that needs more is sorted one range after the other.
 SPLITTERS_PER_PASS = 1 << 20
@@ -68,10 +69,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, leading_bytes: int = 16
     if min_bytes < 1 or leading_bytes < 1:
         raise ValueError("min_bytes and leading_bytes must be positive")
     shape, variant, found = Shape(min_bytes, min(leading_bytes, min_bytes)), private_name(), private_name()
-    docs = _with_variants(docs, variant)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col(variant).alias("variant"), bytes_of("text").alias("data"))
-    texts = texts.where(F.col("doc_id").isNotNull() & (F.length("data") >= min_bytes))
-
+    docs, texts = _distinct_texts(docs, variant)
     with Scratch(docs.sparkSession) as scratch:
         passes = [scratch.stage(_search(texts, bounds, shape)) for bounds in _splitters(texts, shape, scratch)]
         spans = _across_boundaries(reduce(DataFrame.union, passes))
@@ -83,33 +81,47 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, leading_bytes: int = 16
     return annotate(marked, [bytes_of("text"), F.col(found)], _cut, ddl).drop(variant, found)
 
 
-def _with_variants(docs: DataFrame, name: str) -> DataFrame:
-    """Add a number that tells different texts under one id apart. It is 0 otherwise, which costs nothing to ship."""
-    hashes = docs.groupBy("doc_id").agg((F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))).alias(name))
-    flagged = attach(docs, hashes.where(name), ["doc_id"], "left")
-    return flagged.withColumn(name, F.when(F.col(name), F.xxhash64("text")).otherwise(0))
+def _distinct_texts(docs: DataFrame, variant: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with a number that tells texts under one id apart, and the different (doc_id, variant, data).
+
+    The number is 0 for an id with one row, which costs nothing to ship. Only the other rows are shuffled here.
+    """
+    shared = Lookup(docs.groupBy("doc_id").agg((F.count("*") > 1).alias(variant)).where(variant), ["doc_id"])
+    number = F.when(F.col(variant), F.xxhash64("text").bitwiseOR(1)).otherwise(0)
+    docs = shared.join(docs, "left").withColumn(variant, number)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col(variant).alias("variant"), bytes_of("text").alias("data"))
+    if not shared.is_empty():
+        texts = texts.where("variant = 0").union(texts.where("variant != 0").distinct())
+    return docs, texts.where("doc_id IS NOT NULL")
 
 
 def _splitters(texts: DataFrame, shape: Shape, scratch: Scratch) -> Iterator[np.ndarray]:
-    """For each pass, the ascending keys between which its buckets lie."""
-    n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("data")), F.lit(0))).first()
-    n_buckets = max(core_count(texts.sparkSession), math.ceil(n_bytes / BUCKET_BYTES))
-    n_wanted, n_suffixes = n_buckets * SAMPLED_PER_BUCKET, 2 * n_bytes / (shape.reach + 2)
-    text_share = min(1.0, n_wanted / max(n_texts, 1))
-    suffix_share = n_wanted / max(n_suffixes * text_share, 1)
+    """For each pass, the ascending keys between which its buckets lie.
+
+    Every window is equally likely to be in an excerpt, and no long text is left out, however many suffixes it has.
+    """
+    first_end = F.pmod(F.xxhash64("doc_id", "variant"), F.lit(SAMPLE_STRIDE)).cast("int")
+    last_end = F.length("data") + EXCERPT_WINDOWS
+    end = F.explode(F.when(first_end < last_end, F.sequence(first_end, last_end, F.lit(SAMPLE_STRIDE))))
+    start = F.greatest(F.col("end") - EXCERPT_WINDOWS, F.lit(0))
+    excerpt = {
+        "variant": F.xxhash64("variant", "end"),
+        "data": F.substring("data", start + 1, F.col("end") - start + shape.window - 1),
+    }
 
     def sample_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(0)
         for suffixes in _suffixes(batches, shape):
-            chosen = np.flatnonzero(random.random(len(suffixes.position)) < suffix_share)
-            yield pa.record_batch({"key": pa.array(_keys(suffixes.take(chosen), shape).tolist(), pa.binary())})
+            yield pa.record_batch({"key": pa.array(_keys(suffixes, shape).tolist(), pa.binary())})
 
-    sample = scratch.stage(texts.sample(fraction=text_share, seed=0).mapInArrow(sample_keys, "key binary"))
-    numbered = sample.orderBy("key").withColumn("place", F.monotonically_increasing_id())
-    splitters = scratch.stage(numbered.where(F.col("place") % SAMPLED_PER_BUCKET == 0).select("key"))
-    ascending = (bytes(row.key) for row in splitters.orderBy("key").toLocalIterator(prefetchPartitions=True))
+    excerpts = texts.withColumn("end", end).withColumns(excerpt).drop("end")
+    sample = scratch.stage(excerpts.mapInArrow(sample_keys, "key binary"))
+    numbered = sample.orderBy("key").withColumn("place", F.monotonically_increasing_id() + 1)
+    per_bucket = math.ceil(BUCKET_SUFFIXES * EXCERPT_WINDOWS / SAMPLE_STRIDE)
+    splitters = scratch.stage(numbered.where(F.col("place") % per_bucket == 0).select("key"))
     lowest, highest = b"", b"\xff" * (shape.leading + LOT_BYTES)
-    for keys in batched(chain(ascending, [highest]), SPLITTERS_PER_PASS):
+    while lowest < highest:
+        following = splitters.where(F.col("key") > lowest).orderBy("key").limit(SPLITTERS_PER_PASS)
+        keys = [*following.toArrow()["key"].to_pylist(), highest][:SPLITTERS_PER_PASS]
         yield np.array([lowest, *keys], f"S{len(highest)}")
         lowest = keys[-1]
 
@@ -119,7 +131,12 @@ def _search(texts: DataFrame, bounds: np.ndarray, shape: Shape) -> DataFrame:
     deal = partial(_deal, bounds=texts.sparkSession.sparkContext.broadcast(bounds), shape=shape)
     dealt = spread(texts).mapInArrow(deal, "bucket int, places binary, contexts binary")
     buckets = dealt.repartitionById(len(bounds) - 1, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(lambda bucket: _search_bucket(bucket, shape), FINDINGS)
+
+    def search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in bucket for part in zip(batch["places"].to_pylist(), batch["contexts"].to_pylist()))
+        return _search_bucket(concatenated([_expanded(places, contexts, shape) for places, contexts in parts]), shape)
+
+    return buckets.applyInArrow(search, FINDINGS)
 
 
 def _across_boundaries(findings: DataFrame) -> DataFrame:
@@ -198,38 +215,30 @@ def _expanded(places: bytes, contexts: bytes, shape: Shape) -> Suffixes:
     return Suffixes(doc_id, variant, position, least_lead, most_lead, context)
 
 
-def _search_bucket(bucket: pa.Table, shape: Shape) -> pa.Table:
+def _search_bucket(suffixes: Suffixes, shape: Shape) -> Iterator[pa.RecordBatch]:
     """A span for each suffix with repeated windows, and the other windows of the suffixes at the bucket's two ends."""
-    parts = zip(bucket["places"].to_pylist(), bucket["contexts"].to_pylist())
-    suffixes = concatenated([_expanded(places, contexts, shape) for places, contexts in parts])
     suffixes = suffixes.take(multikey_quicksort(suffixes.context[:, shape.reach :]))
     common = common_prefixes(suffixes.context[:, shape.reach :])
     repeated = repeated_windows(suffixes, common, shape)
 
-    def findings(rows: np.ndarray, most_lead: np.ndarray, least_lead: np.ndarray, windows: pa.Array) -> pa.Table:
-        starts, stops = suffixes.position[rows] - most_lead, suffixes.position[rows] - least_lead + shape.window
-        columns = [suffixes.doc_id[rows], suffixes.variant[rows], starts, stops, windows]
-        return pa.table(columns, ["doc_id", "variant", "start", "stop", "window"])
+    def findings(rows: np.ndarray, most: ArrayLike, least: ArrayLike, windows: pa.Array) -> pa.RecordBatch:
+        starts, stops = suffixes.position[rows] - most, suffixes.position[rows] - least + shape.window
+        columns = [suffixes.doc_id[rows], suffixes.variant[rows], starts, stops, windows.cast(pa.binary())]
+        return pa.record_batch(columns, ["doc_id", "variant", "start", "stop", "window"])
 
     # All windows of a suffix hold its anchor, so the repeated ones cover a single span.
     rows = np.flatnonzero(repeated.any(axis=1))
     most_lead, least_lead = shape.reach - repeated[rows, ::-1].argmax(axis=1), repeated[rows].argmax(axis=1)
-    spans = findings(rows, most_lead, least_lead, pa.nulls(len(rows), pa.binary()))
-
-    rows, leads = _undecided_windows(suffixes, common, repeated, shape)
-    windows = [suffixes.context[row, at : at + shape.window].tobytes() for row, at in zip(rows, shape.reach - leads)]
-    return pa.concat_tables([spans, findings(rows, leads, leads, pa.array(windows, pa.binary()))])
-
+    yield findings(rows, most_lead, least_lead, pa.nulls(len(rows)))
 
-def _undecided_windows(
-    suffixes: Suffixes, common: np.ndarray, repeated: np.ndarray, shape: Shape
-) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix and lead of the windows that come first here, but whose leading bytes another bucket may have too."""
+    # Another bucket can have the same leading bytes only as the first or the last suffix here.
     group = np.cumsum(common < shape.leading)
-    outer, leads = np.flatnonzero((group == group[0]) | (group == group[-1])), np.arange(shape.reach + 1)
-    owned = (suffixes.least_lead[outer, None] <= leads) & (leads <= suffixes.most_lead[outer, None])
-    rows, leads = np.nonzero(owned & ~repeated[outer])
-    return outer[rows], leads
+    outer = np.flatnonzero((group == group[0]) | (group == group[-1]))
+    for lead in range(shape.reach + 1):
+        owned = (suffixes.least_lead[outer] <= lead) & (lead <= suffixes.most_lead[outer])
+        if len(rows := outer[owned & ~repeated[outer, lead]]):
+            windows = suffixes.context[rows, shape.reach - lead :][:, : shape.window]
+            yield findings(rows, lead, lead, pa.array(map(np.ndarray.tobytes, windows)))
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> dict[str, list]:

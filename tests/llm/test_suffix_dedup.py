@@ -49,7 +49,8 @@ def test_multikey_quicksort_sorts(parts):
 @pytest.mark.parametrize("as_if_large", [False, True])
 def test_removal_equals_the_definition(spark, monkeypatch, as_if_large):
     if as_if_large:
-        limits = {"BUCKET_BYTES": 10_000, "SPLITTERS_PER_PASS": 12, "SCAN_BYTES": 700, "HELD_SUFFIXES": 2_000}
+        limits = {"BUCKET_SUFFIXES": 600, "SAMPLE_STRIDE": 1_000, "SPLITTERS_PER_PASS": 12}
+        limits |= {"SCAN_BYTES": 700, "HELD_SUFFIXES": 2_000}
         for name, value in limits.items():
             monkeypatch.setattr(suffix_dedup, name, value)
     random = Random(0)
@@ -63,7 +64,8 @@ def test_removal_equals_the_definition(spark, monkeypatch, as_if_large):
 
 @pytest.mark.parametrize(("length", "leading"), [(12, 3), (9, 16)])
 def test_other_lengths_with_null_negative_and_shared_ids(spark, monkeypatch, length, leading):
-    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 300)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_SUFFIXES", 100)
+    monkeypatch.setattr(suffix_dedup, "SAMPLE_STRIDE", 200)
     random = Random(length)
     texts = ["".join(random.choices("a\x00", k=random.randrange(90))) for _ in range(50)] * 2
     ids = [random.choice([None, -(2**63), 2**63 - 1, *range(-5, 15)]) for _ in texts]
@@ -71,6 +73,21 @@ def test_other_lengths_with_null_negative_and_shared_ids(spark, monkeypatch, len
     assert outcome(found) == by_definition(texts, ids, length)
 
 
+def test_copies_repeated_rows_and_a_long_run_overfill_no_bucket(spark, monkeypatch):
+    search_bucket, random = suffix_dedup._search_bucket, Random(0)
+
+    def bounded(suffixes, shape):
+        if len(suffixes.position) > 10_000:
+            raise MemoryError
+        return search_bucket(suffixes, shape)
+
+    for name, value in {"BUCKET_SUFFIXES": 5_000, "SAMPLE_STRIDE": 1_000, "_search_bucket": bounded}.items():
+        monkeypatch.setattr(suffix_dedup, name, value)
+    texts = [prose(random, 12)[:55]] * 15_000 + [prose(random, 12)[:55]] * 15_000 + ["z" * 40_000]
+    ids = [*range(15_000), *[-1] * 15_000, -2]
+    assert outcome(remove_repeats(documents(spark, texts, ids))) == by_definition(texts, ids, 50)
+
+
 def test_cut_characters_leave_valid_text_and_other_columns_stay(spark):
     docs = documents(spark, ["ä1234é", "xĤ1234èy"]).withColumns({"variant": F.lit("own"), "kept": F.lit(0)})
     found = in_order(remove_repeats(docs, 5), "text", "kept", "removed", "variant")
