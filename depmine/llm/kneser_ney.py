@@ -66,7 +66,9 @@ def train_language_model(docs: DataFrame, order: int = 2, folder: str | None = N
     ngrams = texts.mapInArrow(lambda batches: _ngrams(batches, words), ", ".join(f"{word} long" for word in words))
 
     with Scratch(spark) as scratch, releasing_shuffles(spark):
-        counts = scratch.stage(ngrams.groupBy(*words).count()).withColumn("raw", F.col("count"))
+        # Sorted, the first words come in runs that take next to no disk.
+        counts = scratch.stage(ngrams.groupBy(*words).count().sortWithinPartitions(words[0]))
+        counts = counts.withColumn("raw", F.col("count"))
         for n in range(order, 0, -1):
             summary = _summary(counts)
             discounts = estimate_discounts(summary.with_count)
