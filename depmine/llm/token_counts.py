@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from depmine.llm.arrays import run_sums
 from depmine.llm.frames import annotate, digest_of, private_name, text_of, with_fields
 from depmine.llm.staging import releasing_shuffles
+from depmine.operators.joins import Lookup
 from depmine.sources.folders import Folder
 from depmine.sources.workspace import output_folder
 
@@ -107,8 +108,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: str | None = No
     folder.make(partition)
     path = f"{folder.path}/{partition}"
 
-    distinct = docs.select(content.alias("content")).withColumn("digest", digest_of(F.col("content")))
-    misses = distinct.dropDuplicates(["digest"]).join(_stored_counts(spark, path), "digest", "left_anti")
+    contents = docs.select(content.alias("content")).withColumn("digest", digest_of(F.col("content")))
+    misses = _distinct_misses(contents, _stored_counts(spark, path))
 
     def encode(texts: pa.Array) -> dict[str, Sequence[int]]:
         return {"n_tokens": vocabulary.count(texts)}
@@ -122,6 +123,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: str | None = No
     return with_fields(docs.withColumn(digest, digest_of(content)).join(counts, digest, "left").drop(digest), found)
 
 
+def _distinct_misses(contents: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row for each digest that is not stored. While those are few, no text that is stored enters a shuffle."""
+    if not stored.inputFiles():
+        return contents.dropDuplicates(["digest"])
+    missing = Lookup(contents.select("digest").distinct().join(stored, "digest", "left_anti"), ["digest"])
+    if missing.is_small():
+        return missing.join(contents, "left_semi").dropDuplicates(["digest"])
+    return contents.dropDuplicates(["digest"]).join(missing.entries, "digest", "left_semi")
+
+
 def _stored_counts(spark: SparkSession, path: str) -> DataFrame:
     """The entries that the cache has now, each once."""
     return spark.read.schema("digest binary, n_tokens long").parquet(path).distinct()

@@ -50,7 +50,7 @@ def test_counts_equal_the_library(spark, path, by_word):
     assert found == [(count, 1) for count in by_library(path, texts)]
 
 
-def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypatch):
+def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypatch, either_size):
     vocabulary, cache = Vocabulary(WORD_BPE, by_word=True), str(tmp_path)
     count_tokens(documents(spark, ["one two", " one\ttwo\n", "one two", "three"]), vocabulary, cache)
     assert spark.read.parquet(cache).count() == 2
