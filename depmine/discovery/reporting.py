@@ -1,4 +1,7 @@
-"""Entry points that read a source, search it and leave a text report of what they found."""
+"""Entry points that read a source, search it and leave a text report of what they found.
+
+Rows that had to be parsed are staged as Parquet during a search, so that each of its scans reads only its own columns.
+"""
 
 from __future__ import annotations
 
@@ -18,8 +21,8 @@ from depmine.plans.candidates import DEFAULT_MAX_LHS
 from depmine.profiling.columns import text_kinds
 from depmine.sources.reports import write_report
 from depmine.sources.sensor_files import list_months, read_records
-from depmine.sources.tables import UNNAMED_INDEX, Source, read_source
-from depmine.sources.workspace import materialise, stage
+from depmine.sources.tables import UNNAMED_INDEX, Source, read_source, write_table
+from depmine.sources.workspace import materialise, scratch_folder
 
 
 def report_table(
@@ -37,9 +40,10 @@ def report_table(
     An unnamed index column is always left out. `types` casts text columns first; what does not fit becomes null.
     """
     df = _attributes(spark, source, exclude)
-    if types:
-        df = stage(cast_columns(spread(df), types).drop("failed_columns"))
-    found = discover(df, criterion, max_lhs=max_lhs)
+    with scratch_folder(spark) as folder:
+        if types:
+            df = write_table(cast_columns(spread(df), types).drop("failed_columns"), folder)
+        found = discover(df, criterion, max_lhs=max_lhs)
     write_report(found, report)
     return found
 
@@ -67,8 +71,9 @@ def report_each_month(
     minimal: bool = False,
 ) -> DataFrame:
     """The dependencies of each cleaned month (file_month, lhs, rhs), in a report per month. None means all months."""
-    cleaned = stage(clean_records(read_records(spark, source, months)))
-    found = materialise(discover_by(cleaned, "file_month", criterion, minimal=minimal))
+    with scratch_folder(spark) as folder:
+        cleaned = write_table(clean_records(read_records(spark, source, months)), folder)
+        found = materialise(discover_by(cleaned, "file_month", criterion, minimal=minimal))
     listed = list_months(spark, source, months)
     write_report(found, reports, listed, folder_per_section=True, column_order=cleaned.columns)
     return found
@@ -76,14 +81,16 @@ def report_each_month(
 
 def report_months_together(spark: SparkSession, source: str, months: Sequence[str] | None, report: str) -> DataFrame:
     """The minimal exact dependencies (lhs, rhs) of the cleaned months as one table."""
-    return report_table(spark, stage(clean_records(read_records(spark, source, months))), report)
+    with scratch_folder(spark) as folder:
+        return report_table(spark, write_table(clean_records(read_records(spark, source, months)), folder), report)
 
 
 def report_each_file(spark: SparkSession, source: str, report: str, share: float = DEFAULT_SHARE) -> DataFrame:
     """The minimal soft dependencies (file_name, lhs, rhs) of each monthly file, uncleaned and with its index."""
-    records = stage(type_records(read_records(spark, source)))
-    found = materialise(discover_by(records, "file_name", Soft(share), exclude=["file_name"]))
-    write_report(found, report, records.select("file_name").distinct())
+    with scratch_folder(spark) as folder:
+        records = write_table(type_records(read_records(spark, source)), folder)
+        found = materialise(discover_by(records, "file_name", Soft(share), exclude=["file_name"]))
+        write_report(found, report, records.select("file_name").distinct())
     return found
 
 

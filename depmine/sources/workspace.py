@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depmine.sources.tables import write_table
-
 SETTING = "spark.checkpoint.dir"
 
 # What the optimizer assumes of a table that it knows nothing about.
@@ -33,6 +33,17 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
     return given.rstrip("/") if given else f"{shared_folder(spark)}/depmine/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, uniquely named folder inside the shared one, which is removed at the end of the `with` block."""
+    folder = output_folder(spark, None, "scratch")
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a table's size."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -48,8 +59,3 @@ def materialise(df: DataFrame) -> DataFrame:
     # with every turn, until planning stalls. A new DataFrame on the same rows has no estimate.
     spark = df.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(kept._jdf.rdd(), kept._jdf.schema()), spark)
-
-
-def stage(df: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet in the shared folder, so that later scans read only their own columns."""
-    return write_table(df, output_folder(df.sparkSession, None, "staged"))
