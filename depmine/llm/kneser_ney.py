@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from depmine.llm.arrays import bounds_of, run_numbers, run_sums, scramble
 from depmine.llm.frames import annotate, batch_slices, bytes_of
 from depmine.llm.hash_arrays import HashArrays, MappedArrays, distribute, store_arrays
-from depmine.llm.staging import Scratch, releasing_shuffles
+from depmine.llm.staging import open_scratch, releasing_shuffles
 from depmine.llm.words import hash_words
 from depmine.operators.partitions import spread
 from depmine.sources.workspace import output_folder
@@ -65,7 +65,7 @@ def train_language_model(docs: DataFrame, order: int = 2, folder: str | None = N
     texts = spread(docs.select(bytes_of("text").alias("text")))
     ngrams = texts.mapInArrow(lambda batches: _ngrams(batches, words), ", ".join(f"{word} long" for word in words))
 
-    with Scratch(spark) as scratch, releasing_shuffles(spark):
+    with open_scratch(spark) as scratch, releasing_shuffles(spark):
         # Sorted, the first words come in runs that take next to no disk.
         counts = scratch.stage(ngrams.groupBy(*words).count().sortWithinPartitions(words[0]))
         counts = counts.withColumn("raw", F.col("count"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from depmine.llm.arrays import bounds_of, run_numbers, run_sums, sorted_set
 from depmine.llm.frames import annotate, flattened, private_name, with_fields
-from depmine.llm.staging import Scratch
+from depmine.llm.staging import Scratch, open_scratch
 from depmine.operators.graphs import connected_components
 
 # A block has about this many nodes at most, and about this many features.
@@ -71,7 +71,7 @@ def link_rows(
     distinct = rows.groupBy("digest").agg(*copies, *[F.first(name).alias(name) for name in names])
     inputs = list(map(F.col, names))
 
-    with Scratch(df.sparkSession) as scratch:
+    with open_scratch(df.sparkSession) as scratch:
         signed = annotate(distinct, inputs, similarity.sign, "size long, n_spare int, signatures array<long>")
         numbered = {"node": F.monotonically_increasing_id(), "linkable": F.size("signatures") > 0}
         nodes = scratch.stage(signed.drop(*names).withColumns(numbered))

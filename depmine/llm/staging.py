@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depmine.session import setting
 from depmine.sources.tables import write_table
-from depmine.sources.workspace import materialise, output_folder
+from depmine.sources.workspace import materialise, scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,26 +21,25 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, SHUFFLE_CLEANUP, "true")
 
 
-class Scratch:
-    """A new, uniquely named folder for the steps of one run, which is removed at the end of the `with` block."""
+class Scratch(NamedTuple):
+    """Where the steps of one run leave their tables."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
-        self._folder = output_folder(spark, None, "scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+    spark: SparkSession
+    folder: str
 
     def stage(self, df: DataFrame) -> DataFrame:
-        """The rows, written as Parquet for use inside the block."""
+        """The rows, written as Parquet for later steps of the run."""
         with releasing_shuffles(self.spark):
-            return write_table(df, f"{self._folder}/{uuid.uuid4().hex}")
+            return write_table(df, f"{self.folder}/{uuid.uuid4().hex}")
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """The rows, as a reliable checkpoint that can still be read after the block."""
+        """The rows, as a reliable checkpoint that can still be read after the run."""
         with releasing_shuffles(self.spark):
             return materialise(df.select("*"))
+
+
+@contextmanager
+def open_scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """A new folder for staged tables, which go with it at the end of the `with` block."""
+    with scratch_folder(spark) as folder:
+        yield Scratch(spark, folder)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from depmine.llm.arrays import scramble
 from depmine.llm.frames import annotate, bytes_of, private_name
-from depmine.llm.staging import Scratch
+from depmine.llm.staging import Scratch, open_scratch
 from depmine.llm.suffix_sort import (
     Segment,
     Shape,
@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, leading_bytes: int = 16
         raise ValueError("min_bytes and leading_bytes must be positive")
     shape, variant, found = Shape(min_bytes, min(leading_bytes, min_bytes)), private_name(), private_name()
     docs, texts = _distinct_texts(docs, variant)
-    with Scratch(docs.sparkSession) as scratch:
+    with open_scratch(docs.sparkSession) as scratch:
         passes = [scratch.stage(_search(texts, bounds, shape)) for bounds in _splitters(texts, shape, scratch)]
         spans = _across_boundaries(reduce(DataFrame.union, passes))
         listed = F.collect_list(F.struct("start", "stop")).alias(found)

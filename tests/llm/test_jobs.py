@@ -16,7 +16,7 @@ import pytest
 
 import corpus_pipeline
 from depmine.llm import jobs
-from depmine.llm.staging import Scratch
+from depmine.llm.staging import open_scratch
 from depmine.sources.tables import table_path
 from tests.llm import test_jaccard_join, test_mixing, test_suffix_dedup, test_token_counts
 from tests.llm.corpus import edited, prose, words_of
@@ -90,7 +90,7 @@ def test_classifiers_are_right_on_held_out_labels_and_never_see_them(spark, medi
     assert {row.doc_id: row for row in job(spark, str(tmp_path)).collect()} == found
 
 
-def test_token_counts(spark, small_data, texts):
+def test_counts_of_bytes_and_tokens(spark, small_data, texts):
     counts = test_token_counts.by_library(test_token_counts.WORD_BPE, texts)
     expected = [(len(text.encode()), count, count > 2_048) for text, count in zip(texts, counts)]
     assert [row[1:] for row in sorted(jobs.token_counts(spark, small_data).collect())] == expected
@@ -154,7 +154,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_data, docs, tmp_p
 
 def test_scratch_tables_go_and_kept_rows_stay(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    with Scratch(spark) as scratch:
+    with open_scratch(spark) as scratch:
         kept = scratch.keep(scratch.stage(spark.range(5).repartition(2)))
         assert list(shared.glob("*/scratch-*"))
     assert kept.count() == 5 and not list(shared.glob("*/scratch-*"))
