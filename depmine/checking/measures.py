@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, NULL_POLICIES, Delta, Exact, Soft
+from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, Delta, Exact, Soft
 from depmine.discovery.search import DEPENDENCY_SCHEMA
 from depmine.operators.conflicts import ConflictFinder
-from depmine.operators.counts import count_measures
+from depmine.operators.counts import count_measures, null_aware_groups
 from depmine.operators.grouping_sets import label_candidates
+from depmine.operators.partitions import spread
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
 from depmine.operators.ranges import range_measures
 from depmine.plans.candidates import Dependency, candidates, columns_of
 from depmine.plans.frontier import Frontier
-from depmine.session import concurrently
 from depmine.sources.tables import small_table
 
 
@@ -70,16 +69,17 @@ def compare_null_policies(df: DataFrame) -> DataFrame:
     holds_null_as_value tests all rows, holds_rhs_ignored those with a right value, and holds_complete_only those with
     values on both sides.
     """
-    spark, wanted = df.sparkSession, list(candidates(df.columns, 1))
-    finders = [ConflictFinder(df, df.columns, Exact(policy)) for policy in NULL_POLICIES]
+    wanted, finder = list(candidates(df.columns, 1)), ConflictFinder(df, df.columns, Exact("complete"))
 
-    # What the most lenient policy refutes fails under all of them.
+    # What the most lenient policy refutes fails under all of them. One aggregation decides the rest.
     frontier = Frontier(df.columns, wanted)
-    frontier.refute(finders[-1].screen())
-    check_pass = CheckPass(finders[-1].table, frontier.untested(1))
-    refuted = concurrently(spark, [partial(finder.refutations, check_pass) for finder in finders])
-
-    holding = [set(check_pass.candidates) - failing.keys() for failing in refuted]
-    rows = [(*candidate, *[candidate in held for held in holding]) for candidate in wanted]
-    verdicts = "holds_null_as_value boolean, holds_rhs_ignored boolean, holds_complete_only boolean"
-    return small_table(spark, rows, f"{DEPENDENCY_SCHEMA}, {verdicts}")
+    frontier.refute(finder.screen())
+    verdicts = dict.fromkeys(wanted, (False,) * 3)
+    if still_open := frontier.untested(1):
+        groups = null_aware_groups(spread(finder.table.rows), list(map(finder.table.plain, still_open)))
+        tests = ["n_values + int(has_null) = 1", "n_values <= 1", "n_values <= 1 OR NOT is_complete"]
+        found = groups.groupBy("candidate").agg(*[F.expr(f"bool_and({test})") for test in tests]).collect()
+        verdicts |= dict.fromkeys(still_open, (True,) * 3) | {still_open[number]: held for number, *held in found}
+    columns = "holds_null_as_value boolean, holds_rhs_ignored boolean, holds_complete_only boolean"
+    rows = [(*candidate, *held) for candidate, held in verdicts.items()]
+    return small_table(df.sparkSession, rows, f"{DEPENDENCY_SCHEMA}, {columns}")

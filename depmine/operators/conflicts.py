@@ -20,7 +20,8 @@ from depmine.plans.candidates import Dependency
 from depmine.plans.frontier import Refutation
 from depmine.session import concurrently
 
-# A screen takes the first rows of each partition, where near copies lie side by side, and a share of all others.
+# A screen takes the first rows of each partition, where near copies lie side by side, and then a share of the others
+# until it has as many again.
 SCREENED_HEAD = 30_000
 SCREENED_SHARE = 1 / 32
 
@@ -62,9 +63,11 @@ class ConflictFinder:
     def screen(self) -> list[Refutation]:
         """Conflicts among some rows of each partition. Without a shuffle of rows, they rule out most candidates."""
         # The low 33 bits of this id count the rows of a partition.
-        chosen = f"monotonically_increasing_id() % {1 << 33} < {SCREENED_HEAD} OR rand(0) < {SCREENED_SHARE}"
+        place = f"monotonically_increasing_id() % {1 << 33}"
+        drawn = self.table.rows.where(f"{place} < {SCREENED_HEAD} OR rand(0) < {SCREENED_SHARE}")
+        chosen = drawn.where(f"{place} < {2 * SCREENED_HEAD}")
         kernel = partial(self._bound(neighbours.agreements), columns=list(self.table.left.values()))
-        pairs = self.table.rows.where(chosen).mapInArrow(kernel, "rhs string, agree string, row_a bigint, row_b bigint")
+        pairs = chosen.mapInArrow(kernel, "rhs string, agree string, row_a bigint, row_b bigint")
         distinct = pairs.groupBy("rhs", "agree").agg(F.expr("min(struct(row_a, row_b)) AS rows"))
         widest = distinct.orderBy(F.length("agree").desc(), "rhs", "agree").limit(MOST_AGREEMENTS)
         targets = {self.table.right[name]: name for name in self.targets}

@@ -16,7 +16,7 @@ from depmine.kernels import checks
 from depmine.kernels.buckets import TAG
 from depmine.operators.grouping_sets import group_by_candidates, right_values
 from depmine.operators.passes import CheckPass
-from depmine.plans.candidates import Dependency
+from depmine.plans.candidates import Dependency, columns_of
 
 # Each measure with its value for one group, given the rows `n` of each right value, and how groups add up.
 MEASURES = {
@@ -56,16 +56,21 @@ def share_parts(check_pass: CheckPass) -> DataFrame:
     return check_pass.run(checks.shares, aggregation, "min_share double, rows_to_remove bigint")
 
 
-def most_values(check_pass: CheckPass) -> DataFrame:
-    """Per candidate, the most right values other than null that any group has (candidate, n_values)."""
+def null_aware_groups(rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:
+    """Per candidate and group, the right values other than null (n_values), has_null, and is_complete on the left."""
+    names = columns_of(candidates)
+    left = pick([list(map(names.index, lhs)) for lhs, _ in candidates], "array<int>", "candidate")
+    has_value = F.get("filled", pick([names.index(rhs) for _, rhs in candidates], "int", "candidate"))
+    return group_by_candidates(rows, candidates, {"filled": F.array(*[F.count(name) > 0 for name in names])}).agg(
+        F.count_if(has_value).alias("n_values"),
+        F.bool_or(~has_value).alias("has_null"),
+        F.bool_and(F.forall(left, lambda position: F.get("filled", position))).alias("is_complete"),
+    )
 
-    def aggregation(rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:
-        targets = sorted({rhs for _, rhs in candidates})
-        filled = F.array(*[F.count(rhs) > 0 for rhs in targets])
-        has_value = F.get("filled", pick([targets.index(rhs) for _, rhs in candidates], "int", "candidate"))
-        return group_by_candidates(rows, candidates, {"filled": filled}).agg(F.count_if(has_value).alias("n_values"))
 
-    parts = check_pass.run(checks.value_numbers, aggregation, "n_values bigint", nested=False)
+def most_values(check_pass: CheckPass) -> DataFrame:
+    """Per candidate, the most right values other than null that any group has (candidate, n_values)."""
+    parts = check_pass.run(checks.value_numbers, null_aware_groups, "n_values bigint", nested=False)
     return parts.groupBy("candidate").agg(F.max("n_values").alias("n_values"))
 
 
