@@ -69,6 +69,10 @@ class CosineSimilarity(NamedTuple):
         comparable = (our_lengths[:, None] == their_lengths) & (our_scopes[:, None] == their_scopes)
         return comparable & (cosines >= self.threshold)
 
+    def halved(self) -> CosineSimilarity:
+        """The angle is a metric. A little is kept back for rounding."""
+        return self._replace(threshold=math.cos(math.acos(self.threshold) / 2) + 1e-9)
+
 
 def link_embeddings(
     vectors: DataFrame, threshold: float = 0.93, within: str | None = None, recall: float = 0.999, seed: int = 0

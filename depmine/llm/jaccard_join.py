@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from depmine.llm import partenum
 from depmine.llm.arrays import sorted_set
 from depmine.llm.frames import as_lists, bytes_of, digest_of, flattened, private_name
-from depmine.llm.linking import count_shared, link_rows
+from depmine.llm.linking import link_rows
+from depmine.llm.tiles import count_shared
 from depmine.llm.words import hash_ngrams, hash_words
 
 
@@ -47,6 +48,10 @@ class ShingleSimilarity(NamedTuple):
         union = our_sizes[:, None] + their_sizes - shared
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
+    def halved(self) -> ShingleSimilarity:
+        """One minus the similarity is a metric."""
+        return self._replace(threshold=(1 + self.threshold) / 2)
+
     def _shingles(self, texts: pa.Array) -> list[np.ndarray]:
         words, n = hash_words(texts.to_pylist()), self.shingle_words
         shingles = hash_ngrams(words.hashes, n)

@@ -3,56 +3,33 @@
 1. Rows with equal content become one node, weighted by their number.
 2. Each signature that several nodes have names the smallest of them as its *hub*. The nodes with the same hub are a
    neighbourhood, so near copies that share hundreds of signatures still meet only a few times.
-3. A neighbourhood is cut into blocks of bounded size, and a task compares two blocks at a time: a *tile*. A pair counts
-   only under the smallest hub that both have. A tile returns a count of links per node, and a spanning forest.
-4. The forests are joined into connected components.
+3. A pair counts under the smallest hub that both have, and a node's smallest hub is its *home*. So in any other
+   neighbourhood, nodes with the same home need not be compared. Nor need a home's *core*, the nodes within half the
+   allowed distance of it, which all link with each other. A tight group of near copies therefore takes linear time.
+4. For the remaining pairs, a neighbourhood is cut into blocks of bounded size, and a task compares two at a time. It
+   returns a count of links per node, and a spanning forest.
+5. The forests are joined into connected components.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
-from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depmine.llm.arrays import bounds_of, run_numbers, run_sums, sorted_set
-from depmine.llm.frames import annotate, flattened, private_name, with_fields
+from depmine.functions.columns import aliased
+from depmine.llm.frames import annotate, private_name, with_fields
 from depmine.llm.staging import Scratch, open_scratch
+from depmine.llm.tiles import TILE, Similarity, compare_tiles, describe_members
 from depmine.operators.graphs import connected_components
 
 # A block has about this many nodes at most, and about this many features.
-BLOCK_NODES = 1_024
+BLOCK_NODES = 512
 BLOCK_FEATURES = 400_000
 
-# Shared elements are counted by multiplying matrices of zeros and ones with this many cells at most.
-MATRIX_CELLS = 1 << 21
-
-TILE = ["hub", "low", "high"]
-
-
-class Similarity(Protocol):
-    """A notion of similar content. Its methods run in tasks, with one Arrow array for each column of the content."""
-
-    feature_type: str
-
-    def sign(self, *content: pa.Array) -> Mapping[str, Iterable]:
-        """Per value: its `size` in features; its `signatures`, none if it links with nothing; and `n_spare`.
-
-        A value shares more than `n_spare` signatures with one that is similar, so it can do without that many.
-        """
-
-    def features(self, *content: pa.Array) -> pa.Array:
-        """What `similar` needs of each value."""
-
-    def similar(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Whether each of the left features links with each of the right ones."""
+# Under a hub, the members with the same clique need not be compared with each other.
+CLIQUE = "if(home < hub OR is_core, home, NULL)"
 
 
 def link_rows(
@@ -76,14 +53,8 @@ def link_rows(
         numbered = {"node": F.monotonically_increasing_id(), "linkable": F.size("signatures") > 0}
         nodes = scratch.stage(signed.drop(*names).withColumns(numbered))
         members = scratch.stage(_members(nodes, scratch))
-        described = annotate(
-            distinct.select("digest", *names).join(members, "digest"),
-            inputs,
-            lambda *values: {"features": similarity.features(*values)},
-            f"features {similarity.feature_type}",
-        )
-        tiles = _tiles(described, scratch.stage(_block_counts(members)))
-        findings = tiles.mapInArrow(partial(_compare, similarity=similarity), "node long, n_links long, root long")
+        described = scratch.stage(_described(members, distinct.select("digest", *names), similarity))
+        findings = _findings(described, scratch.stage(_block_counts(described)), similarity)
         outcomes = scratch.keep(_outcomes(nodes, scratch.stage(findings), scratch))
 
     key, found = private_name(), private_name()
@@ -99,28 +70,6 @@ def link_rows(
     return with_fields(df.withColumn(key, digest).join(entries, key, "left").withColumn(found, fields).drop(key), found)
 
 
-def count_shared(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
-    """How many elements each set on the left shares with each set on the right; the sets are runs of these sizes."""
-    counts = np.zeros((len(left_sizes), len(right_sizes)), np.int64)
-    common = np.intersect1d(sorted_set(left), sorted_set(right), assume_unique=True)
-    if not len(common):
-        return counts
-    width = min(len(common), max(1, MATRIX_CELLS // max(counts.shape)))
-
-    def slabs(elements: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-        columns = np.searchsorted(common, elements) % len(common)
-        shared = common[columns] == elements
-        rows, (slab, columns) = run_numbers(sizes)[shared], np.divmod(columns[shared], width)
-        for number in range(math.ceil(len(common) / width)):
-            matrix = np.zeros((len(sizes), width), np.float32)
-            matrix[rows[slab == number], columns[slab == number]] = 1
-            yield matrix
-
-    for ours, theirs in zip(slabs(left, left_sizes), slabs(right, right_sizes)):
-        counts += (ours @ theirs.T).astype(np.int64)
-    return counts
-
-
 def _members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The nodes that share a signature, with their hubs. Each leaves out its spare signatures, the commonest first."""
     holders = nodes.select("node", F.explode("signatures").alias("signature"))
@@ -132,65 +81,45 @@ def _members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return needed.select("node", "digest", "weight", "size", hubs.alias("hubs"))
 
 
+def _described(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with their features, their home, and whether they are in its core."""
+    own, theirs = contents.columns[1:], [f"home_{name}" for name in contents.columns[1:]]
+    members = contents.join(members, "digest").withColumn("home", F.array_min("hubs"))
+    housed = members.join(members.select("node", *own).toDF("home", *theirs), "home", "left")
+    inputs, ddl = list(map(F.col, [*own, *theirs, "home"])), f"features {similarity.feature_type}, is_core boolean"
+    return annotate(housed, inputs, partial(describe_members, similarity=similarity), ddl).drop("digest", *own, *theirs)
+
+
 def _block_counts(members: DataFrame) -> DataFrame:
-    """Into how many blocks each neighbourhood of several nodes is cut."""
-    by_hub = members.select(F.explode("hubs").alias("hub"), "size").groupBy("hub")
-    sizes = by_hub.agg(F.count("*").alias("n_nodes"), F.sum("size").alias("size")).where("n_nodes > 1")
-    n_blocks = F.ceil(F.greatest(F.col("n_nodes") / BLOCK_NODES, F.col("size") / BLOCK_FEATURES))
-    return sizes.select("hub", F.least(n_blocks, "n_nodes").alias("n_blocks"))
-
-
-def _tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
-    """A copy of each member for every tile of its block, with the rows of a tile next to each other."""
-    placed = members.select("node", "weight", "hubs", "features", F.explode("hubs").alias("hub"))
-    placed = placed.join(block_counts, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-    copies = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    """For each neighbourhood of several nodes, its largest clique, the blocks of all others (n_open) and of all."""
+
+    def blocks(n_nodes: Column, size: Column) -> Column:
+        return F.least(F.ceil(F.greatest(n_nodes / BLOCK_NODES, size / BLOCK_FEATURES)), n_nodes)
+
+    by_clique = members.withColumn("hub", F.explode("hubs")).groupBy("hub", F.expr(CLIQUE).alias("clique"))
+    cliques = by_clique.agg(F.count("*").alias("n_nodes"), *[F.sum(name).alias(name) for name in ("size", "weight")])
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("n_nodes", "size", "weight", "clique")))
+    n_inside, size_inside = (F.coalesce(largest[name], F.lit(0)) for name in ("n_nodes", "size"))
+    n_open = blocks(F.sum("n_nodes") - n_inside, F.sum("size") - size_inside)
+    counts = {"largest": largest, "n_open": n_open, "n_blocks": n_open + blocks(n_inside, size_inside)}
+    return cliques.groupBy("hub").agg(F.sum("n_nodes").alias("n_nodes"), *aliased(counts)).where("n_nodes > 1")
+
+
+def _findings(members: DataFrame, block_counts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows (node, n_links, root), whose links add up per node, and whose roots span the components."""
+    placed = members.withColumn("hub", F.explode("hubs")).join(block_counts, "hub")
+    is_inside, lot = F.expr(f"{CLIQUE} = largest.clique"), F.xxhash64("node")
+    cores = placed.where(is_inside & F.expr("home = hub")).selectExpr("node", "largest.weight - weight", "hub")
+
+    n_open, n_blocks = F.col("n_open"), F.col("n_blocks")
+    block = F.when(is_inside, n_open + F.pmod(lot, n_blocks - n_open)).otherwise(F.pmod(lot, n_open))
+    others = F.sequence(F.lit(0), F.when(is_inside, n_open).otherwise(n_blocks) - 1)
+    copies = placed.where(n_open > 0).withColumn("block", block).withColumn("other", F.explode(others))
     tiles = copies.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiles.drop("other", "n_blocks").repartition(*TILE).sortWithinPartitions(*TILE, "block")
-
-
-def _compare(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """For each tile, its linked nodes with the rows that they link with there, and the root of their tree."""
-    for (hub, low, high), parts in groupby(_tile_parts(batches), itemgetter(0)):
-        tile = pa.concat_batches([part for _, part in parts])
-        n_left = int(np.searchsorted(tile["block"].to_numpy(), low, "right"))
-        left, right = slice(0, n_left), slice(0 if low == high else n_left, len(tile))
-        if left.start == left.stop or right.start == right.stop:
-            continue
-        links = similarity.similar(tile["features"][left], tile["features"][right])
-        links = np.triu(links, 1) if low == high else links
-        if links.any():
-            ours, theirs = np.nonzero(links & ~_met_before(tile["hubs"][left], tile["hubs"][right], hub))
-            yield _findings(tile, ours, theirs + right.start)
-
-
-def _tile_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-    for batch in batches:
-        keys = np.column_stack([batch[name].to_numpy() for name in TILE])
-        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
-        for start, stop in pairwise([*starts.tolist(), len(batch)]):
-            yield keys[start].tolist(), batch[start:stop]
-
-
-def _met_before(left: pa.Array, right: pa.Array, hub: int) -> np.ndarray:
-    """Whether each pair also has a smaller hub in common."""
-    smaller = []
-    for hubs, sizes in map(flattened, (left, right)):
-        smaller += [hubs[hubs < hub], run_sums(hubs < hub, bounds_of(sizes))]
-    return count_shared(*smaller) > 0
-
-
-def _findings(tile: pa.RecordBatch, ours: np.ndarray, theirs: np.ndarray) -> pa.RecordBatch:
-    """Sum up the links between these rows of a tile. Trees are hooked under lower roots until no link joins two."""
-    nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
-    ends, others = np.concatenate([ours, theirs]), np.concatenate([theirs, ours])
-    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    np.add.at(n_links, ends, weights[others])
-    while (roots[ours] != roots[theirs]).any():
-        np.minimum.at(roots, roots[ends], roots[others])
-        roots = roots[roots]
-    linked = n_links > 0
-    return pa.record_batch({"node": nodes[linked], "n_links": n_links[linked], "root": nodes[roots[linked]]})
+    dealt = tiles.select(*TILE, "block", "node", "weight", "hubs", "features").repartition(*TILE)
+    compare = partial(compare_tiles, similarity=similarity)
+    found = dealt.sortWithinPartitions(*TILE, "block").mapInArrow(compare, "node long, n_links long, root long")
+    return found.union(cores)
 
 
 def _outcomes(nodes: DataFrame, findings: DataFrame, scratch: Scratch) -> DataFrame:

@@ -31,7 +31,8 @@ def test_links_equal_trying_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_NODES", 16)
     random = np.random.default_rng(0)
     centres = random.standard_normal((30, 16))[np.append(random.integers(30, size=120), [0] * 60)]
-    vectors = (centres + 0.27 * random.standard_normal(centres.shape)).tolist()
+    noise = random.choice([0.05, 0.27], (len(centres), 1))
+    vectors = (centres + noise * random.standard_normal(centres.shape)).tolist()
     labelled = [(vector, [0, 0, 1, None][number % 4]) for number, vector in enumerate(vectors)]
     labelled += labelled[:20] + [(vector, 0) for vector in [*UNUSABLE * 2, [1e300, 1e300], [1e-300, 1e-300], [1.0] * 3]]
     found = link_embeddings(embeddings(spark, labelled), 0.93, within="label", recall=1 - 1e-9)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from depmine.llm import linking, partenum
+from depmine.llm import linking, partenum, tiles
 from depmine.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from depmine.operators import graphs
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, links_and_components, prose, words_of
@@ -55,7 +55,7 @@ def test_unrelated_sets_share_no_signatures():
 def test_join_equals_trying_all_pairs(spark, monkeypatch, n, percent, as_if_large):
     if as_if_large:
         monkeypatch.setattr(linking, "BLOCK_NODES", 8)
-        monkeypatch.setattr(linking, "MATRIX_CELLS", 500)
+        monkeypatch.setattr(tiles, "MATRIX_CELLS", 500)
         monkeypatch.setattr(graphs, "TASK_EDGES", 100)
     random = Random(n)
     texts = [*ODD_TEXTS * 2, "One two", "oNE\ttwo ", "two one", "one two one two one", "one two " * 30]
@@ -71,6 +71,18 @@ def test_join_equals_trying_all_pairs(spark, monkeypatch, n, percent, as_if_larg
     assert in_order(found, "n_shingles", "n_links", "component_id") == by_definition(texts, n, percent)
 
 
+def test_a_tight_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def no_tiles(batches, similarity):
+        if list(batches):
+            raise MemoryError
+        return iter([])
+
+    monkeypatch.setattr(linking, "compare_tiles", no_tiles)
+    page = prose(Random(0), 80)
+    found = jaccard_join(documents(spark, [f"{page} visitor{number}" for number in range(5_000)]))
+    assert in_order(found, "n_links", "component_id") == [(4_999, 0)] * 5_000
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (20, 17, 100, 84))]
     assert in_order(jaccard_join(documents(spark, texts), 1, 0.85), "component_id") == [0, 0, 2, 3]
