@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from depmine.functions.columns import named
 from depmine.functions.numbers import fixed_point_text, rounded
 from depmine.functions.text import PATTERNS, WRITTEN_DECIMAL, fits, matches, parse
-from depmine.operators.filters import filter_in_place
 from depmine.sources.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, COORDINATES, FILE_TYPES
 from depmine.sources.sensor_files import file_month, line_fields, read_records
 from depmine.sources.store import StoredTable
@@ -39,7 +38,7 @@ def clean_records(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
     Coordinates become rounded text. Of the other columns, only those in `also` are kept.
     """
-    complete = filter_in_place(records, _is_complete(F.array(*FILE_TYPES)))
+    complete = records.where(_is_complete(F.array(*FILE_TYPES)))
     typed = [named(name).try_cast(kind) for name, kind in ATTRIBUTE_TYPES.items() if name not in COORDINATES]
     position = [
         fixed_point_text(named(name).try_cast(WRITTEN_DECIMAL), COORDINATE_DECIMALS).alias(name) for name in COORDINATES
@@ -61,7 +60,7 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 def explain_rejections(lines: DataFrame) -> DataFrame:
     """The lines past the header that cleaning drops, each with its reason and the first bad_column, if any."""
     split = lines.where("line_no > 1").withColumn("fields", line_fields())
-    rejected = filter_in_place(split, ~_is_complete(F.col("fields")))
+    rejected = split.where(~_is_complete(F.col("fields")))
 
     fields = {name: F.get("fields", number) for number, name in enumerate(FILE_TYPES)}
     malformed = [F.when((text != "") & ~fits(text, FILE_TYPES[name]), name) for name, text in fields.items()]

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depmine.functions.text import without_trailing_cr
-from depmine.operators.filters import filter_in_place
 from depmine.operators.joins import attach
 from depmine.operators.partitions import spread
 from depmine.sources.schemas import FILE_TYPES, LINE_SCHEMA
@@ -99,7 +98,7 @@ def number_lines(pieces: DataFrame) -> DataFrame:
 
 
 def _named_fields(rows: DataFrame) -> DataFrame:
-    whole = filter_in_place(rows, F.size("fields") == len(FILE_TYPES))
+    whole = rows.where(F.size("fields") == len(FILE_TYPES))
     return whole.selectExpr("file_name", *[f"fields[{number}] AS {name}" for number, name in enumerate(FILE_TYPES)])
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.functions.text import without_bom
-from depmine.operators.filters import filter_in_place
 from depmine.operators.partitions import is_small
 from depmine.session import core_count
 
@@ -31,10 +30,10 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
     if is_small(uploads):
         data = data.repartition(core_count(uploads.sparkSession), "upload_id", F.expr("position div 1000"))
     split = data.selectExpr("upload_id", "width", "split(line, ',') AS fields")
-    return filter_in_place(split, F.expr("size(fields) = width")).drop("width")
+    return split.where(F.expr("size(fields) = width")).drop("width")
 
 
 def _readable(uploads: DataFrame) -> DataFrame:
     start = without_bom(F.substring_index("body", "\n", 2))
     headed = uploads.withColumn("start", start).withColumn("names", F.split(F.split("start", LINE_END)[0], ","))
-    return filter_in_place(headed, F.expr("start != '' AND size(array_distinct(names)) = size(names)"))
+    return headed.where(F.expr("start != '' AND size(array_distinct(names)) = size(names)"))
