@@ -1,4 +1,4 @@
-"""Hashing rows into buckets of bounded size, once per pivot column, and running a kernel on each bucket."""
+"""Hashing rows into buckets of bounded size, once per pivot, and running a kernel on each bucket."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from depmine.kernels.buckets import TAG, Bucket, Checks
 from depmine.kernels.checks import Kernel, tabulate
 from depmine.operators.routes import Route, combined, copies
-from depmine.operators.skew import TableSkew
+from depmine.operators.skew import TableSkew, key_hash
 from depmine.session import core_count
 
 BUCKET_BYTES = 8 << 20
@@ -52,7 +52,7 @@ def run_in_buckets(
     parts += [combined(copies(rows, repetitive), merge)] if repetitive else []
     routed = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
-    hashes = " ".join(f"WHEN {number} THEN xxhash64({route.pivot})" for number, route in enumerate(routes))
+    hashes = " ".join(f"WHEN {number} THEN {key_hash(route.pivot)}" for number, route in enumerate(routes))
     bucket = F.expr(f"route * {n_buckets} + int(pmod(CASE route {hashes} END, {n_buckets}))")
     placed = routed.withColumn("bucket", bucket).drop("route")
     return placed.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(run, schema)

@@ -2,7 +2,8 @@
 
 Grouping a table by every left side would shuffle it once per side. Instead each side gets one of its columns as a
 pivot, and the table is hashed into buckets of bounded size once per pivot, with only the columns that the pivot's
-candidates need. A task then groups its buckets by all the pivot's sides.
+candidates need. A task then groups its buckets by all the pivot's sides. In a large table, most values of a column may
+each have more rows than a bucket holds. A side that has only such columns gets a pair of them as its pivot.
 
 The rows of a hot pivot value would overflow their bucket. They go to Spark's own aggregation instead, which combines
 them before the shuffle and spreads them by the full key. Every group is whole on one of the two routes.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +28,16 @@ from depmine.operators.joins import Lookup
 from depmine.operators.prepared import PreparedTable
 from depmine.operators.routes import Route, distinct_rows, divide
 from depmine.plans.candidates import Dependency, columns_of
-from depmine.plans.pivots import assign_pivots, look_ahead
+from depmine.plans.pivots import Key, assign_pivots, look_ahead
 from depmine.sources.tables import small_table
 
 # A column whose commonest value has more than this share of the rows makes a lopsided pivot, even if it is not hot.
 LOPSIDED_SHARE = 0.2
 
+# Pairs need more shuffles than single columns, so they replace only columns with over this share of hot rows, and only
+# if they stay below it themselves.
+PAIRED_HOT_SHARE = 0.5
+
 # Wider candidates multiply the hot rows, so a pivot looks ahead only if it has less than this share of them,
 # or in a screen that skips them.
 LOOK_AHEAD_HOT_SHARE = 0.01
@@ -44,9 +50,9 @@ Aggregation = Callable[[DataFrame, Sequence[Dependency]], DataFrame]
 
 
 class Pivot(NamedTuple):
-    """A column of the prepared table and the candidates that it serves, which are numbered from `first`."""
+    """Columns of the prepared table and the candidates that they serve, which are numbered from `first`."""
 
-    name: str
+    key: Key
     candidates: list[Dependency]
     first: int
 
@@ -65,13 +71,14 @@ class CheckPass:
         self.candidates: list[Dependency] = []
         self._fraction = fraction
         self._is_screen = fraction < 1
-        self._skews = table.skew.columns
         self._pivots: list[Pivot] = []
 
-        assigned = assign_pivots(list(dict.fromkeys(wanted)), self._suitable_pivots)
-        affordable = {name: self._affordable_columns(name, assigned[name]) for name in self._finest_first(assigned)}
-        for name, candidates in look_ahead(assigned, affordable, widen_to).items():
-            self._pivots.append(Pivot(name, list(map(table.plain, candidates)), len(self.candidates)))
+        wanted = list(dict.fromkeys(wanted))
+        self._skews = table.key_skews(pair for lhs, _ in wanted for pair in self._pairs_to_try(lhs))
+        assigned = assign_pivots(wanted, self._suitable_pivots)
+        affordable = {key: self._affordable_columns(key, assigned[key]) for key in self._finest_first(assigned)}
+        for key, candidates in look_ahead(assigned, affordable, widen_to).items():
+            self._pivots.append(Pivot(key, list(map(table.plain, candidates)), len(self.candidates)))
             self.candidates += candidates
 
     def run(self, kernel: Kernel, aggregation: Aggregation, columns: str = "", nested: bool = True) -> DataFrame:
@@ -87,14 +94,14 @@ class CheckPass:
 
         rows, bucketed, hot = table.rows, [], {}
         for pivot in self._pivots:
-            rows, selected = self._select(rows, pivot.name)
-            route = Route(pivot.name, selected, [*table.scope_keys, *columns_of(pivot.candidates)])
-            in_buckets, in_aggregation = divide(route, self._skews[pivot.name], skip_listed=self._is_screen)
+            rows, selected = self._select(rows, pivot.key)
+            route = Route(pivot.key, selected, [*table.scope_keys, *columns_of(pivot.candidates)])
+            in_buckets, in_aggregation = divide(route, self._skews[pivot.key], skip_listed=self._is_screen)
             if in_buckets:
                 bucketed.append((in_buckets, self._checks(pivot, nested)))
             if in_aggregation:
                 takes_all = not in_buckets and not self._is_screen and table.news is None
-                hot.setdefault(None if takes_all else pivot.name, []).append((in_aggregation, pivot))
+                hot.setdefault(None if takes_all else pivot.key, []).append((in_aggregation, pivot))
 
         parts = [part.select(schema.names) for part in self._aggregate(rows, list(hot.values()), aggregation)]
         if bucketed:
@@ -111,33 +118,44 @@ class CheckPass:
             numbers, candidates = zip(*[each for _, pivot in team for each in enumerate(pivot.candidates, pivot.first)])
             yield aggregation(distinct, candidates).withColumn("candidate", pick(numbers, "int", "candidate"))
 
-    def _suitable_pivots(self, lhs: Sequence[str]) -> list[str]:
-        def drawbacks(name: str) -> tuple:
+    def _grouping_columns(self, lhs: Sequence[str]) -> list[str]:
+        return sorted([*[self.table.left[name] for name in lhs], *self.table.scope_keys])
+
+    def _pairs_to_try(self, lhs: Sequence[str]) -> list[Key]:
+        """The pairs of a left side's columns, unless one column is enough to fit its rows into buckets."""
+        names = self._grouping_columns(lhs)
+        all_hot = all(self.table.skew.columns[name].hot_share > PAIRED_HOT_SHARE for name in names)
+        return list(combinations(names, 2)) if all_hot else []
+
+    def _suitable_pivots(self, lhs: Sequence[str]) -> list[Key]:
+        def drawbacks(key: Key) -> tuple:
             # A screen has to see a part of every scope, not all of a few.
-            skew = self._skews[name]
-            return name == SCOPE and self._is_screen, round(skew.hot_share, 2), skew.top_share > LOPSIDED_SHARE
+            skew = self._skews[key]
+            return key == (SCOPE,) and self._is_screen, round(skew.hot_share, 2), skew.top_share > LOPSIDED_SHARE
 
-        names = self._finest_first([*[self.table.left[name] for name in lhs], *self.table.scope_keys])
-        fewest = min(map(drawbacks, names))
-        return [name for name in names if drawbacks(name) == fewest]
+        pairs = [pair for pair in self._pairs_to_try(lhs) if self._skews[pair].hot_share < PAIRED_HOT_SHARE]
+        keys = self._finest_first(pairs or [(name,) for name in self._grouping_columns(lhs)])
+        fewest = min(map(drawbacks, keys))
+        return [key for key in keys if drawbacks(key) == fewest]
 
-    def _affordable_columns(self, pivot: str, candidates: Sequence[Dependency]) -> list[str]:
+    def _affordable_columns(self, pivot: Key, candidates: Sequence[Dependency]) -> list[str]:
         """The columns that a pivot may look ahead with. One that needs few keeps to them, so that its rows combine."""
         own, every = columns_of(candidates), list(self.table.left)
         if self._skews[pivot].hot_share >= (1 if self._is_screen else LOOK_AHEAD_HOT_SHARE):
             return []
         return every if self.table.skew.n_bytes <= SMALL_TABLE_BYTES or 2 * len(own) > len(every) else own
 
-    def _finest_first(self, names: Iterable[str]) -> list[str]:
-        return sorted(names, key=lambda name: (-self._skews[name].n_sampled_values, name))
+    def _finest_first(self, keys: Iterable[Key]) -> list[Key]:
+        return sorted(keys, key=lambda key: (-self._skews[key].n_sampled_values, key))
 
-    def _select(self, rows: DataFrame, pivot: str) -> tuple[DataFrame, Column]:
+    def _select(self, rows: DataFrame, pivot: Key) -> tuple[DataFrame, Column]:
         """The condition on the pivot values that this pass looks at, and the rows with any marker that it needs."""
-        selected = in_hash_slice([pivot], self._fraction)
+        selected = in_hash_slice(pivot, self._fraction)
         if self.table.news is not None and self.table.skew.n_bytes > SMALL_TABLE_BYTES:
-            values = Lookup(self.table.news.selectExpr(pivot, f"true AS {pivot}_is_new").distinct(), [pivot])
+            is_new = "_".join([*pivot, "is_new"])
+            values = Lookup(self.table.news.selectExpr(*pivot, f"true AS {is_new}").distinct(), list(pivot))
             if values.is_small():
-                return values.join(rows, "left"), selected & F.isnotnull(f"{pivot}_is_new")
+                return values.join(rows, "left"), selected & F.isnotnull(is_new)
         return rows, selected
 
     def _checks(self, pivot: Pivot, nested: bool) -> Checks:
@@ -145,11 +163,11 @@ class CheckPass:
         by_side: dict[tuple[str, ...], list[Check]] = {}
         placed: dict[Dependency, Check] = {}
         for number, candidate in sorted(enumerate(pivot.candidates, pivot.first), key=lambda item: len(item[1].lhs)):
-            names = self._finest_first(candidate.lhs)
+            names = [name for (name,) in self._finest_first((name,) for name in candidate.lhs)]
             placed[candidate] = check = Check(number, candidate.rhs, {})
             if added := [name for name in names if nested and candidate.without_left(name) in placed]:
                 placed[candidate.without_left(added[-1])].wider[added[-1]] = check
             else:
-                side = tuple(dict.fromkeys([pivot.name, *self.table.scope_keys, *names]))
+                side = tuple(dict.fromkeys([*pivot.key, *self.table.scope_keys, *names]))
                 by_side.setdefault(side, []).append(check)
         return by_side

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from depmine.functions.columns import NESTED_TYPES, aliased, named, quoted
 from depmine.functions.gauges import Gauge
 from depmine.kernels.buckets import SCOPE, TAG
-from depmine.operators.skew import TableSkew, estimate_skew
+from depmine.operators.skew import ColumnSkew, TableSkew, estimate_key_skews, estimate_skew
 from depmine.plans.candidates import Dependency
+from depmine.plans.pivots import Key
 
 
 class PreparedTable:
@@ -53,12 +54,19 @@ class PreparedTable:
         projection = aliased(cells)
         self.rows = df.select(projection)
         self.news = None if news is None else news.select(projection)
+        self._pair_skews: dict[Key, ColumnSkew] = {}
 
     @cached_property
     def skew(self) -> TableSkew:
         """Estimates for choosing pivots and sizing buckets."""
         return estimate_skew(self.rows, self.rows.drop(TAG).columns)
 
+    def key_skews(self, pairs: Iterable[Key]) -> dict[Key, ColumnSkew]:
+        """The skew of every column and of these pairs of columns. Each pair is estimated only once."""
+        if missing := sorted(set(pairs) - self._pair_skews.keys()):
+            self._pair_skews |= estimate_key_skews(self.rows, missing)
+        return {(name,): skew for name, skew in self.skew.columns.items()} | self._pair_skews
+
     def plain(self, candidate: Dependency) -> Dependency:
         """The candidate in terms of the columns of `rows`."""
         return Dependency.of([self.left[name] for name in candidate.lhs], self.right[candidate.rhs])

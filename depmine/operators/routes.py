@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.kernels.buckets import TAG
-from depmine.operators.skew import ColumnSkew
+from depmine.operators.skew import ColumnSkew, key_hash
+from depmine.plans.pivots import Key
 from depmine.session import shuffle_width
 from depmine.sources.workspace import materialise
 
@@ -17,7 +18,7 @@ from depmine.sources.workspace import materialise
 class Route(NamedTuple):
     """Some rows of a prepared table, with the columns that the candidates of one pivot need."""
 
-    pivot: str
+    pivot: Key
     selected: Column
     columns: list[str]
 
@@ -30,7 +31,7 @@ def divide(route: Route, skew: ColumnSkew, skip_listed: bool) -> tuple[Route | N
     """The rows that fit into buckets and the hot ones; None if there are none. A screen can skip listed hot values."""
     if not skew.hot_hashes:
         return route, None
-    is_listed = F.expr(f"xxhash64({route.pivot}) IN ({', '.join(f'{value}L' for value in skew.hot_hashes)})")
+    is_listed = F.expr(f"{key_hash(route.pivot)} IN ({', '.join(f'{value}L' for value in skew.hot_hashes)})")
     if skew.hot_share < 1:
         return route.where(~is_listed), None if skip_listed else route.where(is_listed)
     return None, route.where(~is_listed) if skip_listed else route

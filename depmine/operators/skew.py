@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from depmine.functions.columns import quoted, row_bytes
+from depmine.plans.pivots import Key
 
 SAMPLE_FRACTION = 1 / 256
 
@@ -43,10 +44,26 @@ class TableSkew(NamedTuple):
         return all(2 * self.columns[name].n_sampled_values < self.n_rows * SAMPLE_FRACTION for name in columns)
 
 
+def key_hash(key: Key) -> str:
+    """SQL for the hash that places a value of these columns, and that identifies it if it is hot."""
+    return f"xxhash64({', '.join(map(quoted, key))})"
+
+
 def estimate_skew(df: DataFrame, columns: Sequence[str]) -> TableSkew:
-    """Count the values of all columns in one sample. Hot values are identified by their xxhash64."""
+    """Count the values of all columns in one sample."""
+    n_rows, n_bytes, skews = _estimate(df, [(name,) for name in columns])
+    return TableSkew(n_rows, n_bytes, dict(zip(columns, skews)))
+
+
+def estimate_key_skews(df: DataFrame, keys: Sequence[Key]) -> dict[Key, ColumnSkew]:
+    """The skew of each combination of columns, taken as one column, from one sample."""
+    _, _, skews = _estimate(df, keys)
+    return dict(zip(keys, skews))
+
+
+def _estimate(df: DataFrame, keys: Sequence[Key]) -> tuple[int, int, list[ColumnSkew]]:
     # The constant in last place has all rows, and so gives the totals.
-    hashes = ", ".join([*[f"xxhash64({quoted(name)})" for name in columns], "0L"])
+    hashes = ", ".join([*map(key_hash, keys), "0L"])
     cells = df.sample(fraction=SAMPLE_FRACTION, seed=0).select(
         row_bytes(df.schema).alias("size"), F.expr(f"posexplode(array({hashes})) AS (position, hash)")
     )
@@ -57,15 +74,15 @@ def estimate_skew(df: DataFrame, columns: Sequence[str]) -> TableSkew:
     totals = ["count(*) AS n_values", "sum(n) AS n", "max(n) AS top", "sum(size) AS size"]
     classes = values.groupBy("position", hot_hash).agg(*map(F.expr, totals))
     place = F.row_number().over(Window.partitionBy("position", F.isnull("hot_hash")).orderBy(F.desc("n")))
-    found: list[list[Row]] = [[] for _ in range(len(columns) + 1)]
+    found: list[list[Row]] = [[] for _ in range(len(keys) + 1)]
     for row in classes.withColumn("place", place).where(f"place <= {MOST_LISTED}").collect():
         found[row.position].append(row)
 
     if not found[-1]:
-        return TableSkew(0, 0, dict.fromkeys(columns, ColumnSkew()))
+        return 0, 0, [ColumnSkew()] * len(keys)
     [table] = found[-1]
-    skews = {name: _column_skew(rows, table.n) for name, rows in zip(columns, found)}
-    return TableSkew(round(table.n / SAMPLE_FRACTION), round(table.size / SAMPLE_FRACTION), skews)
+    skews = [_column_skew(rows, table.n) for rows in found[:-1]]
+    return round(table.n / SAMPLE_FRACTION), round(table.size / SAMPLE_FRACTION), skews
 
 
 def _column_skew(classes: Sequence[Row], n_sampled: int) -> ColumnSkew:

@@ -1,7 +1,7 @@
 """Sharing shuffles between candidates.
 
-After one shuffle on a column, the pivot, the groups of every left side that contains it are whole. So a few pivots
-serve all candidates.
+After one shuffle on a column or a pair of columns, the pivot, the groups of every left side that contains it are whole.
+So a few pivots serve all candidates.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from depmine.plans.candidates import Dependency
 # The most candidates that a pass takes along beyond those that it was asked for.
 LOOK_AHEAD = 5_000
 
+# The columns by which rows are hashed.
+Key = tuple[str, ...]
+
 
 def assign_pivots(
-    candidates: Sequence[Dependency], suitable: Callable[[tuple[str, ...]], Sequence[str]]
-) -> dict[str, list[Dependency]]:
-    """The candidates of each pivot. Of the columns that are `suitable` for a left side, the most useful one wins."""
+    candidates: Sequence[Dependency], suitable: Callable[[tuple[str, ...]], Sequence[Key]]
+) -> dict[Key, list[Dependency]]:
+    """The candidates of each pivot. Of the keys that are `suitable` for a left side, the most useful one wins."""
     choices = {lhs: suitable(lhs) for lhs in sorted({candidate.lhs for candidate in candidates})}
     assigned = {}
     while choices:
@@ -29,8 +32,8 @@ def assign_pivots(
 
 
 def look_ahead(
-    assigned: Mapping[str, Sequence[Dependency]], columns: Mapping[str, Sequence[str]], max_lhs: int
-) -> dict[str, list[Dependency]]:
+    assigned: Mapping[Key, Sequence[Dependency]], columns: Mapping[Key, Sequence[str]], max_lhs: int
+) -> dict[Key, list[Dependency]]:
     """Add the wider candidates that each pivot can form from its `columns`, nearest first.
 
     They are tested only in the groups where a narrower one fails. That costs little and often saves the next pass.

@@ -40,20 +40,40 @@ def test_skew_estimate_lists_hot_values_up_to_a_bound(skewed, monkeypatch):
     assert [column.hot_share for column in estimate.columns.values()] == [0, pytest.approx(1 / 3, abs=0.1), 1]
 
 
-def test_no_bucket_gets_a_hot_group_and_no_row_is_lost(skewed, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_BYTES", 200_000)
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100_000)
-
+def rows_by_route(df, candidate: Dependency) -> list:
     def bucket_size(bucket, checks):
         yield {"candidate": 0, "route": "bucket", "n": bucket.tags.sum()}
 
     def hot_size(rows, wanted):
         return rows.selectExpr("0 AS candidate", "'hot' AS route", "sum(tag) AS n")
 
-    check_pass = CheckPass(PreparedTable(skewed, ["key", "id"]), [Dependency.of("key", "id")])
-    parts = check_pass.run(bucket_size, hot_size, "route string, n bigint").collect()
+    check_pass = CheckPass(PreparedTable(df, candidate.columns), [candidate])
+    return check_pass.run(bucket_size, hot_size, "route string, n bigint").collect()
+
+
+def test_no_bucket_gets_a_hot_group_and_no_row_is_lost(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_BYTES", 200_000)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100_000)
+    parts = rows_by_route(skewed, Dependency.of("key", "id"))
+    assert sum(part.n for part in parts) == N_ROWS
+    assert max(part.n for part in parts if part.route == "bucket") < N_ROWS / 20
+
+
+def test_columns_that_are_hot_throughout_are_hashed_in_pairs(spark, monkeypatch):
+    cells = "if(id % 3 = 0, NULL, id % 13) AS a", "if(id % 3 = 0, 0, id % 11) AS b", "id % 2 AS c", "id % 143 AS d"
+    coarse = spark.range(0, N_ROWS, 1, 4).selectExpr(*cells)
+    wanted = list(candidates(coarse.columns, 3))
+    expected = sorted(measure(coarse, wanted).collect())
+
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.25)
+    monkeypatch.setattr(skew, "HOT_BYTES", 100_000)
+    monkeypatch.setattr(skew, "MOST_LISTED", 3)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 50_000)
+    parts = rows_by_route(coarse, Dependency.of(["a", "b"], "c"))
     assert sum(part.n for part in parts) == N_ROWS
+    assert [part.n for part in parts if part.route == "hot"] == [N_ROWS / 3]
     assert max(part.n for part in parts if part.route == "bucket") < N_ROWS / 20
+    assert sorted(measure(coarse, wanted).collect()) == expected
 
 
 def test_all_candidates_share_one_scan_of_their_own_columns(spark, small_data, capsys):
