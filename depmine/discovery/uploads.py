@@ -18,19 +18,21 @@ from depmine.criteria import DEFAULT_TOLERANCE, Delta, Exact, Soft
 from depmine.discovery.search import checked_size
 from depmine.functions.gauges import TimeGauge
 from depmine.functions.text import WRITTEN_DECIMAL, plain_number
-from depmine.ingest.casting import infer_field_types
+from depmine.ingest.casting import columns_of_type
 from depmine.kernels.scales import Comparison
 from depmine.kernels.uploads import verdicts
 from depmine.plans.candidates import DEFAULT_MAX_LHS
 from depmine.session import concurrently, shuffle_width
-from depmine.sources.uploads import upload_headers, upload_rows
+from depmine.sources.uploads import upload_cells, upload_headers
 from depmine.sources.workspace import materialise
 
 # A task tests about this many candidates times rows at a time.
 CHUNK_CELLS = 1_000_000
 
-# The kinds of columns that can be measured, with their inferred types and the type that they are measured in.
-MEASURED_KINDS = {"number": (["bigint", "double"], WRITTEN_DECIMAL), "time": (["timestamp"], "timestamp_ntz")}
+# The kinds of columns that can be measured, with the type that their values fit and the one they are measured in.
+MEASURED_KINDS = {"number": ("double", WRITTEN_DECIMAL), "time": ("timestamp", "timestamp_ntz")}
+
+TESTED = "upload_id bigint, width int, n_cells int, lhs array<int>, rhs int, holds boolean"
 
 
 def discover_in_uploads(
@@ -40,17 +42,16 @@ def discover_in_uploads(
 
     Fields compare as text. With `infer_types`, those of a column that holds only numbers compare by value.
     """
-    rows = materialise(upload_rows(uploads)) if infer_types else upload_rows(uploads)
-    files = _files(rows)
+    files = upload_cells(uploads)
     if infer_types:
-        files = files.join(_columns_of_kind(infer_field_types(rows), "number"), "upload_id", "left")
-        files = files.withColumn("cells", _cells_by_kind(plain_number, lambda cell: cell))
-    files = materialise(files.withColumn("targets", F.expr("sequence(0, width - 1)")))
+        files = _with_targets(files, "number").withColumn("cells", _cells_by_kind(plain_number, lambda cell: cell))
+    # The number columns are stored too. Catalyst would inline them if used only once, and find them anew for each cell.
+    files = materialise(files).withColumn("targets", F.expr("sequence(0, width - 1)"))
     if isinstance(criterion, Soft):
         test = partial(verdicts, test=criterion.share, weighted=criterion.weighted)
     else:
         test = partial(verdicts, test=Comparison(criterion.nulls != "value"), lone_nulls=criterion.nulls == "complete")
-    return _with_names(_search(files.withColumn("values", F.col("cells")), test, max_lhs), upload_headers(uploads))
+    return _with_names(_search(files, test, max_lhs), upload_headers(uploads))
 
 
 def discover_deltas_in_uploads(
@@ -64,27 +65,18 @@ def discover_deltas_in_uploads(
     if not limit:
         raise ValueError("no range of times is below a tolerance of 0")
     comparisons = {"number": Comparison(True, limit), "time": Comparison(True, limit * TimeGauge.unit, strict=True)}
-    rows = materialise(upload_rows(uploads))
-    types = materialise(infer_field_types(rows))
 
     def search(kind: str) -> DataFrame:
         values = _cells_by_kind(lambda cell: cell.try_cast(MEASURED_KINDS[kind][1]), lambda _: None)
-        files = materialise(_files(rows).join(_columns_of_kind(types, kind), "upload_id").withColumn("values", values))
+        files = materialise(_with_targets(upload_cells(uploads), kind).withColumn("values", values))
         return _search(files, partial(verdicts, test=comparisons[kind]), max_lhs).withColumn("kind", F.lit(kind))
 
     searches = concurrently(uploads.sparkSession, [partial(search, kind) for kind in MEASURED_KINDS])
     return _with_names(reduce(DataFrame.union, searches), upload_headers(uploads))
 
 
-def _files(rows: DataFrame) -> DataFrame:
-    """Each upload, which came as one row, as one row again (upload_id, width, cells)."""
-    cells = F.expr("transform(flatten(collect_list(fields)), cell -> nullif(cell, '')) AS cells")
-    return rows.groupBy("upload_id").agg(F.max(F.size("fields")).alias("width"), cells)
-
-
-def _columns_of_kind(types: DataFrame, kind: str) -> DataFrame:
-    columns = types.where(F.col("inferred_type").isin(MEASURED_KINDS[kind][0]))
-    return columns.groupBy("upload_id").agg(F.collect_list("position").alias("targets"))
+def _with_targets(files: DataFrame, kind: str) -> DataFrame:
+    return files.withColumn("targets", columns_of_type(F.col("cells"), F.col("width"), MEASURED_KINDS[kind][0]))
 
 
 def _cells_by_kind(in_targets: Callable[[Column], Column], elsewhere: Callable[[Column], Column | None]) -> Column:
@@ -99,20 +91,22 @@ def _search(files: DataFrame, test: Callable, max_lhs: int) -> DataFrame:
 
     A candidate is open if every left side that lacks one of its columns was open and has failed.
     """
-    shapes, found = files.selectExpr("upload_id", "width", "size(cells) AS n_cells"), []
-    failed = files.select("upload_id", F.array().cast("array<int>").alias("lhs"), F.explode("targets").alias("rhs"))
+    n_tasks = shuffle_width(files.sparkSession)
+    shapes = files.selectExpr("upload_id", "width", "size(cells) AS n_cells", "explode(targets) AS rhs")
+    failed, found = shapes.where("n_cells > 0").withColumn("lhs", F.array().cast("array<int>")), []
     for size in range(1, checked_size(max_lhs, ()) + 1):
         further = F.explode(F.expr("array_except(sequence(0, width - 1), array_append(lhs, rhs))"))
-        wider = failed.join(shapes, "upload_id").withColumn("further", further)
+        wider = failed.withColumn("further", further)
         wider = wider.withColumn("lhs", F.expr("sort_array(array_append(lhs, further))"))
         n_chunks = F.ceil(F.pow("width", size) / math.factorial(size) * F.col("n_cells") / CHUNK_CELLS)
-        proposed = wider.groupBy("upload_id", F.pmod(F.xxhash64("lhs", "rhs"), n_chunks).alias("chunk"), "lhs", "rhs")
+        placed = wider.select("upload_id", F.pmod(F.xxhash64("lhs", "rhs"), n_chunks).alias("chunk"), "lhs", "rhs")
+        proposed = placed.repartition(n_tasks, "upload_id", "chunk").groupBy(placed.columns)
         chunks = proposed.count().where(F.col("count") == size).groupBy("upload_id", "chunk")
         work = chunks.agg(F.collect_list(F.struct("lhs", "rhs")).alias("candidates")).join(files, "upload_id")
 
-        dealt = work.repartition(shuffle_width(files.sparkSession), "upload_id", "chunk")
-        tested = materialise(dealt.mapInArrow(test, "upload_id bigint, lhs array<int>, rhs int, holds boolean"))
-        found.append(tested.where("holds").drop("holds"))
+        dealt = work.repartition(n_tasks, "upload_id", "chunk")
+        tested = materialise(dealt.mapInArrow(test, TESTED))
+        found.append(tested.where("holds").select("upload_id", "lhs", "rhs"))
         failed = tested.where("NOT holds").drop("holds")
     return reduce(DataFrame.union, found)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.functions.columns import present, quoted
@@ -32,12 +32,20 @@ def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
     Columns: upload_id, column_no, column_name, inferred_type, n_rows, n_null.
     """
     columns = upload_headers(uploads).select("upload_id", F.posexplode("names").alias("position", "column_name"))
-    typed = columns.join(infer_field_types(upload_rows(uploads)).hint("merge"), ["upload_id", "position"], "left")
+    typed = columns.join(_infer_field_types(upload_rows(uploads)).hint("merge"), ["upload_id", "position"], "left")
     complete = typed.fillna({"inferred_type": "string", "n_rows": 0, "n_null": 0})
     return complete.withColumn("position", F.expr("position + 1")).withColumnRenamed("position", "column_no")
 
 
-def infer_field_types(rows: DataFrame) -> DataFrame:
+def columns_of_type(cells: Column, width: Column, type_name: str) -> Column:
+    """Of a table whose cells run row by row, the positions of the columns that have values, all of which fit a type."""
+    filled = F.transform(cells, lambda cell, place: F.when(cell.isNotNull(), place % width))
+    held = INFERRED_TYPES[type_name]
+    unfit = F.transform(cells, lambda cell, place: F.when(~text_class(cell).isin(held), place % width))
+    return F.array_compact(F.array_except(filled, unfit))
+
+
+def _infer_field_types(rows: DataFrame) -> DataFrame:
     """From upload_rows to one row per column with data (upload_id, position, inferred_type, n_rows, n_null)."""
     cells = rows.select("upload_id", F.posexplode("fields").alias("position", "text"))
     classes = cells.withColumn("class", text_class(F.expr("nullif(text, '')")))

@@ -15,14 +15,15 @@ from depmine.kernels.scales import Comparison, Scale
 def verdicts(
     batches: Iterable[pa.RecordBatch], test: Comparison | float, weighted: bool = False, lone_nulls: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """From rows (upload_id, width, cells, values, candidates) to a row per candidate (upload_id, lhs, rhs, holds).
+    """From rows (upload_id, width, cells, candidates) to candidates (upload_id, width, n_cells, lhs, rhs, holds).
 
-    Left sides are looked up in `cells` and right ones in `values`, which both run row by row. `test` is how right
-    values conflict, or the share that the commonest one needs: in each group, or if `weighted` in all together.
+    The cells run row by row. A column `values` of the same shape, if there is one, replaces them on the right. `test`
+    is how right values conflict, or the share that the commonest one needs: in each group, or if `weighted` in all.
     """
     for batch in batches:
         chunks, holds = batch["candidates"], []
-        for width, cells, values, chunk in zip(batch["width"].to_pylist(), batch["cells"], batch["values"], chunks):
+        right = batch["values" if "values" in batch.column_names else "cells"]
+        for width, cells, values, chunk in zip(batch["width"].to_pylist(), batch["cells"], right, chunks):
             groups, candidate = _groups(cells.values, width, *chunk.values.flatten(), lone_nulls)
             if isinstance(test, Comparison):
                 scale = Scale(pa.chunked_array([values.values]), test)
@@ -34,8 +35,9 @@ def verdicts(
                 breaks = tops / sizes < test
             holds.append(np.bincount(candidate[breaks], minlength=len(chunk)) == 0)
         lhs, rhs = chunks.flatten().flatten()
-        owners = np.repeat(batch["upload_id"].to_numpy(), chunks.value_lengths().to_numpy())
-        yield pa.record_batch({"upload_id": owners, "lhs": lhs, "rhs": rhs, "holds": np.concatenate(holds)})
+        shapes = {"upload_id": batch["upload_id"], "width": batch["width"], "n_cells": batch["cells"].value_lengths()}
+        owners = {name: column.take(chunks.value_parent_indices()) for name, column in shapes.items()}
+        yield pa.record_batch({**owners, "lhs": lhs, "rhs": rhs, "holds": np.concatenate(holds)})
 
 
 def _groups(cells: pa.Array, width: int, lhs: pa.Array, rhs: pa.Array, lone_nulls: bool) -> tuple[Groups, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.functions.text import without_bom
-from depmine.operators.partitions import is_small
+from depmine.operators.partitions import is_small, spread
 from depmine.session import core_count
 
 LINE_END = r"\r?\n"
@@ -33,6 +33,18 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
     return split.where(F.expr("size(fields) = width")).drop("width")
 
 
+def upload_cells(uploads: DataFrame) -> DataFrame:
+    """Each readable upload with the fields of its data rows, row by row, and null for empty ones.
+
+    An upload stays the one row (upload_id, width, cells) that it came as, so its fields need no shuffle.
+    """
+    lines = F.filter(F.split("body", LINE_END), lambda line, position: (position > 0) & (line != ""))
+    rows = F.filter(F.transform(lines, lambda line: F.split(line, ",")), lambda row: F.size(row) == F.col("width"))
+    cells = F.transform(F.flatten(rows), lambda cell: F.when(cell != "", cell))
+    sized = _readable(spread(uploads)).withColumn("width", F.size("names"))
+    return sized.select("upload_id", "width", cells.alias("cells"))
+
+
 def _readable(uploads: DataFrame) -> DataFrame:
     start = without_bom(F.substring_index("body", "\n", 2))
     headed = uploads.withColumn("start", start).withColumn("names", F.split(F.split("start", LINE_END)[0], ","))
