@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,11 +17,17 @@ from depmine.kernels.buckets import TAG, Bucket, Checks
 from depmine.kernels.checks import Kernel, tabulate
 from depmine.operators.routes import Route, combined, copies
 from depmine.operators.skew import TableSkew, key_hash
-from depmine.session import core_count
+from depmine.session import core_count, streamed_width
 
 BUCKET_BYTES = 8 << 20
 BUCKETS_PER_TASK = 8
 
+# Routes share a scan and a shuffle until they need this share of the tasks that a shuffle can be streamed to.
+SHARED_WIDTH = 1 / 4
+
+# A task takes up to so many times its usual buckets, if that keeps the shuffle streamed.
+MOST_STRETCH = 3
+
 
 def run_in_buckets(
     rows: DataFrame,
@@ -29,20 +36,51 @@ def run_in_buckets(
     schema: T.StructType,
     merge: str,
     skew: TableSkew,
-    fraction: float,
 ) -> DataFrame:
-    """The kernel's records for the checks of each route, which selects about this fraction of the rows.
+    """The kernel's records for the checks of each route.
 
     No selected pivot value may be hot. Where a route has only columns with few values, an aggregation first combines
-    its equal rows, and their tags by `merge`.
+    its equal rows, and their tags by `merge`. Small routes share a scan. Large ones get their own, because a task that
+    copied its rows for all of them would have to spill the copies.
     """
+    room = streamed_width(rows.sparkSession) * SHARED_WIDTH * BUCKETS_PER_TASK * BUCKET_BYTES
+    teams: list[list[tuple[Route, Checks]]] = []
+    for route, checks in sorted(work, key=lambda each: each[0].share):
+        if not teams or (route.share + sum(other.share for other, _ in teams[-1])) * skew.n_bytes > room:
+            teams.append([])
+        teams[-1].append((route, checks))
+    return reduce(DataFrame.union, [_run_together(rows, team, kernel, schema, merge, skew) for team in teams])
+
+
+def by_bucket(rows: DataFrame, bucket: Column, n_buckets: int) -> GroupedData:
+    """The rows grouped by a `bucket` number below n_buckets. It is worked out anew after the shuffle, not sent."""
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_buckets / BUCKETS_PER_TASK)
+    if n_tasks <= MOST_STRETCH * streamed_width(spark):
+        n_tasks = min(n_tasks, streamed_width(spark))
+    return rows.repartitionById(max(core_count(spark), n_tasks), bucket).withColumn("bucket", bucket).groupBy("bucket")
+
+
+def bucket_count(n_bytes: float, least: float) -> int:
+    """How many buckets rows of this size need."""
+    return math.ceil(max(least, n_bytes / BUCKET_BYTES))
+
+
+def _run_together(
+    rows: DataFrame,
+    work: Sequence[tuple[Route, Checks]],
+    kernel: Kernel,
+    schema: T.StructType,
+    merge: str,
+    skew: TableSkew,
+) -> DataFrame:
     routes, cores = [route for route, _ in work], core_count(rows.sparkSession)
-    n_buckets = max(math.ceil(cores / len(work)), math.ceil(skew.n_bytes * fraction / BUCKET_BYTES))
-    n_tasks = max(cores, math.ceil(n_buckets * len(work) / BUCKETS_PER_TASK))
+    counts = [bucket_count(skew.n_bytes * route.share, cores / len(work)) for route in routes]
+    firsts = list(accumulate(counts, initial=0))
     by_route, result = [(route.columns, checks) for route, checks in work], to_arrow_schema(schema)
 
     def run(members: pa.Table) -> pa.Table:
-        columns, checks = by_route[members["bucket"][0].as_py() // n_buckets]
+        columns, checks = by_route[members["route"][0].as_py()]
         bucket = Bucket(members.select([*columns, TAG]))
         return tabulate(kernel(bucket, checks), bucket, result)
 
@@ -52,7 +90,5 @@ def run_in_buckets(
     parts += [combined(copies(rows, repetitive), merge)] if repetitive else []
     routed = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
-    hashes = " ".join(f"WHEN {number} THEN {key_hash(route.pivot)}" for number, route in enumerate(routes))
-    bucket = F.expr(f"route * {n_buckets} + int(pmod(CASE route {hashes} END, {n_buckets}))")
-    placed = routed.withColumn("bucket", bucket).drop("route")
-    return placed.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(run, schema)
+    places = [f"WHEN {n} THEN {firsts[n]} + pmod({key_hash(each.pivot)}, {counts[n]})" for n, each in enumerate(routes)]
+    return by_bucket(routed, F.expr(f"int(CASE route {' '.join(places)} END)"), firsts[-1]).applyInArrow(run, schema)

@@ -7,10 +7,14 @@ each have more rows than a bucket holds. A side that has only such columns gets
 
 The rows of a hot pivot value would overflow their bucket. They go to Spark's own aggregation instead, which combines
 them before the shuffle and spreads them by the full key. Every group is whole on one of the two routes.
+
+A column with a few hot values may be on so many left sides that it is worth a shuffle all the same. It is then their
+host: it serves all its other rows, and only its hot rows are shuffled once more for each pivot of those sides.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import combinations
@@ -26,7 +30,7 @@ from depmine.kernels.checks import Kernel
 from depmine.operators.buckets import run_in_buckets
 from depmine.operators.joins import Lookup
 from depmine.operators.prepared import PreparedTable
-from depmine.operators.routes import Route, distinct_rows, divide
+from depmine.operators.routes import Route, distinct_rows, divide, is_hot
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.plans.pivots import Key, assign_pivots, look_ahead
 from depmine.sources.tables import small_table
@@ -50,11 +54,16 @@ Aggregation = Callable[[DataFrame, Sequence[Dependency]], DataFrame]
 
 
 class Pivot(NamedTuple):
-    """Columns of the prepared table and the candidates that they serve, which are numbered from `first`."""
+    """Columns of the prepared table and the candidates that they serve, which are numbered from `first`.
+
+    With a `host`, they serve only its hot rows. The host itself serves all others.
+    """
 
     key: Key
     candidates: list[Dependency]
     first: int
+    host: Key = ()
+    is_host: bool = False
 
 
 class CheckPass:
@@ -75,11 +84,18 @@ class CheckPass:
 
         wanted = list(dict.fromkeys(wanted))
         self._skews = table.key_skews(pair for lhs, _ in wanted for pair in self._pairs_to_try(lhs))
-        assigned = assign_pivots(wanted, self._suitable_pivots)
-        affordable = {key: self._affordable_columns(key, assigned[key]) for key in self._finest_first(assigned)}
-        for key, candidates in look_ahead(assigned, affordable, widen_to).items():
-            self._pivots.append(Pivot(key, list(map(table.plain, candidates)), len(self.candidates)))
+        _, plan = self._plan(wanted)
+        order = self._finest_first({key for _, key in plan})
+        places = sorted(plan, key=lambda place: order.index(place[1]))
+        affordable = {place: self._affordable_columns(place[1], plan[place]) for place in places}
+        hosts: dict[Key, Pivot] = {}
+        for (host, key), candidates in look_ahead(plan, affordable, widen_to).items():
+            pivot = Pivot(key, list(map(table.plain, candidates)), len(self.candidates), host)
+            if host:
+                hosts.setdefault(host, Pivot(host, [], pivot.first, is_host=True)).candidates.extend(pivot.candidates)
+            self._pivots.append(pivot)
             self.candidates += candidates
+        self._pivots += hosts.values()
 
     def run(self, kernel: Kernel, aggregation: Aggregation, columns: str = "", nested: bool = True) -> DataFrame:
         """The results of `kernel` on every bucket and of `aggregation` on the hot rows, which must mean the same.
@@ -95,19 +111,43 @@ class CheckPass:
         rows, bucketed, hot = table.rows, [], {}
         for pivot in self._pivots:
             rows, selected = self._select(rows, pivot.key)
-            route = Route(pivot.key, selected, [*table.scope_keys, *columns_of(pivot.candidates)])
-            in_buckets, in_aggregation = divide(route, self._skews[pivot.key], skip_listed=self._is_screen)
+            route = Route(pivot.key, selected, [*table.scope_keys, *columns_of(pivot.candidates)], self._fraction)
+            in_buckets, in_aggregation = self._divide(route, pivot)
             if in_buckets:
                 bucketed.append((in_buckets, self._checks(pivot, nested)))
             if in_aggregation:
                 takes_all = not in_buckets and not self._is_screen and table.news is None
-                hot.setdefault(None if takes_all else pivot.key, []).append((in_aggregation, pivot))
+                hot.setdefault((pivot.host, None if takes_all else pivot.key), []).append((in_aggregation, pivot))
 
         parts = [part.select(schema.names) for part in self._aggregate(rows, list(hot.values()), aggregation)]
         if bucketed:
-            parts.append(run_in_buckets(rows, bucketed, kernel, schema, table.merge, table.skew, self._fraction))
+            parts.append(run_in_buckets(rows, bucketed, kernel, schema, table.merge, table.skew))
         return reduce(DataFrame.union, parts) if parts else small_table(rows.sparkSession, [], ddl)
 
+    def _plan(self, wanted: Sequence[Dependency]) -> tuple[float, dict[tuple[Key, Key], list[Dependency]]]:
+        """How many times the table is shuffled, and the candidates of each host and pivot, host by host."""
+        assigned = assign_pivots(wanted, self._suitable_pivots)
+        plain = len(assigned), {((), key): candidates for key, candidates in assigned.items()}
+        sides = {lhs: self._grouping_columns(lhs) for lhs, _ in wanted}
+        uses = Counter(name for names in sides.values() for name in names)
+        hosts = [name for name in sorted(uses) if 0 < self._skews[name,].hot_share < PAIRED_HOT_SHARE]
+        if self._is_screen or len(assigned) < 2 or not hosts:
+            return plain
+
+        host = max(hosts, key=uses.get)
+        guests = assign_pivots([each for each in wanted if host in sides[each.lhs]], self._suitable_pivots)
+        cost, others = self._plan([each for each in wanted if host not in sides[each.lhs]])
+        cost += 1 + self._skews[host,].hot_share * len(guests)
+        hosted = {((host,), key): candidates for key, candidates in guests.items()}
+        return (cost, hosted | others) if cost < len(assigned) else plain
+
+    def _divide(self, route: Route, pivot: Pivot) -> tuple[Route | None, Route | None]:
+        if host := pivot.host:
+            route = route.where(is_hot(host, self._skews[host]), self._skews[host].hot_share)
+        if host == route.pivot:
+            return None, route
+        return divide(route, self._skews[route.pivot], skip_listed=self._is_screen or pivot.is_host)
+
     def _aggregate(
         self, rows: DataFrame, teams: Sequence[Sequence[tuple[Route, Pivot]]], aggregation: Aggregation
     ) -> Iterator[DataFrame]:

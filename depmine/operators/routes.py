@@ -16,24 +16,30 @@ from depmine.sources.workspace import materialise
 
 
 class Route(NamedTuple):
-    """Some rows of a prepared table, with the columns that the candidates of one pivot need."""
+    """About a `share` of the rows of a prepared table, with the columns that the candidates of one pivot need."""
 
     pivot: Key
     selected: Column
     columns: list[str]
+    share: float
 
-    def where(self, condition: Column) -> Route:
-        """The same route for fewer rows."""
-        return self._replace(selected=self.selected & condition)
+    def where(self, condition: Column, share: float = 1.0) -> Route:
+        """The same route for fewer rows: those that meet a condition, as up to about this share of all do."""
+        return self._replace(selected=self.selected & condition, share=min(self.share, share))
+
+
+def is_hot(key: Key, skew: ColumnSkew) -> Column:
+    """Whether a row has one of the listed hot values, of which there must be some."""
+    return F.expr(f"{key_hash(key)} IN ({', '.join(f'{value}L' for value in skew.hot_hashes)})")
 
 
 def divide(route: Route, skew: ColumnSkew, skip_listed: bool) -> tuple[Route | None, Route | None]:
     """The rows that fit into buckets and the hot ones; None if there are none. A screen can skip listed hot values."""
     if not skew.hot_hashes:
         return route, None
-    is_listed = F.expr(f"{key_hash(route.pivot)} IN ({', '.join(f'{value}L' for value in skew.hot_hashes)})")
+    is_listed = is_hot(route.pivot, skew)
     if skew.hot_share < 1:
-        return route.where(~is_listed), None if skip_listed else route.where(is_listed)
+        return route.where(~is_listed), None if skip_listed else route.where(is_listed, skew.hot_share)
     return None, route.where(~is_listed) if skip_listed else route
 
 

@@ -31,9 +31,9 @@ def assign_pivots(
     return assigned
 
 
-def look_ahead(
-    assigned: Mapping[Key, Sequence[Dependency]], columns: Mapping[Key, Sequence[str]], max_lhs: int
-) -> dict[Key, list[Dependency]]:
+def look_ahead[Pivot](
+    assigned: Mapping[Pivot, Sequence[Dependency]], columns: Mapping[Pivot, Sequence[str]], max_lhs: int
+) -> dict[Pivot, list[Dependency]]:
     """Add the wider candidates that each pivot can form from its `columns`, nearest first.
 
     They are tested only in the groups where a narrower one fails. That costs little and often saves the next pass.

@@ -57,6 +57,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def streamed_width(spark: SparkSession) -> int:
+    """The most tasks for which a shuffle is written straight to disk. For more it is buffered, and may spill."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps at once, so that the tasks of one fill the cores that another leaves idle."""
     with ThreadPoolExecutor(MOST_CONCURRENT_STEPS) as pool:
