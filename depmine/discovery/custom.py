@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.discovery.search import checked_size, dependency_table, examined_columns
+from depmine.discovery.testers import screen_fraction
 from depmine.functions.columns import named
+from depmine.operators.conflicts import SCREENED_SHARE
 from depmine.operators.counts import most_values
 from depmine.operators.grouping_sets import group_by_sets, per_target, sides_and_targets
 from depmine.operators.passes import CheckPass
@@ -62,12 +64,20 @@ def discover_where(
 
 
 def at_most_values(n_values: int) -> Check:
-    """The check that no left-hand group has more than so many right values other than null."""
+    """The check that no left-hand group has more than so many right values other than null.
+
+    One group can refute a candidate, so on a large table only those that pass on some groups are tested on all.
+    """
+
+    def passing(check_pass: CheckPass) -> list[Dependency]:
+        failing = {row.candidate for row in most_values(check_pass).where(F.col("n_values") > n_values).collect()}
+        return [candidate for number, candidate in enumerate(check_pass.candidates) if number not in failing]
 
     def check(df: DataFrame, pending: Sequence[Dependency]) -> set[Dependency]:
-        check_pass = CheckPass(PreparedTable(df, columns_of(pending)), pending)
-        failing = most_values(check_pass).where(F.col("n_values") > n_values)
-        return set(pending) - {check_pass.candidates[row.candidate] for row in failing.collect()}
+        table = PreparedTable(df, columns_of(pending))
+        if screen_fraction(table, len(pending)) < 1:
+            pending = passing(CheckPass(table, pending, fraction=SCREENED_SHARE))
+        return set(passing(CheckPass(table, pending)))
 
     return check
 

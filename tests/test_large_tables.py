@@ -6,6 +6,8 @@ import pytest
 
 from depmine import Dependency, candidates, measure
 from depmine.checking import refinement
+from depmine.discovery import testers
+from depmine.discovery.custom import at_most_values
 from depmine.operators import buckets, partitions, passes, skew
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
@@ -37,6 +39,7 @@ def enlarge(monkeypatch):
         monkeypatch.setattr(skew, "HOT_BYTES", 45_000)
         monkeypatch.setattr(passes, "SMALL_TABLE_BYTES", 100_000)
         monkeypatch.setattr(partitions, "BYTES_PER_CORE", 0)
+        monkeypatch.setattr(testers, "DIRECT_WORK", 0)
         monkeypatch.setattr(passes, "run_in_buckets", recorded)
         return taken
 
@@ -74,3 +77,9 @@ def test_additions_to_a_left_side_with_a_hot_value_share_its_shuffle(readings, e
     enlarge()
     assert bucketed_rows(CheckPass(PreparedTable(readings, readings.columns), wanted)) < 1.5 * N_ROWS
     assert bag(measure(readings, wanted)) == expected
+
+
+def test_candidates_with_too_many_values_in_some_groups_get_no_full_pass(readings, enlarge):
+    taken, holding = enlarge(), Dependency.of("sensor", "site")
+    assert at_most_values(2)(readings, [holding, *candidates(["x", "y", "z"], 1)]) == {holding}
+    assert len([route for route in taken if route.share == 1]) == 1
