@@ -10,6 +10,8 @@ them before the shuffle and spreads them by the full key. Every group is whole o
 
 A column with a few hot values may be on so many left sides that it is worth a shuffle all the same. It is then their
 host: it serves all its other rows, and only its hot rows are shuffled once more for each pivot of those sides.
+
+Candidates within a large table's family of related columns are decided on its few combinations, by a pass of their own.
 """
 
 from __future__ import annotations
@@ -53,6 +55,11 @@ SMALL_TABLE_BYTES = 32 << 20
 Aggregation = Callable[[DataFrame, Sequence[Dependency]], DataFrame]
 
 
+def is_large(table: PreparedTable) -> bool:
+    """Whether a further job pays if it saves shuffling rows."""
+    return table.skew.n_bytes > SMALL_TABLE_BYTES
+
+
 class Pivot(NamedTuple):
     """Columns of the prepared table and the candidates that they serve, which are numbered from `first`.
 
@@ -83,6 +90,11 @@ class CheckPass:
         self._pivots: list[Pivot] = []
 
         wanted = list(dict.fromkeys(wanted))
+        self._inner: CheckPass | None = None
+        if related := self._related(wanted):
+            self._inner = CheckPass(table.condensed, related, widen_to=widen_to)
+            self.candidates += self._inner.candidates
+            wanted = sorted(set(wanted) - set(related))
         self._skews = table.key_skews(pair for lhs, _ in wanted for pair in self._pairs_to_try(lhs))
         _, plan = self._plan(wanted)
         order = self._finest_first({key for _, key in plan})
@@ -120,10 +132,19 @@ class CheckPass:
                 hot.setdefault((pivot.host, None if takes_all else pivot.key), []).append((in_aggregation, pivot))
 
         parts = [part.select(schema.names) for part in self._aggregate(rows, list(hot.values()), aggregation)]
+        if self._inner:
+            parts.append(self._inner.run(kernel, aggregation, columns, nested))
         if bucketed:
             parts.append(run_in_buckets(rows, bucketed, kernel, schema, table.merge, table.skew))
         return reduce(DataFrame.union, parts) if parts else small_table(rows.sparkSession, [], ddl)
 
+    def _related(self, wanted: Sequence[Dependency]) -> list[Dependency]:
+        """The candidates to decide on the condensed table."""
+        if self._is_screen or self.table.scope_keys or not wanted or not is_large(self.table):
+            return []
+        family = set(self.table.family)
+        return [candidate for candidate in wanted if family.issuperset(candidate.columns)]
+
     def _plan(self, wanted: Sequence[Dependency]) -> tuple[float, dict[tuple[Key, Key], list[Dependency]]]:
         """How many times the table is shuffled, and the candidates of each host and pivot, host by host."""
         assigned = assign_pivots(wanted, self._suitable_pivots)
@@ -183,7 +204,7 @@ class CheckPass:
         own, every = columns_of(candidates), list(self.table.left)
         if self._skews[pivot].hot_share >= (1 if self._is_screen else LOOK_AHEAD_HOT_SHARE):
             return []
-        return every if self.table.skew.n_bytes <= SMALL_TABLE_BYTES or 2 * len(own) > len(every) else own
+        return every if not is_large(self.table) or 2 * len(own) > len(every) else own
 
     def _finest_first(self, keys: Iterable[Key]) -> list[Key]:
         return sorted(keys, key=lambda key: (-self._skews[key].n_sampled_values, key))
@@ -191,7 +212,7 @@ class CheckPass:
     def _select(self, rows: DataFrame, pivot: Key) -> tuple[DataFrame, Column]:
         """The condition on the pivot values that this pass looks at, and the rows with any marker that it needs."""
         selected = in_hash_slice(pivot, self._fraction)
-        if self.table.news is not None and self.table.skew.n_bytes > SMALL_TABLE_BYTES:
+        if self.table.news is not None and is_large(self.table):
             is_new = "_".join([*pivot, "is_new"])
             values = Lookup(self.table.news.selectExpr(*pivot, f"true AS {is_new}").distinct(), list(pivot))
             if values.is_small():

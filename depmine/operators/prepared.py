@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from functools import cached_property
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,20 @@ from pyspark.sql import types as T
 from depmine.functions.columns import NESTED_TYPES, aliased, named, quoted
 from depmine.functions.gauges import Gauge
 from depmine.kernels.buckets import SCOPE, TAG
+from depmine.operators.routes import combined
 from depmine.operators.skew import ColumnSkew, TableSkew, estimate_key_skews, estimate_skew
 from depmine.plans.candidates import Dependency
 from depmine.plans.pivots import Key
+from depmine.sources.workspace import materialise
+
+# Columns are coarse if their combinations have at least so many rows on average.
+COARSE_ROWS = 32
+
+# A column goes with another if it has up to about so many values for each of the other's.
+RELATED_VALUES = 4
+
+# So many of the coarse columns, the finest, are compared in pairs to find those that go together.
+MOST_COMPARED = 12
 
 
 class PreparedTable:
@@ -67,6 +80,39 @@ class PreparedTable:
             self._pair_skews |= estimate_key_skews(self.rows, missing)
         return {(name,): skew for name, skew in self.skew.columns.items()} | self._pair_skews
 
+    @cached_property
+    def family(self) -> list[str]:
+        """Columns that go together, like a device and its address, so that they have far fewer combinations than rows.
+
+        It is the largest such set that the sample shows, or none.
+        """
+        most = self.skew.n_rows / COARSE_ROWS
+        counts = {name: self.skew.columns[name].n_values for name in self.left.values()}
+        coarse = sorted((name for name in counts if counts[name] < most), key=counts.get)[-MOST_COMPARED:]
+        pairs = list(combinations(sorted(coarse), 2))
+        skews, families = self.key_skews(pairs), set()
+        for head in coarse:
+            close = [pair for pair in pairs if head in pair and skews[pair].n_values <= RELATED_VALUES * counts[head]]
+            families.add(tuple(sorted(set().union(*close))))
+        families = sorted(families - {()})
+        skews = self.key_skews(families)
+        largest = max((names for names in families if skews[names].n_values < most), key=len, default=())
+        return [name for name, plain in self.left.items() if plain in largest]
+
+    @cached_property
+    def condensed(self) -> PreparedTable:
+        """The table of the `family` alone, with its equal rows combined."""
+        names = sorted({side[name] for name in self.family for side in (self.left, self.right)})
+        return self.summarised(combined(self.rows.select(*self.scope_keys, *names, TAG), self.merge), self.family)
+
+    def summarised(self, rows: DataFrame, columns: Sequence[str]) -> PreparedTable:
+        """A table of fewer prepared rows that stand for these columns. They are computed once."""
+        table = copy(self)
+        table.rows, table.news, table.family, table._pair_skews = materialise(rows), None, [], {}
+        table.left, table.right = ({name: side[name] for name in columns} for side in (self.left, self.right))
+        table.skew = estimate_skew(table.rows, table.rows.drop(TAG).columns)
+        return table
+
     def plain(self, candidate: Dependency) -> Dependency:
         """The candidate in terms of the columns of `rows`."""
         return Dependency.of([self.left[name] for name in candidate.lhs], self.right[candidate.rhs])

@@ -30,6 +30,7 @@ class ColumnSkew(NamedTuple):
     top_share: float = 0.0
     hot_share: float = 0.0
     hot_hashes: tuple[int, ...] = ()
+    n_values: float = 0.0
 
 
 class TableSkew(NamedTuple):
@@ -72,6 +73,7 @@ def _estimate(df: DataFrame, keys: Sequence[Key]) -> tuple[int, int, list[Column
     # One row for each hot value, and one for all other values of the column.
     hot_hash = F.expr(f"if(size > {HOT_BYTES * SAMPLE_FRACTION}, hash, NULL) AS hot_hash")
     totals = ["count(*) AS n_values", "sum(n) AS n", "max(n) AS top", "sum(size) AS size"]
+    totals += ["count_if(n = 1) AS n_once", "count_if(n = 2) AS n_twice"]
     classes = values.groupBy("position", hot_hash).agg(*map(F.expr, totals))
     place = F.row_number().over(Window.partitionBy("position", F.isnull("hot_hash")).orderBy(F.desc("n")))
     found: list[list[Row]] = [[] for _ in range(len(keys) + 1)]
@@ -88,8 +90,13 @@ def _estimate(df: DataFrame, keys: Sequence[Key]) -> tuple[int, int, list[Column
 def _column_skew(classes: Sequence[Row], n_sampled: int) -> ColumnSkew:
     all_listed = sum(row.n for row in classes) == n_sampled
     hot = [row for row in classes if row.hot_hash is not None]
+    n_seen, once, twice = (sum(row[name] for row in classes) for name in ("n_values", "n_once", "n_twice"))
+    # The values that a sample without replacement has missed, after Chao and Lin (2012).
+    missed = 1 - SAMPLE_FRACTION
+    n_unseen = once**2 * missed / (2 * twice * missed + once * SAMPLE_FRACTION) if once else 0
     return ColumnSkew(
-        n_sampled_values=sum(row.n_values for row in classes),
+        n_sampled_values=n_seen,
+        n_values=n_seen + n_unseen,
         top_share=max(row.top for row in classes) / n_sampled,
         hot_share=sum(row.n for row in hot) / n_sampled if all_listed else 1.0,
         hot_hashes=tuple(row.hot_hash for row in hot),

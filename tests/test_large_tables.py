@@ -83,3 +83,12 @@ def test_candidates_with_too_many_values_in_some_groups_get_no_full_pass(reading
     taken, holding = enlarge(), Dependency.of("sensor", "site")
     assert at_most_values(2)(readings, [holding, *candidates(["x", "y", "z"], 1)]) == {holding}
     assert len([route for route in taken if route.share == 1]) == 1
+
+
+def test_columns_that_go_together_are_measured_on_their_combinations(readings, enlarge):
+    wanted, family = list(candidates(readings.columns, 1)), ["sensor", "site", "zone"]
+    expected = bag(measure(readings, wanted))
+    taken = enlarge()
+    assert bag(measure(readings, wanted)) == expected
+    assert sorted(len(route.columns) for route in taken) == [3, 3, 3, 4, 4, 4, 6, 6, 6]
+    assert PreparedTable(readings, readings.columns).family == family
