@@ -32,7 +32,7 @@ from depmine.kernels.checks import Kernel
 from depmine.operators.buckets import run_in_buckets
 from depmine.operators.joins import Lookup
 from depmine.operators.prepared import PreparedTable
-from depmine.operators.routes import Route, distinct_rows, divide, is_hot
+from depmine.operators.routes import Route, dealt_rows, divide, is_hot
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.plans.pivots import Key, assign_pivots, look_ahead
 from depmine.sources.tables import small_table
@@ -51,7 +51,7 @@ LOOK_AHEAD_HOT_SHARE = 0.01
 # Up to this size, shuffling more rows or columns is faster than running any further job to avoid it.
 SMALL_TABLE_BYTES = 32 << 20
 
-# From distinct tagged rows and some candidates to a result, in which `candidate` is the position in that list.
+# From tagged rows and some candidates to a result, in which `candidate` is the position in that list.
 Aggregation = Callable[[DataFrame, Sequence[Dependency]], DataFrame]
 
 
@@ -173,11 +173,11 @@ class CheckPass:
         self, rows: DataFrame, teams: Sequence[Sequence[tuple[Route, Pivot]]], aggregation: Aggregation
     ) -> Iterator[DataFrame]:
         """The results for hot rows. The pivots of a team select the same rows, and share one aggregation of them."""
-        needs = [sorted({name for route, _ in team for name in route.columns}) for team in teams]
-        routes = [route._replace(columns=columns) for [(route, _), *_], columns in zip(teams, needs)]
-        for team, distinct in zip(teams, distinct_rows(rows, routes, self.table.merge)):
+        for team in teams:
+            route = team[0][0]._replace(columns=sorted({name for route, _ in team for name in route.columns}))
             numbers, candidates = zip(*[each for _, pivot in team for each in enumerate(pivot.candidates, pivot.first)])
-            yield aggregation(distinct, candidates).withColumn("candidate", pick(numbers, "int", "candidate"))
+            dealt = dealt_rows(rows, route, self.table.merge, self.table.skew, len(candidates))
+            yield aggregation(dealt, candidates).withColumn("candidate", pick(numbers, "int", "candidate"))
 
     def _grouping_columns(self, lhs: Sequence[str]) -> list[str]:
         return sorted([*[self.table.left[name] for name in lhs], *self.table.scope_keys])

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depmine.kernels.buckets import TAG
-from depmine.operators.skew import ColumnSkew, key_hash
+from depmine.operators.skew import ColumnSkew, TableSkew, key_hash
 from depmine.plans.pivots import Key
 from depmine.session import shuffle_width
-from depmine.sources.workspace import materialise
+
+# A task that aggregates hot rows holds up to about so many groups.
+GROUPS_PER_TASK = 1_000_000
 
 
 class Route(NamedTuple):
@@ -59,11 +62,12 @@ def combined(rows: DataFrame, merge: str) -> DataFrame:
     return rows.groupBy(rows.drop(TAG).columns).agg(F.expr(f"{merge}({TAG}) AS {TAG}"))
 
 
-def distinct_rows(rows: DataFrame, routes: Sequence[Route], merge: str) -> list[DataFrame]:
-    """The distinct rows of each route, from one scan, dealt out for the grouping sets that will multiply them."""
-    if not routes:
-        return []
-    distinct = combined(copies(rows, dict(enumerate(routes))), merge).repartition(shuffle_width(rows.sparkSession))
-    if len(routes) > 1:
-        distinct = materialise(distinct)
-    return [distinct.where(f"route = {number}").select(*route.columns, TAG) for number, route in enumerate(routes)]
+def dealt_rows(rows: DataFrame, route: Route, merge: str, skew: TableSkew, n_sets: int) -> DataFrame:
+    """The rows of a route, dealt out in bounded parts for the grouping sets that will multiply them."""
+    own, n_tasks = rows.where(route.selected).select(*route.columns, TAG), shuffle_width(rows.sparkSession)
+    most_rows = min(skew.n_rows * route.share, math.prod(skew.columns[name].n_values for name in route.columns))
+    n_tasks = max(n_tasks, math.ceil(most_rows * n_sets / GROUPS_PER_TASK))
+    if skew.is_repetitive(route.columns):
+        return combined(own, merge).repartition(n_tasks)
+    # Few rows are equal, so a shuffle to combine them would not pay. The grouping sets merge them anyway.
+    return own.repartition(n_tasks, F.spark_partition_id(), *route.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from depmine import Dependency, candidates, measure
@@ -92,3 +94,14 @@ def test_columns_that_go_together_are_measured_on_their_combinations(readings, e
     assert bag(measure(readings, wanted)) == expected
     assert sorted(len(route.columns) for route in taken) == [3, 3, 3, 4, 4, 4, 6, 6, 6]
     assert PreparedTable(readings, readings.columns).family == family
+
+
+def test_no_shuffle_of_a_pass_is_too_wide_to_stream_and_hot_rows_are_not_stored(readings, enlarge, monkeypatch, capsys):
+    wanted = list(candidates(["sensor", "site", "x", "y"], 1, ["x", "y"]))
+    expected = bag(measure(readings, wanted))
+    enlarge()
+    assert bag(measure(readings, wanted)) == expected
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 400)
+    plan = plan_of(measure(readings, wanted), capsys)
+    assert re.findall(r"Exchange shufflepartitionidpassthrough.*, (\d+)\), REPARTITION", plan) == ["200"] * 4
+    assert "hashpartitioning(bucket" not in plan and "ExistingRDD" not in plan
