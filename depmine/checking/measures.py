@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from depmine.operators.grouping_sets import label_candidates
 from depmine.operators.partitions import spread
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
-from depmine.operators.ranges import range_measures
+from depmine.operators.ranges import range_measures, range_passes
 from depmine.plans.candidates import Dependency, candidates, columns_of
 from depmine.plans.frontier import Frontier
 from depmine.sources.tables import small_table
@@ -52,8 +53,9 @@ def measure_ranges(df: DataFrame, wanted: Iterable[Dependency], tolerance: float
     wanted = list(wanted)
     tolerances = dict.fromkeys((rhs for _, rhs in wanted), tolerance)
     gauges = [Delta(tolerances, strict).gauges(df) for strict in (False, True)]
-    check_pass = CheckPass(PreparedTable(df, columns_of(wanted), gauges=gauges[0]), wanted)
-    return label_candidates(check_pass.candidates, range_measures(check_pass, gauges)).selectExpr(
+    passes = range_passes(PreparedTable(df, columns_of(wanted), gauges=gauges[0]), wanted, gauges[0])
+    parts = [label_candidates(each.candidates, range_measures(each, gauges)) for each in passes]
+    return reduce(DataFrame.union, parts).selectExpr(
         "lhs",
         "rhs",
         "coalesce(n_ranges, 0) AS n_groups",

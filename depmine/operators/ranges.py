@@ -11,12 +11,33 @@ from pyspark.sql import functions as F
 from depmine.functions.columns import aliased, pick
 from depmine.functions.gauges import Gauge
 from depmine.kernels import checks
+from depmine.kernels.buckets import TAG
 from depmine.kernels.scales import Comparison
 from depmine.operators.grouping_sets import group_by_sets, per_target, sides_and_targets
-from depmine.operators.passes import CheckPass
+from depmine.operators.passes import CheckPass, is_large
+from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import Dependency
 
 
+def range_passes(table: PreparedTable, wanted: Sequence[Dependency], gauges: Mapping[str, Gauge]) -> list[CheckPass]:
+    """The passes that measure the candidates of a table without scopes between them.
+
+    Only extremes make a range. So left sides within a large table's family need just two rows for each of its
+    combinations: one with the lowest value of every right column, and one with the highest.
+    """
+    family = table.family if is_large(table) else []
+    related = [each for each in wanted if family and set(each.lhs) <= set(family) and each.rhs not in family]
+    passes = [CheckPass(table, sorted(set(wanted) - set(related)))]
+    if related:
+        targets, keys = sorted({rhs for _, rhs in related}), [table.left[name] for name in family]
+        values = {table.right[name]: gauges[name].usable(F.col(table.right[name])) for name in targets}
+        ends = [F.struct(*[end(value).alias(name) for name, value in values.items()]) for end in (F.min, F.max)]
+        extremes = table.rows.groupBy(keys).agg(F.array(*ends).alias("ends"))
+        rows = extremes.select(*keys, F.inline("ends"), F.expr(f"1L AS {TAG}"))
+        passes.append(CheckPass(table.summarised(rows, [*family, *targets]), related))
+    return passes
+
+
 def range_measures(check_pass: CheckPass, gauges: Sequence[Mapping[str, Gauge]]) -> DataFrame:
     """The measures of each candidate, unless the table has no rows. `gauges` has one mapping per tolerance.
 
@@ -25,7 +46,7 @@ def range_measures(check_pass: CheckPass, gauges: Sequence[Mapping[str, Gauge]])
     max_range     their greatest range, in minutes for times; null if there is none
     n_over_<i>    those that are too wide for each tolerance
     """
-    by_column = {check_pass.table.right[name]: [each[name] for each in gauges] for name in gauges[0]}
+    by_column = {check_pass.table.right[rhs]: [each[rhs] for each in gauges] for _, rhs in check_pass.candidates}
     limits = {rhs: [Comparison(True, each.limit, each.strict) for each in own] for rhs, own in by_column.items()}
 
     def aggregation(rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:

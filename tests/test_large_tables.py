@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from depmine import Dependency, candidates, measure
 from depmine.checking import refinement
+from depmine.checking.measures import measure_ranges
 from depmine.discovery import testers
 from depmine.discovery.custom import at_most_values
 from depmine.operators import buckets, partitions, passes, skew
@@ -105,3 +107,18 @@ def test_no_shuffle_of_a_pass_is_too_wide_to_stream_and_hot_rows_are_not_stored(
     plan = plan_of(measure(readings, wanted), capsys)
     assert re.findall(r"Exchange shufflepartitionidpassthrough.*, (\d+)\), REPARTITION", plan) == ["200"] * 4
     assert "hashpartitioning(bucket" not in plan and "ExistingRDD" not in plan
+
+
+def test_ranges_within_related_columns_are_measured_on_their_extremes(readings, enlarge, monkeypatch):
+    wanted, sizes = list(candidates(["sensor", "site", "zone"], 2, ["x", "y"])), []
+    readings = readings.withColumn("y", F.expr("float(if(sensor = 5 OR y < 9, double('NaN'), y / 10))"))
+    expected = bag(measure_ranges(readings, wanted))
+
+    def counted(rows, *others):
+        sizes.append(rows.count())
+        return buckets.run_in_buckets(rows, *others)
+
+    enlarge()
+    monkeypatch.setattr(passes, "run_in_buckets", counted)
+    assert bag(measure_ranges(readings, wanted)) == expected
+    assert 0 < sum(sizes) < N_ROWS / 50
