@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depmine.criteria import Criterion, Soft
-from depmine.operators.conflicts import ConflictFinder
+from depmine.operators.conflicts import SCREENED_SHARE, ConflictFinder
 from depmine.operators.counts import share_parts
-from depmine.operators.passes import CheckPass
+from depmine.operators.passes import CheckPass, is_large
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import Dependency
 from depmine.plans.frontier import Frontier, Refutation
@@ -52,9 +52,10 @@ def screen_fraction(table: PreparedTable, n_candidates: int) -> float:
 
 
 class ConflictTester(ConflictFinder):
-    """Exact and delta dependencies. Any two rows can refute them, so the screen needs no shuffle."""
+    """Exact and delta dependencies. Any two rows can refute them, so the first screen needs no shuffle."""
 
     _screened = False
+    _tried: frozenset[Dependency] = frozenset()
 
     def advance(self, frontiers: Sequence[Frontier], pending: Sequence[Dependency], max_lhs: int) -> None:
         refutations, confirmed = self.examine(pending, max_lhs)
@@ -63,10 +64,19 @@ class ConflictTester(ConflictFinder):
             frontier.confirmed.update(confirmed)
 
     def examine(self, pending: Sequence[Dependency], max_lhs: int) -> tuple[list[Refutation], set[Dependency]]:
-        """The conflicts found and the candidates confirmed: by the screen on the first call, later by a full pass."""
+        """The conflicts found and the candidates confirmed: by the screen on the first call, later by a full pass.
+
+        That screen misses conflicts between distant rows, so on a large table new candidates are first tried on a share
+        of their groups.
+        """
         if not self._screened:
             self._screened = True
             return self.screen(), set()
+        untried = [candidate for candidate in pending if candidate not in self._tried]
+        if untried and is_large(self.table) and screen_fraction(self.table, len(pending)) < 1:
+            screen = CheckPass(self.table, untried, widen_to=max_lhs, fraction=SCREENED_SHARE)
+            self._tried = self._tried.union(screen.candidates)
+            return list(self.refutations(screen).values()), set()
         check_pass = CheckPass(self.table, pending, widen_to=max_lhs)
         refuted = self.refutations(check_pass)
         return list(refuted.values()), set(check_pass.candidates) - refuted.keys()

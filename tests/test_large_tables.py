@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from depmine import Dependency, candidates, measure
 from depmine.checking import refinement
 from depmine.checking.measures import measure_ranges
+from depmine.criteria import Exact
 from depmine.discovery import testers
 from depmine.discovery.custom import at_most_values
+from depmine.discovery.search import search
 from depmine.operators import buckets, partitions, passes, skew
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
+from depmine.plans.frontier import Frontier
 from tests.support import bag
 
 N_ROWS = 20_000
@@ -122,3 +125,10 @@ def test_ranges_within_related_columns_are_measured_on_their_extremes(readings,
     monkeypatch.setattr(passes, "run_in_buckets", counted)
     assert bag(measure_ranges(readings, wanted)) == expected
     assert 0 < sum(sizes) < N_ROWS / 50
+
+
+def test_conflicts_between_partitions_are_found_without_a_full_pass(spark, enlarge):
+    halves = spark.range(0, N_ROWS, 1, 2).selectExpr("id", f"id % {N_ROWS // 2} AS place")
+    taken, frontier = enlarge(), Frontier(halves.columns, [Dependency.of("place", "id")])
+    assert search(testers.tester_for(halves, halves.columns, Exact()), frontier, 1) == []
+    assert taken and all(route.share < 0.1 for route in taken)
