@@ -31,6 +31,7 @@ from depmine.kernels.buckets import SCOPE, Check, Checks
 from depmine.kernels.checks import Kernel
 from depmine.operators.buckets import run_in_buckets
 from depmine.operators.joins import Lookup
+from depmine.operators.partitions import spread
 from depmine.operators.prepared import PreparedTable
 from depmine.operators.routes import Route, dealt_rows, divide, is_hot
 from depmine.plans.candidates import Dependency, columns_of
@@ -78,19 +79,31 @@ class CheckPass:
 
     Results identify a candidate by its position in `candidates`. With a `fraction` below 1 the pass is a screen: it
     sees only that share of the groups, each of them whole. That is enough to refute a candidate, not to confirm it.
+
+    A `direct` pass gives all rows to the aggregation as they are read. That suits one that has only few groups to keep.
     """
 
     def __init__(
-        self, table: PreparedTable, wanted: Iterable[Dependency], *, widen_to: int = 0, fraction: float = 1.0
+        self,
+        table: PreparedTable,
+        wanted: Iterable[Dependency],
+        *,
+        widen_to: int = 0,
+        fraction: float = 1.0,
+        direct: bool = False,
     ) -> None:
         self.table = table
         self.candidates: list[Dependency] = []
         self._fraction = fraction
         self._is_screen = fraction < 1
+        self._is_direct = direct
         self._pivots: list[Pivot] = []
+        self._inner: CheckPass | None = None
 
         wanted = list(dict.fromkeys(wanted))
-        self._inner: CheckPass | None = None
+        if direct:
+            self.candidates = wanted
+            return
         if related := self._related(wanted):
             self._inner = CheckPass(table.condensed, related, widen_to=widen_to)
             self.candidates += self._inner.candidates
@@ -119,6 +132,8 @@ class CheckPass:
         scopes = [f"{key} {table.rows.schema[key].dataType.simpleString()}" for key in table.scope_keys]
         ddl = ", ".join(filter(None, ["candidate int", *scopes, columns]))
         schema = StructType.fromDDL(ddl)
+        if self._is_direct:
+            return aggregation(spread(table.rows), list(map(table.plain, self.candidates))).select(schema.names)
 
         rows, bucketed, hot = table.rows, [], {}
         for pivot in self._pivots:

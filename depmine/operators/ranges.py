@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -18,16 +19,24 @@ from depmine.operators.passes import CheckPass, is_large
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import Dependency
 
+# Every task can keep the extremes of a left side with up to so many groups.
+FEW_GROUPS = 20_000
+
 
 def range_passes(table: PreparedTable, wanted: Sequence[Dependency], gauges: Mapping[str, Gauge]) -> list[CheckPass]:
     """The passes that measure the candidates of a table without scopes between them.
 
     Only extremes make a range. So left sides within a large table's family need just two rows for each of its
-    combinations: one with the lowest value of every right column, and one with the highest.
+    combinations: one with the lowest value of every right column, and one with the highest. And sides of few groups
+    whose columns all have hot values are aggregated as they are read, without any shuffle of rows.
     """
     family = table.family if is_large(table) else []
     related = [each for each in wanted if family and set(each.lhs) <= set(family) and each.rhs not in family]
-    passes = [CheckPass(table, sorted(set(wanted) - set(related)))]
+    others = set(wanted) - set(related)
+    few = {each for each in others if _has_few_hot_groups(table, each.lhs)}
+    passes = [CheckPass(table, sorted(others - few))]
+    if few:
+        passes.append(CheckPass(table, sorted(few), direct=True))
     if related:
         targets, keys = sorted({rhs for _, rhs in related}), [table.left[name] for name in family]
         values = {table.right[name]: gauges[name].usable(F.col(table.right[name])) for name in targets}
@@ -63,6 +72,11 @@ def range_measures(check_pass: CheckPass, gauges: Sequence[Mapping[str, Gauge]])
     return parts.groupBy("candidate").agg(max_range.alias("max_range"), *[F.sum(name).alias(name) for name in counts])
 
 
+def _has_few_hot_groups(table: PreparedTable, lhs: Sequence[str]) -> bool:
+    skews = [table.skew.columns[table.left[name]] for name in lhs]
+    return all(each.hot_hashes for each in skews) and math.prod(each.n_values for each in skews) <= FEW_GROUPS
+
+
 def _facts(rhs: str, gauges: Sequence[Gauge]) -> Column:
     """The measures of one group."""
     value = gauges[0].usable(F.col(rhs))

@@ -132,3 +132,13 @@ def test_conflicts_between_partitions_are_found_without_a_full_pass(spark, enlar
     taken, frontier = enlarge(), Frontier(halves.columns, [Dependency.of("place", "id")])
     assert search(testers.tester_for(halves, halves.columns, Exact()), frontier, 1) == []
     assert taken and all(route.share < 0.1 for route in taken)
+
+
+def test_ranges_of_a_few_hot_groups_shuffle_no_rows(spark, enlarge, capsys):
+    df = spark.range(0, N_ROWS, 1, 2).selectExpr("id % 5 AS a", "nullif(id % 7, 0) AS b", "timestamp_seconds(id) AS at")
+    wanted = list(candidates(["a", "b"], 2, ["at"]))
+    expected = bag(measure_ranges(df, wanted))
+    enlarge()
+    measured = measure_ranges(df, wanted)
+    assert "REPARTITION" not in plan_of(measured, capsys)
+    assert bag(measured) == expected
