@@ -13,6 +13,7 @@ from depmine.checking.measures import measure_ranges
 from depmine.criteria import Exact
 from depmine.discovery import testers
 from depmine.discovery.custom import at_most_values
+from depmine.discovery.scoped import support
 from depmine.discovery.search import search
 from depmine.operators import buckets, partitions, passes, skew
 from depmine.operators.passes import CheckPass
@@ -142,3 +143,11 @@ def test_ranges_of_a_few_hot_groups_shuffle_no_rows(spark, enlarge, capsys):
     measured = measure_ranges(df, wanted)
     assert "REPARTITION" not in plan_of(measured, capsys)
     assert bag(measured) == expected
+
+
+def test_one_hot_scope_does_not_multiply_the_shuffle_of_the_others(readings, enlarge):
+    wanted = list(candidates(["x", "y", "z"], 1))
+    expected = bag(support(readings, "sensor", wanted))
+    enlarge()
+    assert bucketed_rows(CheckPass(PreparedTable(readings, ["x", "y", "z"], scope="sensor"), wanted)) < 1.5 * N_ROWS
+    assert bag(support(readings, "sensor", wanted)) == expected
