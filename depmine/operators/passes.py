@@ -227,7 +227,7 @@ class CheckPass:
     def _select(self, rows: DataFrame, pivot: Key) -> tuple[DataFrame, Column]:
         """The condition on the pivot values that this pass looks at, and the rows with any marker that it needs."""
         selected = in_hash_slice(pivot, self._fraction)
-        if self.table.news is not None and is_large(self.table):
+        if self.table.news is not None and not self._is_screen and is_large(self.table):
             is_new = "_".join([*pivot, "is_new"])
             values = Lookup(self.table.news.selectExpr(*pivot, f"true AS {is_new}").distinct(), list(pivot))
             if values.is_small():

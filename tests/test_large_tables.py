@@ -13,6 +13,7 @@ from depmine.checking.measures import measure_ranges
 from depmine.criteria import Exact
 from depmine.discovery import testers
 from depmine.discovery.custom import at_most_values
+from depmine.discovery.incremental import update_dependencies
 from depmine.discovery.scoped import support
 from depmine.discovery.search import search
 from depmine.operators import buckets, partitions, passes, skew
@@ -151,3 +152,11 @@ def test_one_hot_scope_does_not_multiply_the_shuffle_of_the_others(readings, enl
     enlarge()
     assert bucketed_rows(CheckPass(PreparedTable(readings, ["x", "y", "z"], scope="sensor"), wanted)) < 1.5 * N_ROWS
     assert bag(support(readings, "sensor", wanted)) == expected
+
+
+def test_a_batch_that_breaks_a_dependency_widely_needs_no_full_pass_or_lookup(spark, enlarge, monkeypatch):
+    existing, batch = (spark.range(N_ROWS).selectExpr("id", f"id + {shift} AS value") for shift in (0, 1))
+    taken = enlarge()
+    monkeypatch.setattr(passes, "Lookup", lambda *_: pytest.fail("the batch's values were stored"))
+    assert update_dependencies([Dependency.of("id", "value")], existing, batch) == []
+    assert taken and all(route.share < 0.1 for route in taken)
