@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from depmine.criteria import DEFAULT_SHARE, DEFAULT_TOLERANCE, KINDS, Delta, Exact, Soft
 from depmine.functions.columns import constant, pick
-from depmine.functions.gauges import gauge_for
+from depmine.functions.gauges import Gauge, gauge_for
 from depmine.functions.names import is_subset, name_set
+from depmine.kernels import checks
 from depmine.kernels.buckets import TAG
+from depmine.kernels.scales import Comparison
 from depmine.operators.grouping_sets import group_by_candidates, group_by_sets
-from depmine.operators.partitions import spread
+from depmine.operators.partitions import is_small
+from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.session import concurrently
@@ -87,7 +90,7 @@ def check_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     """The verdict on each rule (rule_id, status, n_groups, n_violating).
 
     The status is 'holds', 'fails' or, without counts, 'invalid'. In a batch, the exact and soft rules of a table share
-    one aggregation, and its delta rules another.
+    one pass, and its delta rules another.
     """
     validated = validate_rules(declared, tables)
     counts = examine_rules(validated, tables, count_violations, "n_groups bigint, n_violating bigint")
@@ -97,40 +100,54 @@ def check_rules(declared: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
 
 def count_violations(df: DataFrame, rules: Sequence[Rule]) -> list[tuple[Rule, tuple[int, int]]]:
     """The Examiner that counts the left-hand groups of each rule, and those that break it."""
-    verdicts = (_range_verdicts if rules[0].kind == Delta.kind else _share_verdicts)(df, rules)
-    totals = verdicts.groupBy("rule").agg(F.count("*"), F.count_if("violates"))
+    is_delta = rules[0].kind == Delta.kind
+    gauges = [gauge_for(df.schema[rule.dependency.rhs], rule.threshold) for rule in rules if is_delta]
+    stated = [rule.dependency for rule in rules]
+    table = PreparedTable(df, columns_of(stated), gauges={gauge.name: gauge for gauge in gauges})
+    numbers: dict[Dependency, list[int]] = {}
+    for number, dependency in enumerate(stated):
+        numbers.setdefault(table.plain(dependency), []).append(number)
+
+    check_pass = CheckPass(table, stated, direct=is_small(df))
+    by_candidate = [numbers[table.plain(candidate)] for candidate in check_pass.candidates]
+    if is_delta:
+        limits = [{n: Comparison(True, gauges[n].limit, gauges[n].strict) for n in own} for own in by_candidate]
+        kernel, verdicts = partial(checks.wide_groups, limits=limits), partial(_range_verdicts, gauges=gauges)
+    else:
+        needs = [{n: rules[n].threshold for n in own} for own in by_candidate]
+        kernel, verdicts = partial(checks.weak_groups, needs=needs), partial(_share_verdicts, rules=rules)
+
+    def aggregation(rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:
+        groups = verdicts(rows, {candidate: numbers[candidate] for candidate in candidates})
+        return groups.selectExpr("0 AS candidate", "rule", "1L AS n_groups", "if(violates, 1L, 0L) AS n_violating")
+
+    parts = check_pass.run(kernel, aggregation, "rule int, n_groups bigint, n_violating bigint", nested=False)
+    totals = parts.groupBy("rule").agg(F.sum("n_groups"), F.sum("n_violating"))
     counts = {number: (n_groups, n_violating) for number, n_groups, n_violating in totals.collect()}
     return [(rule, counts.get(number, (0, 0))) for number, rule in enumerate(rules)]
 
 
-def _share_verdicts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each group of each rule, whether its commonest right value falls short (rule, violates)."""
-    numbers: dict[Dependency, list[int]] = {}
-    for number, rule in enumerate(rules):
-        numbers.setdefault(rule.dependency, []).append(number)
-    table = PreparedTable(df, columns_of(numbers))
-    groups = group_by_candidates(spread(table.rows), list(map(table.plain, numbers)), {"n": F.sum(TAG)})
+def _share_verdicts(rows: DataFrame, numbers: Mapping[Dependency, Sequence[int]], rules: Sequence[Rule]) -> DataFrame:
+    """For each group of the numbered rules, whether its commonest right value falls short (rule, violates)."""
+    groups = group_by_candidates(rows, list(numbers), {"n": F.sum(TAG)})
     shares = groups.agg(F.expr("max(n) / sum(n) AS share"))
     by_rule = shares.withColumn("rule", F.explode(pick(numbers.values(), "array<int>", "candidate")))
     needed = pick([min(max(rule.threshold, 0), 2) for rule in rules], "double", "rule")
     return by_rule.select("rule", (F.col("share") < needed).alias("violates"))
 
 
-def _range_verdicts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each group of each rule, whether its right values lie too far apart (rule, violates)."""
-    gauges = [gauge_for(df.schema[rule.dependency.rhs], rule.threshold) for rule in rules]
-    by_column = {gauge.name: gauge for gauge in gauges}
-    table = PreparedTable(df, columns_of(rule.dependency for rule in rules), gauges=by_column)
-    plain = [table.plain(rule.dependency) for rule in rules]
-    sides, extremes = sorted({lhs for lhs, _ in plain}), []
-    for name, gauge in by_column.items():
-        rhs = table.right[name]
+def _range_verdicts(rows: DataFrame, numbers: Mapping[Dependency, Sequence[int]], gauges: Sequence[Gauge]) -> DataFrame:
+    """For each group of the numbered rules, whether its right values lie too far apart (rule, violates)."""
+    plain = {number: dependency for dependency, own in numbers.items() for number in own}
+    sides, extremes = sorted({lhs for lhs, _ in numbers}), []
+    for rhs, gauge in {rhs: gauges[number] for number, (_, rhs) in plain.items()}.items():
         value = gauge.usable(F.col(rhs))
         extremes += [F.min(value).alias(f"low_{rhs}"), F.max(value).alias(f"high_{rhs}")]
-    groups = group_by_sets(spread(table.rows), sides).agg(*extremes)
+    groups = group_by_sets(rows, sides).agg(*extremes)
 
-    numbers = [[number for number, (lhs, _) in enumerate(plain) if lhs == side] for side in sides]
+    by_side = [[number for number, (lhs, _) in plain.items() if lhs == side] for side in sides]
     violates = F.when(F.lit(False), False)
-    for number, (gauge, (_, rhs)) in enumerate(zip(gauges, plain)):
-        violates = violates.when(F.col("rule") == number, gauge.violates(F.col(f"low_{rhs}"), F.col(f"high_{rhs}")))
-    return groups.withColumn("rule", F.explode(pick(numbers, "array<int>", "side"))).withColumn("violates", violates)
+    for number, (_, rhs) in plain.items():
+        too_wide = gauges[number].violates(F.col(f"low_{rhs}"), F.col(f"high_{rhs}"))
+        violates = violates.when(F.col("rule") == number, too_wide)
+    return groups.withColumn("rule", F.explode(pick(by_side, "array<int>", "side"))).withColumn("violates", violates)

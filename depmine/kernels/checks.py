@@ -66,10 +66,7 @@ def ranges(bucket: Bucket, checks: Checks, limits: Mapping[str, Sequence[Compari
     for side, groups in bucket.shared_groups(checks):
         for check in checks[side]:
             scale = scale_of(check.rhs)
-            low, high = scale.extremes(groups)
-            ignored = scale.ranks == IGNORED
-            n_empty = ignored.sum() - ignored[groups.rows].sum() + np.count_nonzero(high == IGNORED)
-            n_ranges, low, high = bucket.n_groups(groups) - n_empty, low[low < high], high[low < high]
+            n_ranges, low, high = _spans(bucket, groups, scale)
             over = [scale.too_far(low, high, x).sum() if x.admits_equals() else n_ranges for x in limits[check.rhs]]
             yield {
                 "candidate": check.number,
@@ -80,6 +77,34 @@ def ranges(bucket: Bucket, checks: Checks, limits: Mapping[str, Sequence[Compari
             }
 
 
+def weak_groups(bucket: Bucket, checks: Checks, needs: Sequence[Mapping[int, float]]) -> Iterator[dict]:
+    """The groups of each rule, and those below its share. `needs` has the numbered rules of each candidate."""
+    for side, groups in bucket.shared_groups(checks):
+        n_groups = bucket.n_groups(groups)
+        for check in checks[side]:
+            values, counts = _value_counts(bucket, groups.only(bucket.is_mixed(groups, check.rhs)), check.rhs)
+            reached = values.reduce(np.maximum, counts) / values.reduce(np.add, counts)
+            for rule, share in needs[check.number].items():
+                n_weak = n_groups if share > 1 else np.count_nonzero(reached < share)
+                yield {"candidate": check.number, "rule": rule, "n_groups": n_groups, "n_violating": n_weak}
+
+
+def wide_groups(bucket: Bucket, checks: Checks, limits: Sequence[Mapping[int, Comparison]]) -> Iterator[dict]:
+    """The groups of each rule, and those beyond its limit. `limits` has the numbered rules of each candidate."""
+    orders = {check.rhs: limit for own in checks.values() for check in own for limit in limits[check.number].values()}
+    scale_of = _scales(bucket, orders)
+    for side, groups in bucket.shared_groups(checks):
+        n_groups = bucket.n_groups(groups)
+        for check in checks[side]:
+            scale = scale_of(check.rhs)
+            n_ranges, low, high = _spans(bucket, groups, scale)
+            for rule, bound in limits[check.number].items():
+                n_wide = n_ranges
+                if bound.admits_equals():
+                    n_wide = scale.too_far(low, high, bound).sum() if bound.limit.is_finite() else 0
+                yield {"candidate": check.number, "rule": rule, "n_groups": n_groups, "n_violating": n_wide}
+
+
 def failures(bucket: Bucket, checks: Checks, comparisons: Mapping[str, Comparison], lone_nulls: bool) -> Iterator[dict]:
     """The scopes in which each candidate has a conflict."""
     bucket = Bucket(bucket.table, lone_nulls)
@@ -122,6 +147,14 @@ def tabulate(records: Iterable[dict], bucket: Bucket, schema: pa.Schema) -> pa.T
     return pa.table(columns).cast(schema)
 
 
+def _spans(bucket: Bucket, groups: Groups, scale: Scale) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of groups with a usable value, and the extreme ranks of those with several."""
+    low, high = scale.extremes(groups)
+    ignored = scale.ranks == IGNORED
+    n_empty = ignored.sum() - ignored[groups.rows].sum() + np.count_nonzero(high == IGNORED)
+    return bucket.n_groups(groups) - n_empty, low[low < high], high[low < high]
+
+
 def _value_counts(bucket: Bucket, groups: Groups, rhs: str) -> tuple[Groups, np.ndarray]:
     """The same groups with one row per right value, and the number of table rows that each of those stands for."""
     values = groups.split(bucket.codes(rhs))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from depmine import Dependency, candidates, measure
 from depmine.checking import refinement
 from depmine.checking.measures import measure_ranges
+from depmine.checking.rules import Rule, count_violations
 from depmine.criteria import Exact
 from depmine.discovery import testers
 from depmine.discovery.custom import at_most_values
@@ -160,3 +162,15 @@ def test_a_batch_that_breaks_a_dependency_widely_needs_no_full_pass_or_lookup(sp
     monkeypatch.setattr(passes, "Lookup", lambda *_: pytest.fail("the batch's values were stored"))
     assert update_dependencies([Dependency.of("id", "value")], existing, batch) == []
     assert taken and all(route.share < 0.1 for route in taken)
+
+
+@pytest.mark.parametrize("kind", ["soft", "delta"])
+def test_rules_on_one_column_share_one_shuffle(readings, enlarge, kind):
+    stated = [Dependency.of("sensor", "x"), Dependency.of(["sensor", "x"], "y"), Dependency.of("sensor", "sensor")]
+    limits = (-math.inf, -1.0, 0.0, 0.5, 1.0, 2900.0, math.inf)
+    rules = [Rule("readings", kind, dependency, limit) for dependency in stated for limit in limits]
+    readings = readings.withColumn("y", F.expr("if(y < 500, NULL, y / 1000)"))
+    expected = count_violations(readings, rules)
+    taken = enlarge()
+    assert count_violations(readings, rules) == expected
+    assert len([route for route in taken if route.share == 1]) == 1
