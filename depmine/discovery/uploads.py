@@ -42,7 +42,7 @@ def discover_in_uploads(
 
     Fields compare as text. With `infer_types`, those of a column that holds only numbers compare by value.
     """
-    files = upload_cells(uploads)
+    files = _files(uploads)
     if infer_types:
         files = _with_targets(files, "number").withColumn("cells", _cells_by_kind(plain_number, lambda cell: cell))
     # The number columns are stored too. Catalyst would inline them if used only once, and find them anew for each cell.
@@ -68,13 +68,24 @@ def discover_deltas_in_uploads(
 
     def search(kind: str) -> DataFrame:
         values = _cells_by_kind(lambda cell: cell.try_cast(MEASURED_KINDS[kind][1]), lambda _: None)
-        files = materialise(_with_targets(upload_cells(uploads), kind).withColumn("values", values))
-        return _search(files, partial(verdicts, test=comparisons[kind]), max_lhs).withColumn("kind", F.lit(kind))
+        # No cell is empty or has a comma. As one text they take a fraction of the room of their array and its values.
+        files = _with_targets(_files(uploads), kind).withColumn("cells", F.array_join("cells", ",", ""))
+        cells = F.transform(F.split("cells", ","), lambda cell: F.when(cell != "", cell))
+
+        def unfold(work: DataFrame) -> DataFrame:
+            return work.withColumn("cells", cells).withColumn("values", values)
+
+        measurable, test = materialise(files).where("size(targets) > 0"), partial(verdicts, test=comparisons[kind])
+        return _search(measurable, test, max_lhs, unfold).withColumn("kind", F.lit(kind))
 
     searches = concurrently(uploads.sparkSession, [partial(search, kind) for kind in MEASURED_KINDS])
     return _with_names(reduce(DataFrame.union, searches), upload_headers(uploads))
 
 
+def _files(uploads: DataFrame) -> DataFrame:
+    return upload_cells(uploads).withColumn("n_cells", F.size("cells"))
+
+
 def _with_targets(files: DataFrame, kind: str) -> DataFrame:
     return files.withColumn("targets", columns_of_type(F.col("cells"), F.col("width"), MEASURED_KINDS[kind][0]))
 
@@ -86,13 +97,16 @@ def _cells_by_kind(in_targets: Callable[[Column], Column], elsewhere: Callable[[
     return F.transform("cells", converted)
 
 
-def _search(files: DataFrame, test: Callable, max_lhs: int) -> DataFrame:
+def _search(
+    files: DataFrame, test: Callable, max_lhs: int, unfold: Callable[[DataFrame], DataFrame] = lambda work: work
+) -> DataFrame:
     """The minimal dependencies between the positions of each file, whose right sides are its `targets`.
 
-    A candidate is open if every left side that lacks one of its columns was open and has failed.
+    A candidate is open if every left side that lacks one of its columns was open and has failed. After their last
+    shuffle, `unfold` brings the files into the form that the test needs.
     """
     n_tasks = shuffle_width(files.sparkSession)
-    shapes = files.selectExpr("upload_id", "width", "size(cells) AS n_cells", "explode(targets) AS rhs")
+    shapes = files.selectExpr("upload_id", "width", "n_cells", "explode(targets) AS rhs")
     failed, found = shapes.where("n_cells > 0").withColumn("lhs", F.array().cast("array<int>")), []
     for size in range(1, checked_size(max_lhs, ()) + 1):
         further = F.explode(F.expr("array_except(sequence(0, width - 1), array_append(lhs, rhs))"))
@@ -105,7 +119,7 @@ def _search(files: DataFrame, test: Callable, max_lhs: int) -> DataFrame:
         work = chunks.agg(F.collect_list(F.struct("lhs", "rhs")).alias("candidates")).join(files, "upload_id")
 
         dealt = work.repartition(n_tasks, "upload_id", "chunk")
-        tested = materialise(dealt.mapInArrow(test, TESTED))
+        tested = materialise(unfold(dealt).mapInArrow(test, TESTED))
         found.append(tested.where("holds").select("upload_id", "lhs", "rhs"))
         failed = tested.where("NOT holds").drop("holds")
     return reduce(DataFrame.union, found)

@@ -13,7 +13,7 @@ from depmine.checking import refinement
 from depmine.checking.measures import measure_ranges
 from depmine.checking.rules import Rule, count_violations
 from depmine.criteria import Exact
-from depmine.discovery import testers
+from depmine.discovery import testers, uploads
 from depmine.discovery.custom import at_most_values
 from depmine.discovery.incremental import update_dependencies
 from depmine.discovery.scoped import support
@@ -22,6 +22,8 @@ from depmine.operators import buckets, partitions, passes, skew
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.frontier import Frontier
+from depmine.sources.tables import small_table
+from depmine.sources.workspace import materialise
 from tests.support import bag
 
 N_ROWS = 20_000
@@ -174,3 +176,13 @@ def test_rules_on_one_column_share_one_shuffle(readings, enlarge, kind):
     taken = enlarge()
     assert count_violations(readings, rules) == expected
     assert len([route for route in taken if route.share == 1]) == 1
+
+
+def test_uploads_are_stored_as_text_and_typed_where_they_are_tested(spark, monkeypatch):
+    stored = set()
+    monkeypatch.setattr(uploads, "materialise", lambda df: stored.update(df.dtypes) or materialise(df))
+    # Files made up for the test, with empty fields at both ends.
+    bodies = [(1, "a,b\n,1\n,1.1\nx,5\nx,"), (2, "a,b\n"), (3, "a,b\nx,1\nx,2")]
+    found = uploads.discover_deltas_in_uploads(small_table(spark, bodies, "upload_id bigint, body string"), max_lhs=1)
+    assert bag(found.select("upload_id", "lhs", "rhs", "kind")) == {(1, ("a",), "b", "number"): 1}
+    assert {column for column in stored if column[0] in ("cells", "values")} == {("cells", "string")}
