@@ -16,7 +16,7 @@ from depmine.criteria import Exact
 from depmine.discovery import testers, uploads
 from depmine.discovery.custom import at_most_values
 from depmine.discovery.incremental import update_dependencies
-from depmine.discovery.scoped import support
+from depmine.discovery.scoped import support, verdicts_by
 from depmine.discovery.search import search
 from depmine.operators import buckets, partitions, passes, skew
 from depmine.operators.passes import CheckPass
@@ -186,3 +186,14 @@ def test_uploads_are_stored_as_text_and_typed_where_they_are_tested(spark, monke
     found = uploads.discover_deltas_in_uploads(small_table(spark, bodies, "upload_id bigint, body string"), max_lhs=1)
     assert bag(found.select("upload_id", "lhs", "rhs", "kind")) == {(1, ("a",), "b", "number"): 1}
     assert {column for column in stored if column[0] in ("cells", "values")} == {("cells", "string")}
+
+
+def test_periods_that_are_all_hot_get_a_streamed_shuffle_per_pivot(readings, enlarge, monkeypatch, capsys):
+    periods, wanted = readings.withColumn("period", F.expr("x % 3")), list(candidates(["x", "y", "z"], 1))
+    expected = bag(verdicts_by(periods, "period", wanted))
+    enlarge()
+    monkeypatch.setattr(testers, "DIRECT_WORK", math.inf)
+    assert bag(verdicts_by(periods, "period", wanted)) == expected
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 400)
+    plan = plan_of(verdicts_by(periods, "period", wanted), capsys)
+    assert re.findall(r"Exchange shufflepartitionidpassthrough.*, (\d+)\), REPARTITION", plan) == ["200"] * 3
