@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depmine.criteria import Criterion, Delta, Exact, Soft
 from depmine.functions.columns import aliased, named, pick, present, quoted
 from depmine.operators.joins import attach
+from depmine.operators.partitions import is_small
+from depmine.operators.routes import GROUPS_PER_TASK
+from depmine.operators.skew import estimate_key_skews
 from depmine.plans.candidates import Dependency
-from depmine.session import concurrently
+from depmine.session import concurrently, core_count
+
+# A left side is fine if its groups have fewer rows than this on average.
+FINE_ROWS = 4
 
 
 class Clue(NamedTuple):
@@ -36,11 +43,24 @@ def broken_clues(df: DataFrame, row_id: str, clues: Sequence[Clue]) -> DataFrame
     by_side: dict[tuple[str, ...], dict[int, Clue]] = {}
     for number, clue in enumerate(clues):
         by_side.setdefault(clue.dependency.lhs, {})[number] = clue
-    steps = [partial(_broken_on_side, df, row_id, lhs, own) for lhs, own in by_side.items()]
+    tasks = _tasks_of_fine_sides(df, list(by_side))
+    steps = [partial(_broken_on_side, df, row_id, lhs, own, tasks.get(lhs)) for lhs, own in by_side.items()]
     return reduce(DataFrame.union, concurrently(df.sparkSession, steps))
 
 
-def _broken_on_side(df: DataFrame, row_id: str, lhs: Sequence[str], clues: Mapping[int, Clue]) -> DataFrame:
+def _tasks_of_fine_sides(df: DataFrame, sides: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+    """The left sides of a large table that have small groups and no hot one, with the tasks that their rows need."""
+    if is_small(df):
+        return {}
+    sides, n_rows = [side for side in sides if side], df.count()
+    skews = estimate_key_skews(df, sides)
+    n_tasks = max(core_count(df.sparkSession), math.ceil(n_rows / GROUPS_PER_TASK))
+    return {side: n_tasks for side, each in skews.items() if not each.hot_hashes and each.n_values * FINE_ROWS > n_rows}
+
+
+def _broken_on_side(
+    df: DataFrame, row_id: str, lhs: Sequence[str], clues: Mapping[int, Clue], n_tasks: int | None
+) -> DataFrame:
     keys = {f"left_{place}": named(name) for place, name in enumerate(lhs)}
     bands = F.array(*[_band(df, clue) for clue in clues.values()]).alias("bands")
     rows = df.where(present(lhs)).select(named(row_id).alias("row"), *aliased(keys), bands)
@@ -53,7 +73,12 @@ def _broken_on_side(df: DataFrame, row_id: str, lhs: Sequence[str], clues: Mappi
     def differ(one: str, other: str) -> Column:
         return F.when(is_delta, F.expr(f"abs(double({one}) - {other}) > 1")).otherwise(F.expr(f"{one} != {other}"))
 
-    votes = rows.select(*keys, F.posexplode("bands").alias("place", "band")).where("band IS NOT NULL")
+    voters = rows.drop("row")
+    if n_tasks:
+        # Votes of small groups hardly combine before a shuffle. So their rows move once, and lone ones cast no vote.
+        size = F.count("*").over(Window.partitionBy(*keys))
+        voters = voters.repartition(n_tasks, *keys).withColumn("size", size).where("size > 1")
+    votes = voters.select(*keys, F.posexplode("bands").alias("place", "band")).where("band IS NOT NULL")
     tallies = votes.groupBy(*keys, "place", "band").count().groupBy(*keys, "place")
     groups = tallies.agg(
         F.expr("min(struct(-count, band)).band AS top_band"),

@@ -18,7 +18,9 @@ from depmine.discovery.custom import at_most_values
 from depmine.discovery.incremental import update_dependencies
 from depmine.discovery.scoped import support, verdicts_by
 from depmine.discovery.search import search
+from depmine.learning import clues
 from depmine.operators import buckets, partitions, passes, skew
+from depmine.operators.joins import attach
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.frontier import Frontier
@@ -197,3 +199,18 @@ def test_periods_that_are_all_hot_get_a_streamed_shuffle_per_pivot(readings, enl
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 400)
     plan = plan_of(verdicts_by(periods, "period", wanted), capsys)
     assert re.findall(r"Exchange shufflepartitionidpassthrough.*, (\d+)\), REPARTITION", plan) == ["200"] * 3
+
+
+def test_the_vote_of_small_groups_takes_one_shuffle(readings, enlarge, monkeypatch, capsys):
+    rows, plans = readings.withColumn("id", F.xxhash64("x", "y", "z")), []
+    witnesses = [clues.Clue(Dependency.of(["sensor", "x"], rhs), Exact()) for rhs in "yz"]
+    expected = bag(clues.broken_clues(rows, "id", witnesses))
+
+    def planned(rows, disputes, keys):
+        plans.append(plan_of(disputes, capsys))
+        return attach(rows, disputes, keys)
+
+    enlarge()
+    monkeypatch.setattr(clues, "attach", planned)
+    assert expected and bag(clues.broken_clues(rows, "id", witnesses)) == expected
+    assert [plan.count("Exchange") for plan in plans] == [1]
