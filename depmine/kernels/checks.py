@@ -135,6 +135,26 @@ def breaks(bucket: Bucket, checks: Checks) -> Iterator[dict]:
         yield {"candidate": check.number, "time": times[values != first_values[groups.ids]].min()}
 
 
+def top_hits(rows: pa.Table, targets: Sequence[Mapping[int, int]]) -> pa.Table:
+    """From the rows (side, hits, group, values) of whole groups to their (candidate, top_hits, hits).
+
+    top_hits weighs each group's hits by the share of its commonest value. `targets` has the candidates of each side,
+    with the position of their right value.
+    """
+    sides, hits, keys = (rows[name].to_numpy() for name in ("side", "hits", "group"))
+    cells, found = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1), []
+    for side in np.unique(sides):
+        members = np.flatnonzero(sides == side)
+        distinct, ids = np.unique(keys[members], return_inverse=True)
+        weights, sizes = Groups(members, ids, len(distinct)).one_of(hits[members]), np.bincount(ids)
+        for number, position in targets[side].items():
+            pairs, counts = np.unique(ids << 32 | cells[members, position].view(np.uint32), return_counts=True)
+            tops = np.zeros(len(distinct), np.int64)
+            np.maximum.at(tops, pairs >> 32, counts)
+            found.append({"candidate": number, "top_hits": (weights * tops / sizes).sum(), "hits": weights.sum()})
+    return pa.Table.from_pylist(found, pa.schema({"candidate": "int32", "top_hits": "double", "hits": "int64"}))
+
+
 def tabulate(records: Iterable[dict], bucket: Bucket, schema: pa.Schema) -> pa.Table:
     """The records as a table. They name a scope by the position of one of its rows."""
     names = schema.names

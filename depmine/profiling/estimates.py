@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from depmine.functions.columns import named, pick, quoted
 from depmine.functions.numbers import finite
+from depmine.kernels.checks import top_hits
+from depmine.operators.buckets import bucket_count, by_bucket
 from depmine.operators.grouping_sets import label_candidates
 from depmine.operators.partitions import spread
 from depmine.plans.candidates import Dependency, columns_of
+from depmine.session import core_count
 from depmine.sources.tables import small_table
 from depmine.sources.workspace import materialise
 
@@ -104,12 +107,15 @@ def estimate_row_shares(df: DataFrame, candidates: Sequence[Dependency], seed: i
     members = codes.withColumn("lot", F.rand(seed + 1)).select("*", in_groups).join(F.broadcast(sizes), "group")
     thinned = members.where(F.col("lot") * F.col("count") < ROWS_PER_PROBE)
 
-    numbers = [[number for number, candidate in enumerate(candidates) if candidate.lhs == side] for side in sides]
-    cells = thinned.withColumn("candidate", F.explode(pick(numbers, "array<int>", "side")))
-    value = F.get("codes", pick([names.index(candidate.rhs) for candidate in candidates], "int", "candidate"))
-    values = cells.groupBy("candidate", "group", "hits", value).agg(F.count("*").alias("n"))
-    groups = values.groupBy("candidate", "group", "hits").agg(F.expr("hits * max(n) / sum(n) AS top_hits"))
-    shares = groups.groupBy("candidate").agg(F.expr("sum(top_hits) / sum(hits) AS row_share"))
+    # A row moves once for all candidates of a side. 32 bits are enough to tell apart the values of so small a group.
+    values = [F.expr(f"int(shiftright(codes[{position}], 32))") for position in range(len(names))]
+    rows = thinned.select("side", "hits", "group", F.array(*values).alias("values"))
+    targets = [{n: names.index(rhs) for n, (lhs, rhs) in enumerate(candidates) if lhs == side} for side in sides]
+    [[n_rows]] = sizes.agg(F.sum(F.least("count", F.lit(ROWS_PER_PROBE)))).collect()
+    n_buckets = bucket_count((n_rows or 0) * (64 + 4 * len(names)), core_count(df.sparkSession))
+    grouped = by_bucket(rows, F.pmod("group", F.lit(n_buckets)).cast("int"), n_buckets)
+    parts = grouped.applyInArrow(lambda held: top_hits(held, targets), "candidate int, top_hits double, hits bigint")
+    shares = parts.groupBy("candidate").agg(F.expr("sum(top_hits) / sum(hits) AS row_share"))
     return label_candidates(candidates, shares).fillna(1.0)
 
 

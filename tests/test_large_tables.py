@@ -24,6 +24,7 @@ from depmine.operators.joins import attach
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.frontier import Frontier
+from depmine.profiling.estimates import estimate_row_shares
 from depmine.sources.tables import small_table
 from depmine.sources.workspace import materialise
 from tests.support import bag
@@ -214,3 +215,11 @@ def test_the_vote_of_small_groups_takes_one_shuffle(readings, enlarge, monkeypat
     monkeypatch.setattr(clues, "attach", planned)
     assert expected and bag(clues.broken_clues(rows, "id", witnesses)) == expected
     assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_probed_rows_are_shuffled_per_side_and_not_per_candidate(readings, capsys):
+    few, wanted = readings.where("z < 1000"), list(candidates(["sensor", "zone", "x"], 2))
+    estimated = estimate_row_shares(few, wanted)
+    assert not re.search(r"hashpartitioning\(candidate#\d+, group", plan_of(estimated, capsys))
+    ours, exact = ({(*x.lhs, x.rhs): x.row_share for x in df.collect()} for df in (estimated, measure(few, wanted)))
+    assert ours == pytest.approx(exact) and ours["sensor", "zone"] == 1
