@@ -1,11 +1,15 @@
 """Examining many tables side by side: the rows of each month, file or upload count as a table of their own.
 
 The number of scopes may grow with the data, so verdicts stay in DataFrames from start to end.
+
+One shuffle on the scope serves every candidate, as long as a scope fits into a bucket. Hot scopes need a shuffle per
+pivot, so they are examined apart, without their constant columns, and only for the candidates that screens leave open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from depmine.discovery.search import checked_size, dependency_list, dependency_t
 from depmine.discovery.testers import Tester, screen_fraction, tester_for
 from depmine.functions.columns import constant, named, pick
 from depmine.operators.passes import CheckPass
+from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates, columns_of
 from depmine.plans.frontier import Frontier
 from depmine.session import concurrently
@@ -80,16 +85,20 @@ def drift(df: DataFrame, period: str, wanted: Sequence[Dependency]) -> DataFrame
 
 def _holding(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion: Criterion) -> DataFrame:
     """One row per scope with rows, with the numbers of the wanted candidates that hold in it (scope, held)."""
-    # The scope column is constant in a scope: it is always determined, and adds nothing to a left side.
-    trivial = [number for number, candidate in enumerate(wanted) if candidate.rhs == scope]
-    stands_for: dict[Dependency, list[int]] = {}
-    for number, candidate in enumerate(wanted):
-        if candidate.rhs != scope:
-            stands_for.setdefault(candidate.without_left(scope), []).append(number)
-
-    tester = tester_for(df, columns_of(stands_for), criterion, scope)
-    check_pass = CheckPass(tester.table, _survivors(tester, list(stands_for), criterion))
-    marks = tester.failures(check_pass).union(tester.table.rows.selectExpr("int(NULL)", "scope").distinct())
+    _, tested = _reduced(wanted, {scope})
+    tester = tester_for(df, columns_of(tested), criterion, scope)
+    parts = [_holding_in(table, tester, scope, wanted, criterion) for table in tester.table.split_hot_scopes()]
+    return reduce(DataFrame.union, parts)
+
+
+def _holding_in(
+    table: PreparedTable, tester: Tester, scope: str, wanted: Sequence[Dependency], criterion: Criterion
+) -> DataFrame:
+    """The same for a table with some of the tester's scopes."""
+    constants = table.constant_columns() if table.skew.columns["scope"].hot_share else set()
+    trivial, stands_for = _reduced(wanted, {scope, *constants})
+    check_pass = CheckPass(table, _survivors(table, tester, list(stands_for), criterion))
+    marks = tester.failures(check_pass).union(table.rows.selectExpr("int(NULL)", "scope").distinct())
     scopes = marks.groupBy("scope").agg(F.collect_set("candidate").alias("failed"))
 
     meanings = [*[stands_for[candidate] for candidate in check_pass.candidates], trivial]
@@ -98,9 +107,25 @@ def _holding(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion:
     return scopes.select("scope", held.alias("held"))
 
 
-def _survivors(tester: Tester, tested: Sequence[Dependency], criterion: Criterion) -> Sequence[Dependency]:
+def _reduced(wanted: Sequence[Dependency], constants: set[str]) -> tuple[list[int], dict[Dependency, list[int]]]:
+    """The numbers of the trivial candidates, and the candidates to test with the numbers that each stands for.
+
+    A column that is constant in a scope is always determined, and adds nothing to a left side.
+    """
+    trivial, stands_for = [], {}
+    for number, (lhs, rhs) in enumerate(wanted):
+        if rhs in constants:
+            trivial.append(number)
+        else:
+            stands_for.setdefault(Dependency.of(set(lhs) - constants, rhs), []).append(number)
+    return trivial, stands_for
+
+
+def _survivors(
+    table: PreparedTable, tester: Tester, tested: Sequence[Dependency], criterion: Criterion
+) -> Sequence[Dependency]:
     """The candidates that a screen of some groups, if it is worth a pass, does not refute in every scope."""
-    table, fraction = tester.table, screen_fraction(tester.table, len(tested))
+    fraction = screen_fraction(table, len(tested))
     needs_all_groups = isinstance(criterion, Soft) and criterion.weighted
     if fraction == 1 or needs_all_groups or table.skew.columns["scope"].n_sampled_values > MOST_SCREENED_SCOPES:
         return tested

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from copy import copy
 from functools import cached_property
-from itertools import combinations
+from itertools import combinations, compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from depmine.functions.columns import NESTED_TYPES, aliased, named, quoted
 from depmine.functions.gauges import Gauge
 from depmine.kernels.buckets import SCOPE, TAG
-from depmine.operators.routes import combined
+from depmine.operators.routes import combined, is_hot
 from depmine.operators.skew import ColumnSkew, TableSkew, estimate_key_skews, estimate_skew
 from depmine.plans.candidates import Dependency
 from depmine.plans.pivots import Key
@@ -113,6 +113,36 @@ class PreparedTable:
         table.skew = estimate_skew(table.rows, table.rows.drop(TAG).columns)
         return table
 
+    def part(self, rows: DataFrame) -> PreparedTable:
+        """A table of some of the prepared rows, with estimates of its own."""
+        table = copy(self)
+        table.rows, table._pair_skews = rows, {}
+        for estimate in ("skew", "family", "condensed"):
+            vars(table).pop(estimate, None)
+        return table
+
+    def split_hot_scopes(self) -> list[PreparedTable]:
+        """The scopes that fit into a bucket and the hot ones as two tables, or this table if it has only one kind."""
+        n_rows, n_bytes, columns = self.skew
+        scopes = columns[SCOPE]
+        if not 0 < scopes.hot_share < 1:
+            return [self]
+        in_hot_scope, rest = is_hot((SCOPE,), scopes), 1 - scopes.hot_share
+        ordinary = self.part(self.rows.where(~in_hot_scope))
+        even = ColumnSkew(n_sampled_values=scopes.n_sampled_values, n_values=scopes.n_values)
+        ordinary.skew = TableSkew(round(n_rows * rest), round(n_bytes * rest), columns | {SCOPE: even})
+        return [ordinary, self.part(self.rows.where(in_hot_scope))]
+
+    def constant_columns(self) -> set[str]:
+        """The columns with one value and no null within each scope. Those that the sample allows are read in full."""
+        counts = {plain: skew.n_sampled_values for plain, skew in self.skew.columns.items()}
+        possible = {name: plain for name, plain in self.left.items() if counts[plain] <= counts[SCOPE]}
+        if not possible:
+            return set()
+        tests = [f"min({name}) <=> max({name}) AND count({name}) = count(*) AS {name}" for name in possible.values()]
+        scopes = self.rows.groupBy(SCOPE).agg(*map(F.expr, tests))
+        return set(compress(possible, scopes.agg(*map(F.bool_and, possible.values())).first()))
+
     def plain(self, candidate: Dependency) -> Dependency:
         """The candidate in terms of the columns of `rows`."""
         return Dependency.of([self.left[name] for name in candidate.lhs], self.right[candidate.rhs])

@@ -161,6 +161,17 @@ def test_one_hot_scope_does_not_multiply_the_shuffle_of_the_others(readings, enl
     assert bag(support(readings, "sensor", wanted)) == expected
 
 
+def test_a_hot_scope_among_many_gets_no_full_pass_for_constants_or_refuted_candidates(readings, enlarge):
+    columns = ["site", "x", "y", "z"]
+    wanted = list(candidates(columns, 1))
+    expected = bag(support(readings, "sensor", wanted))
+    taken = enlarge()
+    assert bag(support(readings, "sensor", wanted)) == expected
+    hot_rows = PreparedTable(readings, columns, scope="sensor").rows.where("scope = 0")
+    copies = [hot_rows.where(route.selected).count() for route in taken if route.pivot != ("scope",)]
+    assert sum(copies) < hot_rows.count()
+
+
 def test_a_batch_that_breaks_a_dependency_widely_needs_no_full_pass_or_lookup(spark, enlarge, monkeypatch):
     existing, batch = (spark.range(N_ROWS).selectExpr("id", f"id + {shift} AS value") for shift in (0, 1))
     taken = enlarge()
