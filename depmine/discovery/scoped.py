@@ -1,6 +1,6 @@
 """Examining many tables side by side: the rows of each month, file or upload count as a table of their own.
 
-The number of scopes may grow with the data, so verdicts stay in DataFrames from start to end.
+The number of scopes may grow with the data, so verdicts stay in DataFrames, but for those of screens of a few scopes.
 
 One shuffle on the scope serves every candidate, as long as a scope fits into a bucket. Hot scopes need a shuffle per
 pivot, so they are examined apart, without their constant columns, and only for the candidates that screens leave open.
@@ -14,20 +14,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depmine.criteria import Criterion, Delta, Exact, Soft
+from depmine.criteria import Criterion, Delta, Exact
+from depmine.discovery.screening import Screening
 from depmine.discovery.search import checked_size, dependency_list, dependency_table, examined_columns, search
-from depmine.discovery.testers import Tester, screen_fraction, tester_for
+from depmine.discovery.testers import Tester, tester_for
 from depmine.functions.columns import constant, named, pick
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import DEFAULT_MAX_LHS, Dependency, candidates, columns_of
 from depmine.plans.frontier import Frontier
-from depmine.session import concurrently
 from depmine.sources.workspace import materialise
 
-# With more scopes, a screen of some groups rarely refutes a candidate in every one of them.
-MOST_SCREENED_SCOPES = 100
-
 
 def discover_by(
     df: DataFrame,
@@ -53,9 +50,19 @@ def discover_by(
     return _described(held, scope, wanted)
 
 
-def verdicts_by(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion: Criterion = Exact()) -> DataFrame:
-    """Whether each candidate holds on the rows of each value of the scope column (<scope>, lhs, rhs, holds)."""
-    every = _holding(df, scope, wanted, criterion).withColumn("candidate", F.explode(_numbers(len(wanted))))
+def verdicts_by(
+    df: DataFrame,
+    scope: str,
+    wanted: Sequence[Dependency],
+    criterion: Criterion = Exact(),
+    *,
+    overall: dict[Dependency, bool] | None = None,
+) -> DataFrame:
+    """Whether each candidate holds on the rows of each value of the scope column (<scope>, lhs, rhs, holds).
+
+    `overall` is told any exact verdicts on all rows together that the same shuffles yield.
+    """
+    every = _holding(df, scope, wanted, criterion, overall).withColumn("candidate", F.explode(_numbers(len(wanted))))
     return _described(every.withColumn("holds", F.array_contains("held", F.col("candidate"))), scope, wanted, "holds")
 
 
@@ -68,45 +75,78 @@ def support(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion:
 def drift(df: DataFrame, period: str, wanted: Sequence[Dependency]) -> DataFrame:
     """For exact candidates that hold in some period: (lhs, rhs, n_held, failed, holds_overall).
 
-    `failed` lists the other periods. Only a candidate that holds in all of them is tested on the whole table.
+    `failed` lists the other periods. Only a candidate that holds in all of them can hold on the whole table. The pass
+    over hot periods tests that along the way; a search decides the rest.
     """
-    periods = verdicts_by(df, period, wanted).groupBy("lhs", "rhs")
+    overall: dict[Dependency, bool] = {}
+    periods = verdicts_by(df, period, wanted, overall=overall).groupBy("lhs", "rhs")
     failed = F.sort_array(F.collect_list(F.when(~F.col("holds"), named(period))))
     n_held = F.count_if("holds").cast("int")
     summary = materialise(periods.agg(n_held.alias("n_held"), failed.alias("failed")).where("n_held > 0"))
 
     if steady := dependency_list(summary.where(F.size("failed") == 0)):
         columns, max_lhs = columns_of(steady), max(len(candidate.lhs) for candidate in steady)
-        minimal = search(tester_for(df, columns, Exact()), Frontier(columns, steady), max_lhs)
+        frontier = Frontier(columns, steady, widens=False)
+        for candidate, holds in overall.items():
+            (frontier.confirmed if holds else frontier.rejected).add(candidate)
+        minimal = search(tester_for(df, columns, Exact()), frontier, max_lhs)
         steady = [candidate for candidate in steady if candidate.follows_from(minimal)]
     marked = dependency_table(df.sparkSession, steady).withColumn("holds_overall", F.lit(True))
     return summary.join(marked, ["lhs", "rhs"], "left").fillna({"holds_overall": False})
 
 
-def _holding(df: DataFrame, scope: str, wanted: Sequence[Dependency], criterion: Criterion) -> DataFrame:
+def _holding(
+    df: DataFrame,
+    scope: str,
+    wanted: Sequence[Dependency],
+    criterion: Criterion,
+    overall: dict[Dependency, bool] | None = None,
+) -> DataFrame:
     """One row per scope with rows, with the numbers of the wanted candidates that hold in it (scope, held)."""
     _, tested = _reduced(wanted, {scope})
-    tester = tester_for(df, columns_of(tested), criterion, scope)
-    parts = [_holding_in(table, tester, scope, wanted, criterion) for table in tester.table.split_hot_scopes()]
+    tester, parts = tester_for(df, columns_of(tested), criterion, scope), []
+    for table in tester.table.split_hot_scopes():
+        is_hot = table.skew.columns["scope"].hot_share > 0
+        trivial, stands_for = _reduced(wanted, {scope, *(table.constant_columns() if is_hot else ())})
+        screening = Screening(table, tester, list(stands_for), criterion)
+        if overall is not None and criterion == Exact() and is_hot and table is tester.table:
+            numbered, failures = _pooled_failures(tester, scope, screening, overall)
+        else:
+            check_pass = CheckPass(table, screening.open, settled=screening.refuted)
+            numbered, failures = check_pass.candidates, tester.failures(check_pass)
+        certain = trivial + [number for candidate in screening.proven for number in stands_for[candidate]]
+        meanings = [*[stands_for.get(candidate, []) for candidate in numbered], certain]
+        parts.append(_unmarked(failures.union(screening.marks(numbered)), meanings))
     return reduce(DataFrame.union, parts)
 
 
-def _holding_in(
-    table: PreparedTable, tester: Tester, scope: str, wanted: Sequence[Dependency], criterion: Criterion
-) -> DataFrame:
-    """The same for a table with some of the tester's scopes."""
-    constants = table.constant_columns() if table.skew.columns["scope"].hot_share else set()
-    trivial, stands_for = _reduced(wanted, {scope, *constants})
-    check_pass = CheckPass(table, _survivors(table, tester, list(stands_for), criterion))
-    marks = tester.failures(check_pass).union(table.rows.selectExpr("int(NULL)", "scope").distinct())
+def _unmarked(marks: DataFrame, meanings: Sequence[list[int]]) -> DataFrame:
+    """For each scope of the marks (candidate, scope), the meanings of the candidates without one (scope, held)."""
     scopes = marks.groupBy("scope").agg(F.collect_set("candidate").alias("failed"))
-
-    meanings = [*[stands_for[candidate] for candidate in check_pass.candidates], trivial]
     passed = F.array_except(_numbers(len(meanings)), "failed")
     held = F.flatten(F.transform(passed, lambda number: pick(meanings, "array<int>", number)))
     return scopes.select("scope", held.alias("held"))
 
 
+def _pooled_failures(
+    tester: Tester, scope: str, screening: Screening, overall: dict[Dependency, bool]
+) -> tuple[list[Dependency | None], DataFrame]:
+    """The open candidates by position, and their failures (candidate, scope).
+
+    The same pass tests those without a known conflict on all rows together, and tells `overall` their verdicts.
+    """
+    within = {candidate.with_left(scope): candidate for candidate in screening.open}
+    across = [candidate for candidate in screening.open if candidate.lhs and candidate not in screening.refuted]
+    settled = {scoped: screening.refuted.get(candidate, set()) for scoped, candidate in within.items()}
+    check_pass = CheckPass(tester.table.pooled(scope), [*within, *across], settled=settled)
+    failures = materialise(tester.failures(check_pass).distinct())
+    failing = {check_pass.candidates[number] for (number,) in failures.select("candidate").distinct().collect()}
+    overall.update({candidate: candidate not in failing for candidate in across})
+    numbered = [within.get(candidate) for candidate in check_pass.candidates]
+    # A failure on all rows together belongs to no scope, and its null must not be taken for one.
+    return numbered, failures.where(pick([each is not None for each in numbered], "boolean", "candidate"))
+
+
 def _reduced(wanted: Sequence[Dependency], constants: set[str]) -> tuple[list[int], dict[Dependency, list[int]]]:
     """The numbers of the trivial candidates, and the candidates to test with the numbers that each stands for.
 
@@ -121,25 +161,6 @@ def _reduced(wanted: Sequence[Dependency], constants: set[str]) -> tuple[list[in
     return trivial, stands_for
 
 
-def _survivors(
-    table: PreparedTable, tester: Tester, tested: Sequence[Dependency], criterion: Criterion
-) -> Sequence[Dependency]:
-    """The candidates that a screen of some groups, if it is worth a pass, does not refute in every scope."""
-    fraction = screen_fraction(table, len(tested))
-    needs_all_groups = isinstance(criterion, Soft) and criterion.weighted
-    if fraction == 1 or needs_all_groups or table.skew.columns["scope"].n_sampled_values > MOST_SCREENED_SCOPES:
-        return tested
-
-    screen = CheckPass(table, tested, fraction=fraction)
-    refuted = tester.failures(screen).groupBy("candidate").agg(F.expr("count(DISTINCT struct(scope))"))
-    scopes = table.rows.select("scope").distinct()
-    counts, n_scopes = concurrently(table.rows.sparkSession, [refuted.collect, scopes.count])
-    hopeless = {screen.candidates[number] for number, count in counts if count == n_scopes}
-    if criterion.monotone:
-        hopeless |= {candidate.without_left(name) for candidate in hopeless for name in candidate.lhs}
-    return [candidate for candidate in tested if candidate not in hopeless]
-
-
 def _numbers(count: int) -> Column:
     return constant(list(range(count)), "array<int>")
 

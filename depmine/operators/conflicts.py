@@ -13,7 +13,13 @@ from depmine.functions.columns import aliased
 from depmine.kernels import checks, neighbours
 from depmine.kernels.buckets import TAG
 from depmine.kernels.scales import Comparison
-from depmine.operators.grouping_sets import group_by_sets, per_target, sides_and_targets, without_null_keys
+from depmine.operators.grouping_sets import (
+    group_by_sets,
+    key_where_listed,
+    per_target,
+    sides_and_targets,
+    without_null_keys,
+)
 from depmine.operators.passes import CheckPass
 from depmine.operators.prepared import PreparedTable
 from depmine.plans.candidates import Dependency
@@ -87,8 +93,12 @@ class ConflictFinder:
         return found
 
     def failures(self, check_pass: CheckPass) -> DataFrame:
-        """The scopes in which each candidate of the pass fails (candidate, scope), with repeats."""
-        return check_pass.run(self._bound(checks.failures), self._violating_groups)
+        """The scopes in which each candidate of the pass fails (candidate, scope), with repeats.
+
+        In a pooled table, the scope means nothing for a candidate that does not name it.
+        """
+        aggregation = partial(self._violating_groups, pooled=not check_pass.table.implied_keys)
+        return check_pass.run(self._bound(checks.failures), aggregation)
 
     def _bound(self, kernel: Callable) -> Callable:
         return partial(kernel, comparisons=self._comparisons, lone_nulls=self._lone_nulls)
@@ -98,11 +108,12 @@ class ConflictFinder:
         agree = frozenset(name for name, plain in self.table.left.items() if plain in listed or name in lhs)
         return Refutation(agree, rhs, (min(pair.rows), max(pair.rows)))
 
-    def _violating_groups(self, rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:
+    def _violating_groups(self, rows: DataFrame, candidates: Sequence[Dependency], pooled: bool = False) -> DataFrame:
         """One aggregation per left side serves all its right columns: only their extremes matter."""
         sides, targets = sides_and_targets(candidates)
         facts = F.array(*map(self._facts, targets)).alias("facts")
-        groups = group_by_sets(rows, sides, self.table.scope_keys).agg(facts, F.count("*").alias("n")).where("n > 1")
+        keys = [key_where_listed(key, sides) if pooled else key for key in self.table.scope_keys]
+        groups = group_by_sets(rows, sides, keys).agg(facts, F.count("*").alias("n")).where("n > 1")
         if self._lone_nulls:
             groups = without_null_keys(groups, sides)
         described = groups.withColumn("agree", F.concat_ws(",", "facts.name_if_constant"))

@@ -12,12 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from depmine.functions.columns import aliased, constant, pick, quoted
+from depmine.functions.columns import aliased, constant, named, pick, quoted
 from depmine.plans.candidates import Dependency
 from depmine.sources.tables import small_table
 
 
-def group_by_sets(df: DataFrame, sets: Sequence[Sequence[str]], keys: Sequence[str] = ()) -> GroupedData:
+def group_by_sets(df: DataFrame, sets: Sequence[Sequence[str]], keys: Sequence[str | Column] = ()) -> GroupedData:
     """The rows grouped by `keys` and each set of columns. The column `side` is the set's position in the list."""
     # Each copy of a row is told by position which of its columns goes into each key.
     position = {name: number for number, name in enumerate(df.columns)}
@@ -32,6 +32,11 @@ def group_by_sets(df: DataFrame, sets: Sequence[Sequence[str]], keys: Sequence[s
     return expanded.groupBy(F.expr("_side AS side"), *keys, *choices)
 
 
+def key_where_listed(name: str, sets: Sequence[Sequence[str]]) -> Column:
+    """A key for group_by_sets that shows a column in the sets that have it, and is null in the others."""
+    return F.when(pick([name in names for names in sets], "boolean", "_side"), named(name)).alias(name)
+
+
 def without_null_keys(groups: DataFrame, sets: Sequence[Sequence[str]]) -> DataFrame:
     """The aggregated groups of group_by_sets that have a value in every column of their set."""
     n_values = " + ".join(f"int({name} IS NOT NULL)" for name in groups.columns if name.startswith("key_"))

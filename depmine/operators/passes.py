@@ -17,7 +17,7 @@ Candidates within a large table's family of related columns are decided on its f
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
@@ -34,6 +34,7 @@ from depmine.operators.joins import Lookup
 from depmine.operators.partitions import spread
 from depmine.operators.prepared import PreparedTable
 from depmine.operators.routes import Route, dealt_rows, divide, is_hot
+from depmine.operators.skew import key_hash
 from depmine.plans.candidates import Dependency, columns_of
 from depmine.plans.pivots import Key, assign_pivots, look_ahead
 from depmine.sources.tables import small_table
@@ -52,6 +53,9 @@ LOOK_AHEAD_HOT_SHARE = 0.01
 # Up to this size, shuffling more rows or columns is faster than running any further job to avoid it.
 SMALL_TABLE_BYTES = 32 << 20
 
+# SQL for the number that stands for a scope in lists, whatever its type.
+SCOPE_HASH = key_hash((SCOPE,))
+
 # From tagged rows and some candidates to a result, in which `candidate` is the position in that list.
 Aggregation = Callable[[DataFrame, Sequence[Dependency]], DataFrame]
 
@@ -81,6 +85,8 @@ class CheckPass:
     sees only that share of the groups, each of them whole. That is enough to refute a candidate, not to confirm it.
 
     A `direct` pass gives all rows to the aggregation as they are read. That suits one that has only few groups to keep.
+
+    `settled` has, per candidate, the hashes of scopes for which no result is needed. Their rows may be left out.
     """
 
     def __init__(
@@ -91,9 +97,12 @@ class CheckPass:
         widen_to: int = 0,
         fraction: float = 1.0,
         direct: bool = False,
+        settled: Mapping[Dependency, set[int]] | None = None,
     ) -> None:
         self.table = table
         self.candidates: list[Dependency] = []
+        self.n_shuffles = 1.0
+        self._settled = settled or {}
         self._fraction = fraction
         self._is_screen = fraction < 1
         self._is_direct = direct
@@ -109,7 +118,7 @@ class CheckPass:
             self.candidates += self._inner.candidates
             wanted = sorted(set(wanted) - set(related))
         self._skews = table.key_skews(pair for lhs, _ in wanted for pair in self._pairs_to_try(lhs))
-        _, plan = self._plan(wanted)
+        self.n_shuffles, plan = self._plan(wanted)
         order = self._finest_first({key for _, key in plan})
         places = sorted(plan, key=lambda place: order.index(place[1]))
         affordable = {place: self._affordable_columns(place[1], plan[place]) for place in places}
@@ -138,10 +147,10 @@ class CheckPass:
         rows, bucketed, hot = table.rows, [], {}
         for pivot in self._pivots:
             rows, selected = self._select(rows, pivot.key)
-            route = Route(pivot.key, selected, [*table.scope_keys, *columns_of(pivot.candidates)], self._fraction)
-            in_buckets, in_aggregation = self._divide(route, pivot)
+            needed = list(dict.fromkeys([*table.scope_keys, *columns_of(pivot.candidates)]))
+            in_buckets, in_aggregation = self._divide(Route(pivot.key, selected, needed, self._fraction), pivot)
             if in_buckets:
-                bucketed.append((in_buckets, self._checks(pivot, nested)))
+                bucketed.append((self._unsettled(in_buckets, pivot), self._checks(pivot, nested)))
             if in_aggregation:
                 takes_all = not in_buckets and not self._is_screen and table.news is None
                 hot.setdefault((pivot.host, None if takes_all else pivot.key), []).append((in_aggregation, pivot))
@@ -184,6 +193,13 @@ class CheckPass:
             return None, route
         return divide(route, self._skews[route.pivot], skip_listed=self._is_screen or pivot.is_host)
 
+    def _unsettled(self, route: Route, pivot: Pivot) -> Route:
+        """The route without the scopes in which all candidates of its pivot are settled."""
+        served = self.candidates[pivot.first : pivot.first + len(pivot.candidates)]
+        if hashes := set.intersection(*[self._settled.get(candidate, set()) for candidate in served]):
+            return route.where(~F.expr(SCOPE_HASH).isin(sorted(hashes)))
+        return route
+
     def _aggregate(
         self, rows: DataFrame, teams: Sequence[Sequence[tuple[Route, Pivot]]], aggregation: Aggregation
     ) -> Iterator[DataFrame]:
@@ -195,7 +211,7 @@ class CheckPass:
             yield aggregation(dealt, candidates).withColumn("candidate", pick(numbers, "int", "candidate"))
 
     def _grouping_columns(self, lhs: Sequence[str]) -> list[str]:
-        return sorted([*[self.table.left[name] for name in lhs], *self.table.scope_keys])
+        return sorted([*[self.table.left[name] for name in lhs], *self.table.implied_keys])
 
     def _pairs_to_try(self, lhs: Sequence[str]) -> list[Key]:
         """The pairs of a left side's columns, unless one column is enough to fit its rows into buckets."""
@@ -244,6 +260,6 @@ class CheckPass:
             if added := [name for name in names if nested and candidate.without_left(name) in placed]:
                 placed[candidate.without_left(added[-1])].wider[added[-1]] = check
             else:
-                side = tuple(dict.fromkeys([*pivot.key, *self.table.scope_keys, *names]))
+                side = tuple(dict.fromkeys([*pivot.key, *self.table.implied_keys, *names]))
                 by_side.setdefault(side, []).append(check)
         return by_side

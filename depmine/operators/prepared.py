@@ -58,6 +58,7 @@ class PreparedTable:
         self.left = {name: f"c{number}" for number, name in enumerate(columns)}
         self.right = {name: f"{plain}_right" if name in converted else plain for name, plain in self.left.items()}
         self.scope_keys = [] if scope is None else [SCOPE]
+        self.implied_keys = self.scope_keys
         self.merge = "sum" if tag is None else "min"
 
         cells = {plain: _comparable(df.schema[name]) for name, plain in self.left.items()}
@@ -121,6 +122,12 @@ class PreparedTable:
             vars(table).pop(estimate, None)
         return table
 
+    def pooled(self, scope: str) -> PreparedTable:
+        """The same table, in which the scope is no longer implied: only left sides that name it are grouped by it."""
+        table = copy(self)
+        table.left, table.implied_keys = self.left | {scope: SCOPE}, []
+        return table
+
     def split_hot_scopes(self) -> list[PreparedTable]:
         """The scopes that fit into a bucket and the hot ones as two tables, or this table if it has only one kind."""
         n_rows, n_bytes, columns = self.skew

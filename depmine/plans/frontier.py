@@ -22,11 +22,12 @@ class Frontier:
 
     It starts from seeds: whatever is not a seed or wider than one is known to fail. A candidate is ruled out by being
     `rejected`, or along with many others by a refutation. A search is over when every candidate on the frontier is
-    `confirmed`; those are then exactly the minimal dependencies.
+    `confirmed`; those are then exactly the minimal dependencies. Unless it `widens`, only the seeds are candidates.
     """
 
-    def __init__(self, columns: Sequence[str], seeds: Iterable[Dependency]) -> None:
+    def __init__(self, columns: Sequence[str], seeds: Iterable[Dependency], *, widens: bool = True) -> None:
         self.columns = frozenset(columns)
+        self._widens = widens
         self.confirmed: set[Dependency] = set()
         self.rejected: set[Dependency] = set()
         self._seeds: dict[str, set[frozenset[str]]] = defaultdict(set)
@@ -72,6 +73,6 @@ class Frontier:
                 if refutation is None and candidate not in self.rejected:
                     standing.append(lhs)
                     yield candidate
-                elif size < max_lhs:
+                elif self._widens and size < max_lhs:
                     useless = lhs if refutation is None else refutation.agree
                     wider.update(lhs | {name} for name in self.columns - useless - {rhs})

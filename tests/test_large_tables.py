@@ -16,7 +16,7 @@ from depmine.criteria import Exact
 from depmine.discovery import testers, uploads
 from depmine.discovery.custom import at_most_values
 from depmine.discovery.incremental import update_dependencies
-from depmine.discovery.scoped import support, verdicts_by
+from depmine.discovery.scoped import drift, support, verdicts_by
 from depmine.discovery.search import search
 from depmine.learning import clues
 from depmine.operators import buckets, partitions, passes, skew
@@ -27,7 +27,7 @@ from depmine.plans.frontier import Frontier
 from depmine.profiling.estimates import estimate_row_shares
 from depmine.sources.tables import small_table
 from depmine.sources.workspace import materialise
-from tests.support import bag
+from tests.support import bag, parse_dependencies
 
 N_ROWS = 20_000
 
@@ -213,6 +213,35 @@ def test_periods_that_are_all_hot_get_a_streamed_shuffle_per_pivot(readings, enl
     assert re.findall(r"Exchange shufflepartitionidpassthrough.*, (\d+)\), REPARTITION", plan) == ["200"] * 3
 
 
+@pytest.mark.parametrize("n_hot", [0, 3000])
+def test_hot_periods_and_the_whole_table_share_one_shuffle_of_rows(spark, enlarge, monkeypatch, n_hot):
+    # Made up for the test: a lap has a key in each of three periods, and every twentieth key is noisy.
+    periods = spark.range(0, N_ROWS, 1, 2).selectExpr(
+        f"if(id < {n_hot}, id % 3, id div 2) AS key",
+        *("nullif(key % 3, 0) AS period", "key div 3 AS lap", "-key AS twin", "key % 50 AS site", "site div 2 AS zone"),
+        *("if(key % 20 = 0, id, key) AS noisy", "if(id = 8000, -1, key) AS stray"),
+    )
+    wanted = sorted(parse_dependencies("key,lap->twin lap->key lap->stray site->zone noisy,site->zone twin->noisy"))
+    taken = enlarge()
+    monkeypatch.setattr(testers, "SCREEN_ROWS", 0)
+    assert bag(drift(periods, "period", wanted)) == {
+        (("key", "lap"), "twin", 3, (), True): 1,
+        (("lap",), "key", 3, (), False): 1,
+        (("lap",), "stray", 2, (1,), False): 1,
+        (("site",), "zone", 3, (), True): 1,
+        (("noisy", "site"), "zone", 3, (), True): 1,
+    }
+    # The two narrow routes have only sites and zones, whose rows combine ahead of the shuffle.
+    assert sorted(len(route.columns) for route in taken if route.share == 1) == [2, 3, 5]
+
+
+def test_a_pass_leaves_out_the_scopes_in_which_all_its_candidates_are_settled(readings):
+    table = PreparedTable(readings.withColumn("period", F.expr("z % 3")), ["x", "y", "z"], scope="period")
+    hashes = dict(table.rows.selectExpr("scope", passes.SCOPE_HASH).distinct().collect())
+    settled = {Dependency.of("x", "y"): {hashes[0], hashes[1]}, Dependency.of("x", "z"): {hashes[1], hashes[2]}}
+    assert bucketed_rows(CheckPass(table, settled, settled=settled)) == readings.where("z % 3 != 1").count()
+
+
 def test_the_vote_of_small_groups_takes_one_shuffle(readings, enlarge, monkeypatch, capsys):
     rows, plans = readings.withColumn("id", F.xxhash64("x", "y", "z")), []
     witnesses = [clues.Clue(Dependency.of(["sensor", "x"], rhs), Exact()) for rhs in "yz"]
